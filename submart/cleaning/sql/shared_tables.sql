@@ -1,0 +1,199 @@
+-- Common table expressions for the checking statements. They spell the rules out row by row, with no
+-- regard for speed. `origin` tells the extract from the deliveries; money named *_12 is times twelve.
+customer_rows AS (
+    SELECT origin, change_id, changed_at, op, signup_date AS raw_signup_date,
+           trim(customer_id, ' ') AS customer_id, trim(company_name, ' ') AS company_name,
+           trim(country, ' ') AS country,
+           try_cast(regexp_extract(signup_date, '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE) AS any_signup_date,
+           if(year(any_signup_date) > 0, any_signup_date, NULL) AS signup_date
+    FROM (SELECT 'extract' AS origin, * FROM raw_customers
+          UNION ALL BY NAME SELECT 'delivery' AS origin, * FROM raw_customer_changes)
+),
+subscription_rows AS (
+    SELECT origin, change_id, changed_at, op,
+           start_date AS raw_start_date, end_date AS raw_end_date, amount AS raw_amount,
+           trim(sub_id, ' ') AS sub_id, trim(customer_id, ' ') AS customer_id, trim(plan_type, ' ') AS plan_type,
+           try_cast(regexp_extract(start_date, '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE) AS any_start_date,
+           try_cast(regexp_extract(end_date, '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE) AS any_end_date,
+           if(year(any_start_date) > 0, any_start_date, NULL) AS start_date,
+           if(year(any_end_date) > 0, any_end_date, NULL) AS end_date,
+           try_cast(regexp_extract(amount, '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1) AS DECIMAL(12, 2)) AS amount
+    FROM (SELECT 'extract' AS origin, * FROM raw_subscriptions
+          UNION ALL BY NAME SELECT 'delivery' AS origin, * FROM raw_subscription_changes)
+),
+transaction_rows AS (
+    SELECT origin, delivery_id, received_at, tx_date AS raw_tx_date, tx_id,
+           nullif(regexp_replace(tx_id, '[^0-9]', '', 'g'), '')::BIGNUM AS tx_number,
+           trim(sub_id, ' ') AS sub_id, trim(status, ' ') AS status,
+           try_cast(regexp_extract(tx_date, '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE) AS any_tx_date,
+           if(year(any_tx_date) > 0, any_tx_date, NULL) AS tx_date,
+           raw_tx_date IS NOT NULL AND coalesce(year(any_tx_date), 0) = 0 AS unreadable
+    FROM (SELECT 'extract' AS origin, * FROM raw_transactions
+          UNION ALL BY NAME SELECT 'delivery' AS origin, * FROM raw_transaction_feed)
+),
+feed AS (FROM transaction_rows WHERE origin = 'delivery'),
+
+customers AS (
+    FROM (SELECT DISTINCT customer_id, company_name, country, signup_date
+          FROM customer_rows WHERE origin = 'extract' AND customer_id IS NOT NULL)
+    QUALIFY count(*) OVER (PARTITION BY customer_id) = 1
+),
+subscriptions AS (
+    FROM (SELECT DISTINCT sub_id, customer_id, plan_type, start_date, end_date, amount
+          FROM subscription_rows WHERE origin = 'extract' AND sub_id IS NOT NULL)
+    QUALIFY count(*) OVER (PARTITION BY sub_id) = 1
+),
+transactions AS (
+    SELECT first(tx_id ORDER BY tx_number NULLS LAST, tx_id NULLS LAST) AS tx_id, sub_id, tx_date, status
+    FROM transaction_rows WHERE origin = 'extract' GROUP BY sub_id, tx_date, status
+),
+transactions_by_text AS (
+    SELECT min(tx_id) AS tx_id, sub_id, tx_date, status
+    FROM transaction_rows WHERE origin = 'extract' GROUP BY sub_id, tx_date, status
+),
+
+-- The same three tables once the deliveries are merged in.
+merged_customers AS (
+    SELECT customer_id, company_name, country, signup_date, change_id AS last_change_id
+    FROM (FROM customers UNION ALL BY NAME FROM customer_rows WHERE origin = 'delivery' AND customer_id IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+        AND trim(op, ' ') IS DISTINCT FROM 'delete'
+),
+merged_subscriptions AS (
+    SELECT sub_id, customer_id, plan_type, start_date, end_date, amount, change_id AS last_change_id
+    FROM (FROM subscriptions UNION ALL BY NAME FROM subscription_rows WHERE origin = 'delivery' AND sub_id IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY sub_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+        AND trim(op, ' ') IS DISTINCT FROM 'delete'
+),
+merged_transactions AS (
+    SELECT first(tx_id ORDER BY tx_number NULLS LAST, tx_id NULLS LAST) AS tx_id, sub_id, tx_date, status
+    FROM transaction_rows WHERE origin = 'extract' OR NOT unreadable GROUP BY sub_id, tx_date, status
+),
+
+priced AS (SELECT *, amount * if(plan_type = 'Annual', 1, 12) AS monthly_12 FROM subscriptions),
+active_months AS (
+    SELECT *, unnest(generate_series(
+        date_trunc('month', start_date), date_trunc('month', coalesce(end_date, DATE '2026-06-30')), INTERVAL 1 MONTH
+    ))::DATE AS month_start
+    FROM priced
+),
+reported_months AS (FROM active_months WHERE month_start <= DATE '2026-06-01'),
+revenue AS (SELECT month_start, (sum(monthly_12) / 12)::DECIMAL(18, 4) AS mrr FROM active_months GROUP BY ALL),
+periods AS (
+    SELECT *, coalesce(end_date, DATE '2026-06-30') AS last_day FROM priced
+    WHERE customer_id IS NOT NULL AND start_date <= last_day
+),
+payments AS (
+    SELECT priced.*, tx_date, date_trunc('month', tx_date)::DATE AS month_start
+    FROM transactions JOIN priced USING (sub_id) WHERE status = 'Success'
+),
+customer_calendar AS (
+    SELECT *, date_trunc('month', signup_date)::DATE AS cohort_month,
+           unnest(generate_series(date_trunc('month', signup_date), DATE '2026-06-01', INTERVAL 1 MONTH))::DATE AS month_start
+    FROM customers
+),
+lifetime AS (
+    SELECT *, sum(cash) OVER to_date AS cash_to_date, sum(equivalent_12) OVER to_date AS equivalent_12_to_date
+    FROM (SELECT customer_id, company_name, country, cohort_month, month_start,
+                 coalesce(sum(amount), 0) AS cash, coalesce(sum(monthly_12), 0) AS equivalent_12
+          FROM customer_calendar LEFT JOIN payments USING (customer_id, month_start) GROUP BY ALL)
+    WINDOW to_date AS (PARTITION BY customer_id ORDER BY month_start)
+),
+customer_value AS (SELECT customer_id, company_name, country, sum(cash) AS ltv FROM lifetime GROUP BY ALL),
+mart AS (
+    SELECT sub_id, company_name, country,
+           (coalesce(end_date, DATE '2026-06-30') - start_date)::INTEGER AS subscription_duration_days,
+           count(*) FILTER (status = 'Success' AND tx_date BETWEEN start_date AND coalesce(end_date, 'infinity'))
+               AS total_successful_payments
+    FROM subscriptions LEFT JOIN customers USING (customer_id) LEFT JOIN transactions USING (sub_id)
+    GROUP BY ALL
+),
+issues AS (
+    SELECT 'subscription_end_before_start' AS issue_type, sub_id, NULL::VARCHAR AS customer_id, NULL::VARCHAR AS tx_id,
+           format('end_date {} < start_date {}', end_date, start_date) AS details,
+           NULL::DATE AS tx_date, NULL::VARCHAR AS status
+    FROM subscriptions WHERE start_date > end_date
+    UNION ALL BY NAME
+    SELECT 'subscription_missing_customer' AS issue_type, sub_id, customer_id, 'customer_id not in customers' AS details
+    FROM subscriptions ANTI JOIN customers USING (customer_id)
+    UNION ALL BY NAME
+    SELECT 'tx_missing_subscription' AS issue_type, *, 'sub_id not in subscriptions' AS details
+    FROM transactions ANTI JOIN subscriptions USING (sub_id)
+    UNION ALL BY NAME
+    SELECT 'tx_outside_subscription_period' AS issue_type, transactions.*,
+           format('tx_date {} outside sub period', tx_date) AS details
+    FROM transactions JOIN subscriptions USING (sub_id) WHERE tx_date NOT BETWEEN start_date AND end_date
+),
+
+-- What a strict load objects to, in the extract alone or with the feed and the logged inserts appended.
+offered_values AS (
+    SELECT origin, 'customers' AS entity, 'signup_date' AS column_name, 'bad_date' AS rule, raw_signup_date AS value
+    FROM customer_rows WHERE coalesce(op, 'insert') = 'insert' AND signup_date IS NULL
+    UNION ALL SELECT origin, 'subscriptions', 'start_date', 'bad_date', raw_start_date
+    FROM subscription_rows WHERE coalesce(op, 'insert') = 'insert' AND start_date IS NULL
+    UNION ALL SELECT origin, 'subscriptions', 'end_date', 'bad_date', raw_end_date
+    FROM subscription_rows WHERE coalesce(op, 'insert') = 'insert' AND end_date IS NULL AND trim(raw_end_date, ' ') <> ''
+    UNION ALL SELECT origin, 'subscriptions', 'amount', 'bad_amount', raw_amount
+    FROM subscription_rows WHERE coalesce(op, 'insert') = 'insert' AND amount IS NULL
+    UNION ALL SELECT origin, 'transactions', 'tx_date', 'bad_date', raw_tx_date FROM transaction_rows WHERE unreadable
+    UNION ALL SELECT origin, 'transactions', 'tx_id', 'number_too_large', tx_id
+    FROM transaction_rows WHERE tx_number > '9223372036854775807'::BIGNUM
+),
+bad_values AS (FROM offered_values WHERE value IS NOT NULL),
+record_keys AS (
+    SELECT origin, 'customers' AS entity, 'customer_id' AS column_name, customer_id AS value
+    FROM customer_rows WHERE coalesce(op, 'insert') = 'insert'
+    UNION ALL SELECT origin, 'subscriptions', 'sub_id', sub_id FROM subscription_rows WHERE coalesce(op, 'insert') = 'insert'
+),
+blockers AS (
+    SELECT entity, column_name, rule, value, count(*) AS row_count FROM bad_values GROUP BY ALL
+    UNION ALL
+    SELECT entity, column_name, if(value IS NULL, 'null_key', 'repeated_key'), value, count(*)
+    FROM (SELECT entity, column_name, value FROM record_keys
+          UNION ALL
+          SELECT 'transactions', 'tx_id', first(tx_id ORDER BY tx_number NULLS LAST, tx_id NULLS LAST)
+          FROM transaction_rows GROUP BY sub_id, tx_date, status)
+    GROUP BY entity, column_name, value HAVING value IS NULL OR count(*) > 1
+),
+accepted AS (
+    SELECT unique_records AND (SELECT count(*) = count(DISTINCT tx_id) FROM transactions_by_text)
+           AND NOT EXISTS (FROM bad_values WHERE origin = 'extract' AND rule <> 'number_too_large') AS by_rebuild,
+           unique_records AND (SELECT count(*) = count(DISTINCT tx_id) FROM transactions)
+           AND NOT EXISTS (FROM bad_values WHERE origin = 'extract') AS by_reload
+    FROM (SELECT count(*) = count(DISTINCT entity || value) AS unique_records FROM record_keys WHERE origin = 'extract')
+),
+object_totals AS (
+    SELECT 'customers' AS object, count(*) AS row_count, sum(length(company_name))::DECIMAL(18, 4) AS total FROM customers
+    UNION ALL SELECT 'subscriptions', count(*), sum(amount) FROM subscriptions
+    UNION ALL SELECT 'dq_issues', count(*), sum(length(details))::BIGINT FROM issues
+    UNION ALL SELECT 'dm_sales_performance', count(*), sum(total_successful_payments)::BIGINT FROM mart
+    UNION ALL SELECT 'mrr', count(*), sum(mrr) FROM revenue
+),
+reload_summary AS (
+    SELECT object, row_count, coalesce(total, 0)::DECIMAL(18, 4) AS total
+    FROM (FROM object_totals
+          UNION ALL SELECT 'transactions_clean', count(*), sum(length(tx_id))::BIGINT FROM transactions
+          UNION ALL SELECT 'ltv', count(*), sum(cash) FROM lifetime)
+    WHERE (SELECT by_reload FROM accepted)
+    UNION ALL SELECT 'stopped', 0, 0 FROM accepted WHERE NOT by_reload
+),
+checks AS (
+    SELECT 'no_duplicates_tx_clean' AS check_name, n = 0 AS holds, n || ' duplicate (sub_id,tx_date,status) groups' AS details
+    FROM (SELECT count(*) - count(DISTINCT (sub_id, tx_date, status)) AS n FROM transactions)
+    UNION ALL
+    SELECT 'dq_issues_all_four_types', count(*) = 4, coalesce(string_agg(issue_type, ',' ORDER BY issue_type), 'none')
+    FROM (SELECT DISTINCT issue_type FROM issues)
+    UNION ALL
+    SELECT 'dm_one_row_per_sub_id', count(*) = count(DISTINCT sub_id),
+           format('rows={} distinct_sub_id={}', count(*), count(DISTINCT sub_id))
+    FROM mart
+    UNION ALL
+    SELECT 'mrr_s1_annual_100_per_month', count(*) > 0, format('months with mrr=100: {}', count(*)) FROM revenue WHERE mrr = 100
+    UNION ALL
+    SELECT 's1_total_success_excludes_failed_refunded', coalesce(n = 1, false), 's1 total_successful_payments=' || n
+    FROM (SELECT arg_min(total_successful_payments, sub_id) AS n FROM mart JOIN subscriptions USING (sub_id)
+          WHERE plan_type = 'Annual')
+    UNION ALL
+    SELECT 'cumulative_ltv_non_decreasing', count(*) = 0, if(count(*) = 0, 'OK', 'decrease found')
+    FROM lifetime WHERE equivalent_12 < 0 AND month_start > cohort_month
+)
