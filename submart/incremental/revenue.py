@@ -1,0 +1,64 @@
+"""Stored recurring revenue that follows subscription changes, also into months already reported."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from submart.cleaning.tables import clean_subscriptions
+from submart.functions.money import or_zero, to_money
+from submart.functions.months import first_day, month_number
+from submart.incremental.records import alive, current_records, merge_changes, seed_records
+from submart.operators.compare import side_by_side
+from submart.operators.joins import stacked
+from submart.operators.spans import monthly_totals
+from submart.periods import EXTRACT_DAY
+from submart.reports.revenue import SPAN_MEASURES, active_spans
+from submart.schemas import SUBSCRIPTIONS
+from submart.sinks.tables import TableSet
+from submart.sources.raw import read_deliveries
+
+REVENUE = "monthly_revenue"
+
+
+def open_revenue(stored: TableSet, source: str, as_of: date) -> None:
+    """Seed an empty target from the extract. Open subscriptions grow with `as_of`, so a new one recounts."""
+    if SUBSCRIPTIONS.name not in stored:
+        seed_records(stored, clean_subscriptions(stored.spark, source), SUBSCRIPTIONS)
+    if stored.notes.get(REVENUE) != as_of.isoformat():
+        _store(stored, active_spans(current_records(stored, SUBSCRIPTIONS), as_of), as_of)
+        stored.publish(**{REVENUE: as_of.isoformat()})
+
+
+def restate(stored: TableSet, changes: DataFrame, as_of: date) -> None:
+    """Take back what the replaced subscriptions contributed, and add what their new versions do."""
+    applied = merge_changes(stored, changes, SUBSCRIPTIONS)
+    added = active_spans(alive(applied, SUBSCRIPTIONS), as_of)
+    replaced = active_spans(alive(applied.select("previous.*"), SUBSCRIPTIONS), as_of)
+    taken_back = replaced.withColumns({name: -F.col(name) for name in SPAN_MEASURES})
+    reported = stored.read(REVENUE).withColumns({"first_month": F.col("month"), "last_month": F.col("month")})
+    _store(stored, stacked([reported, added, taken_back]), as_of)
+
+
+def _store(stored: TableSet, spans: DataFrame, as_of: date) -> None:
+    months = monthly_totals(spans, [], SPAN_MEASURES, through=month_number(as_of))
+    figures = {"month_start": first_day("month"), "mrr": to_money("units")}
+    stored.write(REVENUE, months.where(F.col("subscriptions") > 0).withColumns(figures))
+
+
+def mrr_restatement(
+    spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
+) -> DataFrame:
+    """Restate the stored recurring revenue by the change log; show each month before and after."""
+    stored = TableSet(spark, target)
+    open_revenue(stored, source, as_of)
+    reported = stored.read(REVENUE)
+    restate(stored, read_deliveries(spark, source, SUBSCRIPTIONS), as_of)
+    stored.publish()
+    before, after = or_zero("before.units"), or_zero("after.units")
+    return side_by_side(reported, stored.read(REVENUE), ["month_start"]).select(
+        "month_start",
+        to_money(before).alias("mrr_before"),
+        to_money(after).alias("mrr_after"),
+        to_money(after - before).alias("difference"),
+    )
