@@ -1,5 +1,6 @@
 -- Common table expressions for the checking statements. They spell the rules out row by row, with no
 -- regard for speed. `origin` tells the extract from the deliveries; money named *_12 is times twelve.
+-- It is multiplied by a decimal twelfth, because a division would be done in doubles.
 customer_rows AS (
     SELECT origin, change_id, changed_at, op, signup_date AS raw_signup_date,
            trim(customer_id, ' ') AS customer_id, trim(company_name, ' ') AS company_name,
@@ -78,7 +79,7 @@ active_months AS (
     FROM priced
 ),
 reported_months AS (FROM active_months WHERE month_start <= DATE '2026-06-01'),
-revenue AS (SELECT month_start, (sum(monthly_12) / 12)::DECIMAL(18, 4) AS mrr FROM active_months GROUP BY ALL),
+revenue AS (SELECT month_start, (sum(monthly_12) * 0.08333333333333333333)::DECIMAL(18, 4) AS mrr FROM active_months GROUP BY ALL),
 periods AS (
     SELECT *, coalesce(end_date, DATE '2026-06-30') AS last_day FROM priced
     WHERE customer_id IS NOT NULL AND start_date <= last_day

@@ -4,6 +4,6 @@ WITH months AS (
                AS month_start
     FROM (SELECT *, -1 AS sign FROM subscriptions UNION ALL BY NAME SELECT *, 1 AS sign FROM merged_subscriptions)
 )
-SELECT month_start, (sum(if(sign < 0, value, 0)) / 12)::DECIMAL(18, 4) AS mrr_before,
-       (sum(if(sign > 0, value, 0)) / 12)::DECIMAL(18, 4) AS mrr_after, (sum(sign * value) / 12)::DECIMAL(18, 4) AS difference
+SELECT month_start, (sum(if(sign < 0, value, 0)) * 0.08333333333333333333)::DECIMAL(18, 4) AS mrr_before,
+       (sum(if(sign > 0, value, 0)) * 0.08333333333333333333)::DECIMAL(18, 4) AS mrr_after, (sum(sign * value) * 0.08333333333333333333)::DECIMAL(18, 4) AS difference
 FROM months GROUP BY month_start

@@ -88,15 +88,15 @@ def heavy_subscriptions(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouped by a constant, so that no sketches give no row; Spark cannot finish an empty merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_IDS)).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     most_that_can_pass = 2 * int(1 / HEAVY_SHARE)
     leading = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_that_can_pass))
     return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(leading), "total_rows")
+        merged.select(F.inline(leading), "total_rows")
         .where(F.col("count") >= HEAVY_SHARE * F.col("total_rows"))
         .select(F.col("item").alias("sub_id"), F.col("count").alias("estimated_rows"), "total_rows")
     )

@@ -1,3 +1,3 @@
-SELECT customer_id, company_name, month_start, (equivalent_12 / 12)::DECIMAL(18, 4) AS monthly_spend,
-       (equivalent_12_to_date / 12)::DECIMAL(18, 4) AS cumulative_ltv
+SELECT customer_id, company_name, month_start, (equivalent_12 * 0.08333333333333333333)::DECIMAL(18, 4) AS monthly_spend,
+       (equivalent_12_to_date * 0.08333333333333333333)::DECIMAL(18, 4) AS cumulative_ltv
 FROM lifetime

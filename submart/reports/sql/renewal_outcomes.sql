@@ -8,5 +8,5 @@ WITH ended AS (
     QUALIFY row_number() OVER (PARTITION BY e.sub_id ORDER BY n.start_date, n.sub_id) = 1
 )
 SELECT end_month, from_plan, renewed, to_plan, count(*) AS subscriptions,
-       (sum(before) / 12)::DECIMAL(18, 4) AS mrr_before, (sum(after) / 12)::DECIMAL(18, 4) AS mrr_after
+       (sum(before) * 0.08333333333333333333)::DECIMAL(18, 4) AS mrr_before, (sum(after) * 0.08333333333333333333)::DECIMAL(18, 4) AS mrr_after
 FROM ended GROUP BY ALL

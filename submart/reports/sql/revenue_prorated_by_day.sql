@@ -9,7 +9,7 @@ months AS (
     FROM served GROUP BY month_start, month_days
 )
 -- Whole numbers, because here a result can lie exactly between two reported values.
-SELECT month_start, (full_12 / 1200)::DECIMAL(18, 4) AS mrr, days_served::BIGINT AS service_days,
+SELECT month_start, (full_12::BIGINT * 0.01 * 0.08333333333333333333)::DECIMAL(18, 4) AS mrr, days_served::BIGINT AS service_days,
        ((sign(earned) * ((2 * abs(earned) + divisor) // (2 * divisor)))::BIGINT * 0.0001)::DECIMAL(18, 4) AS prorated_revenue,
        ((sign(idle) * ((2 * abs(idle) + divisor) // (2 * divisor)))::BIGINT * 0.0001)::DECIMAL(18, 4) AS overstatement
 FROM months
