@@ -10,42 +10,40 @@ from submart.sources.raw import read_deliveries
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-# Each spelling's pattern, with the numbers of the groups that hold its year, month and day.
 SPELLINGS = {
-    "compact": (r"^(\d{4})(\d\d)(\d\d)\z", (1, 2, 3)),
-    "year_first": (r"^(\d{4})/(\d\d)/(\d\d)\z", (1, 2, 3)),
-    "month_first": (r"^(\d\d)/(\d\d)/(\d{4})\z", (3, 1, 2)),
-    "month_name": (r"^([A-Za-z]{3}) (\d\d?) (\d{4})\z", (3, 1, 2)),
-    "with_time": (r"^(\d{4})-(\d\d)-(\d\d) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z", (1, 2, 3)),
+    "compact": r"^(?<year>\d{4})(?<month>\d\d)(?<day>\d\d)\z",
+    "year_first": r"^(?<year>\d{4})/(?<month>\d\d)/(?<day>\d\d)\z",
+    "month_first": r"^(?<month>\d\d)/(?<day>\d\d)/(?<year>\d{4})\z",
+    "month_name": r"^(?<month>[A-Za-z]{3}) (?<day>\d\d?) (?<year>\d{4})\z",
+    "with_time": r"^(?<year>\d{4})-(?<month>\d\d)-(?<day>\d\d) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z",
 }
 
 
 def repaired_dates(feed: DataFrame) -> DataFrame:
     """Each delivery with an unreadable date, its spelling and the day meant. Nothing is guessed."""
-    text = F.trim("tx_date")
-    readings = [
-        F.when(text.rlike(pattern), F.struct(F.lit(name).alias("spelling"), _day(text, pattern, groups)))
-        for name, (pattern, groups) in SPELLINGS.items()
-    ]
-    day = F.col("reading.day")
+    text, spelling, day = F.trim("tx_date"), F.col("spelling"), F.col("repaired_date")
+    spelt = (F.when(text.rlike(pattern), name) for name, pattern in SPELLINGS.items())
+    reordered = (
+        F.when(spelling == name, F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
+        for name, pattern in SPELLINGS.items()
+    )
     return (
         feed.where(is_unreadable(TRANSACTIONS, "tx_date"))
-        .withColumn("reading", F.coalesce(*readings))
+        .withColumn("spelling", F.coalesce(*spelt))
+        .withColumn("parts", F.split(F.coalesce(*reordered), "-"))
+        .withColumn("repaired_date", _date_of(*(F.get("parts", n) for n in range(3))))
         .select(
             "delivery_id",
             F.col("tx_date").alias("raw_date"),
-            F.when(day.isNull(), "unreadable").otherwise(F.col("reading.spelling")).alias("spelling"),
-            day.alias("repaired_date"),
+            F.when(day.isNull(), "unreadable").otherwise(spelling).alias("spelling"),
+            day,
         )
     )
 
 
-def _day(text: Column, pattern: str, groups: tuple[int, int, int]) -> Column:
-    year, month, day = (F.regexp_extract(text, pattern, group) for group in groups)
-    named = F.array_position(F.array(*map(F.lit, MONTH_NAMES)), F.lower(month))
-    month = F.when(named > 0, named.cast("string")).otherwise(month)
-    # Padding would cut an unknown month name to two letters, which is no date either.
-    return readable_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))).alias("day")
+def _date_of(year: Column, month: Column, day: Column) -> Column:
+    number = F.when(F.length(month) == 3, F.array_position(F.lit(list(MONTH_NAMES)), F.lower(month)).cast("string"))
+    return readable_date(F.concat_ws("-", year, F.lpad(F.coalesce(number, month), 2, "0"), F.lpad(day, 2, "0")))
 
 
 def repair_date_formats(spark: SparkSession, source: str) -> DataFrame:

@@ -28,14 +28,13 @@ def with_subscription(transactions: DataFrame, subscriptions: DataFrame) -> Data
     return joined.withColumn("has_subscription", F.col("has_subscription").isNotNull())
 
 
-def within_period() -> Column:
-    """Whether a transaction is known to lie in its subscription's period; an open end is no limit."""
-    day, end = F.col("tx_date"), F.col("end_date")
-    return (day >= F.col("start_date")) & (end.isNull() | (day <= end))
+def within_period(day: Column) -> Column:
+    """Whether the day is known to lie in the subscription's period; an open end is no limit."""
+    return (day >= F.col("start_date")) & (F.col("end_date").isNull() | (day <= F.col("end_date")))
 
 
 def outside_period() -> Column:
-    """Whether it is known to lie outside. With a null date, a transaction can be neither."""
+    """Whether a transaction is known to lie outside the period. With a null date, it can be neither."""
     day = F.col("tx_date")
     return (day < F.col("start_date")) | (day > F.col("end_date"))
 

@@ -14,5 +14,5 @@ FROM (
                      WHEN 'with_time' THEN try_strptime(text, '%Y-%m-%d %H:%M:%S')
            END::DATE AS any_day,
            if(year(any_day) > 0, any_day, NULL) AS day
-    FROM feed WHERE unreadable
+    FROM typed_feed WHERE unreadable
 )

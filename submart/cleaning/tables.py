@@ -5,16 +5,13 @@ is left out. On input that the strict load accepts, neither happens.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from submart.cleaning.rows import typed
-from submart.functions.ids import IdOrder, id_rank
+from submart.functions.ids import IdOrder, first_id
 from submart.operators.dedupe import unambiguous
-from submart.runtime import concurrently, materialize
-from submart.schemas import CUSTOMERS, PAYMENT_KEY, SUBSCRIPTIONS, SUCCESS, TRANSACTIONS, Entity
+from submart.schemas import CUSTOMERS, PAYMENT_KEY, SUBSCRIPTIONS, TRANSACTIONS, Entity
 from submart.sources.raw import RawTables, read_extract, read_raw
 
 
@@ -32,27 +29,14 @@ def clean_records(raw: DataFrame, entity: Entity) -> DataFrame:
     return unambiguous(typed(raw.select(*entity.columns), entity), entity.id_column)
 
 
-def keep_first(transactions: DataFrame, order: IdOrder = IdOrder.NUMBER) -> DataFrame:
-    """One of the typed transactions per subscription, day and status: the one whose id comes first.
+def dedupe_transactions(raw: DataFrame, order: IdOrder = IdOrder.NUMBER) -> DataFrame:
+    """One typed transaction per subscription, day and status: the one whose id comes first.
 
     The key holds the day, so even the busiest subscription is spread out and keeps only a few rows
     per calendar day. A report that does not use `tx_id` pays for a plain distinct and nothing more.
     """
-    return (
-        transactions.withColumn("_rank", id_rank(F.col("tx_id"), order))
-        .groupBy(*PAYMENT_KEY)
-        .agg(F.min("_rank")["tx_id"].alias("tx_id"))
-        .select(*TRANSACTIONS.columns)
-    )
-
-
-def dedupe_transactions(raw: DataFrame, order: IdOrder = IdOrder.NUMBER) -> DataFrame:
-    return keep_first(typed(raw, TRANSACTIONS), order)
-
-
-def successful(transactions: DataFrame) -> DataFrame:
-    """The `sub_id` and `tx_date` of each successful payment."""
-    return transactions.where(F.col("status") == SUCCESS).select("sub_id", "tx_date")
+    kept = typed(raw, TRANSACTIONS).groupBy(*PAYMENT_KEY).agg(first_id(order).alias("tx_id"))
+    return kept.select(*TRANSACTIONS.columns)
 
 
 def clean(raw: RawTables, order: IdOrder = IdOrder.NUMBER) -> CleanTables:
@@ -67,13 +51,6 @@ def read_clean(spark: SparkSession, source: str) -> CleanTables:
     return clean(read_raw(spark, source))
 
 
-def stage_for_payment_reports(tables: CleanTables) -> CleanTables:
-    """The tables computed once for several reports, with only the successful payments and no `tx_id`."""
-    payments = tables.transactions.where(F.col("status") == SUCCESS).select(*PAYMENT_KEY)
-    steps = (partial(materialize, frame) for frame in (tables.customers, tables.subscriptions, payments))
-    return CleanTables(*concurrently(payments.sparkSession, *steps))
-
-
 def clean_customers(spark: SparkSession, source: str) -> DataFrame:
     """The customer table: trimmed and typed, one row per id."""
     return clean_records(read_extract(spark, source, CUSTOMERS), CUSTOMERS)

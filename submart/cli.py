@@ -8,32 +8,39 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from submart.plans.layout import arrange
-from submart.plans.loads import rebuild_with_checks, run_checks, try_load
-from submart.plans.warehouse import LISTING_ORDER, REBUILD, RELOAD, Warehouse
+from submart.plans.checks import rebuild_with_checks, run_checks
+from submart.plans.layout import LAYOUTS, arrange, look_up
+from submart.plans.listings import LISTING_ORDER, in_listing_order
+from submart.plans.loads import REBUILD, RELOAD, try_load
+from submart.plans.warehouse import Warehouse
 from submart.queries import QUERIES
-from submart.runtime import build_session
+from submart.runtime import build_session, disposable_steps
 from submart.sinks.tables import TableSet
 from submart.sources.csv_folders import read_csv_folders
+from submart.sources.export_lines import read_ingested
 from submart.sources.raw import RawTables, read_raw
 from submart.streaming.runner import Pace
 
 OK, STOPPED = 0, 1
-READERS = {"parquet": read_raw, "csv": read_csv_folders}
+READERS = {"parquet": read_raw, "csv": read_csv_folders, "ingested": read_ingested}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status, which is not zero if a step could not run."""
     arguments = _parser().parse_args(argv)
-    logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("submart").setLevel(logging.INFO if arguments.verbose else logging.WARNING)
     if arguments.command is _list_queries:
         return _list_queries()
-    return arguments.command(build_session(arguments.master), arguments)
+    spark = build_session(arguments.master)
+    with disposable_steps(spark):
+        return arguments.command(spark, arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="submart", description="Subscription reporting on Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
+    parser.add_argument("--verbose", action="store_true", help="log each step of a load")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -59,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "print the acceptance report", warehouse, checks)
     command("rebuild-and-check", _rebuild_and_check, "rebuild, then check", warehouse, load, checks)
     command("arrange", _arrange, "sort the warehouse's files for look-ups", warehouse)
+    lookup = command("look-up", _look_up, "find rows in the files sorted for the purpose", warehouse, output)
+    lookup.add_argument("by", choices=LAYOUTS)
+    lookup.add_argument("condition", help="in SQL, such as \"customer_id = 'CU-7'\"")
     listing = command("list", _list, "list a table or the mart in a set order", warehouse, output)
     listing.add_argument("name", choices=LISTING_ORDER)
     unused = command("superseded", _superseded, "print the folders that a target no longer needs")
@@ -108,8 +118,13 @@ def _arrange(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return OK
 
 
+def _look_up(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    return _deliver(look_up(_warehouse(spark, arguments), arguments.by, arguments.condition), arguments)
+
+
 def _list(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    return _deliver(_warehouse(spark, arguments).listing(arguments.name), arguments)
+    rows = _warehouse(spark, arguments).read(arguments.name)
+    return _deliver(in_listing_order(arguments.name, rows), arguments)
 
 
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -1,20 +1,31 @@
 """Plain SQL statements of what the queries return, for checking them with a second engine (DuckDB).
 
-A query's statement is the file `sql/<query>.sql` in its package. It may use the tables defined in
-`cleaning/sql/shared_tables.sql`, and expects the raw tables as views under their own names.
+Each package keeps its statements in `sql/<name>.sql`. They spell the rules out row by row, with no regard for
+speed, as of the days in `submart.periods`. A statement reads the raw tables, and other statements, by name.
 """
 
-from collections.abc import Callable
-from importlib.resources import files
+import re
+from functools import cache
+from pathlib import Path
 
+TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(?!raw_)(\w+)")
 
-def checking_sql(query: Callable) -> str | None:
-    """The complete statement for a query function, or None if SQL cannot state its result."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    return with_shared_tables(statement.read_text()) if statement.is_file() else None
 
+def checking_sql(name: str) -> str | None:
+    """The statement of that name together with those it builds on, or None if there is none."""
+    statements = _statements()
+    if name not in statements:
+        return None
+    definitions = ",\n".join(f"{used} AS (\n{statements[used]})" for used in dict.fromkeys(_built_on(name)))
+    return f"WITH {definitions}\nSELECT * FROM (\n{statements[name]})" if definitions else statements[name]
 
-def with_shared_tables(statement: str) -> str:
-    shared = (files("submart.cleaning") / "sql" / "shared_tables.sql").read_text()
-    return f"WITH {shared}\nSELECT * FROM (\n{statement}\n)"
+
+@cache
+def _statements() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def _built_on(name: str) -> list[str]:
+    """The statements that this one reads, each after those that it reads in turn."""
+    read = [table for table in TABLE_NAME.findall(_statements()[name]) if table in _statements()]
+    return [used for table in read for used in (*_built_on(table), table)]

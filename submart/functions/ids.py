@@ -28,13 +28,11 @@ def number_too_large(tx_id: Column) -> Column:
     return (F.octet_length(tx_id) >= width) & overflows
 
 
-def id_rank(tx_id: Column, order: IdOrder = IdOrder.NUMBER) -> Column:
-    """A struct that sorts as the id does under `order`, and holds it in the field `tx_id`.
+def id_rank(tx_id: Column) -> Column:
+    """A struct that sorts by the id's number and then by its text, and holds it in the field `tx_id`.
 
-    By number, fewer digits come first and equally many compare as text. Ids without digits follow.
+    Fewer digits come first, and equally many compare as text. Ids without digits follow.
     """
-    if order is IdOrder.TEXT:
-        return F.struct(tx_id.isNull().alias("missing"), tx_id.alias("tx_id"))
     number = id_number(tx_id)
     has_number = (number != "") | tx_id.contains("0")
     return F.struct(
@@ -43,3 +41,8 @@ def id_rank(tx_id: Column, order: IdOrder = IdOrder.NUMBER) -> Column:
         number.alias("number"),
         tx_id.alias("tx_id"),
     )
+
+
+def first_id(order: IdOrder = IdOrder.NUMBER) -> Column:
+    """An aggregate: the group's `tx_id` that comes first under `order`."""
+    return F.min("tx_id") if order is IdOrder.TEXT else F.min(id_rank(F.col("tx_id")))["tx_id"]

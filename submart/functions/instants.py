@@ -7,6 +7,9 @@ MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Earlier than any instant: the place on a timeline of what has always been so.
+BEFORE_ALL = -(2**62)
+
 
 def slot(micros: Column, length: int) -> Column:
     """The number of the time slot that holds the instant, counting slots of `length` from 1970."""

@@ -1,120 +1,66 @@
-"""What was true when: the versions of subscriptions, and customers' countries at the time of payment."""
+"""What was true when: the versions of customers and subscriptions, and countries at the time of payment."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.rows import typed
-from submart.cleaning.tables import clean_customers, clean_subscriptions
-from submart.functions.instants import HOUR, slot
+from submart.cleaning.tables import clean_customers, clean_records, clean_subscriptions
+from submart.functions.instants import BEFORE_ALL
 from submart.functions.money import or_zero, price_units, to_money
 from submart.incremental.records import typed_changes
 from submart.operators.as_of import as_of_join
 from submart.operators.compare import differences
 from submart.operators.dedupe import latest
 from submart.operators.joins import stacked
+from submart.operators.versions import versions
+from submart.reports.payments import first_arrivals
 from submart.runtime import concurrently, materialize
-from submart.schemas import CUSTOMERS, SUBSCRIPTIONS, SUCCESS, TRANSACTIONS
+from submart.schemas import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS, Entity
 from submart.sinks.tables import TableSet
-from submart.sources.raw import read_deliveries
+from submart.sources.raw import read_deliveries, read_extract
 
-HISTORY, EVENTS = "subscription_history", "subscription_events"
-VERSION_KEY, EVENT_KEY = ("sub_id", "version"), ("sub_id", "changed_at")
+HISTORY, EVENTS = "history", "events"
 
-# The extract's place on a timeline of microseconds: before every change.
-BEFORE_ALL = -(2**62)
 
-
-def versions(events: DataFrame) -> DataFrame:
-    """Number the states that each subscription goes through, and say from when to when each held.
-
-    An event has a `changed_at`, null for the extract, and a `state`, null for a deletion. Since one
-    subscription may have a large share of all events, these are compared hour by hour. A window over
-    one summary row per hour then tells each hour how it begins and when the next change follows.
-    """
-    at, state, hour_key = F.col("changed_at"), F.col("state"), ["sub_id", "hour"]
-    in_hour = Window.partitionBy(*hour_key).orderBy(at)
-    hourly = (
-        events.withColumn("hour", F.coalesce(slot(F.unix_micros(at), HOUR), F.lit(BEFORE_ALL)))
-        .withColumns({"leads": F.row_number().over(in_hour) == 1, "earlier": F.lag(state).over(in_hour)})
-        .where(F.col("leads") | ~state.eqNullSafe(F.col("earlier")))
-        .withColumns(
-            {
-                "opened_in_hour": F.count_if(~F.col("leads") & state.isNotNull()).over(in_hour),
-                "next_in_hour": F.lead(at).over(in_hour),
-                "closing_state": F.last(state).over(in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-                "opens_in_hour": F.count_if(~F.col("leads") & state.isNotNull()).over(Window.partitionBy(*hour_key)),
-            }
-        )
-    )
-    by_hour = Window.partitionBy("sub_id").orderBy("hour")
-    later_hours = Window.partitionBy("sub_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    lead_changes = F.col("lead_changes")
-    opens = F.col("opens_in_hour") + (lead_changes & state.isNotNull()).cast("int")
-    hours = (
-        hourly.where("leads")
-        .withColumn("lead_changes", ~state.eqNullSafe(F.lag("closing_state").over(by_hour)))
-        .select(
-            *hour_key,
-            lead_changes,
-            (F.sum(opens).over(by_hour) - F.col("opens_in_hour")).alias("opened_by_lead"),
-            F.min(F.when(lead_changes, at).otherwise(F.col("next_in_hour"))).over(later_hours).alias("next_later"),
-        )
-    )
-    return (
-        hourly.join(hours, hour_key)
-        .where(state.isNotNull() & (lead_changes | ~F.col("leads")))
-        .select(
-            "sub_id",
-            (F.col("opened_by_lead") + F.col("opened_in_hour")).cast("int").alias("version"),
-            "state.*",
-            at.alias("valid_from"),
-            F.coalesce("next_in_hour", "next_later").alias("valid_to"),
-        )
-    )
-
-
-def seed_history(stored: TableSet, subscriptions: DataFrame) -> None:
+def seed_history(stored: TableSet, records: DataFrame, entity: Entity) -> None:
     never = F.lit(None).cast("timestamp")
-    first_versions = subscriptions.select(
-        "sub_id",
+    first_versions = records.select(
+        entity.id_column,
         F.lit(1).alias("version"),
-        *SUBSCRIPTIONS.value_columns,
+        *entity.value_columns,
         never.alias("valid_from"),
         never.alias("valid_to"),
     )
-    stored.write(HISTORY, first_versions, key=VERSION_KEY)
+    stored.write(HISTORY, first_versions, key=[entity.id_column, "version"])
 
 
-def record_changes(stored: TableSet, changes: DataFrame) -> None:
-    """Rework the versions of the subscriptions that the changes name.
+def record_changes(stored: TableSet, changes: DataFrame, entity: Entity) -> None:
+    """Rework the versions of the records that the changes name.
 
     All events are kept, those that changed nothing too: a late one before them can make them matter.
     """
-    values = F.struct(*SUBSCRIPTIONS.value_columns)
-    delivered = typed_changes(changes, SUBSCRIPTIONS).select(
-        *EVENT_KEY, "change_id", F.when(~F.col("deleted"), values).alias("state")
+    key, values = entity.id_column, F.struct(*entity.value_columns)
+    instant = [key, "changed_at"]
+    delivered = typed_changes(changes, entity).select(
+        *instant, "change_id", F.when(~F.col("deleted"), values).alias("state")
     )
-    earlier = [stored.read_matching(EVENTS, delivered, ["sub_id"])] if EVENTS in stored else []
+    earlier = [stored.read_matching(EVENTS, delivered, [key])] if EVENTS in stored else []
     events, before = concurrently(
         stored.spark,
-        lambda: stored.upsert(EVENTS, latest(stacked([delivered, *earlier]), EVENT_KEY, ["change_id"]), EVENT_KEY),
-        lambda: materialize(stored.read_matching(HISTORY, delivered, ["sub_id"])),
+        lambda: stored.upsert(EVENTS, latest(stacked([delivered, *earlier]), instant, ["change_id"]), instant),
+        lambda: materialize(stored.read_matching(HISTORY, delivered, [key])),
     )
-    extract = before.where(F.col("valid_from").isNull()).select("sub_id", values.alias("state"))
-    after = versions(stacked([events.select(*EVENT_KEY, "state"), extract]))
-    stored.apply(HISTORY, differences(before, after, VERSION_KEY))
+    extract = before.where(F.col("valid_from").isNull()).select(key, values.alias("state"))
+    after = versions(stacked([events.select(*instant, "state"), extract]), key)
+    stored.apply(HISTORY, differences(before, after, [key, "version"]))
 
 
 def spend_by_country_then(
     feed: DataFrame, subscriptions: DataFrame, customers: DataFrame, customer_changes: DataFrame
 ) -> DataFrame:
     payments = (
-        typed(feed, TRANSACTIONS)
-        .where((F.col("status") == SUCCESS) & F.col("tx_date").isNotNull())
-        .groupBy("sub_id", "tx_date")
-        .agg(F.unix_micros(F.min("received_at")).alias("at"))
+        first_arrivals(feed)
         .join(subscriptions, "sub_id")
-        .select("customer_id", "at", F.trunc("tx_date", "month").alias("month_start"), price_units().alias("units"))
+        .select("customer_id", F.unix_micros("received_at").alias("at"), "tx_date", price_units().alias("units"))
     )
     changed = typed_changes(customer_changes, CUSTOMERS).select(
         "customer_id",
@@ -126,21 +72,30 @@ def spend_by_country_then(
     events = countries.withColumn("event", F.struct("change_id", "country"))
     return (
         as_of_join(payments, events, "customer_id")
-        .groupBy("event.country", "month_start")
+        .groupBy("event.country", F.trunc("tx_date", "month").alias("month_start"))
         .agg(F.count("*").alias("payments"), to_money(or_zero(F.sum("units"))).alias("spend"))
     )
 
 
-def subscription_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store and return every version of each subscription, with the time for which it was valid."""
-    stored = TableSet(spark, target)
+def _history(spark: SparkSession, source: str, target: str | None, entity: Entity) -> DataFrame:
+    stored = TableSet(spark, target, job=f"the history of {entity.name}")
     if HISTORY not in stored:
-        seed_history(stored, clean_subscriptions(spark, source))
-    record_changes(stored, read_deliveries(spark, source, SUBSCRIPTIONS))
+        seed_history(stored, clean_records(read_extract(spark, source, entity), entity), entity)
+    record_changes(stored, read_deliveries(spark, source, entity), entity)
     stored.publish()
     return stored.read(HISTORY)
 
 
+def subscription_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store and return every version of each subscription, with the time for which it was valid."""
+    return _history(spark, source, target, SUBSCRIPTIONS)
+
+
+def customer_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store and return every version of each customer, so that past reports can show past names and countries."""
+    return _history(spark, source, target, CUSTOMERS)
+
+
 def spend_by_country_at_payment(spark: SparkSession, source: str) -> DataFrame:
     """The feed's payments by month and by the country that the customer had when each first arrived."""
     return spend_by_country_then(

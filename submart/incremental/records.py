@@ -11,7 +11,7 @@ from submart.cleaning.rows import typed
 from submart.cleaning.tables import clean_records
 from submart.operators.dedupe import latest
 from submart.operators.joins import stacked
-from submart.runtime import materialize
+from submart.runtime import concurrently
 from submart.schemas import CUSTOMERS, DELETE, SUBSCRIPTIONS, Entity
 from submart.sinks.tables import TableSet
 from submart.sources.raw import read_deliveries, read_extract
@@ -69,18 +69,18 @@ def merge_changes(stored: TableSet, changes: DataFrame, entity: Entity) -> DataF
     key = [entity.id_column]
     newest = latest(typed_changes(changes, entity), key, CHANGE_ORDER)
     known = stored.read_matching(entity.name, newest, key)
-    applied = materialize(
-        newest.join(known.select(*key, F.struct("*").alias("previous")), key, "left").where(
-            F.struct(*CHANGE_ORDER) > F.struct(*(F.col("previous")[name].alias(name) for name in CHANGE_ORDER))
-        )
+    decided = F.struct(*(F.col("previous")[name].alias(name) for name in CHANGE_ORDER))
+    compared = newest.join(known.select(*key, F.struct("*").alias("previous")), key, "left")
+    applied, _ = concurrently(
+        stored.spark,
+        lambda: stored.upsert(entity.name, compared.where(F.struct(*CHANGE_ORDER) > decided)),
+        lambda: stored.upsert(rejects_of(entity), changes.where(F.col(*key).isNull()).distinct(), key=["change_id"]),
     )
-    stored.upsert(entity.name, applied.drop("previous"))
-    stored.upsert(rejects_of(entity), changes.where(F.col(*key).isNull()).distinct(), key=["change_id"])
     return applied
 
 
 def _merged(spark: SparkSession, source: str, target: str | None, entity: Entity) -> DataFrame:
-    stored = TableSet(spark, target)
+    stored = TableSet(spark, target, job=f"the merge of {entity.name}")
     if entity.name not in stored:
         seed_records(stored, clean_records(read_extract(spark, source, entity), entity), entity)
     merge_changes(stored, read_deliveries(spark, source, entity), entity)

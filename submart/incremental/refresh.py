@@ -1,6 +1,5 @@
 """Refreshing the stored mart, lifetime value and issue history after deliveries."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +7,9 @@ from pyspark.sql import functions as F
 
 from submart.cleaning.tables import CleanTables, dedupe_transactions, read_clean
 from submart.functions.money import MONEY_TYPE, Basis
-from submart.functions.months import month_end, month_number
-from submart.incremental.records import current_records, merge_changes, seed_records, with_changes
-from submart.incremental.transactions import (
-    PAYMENTS,
-    as_transactions,
-    has_unreadable_date,
-    record_payments,
-    seed_payments,
-)
+from submart.incremental.ledger import ledger_of_new_payments, open_ledger, record_payments, stored_ledger
+from submart.incremental.records import merge_changes, with_changes
+from submart.incremental.transactions import has_unreadable_date
 from submart.operators.compare import differences, side_by_side
 from submart.operators.joins import salted_join, stacked
 from submart.periods import DELIVERY_DAY, EXTRACT_DAY
@@ -32,27 +25,6 @@ MART, LTV, ISSUE_HISTORY = "mart", "ltv", "issue_history"
 ISSUE_KEY = ("issue_type", *PAYMENT_KEY)
 
 
-def open_tables(stored: TableSet, source: str) -> CleanTables:
-    """The stored customers, subscriptions and payments. An empty target is seeded from the extract."""
-    if PAYMENTS not in stored:
-        extract = read_clean(stored.spark, source)
-        concurrently(
-            stored.spark,
-            lambda: seed_records(stored, extract.customers, CUSTOMERS),
-            lambda: seed_records(stored, extract.subscriptions, SUBSCRIPTIONS),
-            lambda: seed_payments(stored, extract.transactions),
-        )
-    return stored_tables(stored)
-
-
-def stored_tables(stored: TableSet) -> CleanTables:
-    return CleanTables(
-        current_records(stored, CUSTOMERS),
-        current_records(stored, SUBSCRIPTIONS),
-        as_transactions(stored.read(PAYMENTS)),
-    )
-
-
 def refresh_mart(
     stored: TableSet, customer_changes: DataFrame, subscription_changes: DataFrame, feed: DataFrame, as_of: date
 ) -> DataFrame:
@@ -63,42 +35,34 @@ def refresh_mart(
         lambda: merge_changes(stored, subscription_changes, SUBSCRIPTIONS),
         lambda: record_payments(stored, feed),
     )
-    tables = stored_tables(stored)
+    ledger = stored_ledger(stored)
     of_customers = salted_join(
-        tables.subscriptions, customers.select("customer_id"), ["customer_id"], ["sub_id"], "left_semi"
+        ledger.subscriptions, customers.select("customer_id"), ["customer_id"], ["sub_id"], "left_semi"
     )
     reached = stacked([frame.select("sub_id") for frame in (subscriptions, payments, of_customers)])
     reached = materialize(reached.distinct())
-    tables = replace(tables, subscriptions=materialize(tables.subscriptions.join(reached, "sub_id", "left_semi")))
     before = stored.read(MART).join(reached, "sub_id", "left_semi")
-    changed = materialize(differences(before, sales_mart(tables, as_of), ["sub_id"]))
-    stored.apply(MART, changed)
-    return changed
+    return stored.apply(MART, differences(before, sales_mart(ledger.restricted_to(reached), as_of), ["sub_id"]))
 
 
 def refresh_lifetime_value(stored: TableSet, feed: DataFrame, as_of: date) -> DataFrame:
-    """Add the feed's new payments to the stored lifetime value; return the rows `before` and `after`.
+    """Add the feed's new payments to the stored lifetime value; return the corrected rows with `ltv_before`.
 
     Cash values are additive, so the new payments' own lifetime value is the correction.
     """
-    tables, payments = stored_tables(stored), record_payments(stored, feed)
-    late = payments.where(F.col("tx_date") <= month_end(month_number(as_of)))
-    paid = tables.subscriptions.join(late, "sub_id", "left_semi")
-    payers = tables.customers.join(paid.select("customer_id").distinct(), "customer_id", "left_semi")
-    tables = CleanTables(payers, tables.subscriptions, late)
-    spend, value = "monthly_spend", "cumulative_ltv"
+    figures = ("monthly_spend", "cumulative_ltv")
     corrections = materialize(
-        lifetime_value(tables, Basis.CASH, as_of)
-        .where((F.col(spend) != 0) | (F.col(value) != 0))
-        .select(*LTV_KEY, F.struct(spend, value).alias("added"))
+        lifetime_value(ledger_of_new_payments(stored, feed), Basis.CASH, as_of)
+        .where((F.col("monthly_spend") != 0) | (F.col("cumulative_ltv") != 0))
+        .select(*LTV_KEY, F.struct(*figures).alias("added"))
+    )
+    corrected = (
+        stored.read(LTV)
+        .join(corrections, list(LTV_KEY))
+        .withColumn("ltv_before", F.col("cumulative_ltv"))
+        .withColumns({name: (F.col(name) + F.col("added")[name]).cast(MONEY_TYPE) for name in figures})
     )
-    rows = stored.read(LTV).select(*LTV_KEY, F.struct("*").alias("before")).join(corrections, list(LTV_KEY))
-    after = F.col("before")
-    for name in (spend, value):
-        after = after.withField(name, (F.col("before")[name] + F.col("added")[name]).cast(MONEY_TYPE))
-    corrected = materialize(rows.select(*LTV_KEY, "before", after.alias("after")))
-    stored.upsert(LTV, corrected.select("after.*"))
-    return corrected
+    return stored.upsert(LTV, corrected.drop("added"))
 
 
 def record_issues(stored: TableSet, tables: CleanTables) -> DataFrame:
@@ -117,12 +81,12 @@ def mart_incremental_refresh(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DELIVERY_DAY
 ) -> DataFrame:
     """Bring the stored sales mart up to date from all deliveries, and list the rows that this changed."""
-    stored = TableSet(spark, target)
-    tables = open_tables(stored, source)
-    if stored.notes.get(MART) != as_of.isoformat():
-        stored.write(MART, sales_mart(tables, as_of), key=["sub_id"])
+    stored = TableSet(spark, target, job="mart_incremental_refresh")
+    ledger = open_ledger(stored, source)
+    if stored.notes.get("as_of") != as_of.isoformat():
+        stored.write(MART, sales_mart(ledger, as_of), key=["sub_id"])
     changed = refresh_mart(stored, *(read_deliveries(spark, source, entity) for entity in ENTITIES), as_of)
-    stored.publish(**{MART: as_of.isoformat()})
+    stored.publish(as_of=as_of.isoformat())
     return changed.select("sub_id", "action", *MART_COLUMNS[1:])
 
 
@@ -130,19 +94,19 @@ def ltv_late_payment_refresh(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
     """Correct the stored lifetime value for payments that came late; list the months that this changed."""
-    stored = TableSet(spark, target)
-    tables = open_tables(stored, source)
-    if stored.notes.get(LTV) != as_of.isoformat():
-        stored.write(LTV, lifetime_value(tables, Basis.CASH, as_of), key=LTV_KEY)
+    stored = TableSet(spark, target, job="ltv_late_payment_refresh")
+    ledger = open_ledger(stored, source)
+    if stored.notes.get("as_of") != as_of.isoformat():
+        stored.write(LTV, lifetime_value(ledger, Basis.CASH, as_of), key=LTV_KEY)
     corrected = refresh_lifetime_value(stored, read_deliveries(spark, source, TRANSACTIONS), as_of)
-    stored.publish(**{LTV: as_of.isoformat()})
-    before, after = F.col("before.cumulative_ltv"), F.col("after.cumulative_ltv")
-    return corrected.where(before != after).select(*LTV_KEY, before.alias("ltv_before"), after.alias("ltv_after"))
+    stored.publish(as_of=as_of.isoformat())
+    before, after = F.col("ltv_before"), F.col("cumulative_ltv")
+    return corrected.where(before != after).select(*LTV_KEY, before, after.alias("ltv_after"))
 
 
 def dq_issue_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Follow each quality issue from the last recorded load, at first the extract, to after the deliveries."""
-    stored, extract = TableSet(spark, target), read_clean(spark, source)
+    stored, extract = TableSet(spark, target, job="dq_issue_changes"), read_clean(spark, source)
     if ISSUE_HISTORY not in stored:
         record_issues(stored, extract)
     feed = read_deliveries(spark, source, TRANSACTIONS).where(~has_unreadable_date())

@@ -25,9 +25,9 @@ def open_revenue(stored: TableSet, source: str, as_of: date) -> None:
     """Seed an empty target from the extract. Open subscriptions grow with `as_of`, so a new one recounts."""
     if SUBSCRIPTIONS.name not in stored:
         seed_records(stored, clean_subscriptions(stored.spark, source), SUBSCRIPTIONS)
-    if stored.notes.get(REVENUE) != as_of.isoformat():
+    if stored.notes.get("as_of") != as_of.isoformat():
         _store(stored, active_spans(current_records(stored, SUBSCRIPTIONS), as_of), as_of)
-        stored.publish(**{REVENUE: as_of.isoformat()})
+        stored.publish(as_of=as_of.isoformat())
 
 
 def restate(stored: TableSet, changes: DataFrame, as_of: date) -> None:
@@ -50,7 +50,7 @@ def mrr_restatement(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
     """Restate the stored recurring revenue by the change log; show each month before and after."""
-    stored = TableSet(spark, target)
+    stored = TableSet(spark, target, job="mrr_restatement")
     open_revenue(stored, source, as_of)
     reported = stored.read(REVENUE)
     restate(stored, read_deliveries(spark, source, SUBSCRIPTIONS), as_of)

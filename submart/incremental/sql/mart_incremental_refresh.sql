@@ -1,6 +1,8 @@
-WITH s AS (SELECT *, 'before' AS side FROM subscriptions UNION ALL BY NAME SELECT *, 'after' AS side FROM merged_subscriptions),
-c AS (SELECT *, 'before' AS side FROM customers UNION ALL BY NAME SELECT *, 'after' AS side FROM merged_customers),
-t AS (SELECT *, 'before' AS side FROM transactions UNION ALL SELECT *, 'after' FROM merged_transactions),
+WITH s AS (SELECT *, 'before' AS side FROM clean_subscriptions
+           UNION ALL BY NAME SELECT *, 'after' AS side FROM merge_subscription_changes),
+c AS (SELECT *, 'before' AS side FROM clean_customers
+      UNION ALL BY NAME SELECT *, 'after' AS side FROM merge_customer_changes),
+t AS (SELECT *, 'before' AS side FROM transactions_clean UNION ALL SELECT *, 'after' FROM merged_transactions),
 marts AS (
     SELECT side, sub_id, company_name, country,
            (coalesce(end_date, DATE '2026-09-30') - start_date)::INTEGER AS subscription_duration_days,

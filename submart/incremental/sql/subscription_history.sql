@@ -1,7 +1,8 @@
 WITH events AS (
     SELECT *, if(trim(op, ' ') = 'delete', NULL,
                  [customer_id, plan_type, start_date::VARCHAR, end_date::VARCHAR, amount::VARCHAR]) AS state
-    FROM (FROM subscriptions UNION ALL BY NAME FROM subscription_rows WHERE origin = 'delivery' AND sub_id IS NOT NULL)
+    FROM (FROM clean_subscriptions
+          UNION ALL BY NAME FROM typed_subscriptions WHERE origin = 'delivery' AND sub_id IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY sub_id, changed_at ORDER BY change_id DESC) = 1
 ),
 effective AS (

@@ -1,21 +1,21 @@
 """Merging the feed into stored transactions.
 
-The tables are partitioned by the month of payment, and a merge reads only the months that it touches.
+The table is partitioned by the month of payment, and a merge reads only the months that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.cleaning.rows import is_unreadable
-from submart.cleaning.tables import dedupe_transactions, successful, transactions_clean
+from submart.cleaning.tables import dedupe_transactions, transactions_clean
 from submart.functions.ids import id_rank
 from submart.operators.joins import null_safe_join
 from submart.runtime import concurrently, materialize
-from submart.schemas import PAYMENT_KEY, SUCCESS, TRANSACTIONS
+from submart.schemas import PAYMENT_KEY, TRANSACTIONS
 from submart.sinks.tables import TableSet
 from submart.sources.raw import read_deliveries
 
-KEPT, PAYMENTS, FEED_QUARANTINE = "transactions_clean", "payments", "feed_quarantine"
+KEPT, FEED_QUARANTINE = "transactions_clean", "feed_quarantine"
 MONTH = "tx_month"
 
 
@@ -61,32 +61,9 @@ def merge_feed(stored: TableSet, feed: DataFrame) -> None:
     stored.upsert(KEPT, audited.drop("rival"))
 
 
-def countable_payments(transactions: DataFrame) -> DataFrame:
-    """The successful payments that have a subscription id and a date; no report counts the others."""
-    return with_month(successful(transactions).dropna())
-
-
-def seed_payments(stored: TableSet, transactions: DataFrame) -> None:
-    """Store only what the mart and lifetime value need of the transactions."""
-    rows = countable_payments(transactions)
-    stored.write(PAYMENTS, rows, key=[MONTH, "sub_id", "tx_date"], partition_by=[MONTH])
-
-
-def as_transactions(payments: DataFrame) -> DataFrame:
-    return payments.select("sub_id", "tx_date", F.lit(SUCCESS).alias("status"))
-
-
-def record_payments(stored: TableSet, feed: DataFrame) -> DataFrame:
-    """Store the feed's payments that are not stored yet, and return them as transactions."""
-    delivered = materialize(countable_payments(dedupe_transactions(feed)), stored.spark)
-    key = ["sub_id", "tx_date"]
-    known = in_months_of(stored.read(PAYMENTS), delivered).join(delivered, key, "left_semi")
-    return as_transactions(stored.upsert(PAYMENTS, delivered.join(known, key, "left_anti")))
-
-
 def merge_transaction_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the feed into the deduplicated transactions; return them all, with what this run did to each."""
-    stored = TableSet(spark, target)
+    stored = TableSet(spark, target, job="merge_transaction_feed")
     if KEPT not in stored:
         seed_transactions(stored, transactions_clean(spark, source))
     merge_feed(stored, read_deliveries(spark, source, TRANSACTIONS))

@@ -1,5 +1,6 @@
 """Which customers are about to leave: a logistic model of having no subscription half a year on."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -8,16 +9,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables, read_clean
-from submart.models.snapshots import (
-    known_by,
-    months_before,
-    runs_on,
-    save_model,
-    stage,
-    subscription_snapshot,
-)
-from submart.operators.joins import stacked
+from submart.cleaning.ledger import Ledger, read_ledger
+from submart.cleaning.links import within_period
+from submart.functions.money import is_annual
+from submart.models.snapshots import ATTEMPTS, Period, periods_before, snapshots
+from submart.models.store import save_model
 from submart.periods import EXTRACT_DAY
 from submart.runtime import literal_rows, materialize
 from submart.sinks.tables import TableSet
@@ -38,7 +34,7 @@ def _features() -> dict[str, Column]:
         "log_running": F.log(running),
         "single": running == 1,
         "prepaid": F.max(among_running(F.col("months_to_renewal") > HORIZON_MONTHS)),
-        "annual_share": F.avg(among_running(F.col("annual"))),
+        "annual_share": F.avg(among_running(is_annual())),
         "log_tenure": F.log1p(F.max(among_running(F.col("months_run")))),
         "log_fewest_failures": F.log1p(F.min(among_running(F.col("recent_failures")))),
         "log_mean_failures": F.log1p(F.avg(among_running(F.col("recent_failures")))),
@@ -48,53 +44,44 @@ def _features() -> dict[str, Column]:
     }
 
 
-def churn_features(tables: CleanTables, day: date) -> DataFrame:
-    """The known customers with a subscription running on `day`, described by what was known then."""
+def examples(ledger: Ledger, periods: Sequence[Period]) -> DataFrame:
+    """Per period, the known customers with a running subscription: their features, and whether they `churned`."""
     features = (value.cast("double").alias(name) for name, value in _features().items())
+    churned = F.count_if(within_period(F.col("until"))) == 0
     return (
-        subscription_snapshot(tables, day)
-        .groupBy("customer_id")
-        .agg(F.max("running").alias("running"), *features)
+        snapshots(ledger, periods)
+        .groupBy("customer_id", "day")
+        .agg(F.bool_or("running").alias("running"), *features, churned.alias("churned"))
         .where("running")
-        .join(tables.customers, "customer_id", "left_semi")
-        .drop("running")
+        .join(ledger.customers.select("customer_id"), "customer_id")
     )
 
 
-def with_outcome(customers: DataFrame, subscriptions: DataFrame, day: date) -> DataFrame:
-    staying = subscriptions.where(runs_on(day)).select("customer_id", F.lit(False).alias("churned")).distinct()
-    return customers.join(staying, "customer_id", "left").fillna({"churned": True})
-
-
-def train(tables: CleanTables, cut_off: date) -> PipelineModel:
-    """Learn from the half years that had ended by `cut_off`."""
-    known, names = known_by(tables, cut_off), list(_features())
-    periods = [
-        with_outcome(
-            churn_features(known, months_before(cut_off, (n + 1) * HORIZON_MONTHS)),
-            known.subscriptions,
-            months_before(cut_off, n * HORIZON_MONTHS) if n else cut_off,
-        )
-        for n in range(TRAINING_PERIODS)
-    ]
-    examples = stacked(periods).select(*names, F.col("churned").cast("double").alias("label"))
-    # One imagined customer who stays and one who leaves keep the fit defined on any history.
-    prior = literal_rows(
-        examples.sparkSession, [(value,) * (len(names) + 1) for value in (0.0, 1.0)], examples.schema
-    )
+def train(past: DataFrame) -> PipelineModel:
+    names = list(_features())
+    labelled = past.select(*names, F.col("churned").cast("double").alias("label"))
+    # A prior of one customer who stays and one who leaves keeps the fit defined on any history.
+    prior = literal_rows(past.sparkSession, [(value,) * (len(names) + 1) for value in (0.0, 1.0)], labelled.schema)
     logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=12, predictionCol="score")
     assembler = VectorAssembler(inputCols=names, outputCol="features")
-    return Pipeline(stages=[assembler, logistic]).fit(materialize(examples.union(prior)))
+    return Pipeline(stages=[assembler, logistic]).fit(labelled.union(prior))
+
+
+def score(model: PipelineModel, ledger: Ledger, day: date) -> DataFrame:
+    """The probability of leaving within half a year, for each customer who has a subscription on `day`."""
+    return _scored(model, examples(ledger, [Period(day, day)])).select("customer_id", "score")
 
 
-def score(model: PipelineModel, tables: CleanTables, day: date) -> DataFrame:
+def _scored(model: PipelineModel, customers: DataFrame) -> DataFrame:
     """Rounded, so that the order in which Spark adds up the training rows does not show."""
-    return model.transform(churn_features(tables, day)).select("customer_id", F.round("score", 6).alias("score"))
+    return model.transform(customers).withColumn("score", F.round("score", 6))
 
 
 def churn_scores(spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Train and save the churn model as of half a year ago; show its scores beside who has left since."""
-    tables, cut_off = stage(read_clean(spark, source)), months_before(as_of, HORIZON_MONTHS)
-    model = train(tables, cut_off)
+    periods = periods_before(as_of, HORIZON_MONTHS, 1 + TRAINING_PERIODS)
+    rows = materialize(examples(read_ledger(spark, source, ATTEMPTS), periods))
+    held_out = F.col("day") == periods[0].day
+    model = train(rows.where(~held_out))
     save_model(TableSet(spark, target), MODEL, model)
-    return with_outcome(score(model, tables, cut_off), tables.subscriptions, as_of)
+    return _scored(model, rows.where(held_out)).select("customer_id", "score", "churned")

@@ -35,12 +35,11 @@ def outlooks(history: DataFrame) -> DataFrame:
     slope = (level - F.lag(level, SLOPE_MONTHS, 0.0).over(in_time)) / SLOPE_MONTHS
     following = F.array(*(F.lead("units", ahead).over(in_time) for ahead in range(1, HORIZON_MONTHS + 1)))
     ahead = F.col("index") + 1
+    features = {"shared_growth": F.col("level") * ahead, "own_trend": F.col("slope") * ahead}
     return (
-        history.select("country", F.col("month").alias("origin"), level.alias("level"), slope.alias("slope"), following.alias("following"))
-        .select("*", F.posexplode("following").alias("index", "later"))
-        .withColumns(
-            {"month": F.col("origin") + ahead, "shared_growth": F.col("level") * ahead, "own_trend": F.col("slope") * ahead}
-        )
+        history.withColumns({"origin": F.col("month"), "level": level, "slope": slope, "following": following})
+        .select("country", "origin", "level", "slope", F.posexplode("following").alias("index", "later"))
+        .withColumns({"month": F.col("origin") + ahead, **features})
     )
 
 

@@ -8,11 +8,10 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables, read_clean
-from submart.functions.money import or_zero, to_money
-from submart.models.snapshots import save_model
-from submart.periods import EXTRACT_DAY
-from submart.reports.accounts import account_totals
+from submart.cleaning.ledger import FAILED_DAYS, PAID_DAYS, Ledger, count_days, read_ledger
+from submart.functions.money import or_zero, price_units, to_money
+from submart.models.snapshots import ATTEMPTS
+from submart.models.store import save_model
 from submart.runtime import concurrently, materialize
 from submart.sinks.tables import TableSet
 
@@ -25,11 +24,20 @@ SEEDS = range(6)
 CELL_WIDTHS = {"log_successes": 0.1, "log_spend": 0.2, "failure_share": 0.02}
 
 
-def payment_profiles(tables: CleanTables) -> DataFrame:
-    totals = account_totals(tables.subscriptions, tables.transactions, EXTRACT_DAY)
+def payment_profiles(ledger: Ledger) -> DataFrame:
+    """Each customer's attempts and spend, whatever their date, and the three features made of them."""
+    totals = (
+        ledger.histories()
+        .groupBy("customer_id")
+        .agg(
+            F.sum(count_days(PAID_DAYS)).alias("successes"),
+            F.sum(count_days(FAILED_DAYS)).alias("failures"),
+            F.sum(count_days(PAID_DAYS) * price_units()).alias("paid"),
+        )
+    )
     successes, failures = F.col("successes"), F.col("failures")
     return (
-        tables.customers.join(totals, "customer_id", "left")
+        ledger.customers.join(totals, "customer_id", "left")
         .select(
             "customer_id",
             *(or_zero(name).alias(name) for name in ("successes", "failures")),
@@ -67,7 +75,7 @@ def assign(model: PipelineModel, profiles: DataFrame) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find the segments, save their scaling and centres for new customers, and assign every customer."""
-    profiles = materialize(payment_profiles(read_clean(spark, source)))
+    profiles = materialize(payment_profiles(read_ledger(spark, source, ATTEMPTS)))
     if profiles.isEmpty():
         return profiles.drop(*CELL_WIDTHS).withColumn("segment", F.lit(0))
     model = train(profiles)

@@ -1,82 +1,60 @@
-"""Customers as they looked on a past day, and where fitted models are kept."""
+"""Subscriptions as they looked on past days, for models that learn from what followed."""
 
-import uuid
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables
-from submart.functions.money import UNITS_PER_WHOLE, is_annual, or_zero, price_units
+from submart.cleaning.ledger import FAILED_DAYS, PAID_DAYS, Ledger, count_days
+from submart.cleaning.links import within_period
+from submart.functions.cycles import cycle_months
 from submart.functions.months import month_end, month_number, whole_months
-from submart.reports.payments import dated_attempts, has_status
-from submart.runtime import concurrently, materialize
-from submart.schemas import FAILED, PAYMENT_KEY, SUCCESS
-from submart.sinks.tables import TableSet
+from submart.schemas import FAILED, SUCCESS
 
+# The statuses that a model's ledger has to hold.
+ATTEMPTS = (SUCCESS, FAILED)
 RECENT_DAYS = 90
 
 
-def months_before(day: date, months: int) -> date:
-    """The end of the month that lies `months` before that of `day`."""
-    return month_end(month_number(day) - months)
+class Period(NamedTuple):
+    """What is known at the end of `day` is to tell what happens through `until`."""
 
+    day: date
+    until: date
 
-def stage(tables: CleanTables) -> CleanTables:
-    """The tables computed once, as every snapshot reads them again."""
-    attempts = dated_attempts(tables.transactions).select(*PAYMENT_KEY)
-    frames = (tables.customers.select("customer_id", "signup_date"), tables.subscriptions, attempts)
-    return CleanTables(*concurrently(attempts.sparkSession, *(lambda f=f: materialize(f) for f in frames)))
 
+def periods_before(as_of: date, months: int, count: int) -> list[Period]:
+    """Consecutive periods that begin on month ends, latest first. That one ends on `as_of`."""
+    days = [month_end(month_number(as_of) - n * months) for n in range(1, count + 1)]
+    return [Period(day, until) for day, until in zip(days, [as_of, *days])]
 
-def known_by(tables: CleanTables, day: date) -> CleanTables:
-    """The tables without anything after `day`. An end that lies later is not known, even if agreed."""
-    started = tables.subscriptions.where(F.col("start_date").isNull() | (F.col("start_date") <= day))
-    return CleanTables(
-        tables.customers,
-        started.withColumn("end_date", F.when(F.col("end_date") <= day, F.col("end_date"))),
-        tables.transactions.where(F.col("tx_date") <= day),
-    )
 
+def count_between(days: str, after: Column, through: Column) -> Column:
+    return count_days(days, lambda day: (day > after) & (day <= through))
 
-def runs_on(day: date) -> Column:
-    return (F.col("start_date") <= day) & (F.coalesce("end_date", F.lit(day)) >= day)
 
+def snapshots(ledger: Ledger, periods: Sequence[Period]) -> DataFrame:
+    """Each subscription's history once per period, with its payment record and its place in the billing cycle.
 
-def subscription_snapshot(tables: CleanTables, day: date) -> DataFrame:
-    """Each subscription as known on `day`, with its payment record and where it stands in its cycle."""
-    known, today = known_by(tables, day), F.lit(day)
-    age = F.datediff(today, "tx_date")
-    record = known.transactions.groupBy("sub_id").agg(
-        F.count_if(has_status(FAILED) & (age < RECENT_DAYS)).alias("recent_failures"),
-        F.count_if(has_status(SUCCESS) & (age < RECENT_DAYS)).alias("recent_payments"),
-        F.count_if(has_status(SUCCESS) & (F.col("tx_date") > months_before(day, 12))).alias("yearly_payments"),
-        F.max(F.when(has_status(SUCCESS), F.col("tx_date"))).alias("last_paid"),
-    )
-    cycle = F.when(is_annual(), 12).otherwise(1)
-    months_run = whole_months("start_date", today)
-    months_unpaid = whole_months(F.coalesce("last_paid", "start_date"), today)
-    return known.subscriptions.join(record, "sub_id", "left").select(
-        "customer_id",
-        F.coalesce(runs_on(day), F.lit(False)).alias("running"),
-        F.col("end_date").isNotNull().alias("ended"),
-        is_annual().alias("annual"),
-        (or_zero(price_units()) / UNITS_PER_WHOLE).alias("price"),
-        or_zero(price_units()).alias("price_units"),
-        months_run.alias("months_run"),
-        (cycle - F.pmod(months_run, cycle)).alias("months_to_renewal"),
-        (months_unpaid >= cycle).alias("overdue"),
-        *(or_zero(name).alias(name) for name in ("recent_failures", "recent_payments", "yearly_payments")),
+    None of the added columns depends on a transaction, start or end after the period's `day`, even an agreed one.
+    """
+    day, months_run = F.col("day"), F.col("months_run")
+    bounds = (F.struct(F.lit(p.day).alias("day"), F.lit(p.until).alias("until")) for p in periods)
+    last_paid = F.array_max(F.filter(PAID_DAYS, lambda paid: paid <= day))
+    return (
+        ledger.histories()
+        .select("*", F.inline(F.array(*bounds)))
+        .withColumns({"months_run": whole_months("start_date", day), "paid_up": F.coalesce(last_paid, "start_date")})
+        .withColumns(
+            {
+                "running": within_period(day).eqNullSafe(True),
+                "ended": ((months_run >= 0) & (F.col("end_date") <= day)).eqNullSafe(True),
+                "months_to_renewal": cycle_months() - F.pmod(months_run, cycle_months()),
+                "overdue": F.add_months("paid_up", cycle_months()) <= day,
+                "recent_failures": count_between(FAILED_DAYS, F.date_sub(day, RECENT_DAYS), day),
+                "recent_payments": count_between(PAID_DAYS, F.date_sub(day, RECENT_DAYS), day),
+            }
+        )
     )
-
-
-def save_model(stored: TableSet, name: str, model: PipelineModel) -> None:
-    """Save into a new folder and publish that as the current model of this name."""
-    folder = f"models/{name}-{uuid.uuid4().hex}"
-    model.save(stored.folder.path(folder))
-    stored.publish(**{name: folder})
-
-
-def load_model(stored: TableSet, name: str) -> PipelineModel:
-    return PipelineModel.load(stored.folder.path(stored.notes[name]))

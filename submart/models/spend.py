@@ -4,6 +4,7 @@ The prediction is a weighted sum of amounts of money: what the running subscript
 year, split by how healthy they look, and what was paid lately. It thus scales with the customer.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,9 +13,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables, read_clean, successful
-from submart.functions.money import UNITS_PER_WHOLE, or_zero, price_units, to_money
-from submart.models.snapshots import known_by, months_before, save_model, stage, subscription_snapshot
+from submart.cleaning.ledger import PAID_DAYS, Ledger, read_ledger
+from submart.functions.money import UNITS_PER_WHOLE, is_annual, monthly_units, price_units, to_money
+from submart.models.snapshots import ATTEMPTS, Period, count_between, periods_before, snapshots
+from submart.models.store import save_model
 from submart.periods import EXTRACT_DAY
 from submart.runtime import literal_rows, materialize
 from submart.sinks.tables import TableSet
@@ -24,74 +26,69 @@ HORIZON_MONTHS = 12
 
 
 def _features() -> dict[str, Column]:
-    price, annual = F.col("price"), F.col("annual")
+    """A subscription's part in each feature, in units, which unlike doubles add up the same in any order."""
+    billing, annual = monthly_units() * 12, is_annual()
     continuing = F.col("running") & ~F.col("ended")
     troubled = (F.col("recent_failures") > 1) | F.col("overdue")
     return {
-        "monthly_billing": F.when(continuing & ~annual & ~troubled, price * 12),
-        "annual_billing": F.when(continuing & annual & ~troubled, price),
-        "troubled_billing": F.when(continuing & troubled, price * F.when(annual, 1).otherwise(12)),
-        "recent_pace": F.when(continuing & ~annual, price * F.col("recent_payments") * 4),
-        "ended_spend": F.when(~continuing, price * F.col("yearly_payments")),
+        "monthly_billing": F.when(continuing & ~annual & ~troubled, billing),
+        "annual_billing": F.when(continuing & annual & ~troubled, billing),
+        "troubled_billing": F.when(continuing & troubled, billing),
+        "recent_pace": F.when(continuing & ~annual, price_units() * F.col("recent_payments") * 4),
+        "ended_spend": F.when(F.col("ended"), F.col("past_units")),
     }
 
 
-def spend_features(tables: CleanTables, day: date) -> DataFrame:
-    """The customers who had signed up by `day`, with the `past_units` of the year up to it."""
-    # Summed as decimals, which unlike doubles add up the same in any order.
-    features = {name: F.sum(value.cast("decimal(24,2)")).cast("double") for name, value in _features().items()}
+def examples(ledger: Ledger, periods: Sequence[Period]) -> DataFrame:
+    """Per period, the customers who had signed up: their features, and their spend in the year before and in it."""
+    day = F.col("day")
+    spent = {
+        "past_units": price_units() * count_between(PAID_DAYS, F.add_months(day, -HORIZON_MONTHS), day),
+        "actual_units": price_units() * count_between(PAID_DAYS, day, F.col("until")),
+    }
     totals = (
-        subscription_snapshot(tables, day)
-        .groupBy("customer_id")
+        snapshots(ledger, periods)
+        .withColumns(spent)
+        .groupBy("customer_id", day)
         .agg(
-            F.sum(F.col("price_units") * F.col("yearly_payments")).alias("past_units"),
-            *(total.alias(name) for name, total in features.items()),
+            *(F.sum(name).alias(name) for name in spent),
+            *((F.sum(units) / UNITS_PER_WHOLE).alias(name) for name, units in _features().items()),
         )
     )
-    signed_up = tables.customers.where(F.col("signup_date") <= day).select("customer_id")
-    return signed_up.join(totals, "customer_id", "left").fillna(0)
-
-
-def with_outcome(customers: DataFrame, tables: CleanTables, after: date, through: date) -> DataFrame:
-    spent = (
-        successful(tables.transactions)
-        .where((F.col("tx_date") > after) & (F.col("tx_date") <= through))
-        .join(tables.subscriptions, "sub_id")
-        .groupBy("customer_id")
-        .agg(F.sum(price_units()).alias("actual_units"))
+    return (
+        ledger.customers.withColumn("day", F.explode(F.lit([period.day for period in periods])))
+        .where(F.col("signup_date") <= day)
+        .select("customer_id", day)
+        .join(totals, ["customer_id", "day"], "left")
+        .fillna(0)
     )
-    return customers.join(spent, "customer_id", "left").withColumn("actual_units", or_zero("actual_units"))
-
 
-def train(tables: CleanTables, cut_off: date) -> PipelineModel:
-    """Learn from the year that ended on `cut_off`.
 
-    Errors grow with a customer's size, so each is weighted by the inverse of its size; otherwise a
-    reseller alone would decide the fit.
-    """
-    known, start, names = known_by(tables, cut_off), months_before(cut_off, HORIZON_MONTHS), list(_features())
-    size = sum(F.abs(name) for name in names)
-    examples = (
-        with_outcome(spend_features(known, start), known, start, cut_off)
-        .where(size > 0)
-        .select(*names, (F.col("actual_units") / UNITS_PER_WHOLE).alias("label"), (1 / size).alias("weight"))
-    )
-    # One imagined customer per feature keeps the fit defined on any history: billing continues, and
+def train(past: DataFrame) -> PipelineModel:
+    """Errors grow with a customer's size, so each is weighted by its inverse, or a reseller would decide the fit."""
+    names = list(_features())
+    size, label = sum(F.abs(name) for name in names), F.col("actual_units") / UNITS_PER_WHOLE
+    labelled = past.where(size > 0).select(*names, label.alias("label"), (1 / size).alias("weight"))
+    # A prior of one customer per feature keeps the fit defined on any history: billing continues, and
     # the other features say nothing.
-    imagined = [
-        (*(float(name == own) for name in names), float(own.endswith("billing")), 1.0) for own in names
-    ]
-    examples = examples.union(literal_rows(examples.sparkSession, imagined, examples.schema))
+    prior = [(*(float(name == own) for name in names), float(own.endswith("billing")), 1.0) for own in names]
+    labelled = labelled.union(literal_rows(past.sparkSession, prior, labelled.schema))
     regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal", regParam=1e-9)
     assembler = VectorAssembler(inputCols=names, outputCol="features")
-    return Pipeline(stages=[assembler, regression]).fit(materialize(examples))
+    return Pipeline(stages=[assembler, regression]).fit(labelled)
+
+
+def predict(model: PipelineModel, ledger: Ledger, day: date) -> DataFrame:
+    """The spend to expect in the year after `day`, for each customer who has signed up by then."""
+    return _predicted(model, examples(ledger, [Period(day, day)])).drop("actual_spend")
 
 
-def predict(model: PipelineModel, tables: CleanTables, day: date) -> DataFrame:
-    return model.transform(spend_features(tables, day)).select(
+def _predicted(model: PipelineModel, customers: DataFrame) -> DataFrame:
+    return model.transform(customers).select(
         "customer_id",
         to_money("past_units").alias("past_spend"),
         F.round("prediction", 2).alias("predicted_spend"),
+        to_money("actual_units").alias("actual_spend"),
     )
 
 
@@ -99,8 +96,9 @@ def future_spend_prediction(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
     """Train and save the spend model as of a year ago; show its predictions beside what was spent since."""
-    tables, cut_off = stage(read_clean(spark, source)), months_before(as_of, HORIZON_MONTHS)
-    model = train(tables, cut_off)
+    periods = periods_before(as_of, HORIZON_MONTHS, 2)
+    rows = materialize(examples(read_ledger(spark, source, ATTEMPTS), periods))
+    held_out = F.col("day") == periods[0].day
+    model = train(rows.where(~held_out))
     save_model(TableSet(spark, target), MODEL, model)
-    tested = with_outcome(predict(model, tables, cut_off), tables, cut_off, as_of)
-    return tested.withColumn("actual_spend", to_money("actual_units")).drop("actual_units")
+    return _predicted(model, rows.where(held_out))

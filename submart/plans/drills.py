@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from submart.operators.joins import null_safe_join
 from submart.periods import EXTRACT_DAY
-from submart.plans.loads import load_summary, run_checks, try_load
-from submart.plans.warehouse import CORE_TABLES, KEPT_TRANSACTIONS, REBUILD, RELOAD, LoadStopped, Warehouse
+from submart.plans.checks import run_checks
+from submart.plans.loads import REBUILD, RELOAD, load, load_summary, try_load
+from submart.plans.warehouse import CLEAN_TABLES, KEPT_TRANSACTIONS, Warehouse
+from submart.quality.blockers import LoadStopped
+from submart.quality.issues import ISSUE_LOG
 from submart.runtime import literal_rows
 from submart.schemas import PAYMENT_KEY
 from submart.sources.raw import RawTables, read_raw, read_raw_with_deliveries
@@ -27,7 +30,7 @@ def interrupt_load(warehouse: Warehouse, raw: RawTables, as_of: date, after: str
             raise Interrupted(written)
 
     with contextlib.suppress(Interrupted, LoadStopped):
-        warehouse.load(raw, RELOAD, as_of, on_written=die)
+        load(warehouse, raw, RELOAD, as_of, on_written=die)
 
 
 def changed_ids(rebuilt: DataFrame, reloaded: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def reload_stops_on_bad_delivery(
     for attempt, read in enumerate((read_raw, read_raw_with_deliveries), start=1):
         loaded = try_load(warehouse, read(spark, source), RELOAD, as_of)
         served = warehouse.published()
-        counts = (served.read(name).count() if name in served else 0 for name in CORE_TABLES)
+        counts = (served.read(name).count() if name in served else 0 for name in (*CLEAN_TABLES, ISSUE_LOG))
         attempts.append((attempt, "loaded" if loaded else "stopped", *counts))
     counted = "customers bigint, subscriptions bigint, transactions bigint, issues bigint"
     return literal_rows(spark, attempts, f"attempt int, outcome string, {counted}")

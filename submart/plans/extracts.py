@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables, read_clean, stage_for_payment_reports
+from submart.cleaning.ledger import Ledger, read_ledger
 from submart.functions.money import MONEY_TYPE, Basis, or_zero
 from submart.functions.months import month_end, month_number
 from submart.operators.joins import stacked
 from submart.periods import EXTRACT_DAY
 from submart.reports.lifetime_value import lifetime_value
-from submart.reports.mart import DURATION, MART_COLUMNS, PAYMENTS, sales_mart, with_payment_counts
+from submart.reports.mart import PAYMENTS, mart_on, sales_mart
 from submart.reports.revenue import recurring_revenue
 from submart.runtime import concurrently, materialize
 from submart.sinks.tables import TableSet
@@ -21,7 +21,7 @@ MANIFEST = "manifest"
 SNAPSHOTS, SNAPSHOT_DATE = "mart_snapshots", "snapshot_date"
 
 
-def publish_extract(stored: TableSet, tables: CleanTables, as_of: date) -> DataFrame:
+def publish_extract(stored: TableSet, ledger: Ledger, as_of: date) -> DataFrame:
     """Replace the extract, and return its manifest: what each `folder` holds, as read back from it.
 
     Tools find the folders through the manifest, which is written last. They never see a partial
@@ -29,9 +29,9 @@ def publish_extract(stored: TableSet, tables: CleanTables, as_of: date) -> DataF
     """
     mart, mrr, ltv = concurrently(
         stored.spark,
-        lambda: stored.write("mart", sales_mart(tables, as_of)),
-        lambda: stored.write("mrr", recurring_revenue(tables.subscriptions, as_of)),
-        lambda: stored.write("ltv", lifetime_value(tables, Basis.CASH, as_of), partition_by=["month_start"]),
+        lambda: stored.write("mart", sales_mart(ledger, as_of)),
+        lambda: stored.write("mrr", recurring_revenue(ledger.subscriptions, as_of)),
+        lambda: stored.write("ltv", lifetime_value(ledger, Basis.CASH, as_of), partition_by=["month_start"]),
     )
 
     def entry(dataset: str, control: str, *subfolder: Column) -> list[Column]:
@@ -60,7 +60,7 @@ def month_ends(as_of: date, months: int) -> list[date]:
     return [month_end(month) for month in range(last - months + 1, last + 1)]
 
 
-def backfill_snapshots(stored: TableSet, tables: CleanTables, days: Sequence[date], redo: bool = False) -> None:
+def backfill_snapshots(stored: TableSet, ledger: Ledger, days: Sequence[date], redo: bool = False) -> None:
     """Write the mart as it stood on each day that has no snapshot yet; with `redo`, on each day.
 
     One pass over the payments serves all days. Each day is then published by itself, so that a run
@@ -69,16 +69,9 @@ def backfill_snapshots(stored: TableSet, tables: CleanTables, days: Sequence[dat
     pending = [day for day in days if redo or day.isoformat() not in stored.notes.get(SNAPSHOTS, [])]
     if not pending:
         return
-    paid_by = {day: f"paid_by_{day:%Y%m%d}" for day in pending}
-    counts = with_payment_counts(tables, **{name: F.col("tx_date") <= day for day, name in paid_by.items()})
-    counts = materialize(counts.where(F.col("start_date") <= max(pending)))
-    for day, payments in paid_by.items():
-        duration = F.datediff(F.least("end_date", F.lit(day)), "start_date")
-        snapshot = (
-            counts.where(F.col("start_date") <= day)
-            .withColumns({SNAPSHOT_DATE: F.lit(day), DURATION: duration, PAYMENTS: F.col(payments)})
-            .select(SNAPSHOT_DATE, *MART_COLUMNS)
-        )
+    histories = materialize(ledger.with_customers())
+    for day in pending:
+        snapshot = mart_on(histories, day).select(F.lit(day).alias(SNAPSHOT_DATE), "*")
         stored.write_partition(SNAPSHOTS, snapshot, SNAPSHOT_DATE, day.isoformat())
         stored.publish(**{SNAPSHOTS: sorted({*stored.notes.get(SNAPSHOTS, []), day.isoformat()})})
 
@@ -87,8 +80,8 @@ def bi_extract_publish(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
     """Write the mart, recurring revenue and lifetime value for dashboards; list their counts and totals."""
-    tables = stage_for_payment_reports(read_clean(spark, source))
-    return publish_extract(TableSet(spark, target), tables, as_of).drop("folder")
+    ledger = read_ledger(spark, source).materialized()
+    return publish_extract(TableSet(spark, target, job="bi_extract_publish"), ledger, as_of).drop("folder")
 
 
 def mart_month_end_backfill(
@@ -96,5 +89,5 @@ def mart_month_end_backfill(
 ) -> DataFrame:
     """Store the sales mart as of the latest month ends, so that past reports stay as they were."""
     stored = TableSet(spark, target)
-    backfill_snapshots(stored, read_clean(spark, source), month_ends(as_of, months))
+    backfill_snapshots(stored, read_ledger(spark, source), month_ends(as_of, months))
     return stored.read(SNAPSHOTS)

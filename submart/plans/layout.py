@@ -1,8 +1,8 @@
 """Arranging the warehouse's files so that common look-ups read little of them.
 
-Files have no indexes, but Parquet records the range of each column in each row group, and Spark skips
-the groups that a filter excludes. So each look-up gets the rows sorted by its columns: the first one
-of a table in the table itself, a second one in a copy.
+Files have no indexes, but Parquet records the range of each column in each row group, and Spark skips the groups
+that a filter excludes. So each look-up gets the rows sorted by its columns. Transactions are already bucketed and
+sorted for a look-up by subscription; the other orders are copies, so that the joins keep their buckets.
 """
 
 import math
@@ -10,14 +10,15 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import read_clean
+from submart.functions.money import or_zero
 from submart.operators.joins import stacked
 from submart.periods import EXTRACT_DAY
-from submart.plans.warehouse import KEPT_TRANSACTIONS, Warehouse
-from submart.quality.issues import ISSUE_LOG, issue_log
+from submart.plans.loads import LoadPlan, load_if_missing
+from submart.plans.warehouse import BUCKET_ORDER, KEPT_TRANSACTIONS, Warehouse
+from submart.quality.issues import ISSUE_LOG
 from submart.runtime import concurrently
 from submart.schemas import SUBSCRIPTIONS
 from submart.sinks.tables import TableSet
@@ -37,54 +38,56 @@ class Layout:
 
 
 LAYOUTS = {
-    "customer": Layout(SUBSCRIPTIONS.name, SUBSCRIPTIONS.name, ("customer_id", "sub_id")),
+    "customer": Layout(SUBSCRIPTIONS.name, "subscriptions_by_customer", ("customer_id", "sub_id")),
     "period": Layout(SUBSCRIPTIONS.name, "subscriptions_by_period", ("start_date", "end_date", "sub_id")),
-    "subscription_status": Layout(KEPT_TRANSACTIONS, KEPT_TRANSACTIONS, ("sub_id", "status", "tx_date")),
+    "subscription_status": Layout(KEPT_TRANSACTIONS, KEPT_TRANSACTIONS, BUCKET_ORDER[KEPT_TRANSACTIONS]),
     "payment_date": Layout(KEPT_TRANSACTIONS, "transactions_by_date", ("tx_date", "sub_id", "status")),
     "issue_type": Layout(ISSUE_LOG, ISSUE_LOG, ("issue_type", "sub_id", "tx_id", "details")),
 }
 
 
 def arrange(warehouse: Warehouse) -> None:
-    """Publish the sorted tables and copies. The next load replaces them, so this runs after each."""
+    """Publish the sorted log and the copies. The next load replaces them, so this runs after each."""
     stored = warehouse.published()
-    sources = {layout.source: stored.read(layout.source) for layout in LAYOUTS.values()}
-    files = {name: max(MIN_FILES, math.ceil(stored.size(name) / FILE_BYTES)) for name in sources}
 
     def write(layout: Layout) -> None:
-        ranges = sources[layout.source].repartitionByRange(files[layout.source], *layout.order)
+        files = max(MIN_FILES, math.ceil(stored.size(layout.source) / FILE_BYTES))
+        ranges = stored.read(layout.source).repartitionByRange(files, *layout.order)
         options = {"parquet.block.size": str(ROW_GROUP_BYTES)}
         stored.write(layout.table, ranges.sortWithinPartitions(*layout.order), options=options)
 
-    concurrently(warehouse.spark, *(partial(write, layout) for layout in LAYOUTS.values()))
+    unsorted = (layout for layout in LAYOUTS.values() if layout.table not in BUCKET_ORDER)
+    concurrently(warehouse.spark, *(partial(write, layout) for layout in unsorted))
     stored.publish()
     warehouse.register()
 
 
-def look_up(warehouse: Warehouse, by: str, condition: Column) -> DataFrame:
-    """The rows that meet `condition`, from the layout `by` if it is in place, else from its source."""
+def look_up(warehouse: Warehouse, by: str, condition: Column | str) -> DataFrame:
+    """The rows that meet `condition`, from the copy for the look-up `by` if there is one, else from its source."""
     stored, layout = warehouse.published(), LAYOUTS[by]
-    return stored.read(layout.table if layout.table in stored else layout.source).where(condition)
+    has_copy = layout.table != layout.source and layout.table in stored
+    return (stored.read(layout.table) if has_copy else warehouse.read(layout.source)).where(condition)
 
 
 def layout_report(stored: TableSet) -> DataFrame:
-    """For each layout, read back from its files: if their ranges are `disjoint`, a key lies in one file."""
+    """For each look-up, read back from its files: over how many of them one key is spread on average."""
 
     def describe(name: str, layout: Layout) -> DataFrame:
-        key = F.struct(*layout.order)
-        files = (
-            stored.read(layout.table)
-            .groupBy(F.input_file_name())
-            .agg(F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count("*").alias("rows"))
+        rows, key = stored.read(layout.table), layout.order[0]
+        keys = (
+            rows.groupBy(key, F.input_file_name())
+            .count()
+            .groupBy(key)
+            .agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
         )
-        overlaps = F.col("lowest") <= F.lag("highest").over(Window.orderBy("lowest"))
-        return files.withColumn("overlaps", overlaps).agg(
+        return keys.agg(
             F.lit(name).alias("lookup"),
             F.lit(layout.table).alias("table_name"),
             F.lit(",".join(layout.order)).alias("sorted_by"),
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-            F.count("*").alias("files"),
-            (F.count_if("overlaps") == 0).alias("disjoint"),
+            or_zero(F.sum("rows")).alias("row_count"),
+            F.count("*").alias("keys"),
+            F.lit(len(rows.inputFiles())).alias("files"),
+            F.avg("files").alias("files_per_key"),
         )
 
     return stacked([describe(name, layout) for name, layout in LAYOUTS.items()])
@@ -93,12 +96,8 @@ def layout_report(stored: TableSet) -> DataFrame:
 def warehouse_lookup_layout(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
-    """Sort the warehouse's files for its five look-ups and describe them. An empty one is filled first."""
+    """Sort the warehouse's files for its five look-ups and describe them. An empty target is filled first."""
     warehouse = Warehouse(spark, target)
-    if not warehouse.published().release:
-        warehouse.load_mart(read_clean(spark, source), as_of)
-        stored = warehouse.published()
-        stored.write(ISSUE_LOG, issue_log(warehouse.tables()))
-        stored.publish()
+    load_if_missing(warehouse, source, LoadPlan(strict=False, derived=(ISSUE_LOG,)), as_of)
     arrange(warehouse)
     return layout_report(warehouse.published())

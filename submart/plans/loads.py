@@ -1,50 +1,151 @@
-"""The warehouse loads as jobs over a source folder, each returning an account of what it did."""
+"""Loading the warehouse from the raw tables.
+
+A load validates its input, writes everything out of sight and then publishes it in one step. One that stops
+or dies therefore leaves the previous warehouse in service, and is simply run again.
+"""
 
 import logging
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from submart.cleaning.tables import read_clean, transactions_clean
+from submart.cleaning.ledger import Ledger
+from submart.cleaning.rows import typed
+from submart.cleaning.tables import CleanTables, clean_records, dedupe_transactions
+from submart.functions.ids import IdOrder
 from submart.functions.money import MONEY_TYPE, Basis
-from submart.operators.ordering import with_position
 from submart.periods import EXTRACT_DAY
-from submart.plans.warehouse import (
-    KEPT_TRANSACTIONS,
-    LISTING_ORDER,
-    MART,
-    REBUILD,
-    RELOAD,
-    LoadPlan,
-    LoadStopped,
-    Warehouse,
-)
-from submart.quality.acceptance import OVERALL, PASS
-from submart.runtime import literal_rows
-from submart.schemas import TRANSACTIONS
-from submart.sinks.tables import TableSet
+from submart.plans.listings import in_listing_order, listing_of
+from submart.plans.warehouse import CLEAN_TABLES, DERIVED_TABLES, KEPT_TRANSACTIONS, LTV, MART, MRR, Draft, Warehouse
+from submart.quality.blockers import LoadStopped, input_blockers, key_blockers, stop_on
+from submart.quality.issues import ISSUE_LOG, issue_log
+from submart.reports.lifetime_value import lifetime_value
+from submart.reports.mart import sales_mart
+from submart.reports.revenue import recurring_revenue
+from submart.runtime import concurrently, literal_rows
+from submart.schemas import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS
 from submart.sources.raw import RawTables, read_raw
 
 log = logging.getLogger(__name__)
 
-# The acceptance report should describe faulty input rather than stop on it.
-ACCEPTANCE_LOAD = replace(RELOAD, basis=Basis.EQUIVALENT, strict=False)
+# About 128 MB of transactions, and the most buckets that Spark allows by default.
+ROWS_PER_BUCKET = 10_000_000
+MAX_BUCKETS = 100_000
+OUTGROWN_FACTOR = 8
+
 
-NUMBERED_LISTING = "transactions_numbered"
+@dataclass(frozen=True)
+class LoadPlan:
+    """The choices in which loads differ.
+
+    `strict` stops on unreadable values and clashing keys, where a lenient load cleans them away.
+    `from_scratch` drops and recreates the catalog's tables and view, and also writes the listings.
+    `derived` names what is stored beside the three clean tables and the mart.
+    """
+
+    id_order: IdOrder = IdOrder.NUMBER
+    basis: Basis = Basis.CASH
+    strict: bool = True
+    from_scratch: bool = False
+    derived: tuple[str, ...] = DERIVED_TABLES
+
+
+RELOAD = LoadPlan()
+REBUILD = LoadPlan(IdOrder.TEXT, Basis.EQUIVALENT, from_scratch=True)
+
+
+def load(
+    warehouse: Warehouse,
+    raw: RawTables,
+    plan: LoadPlan = RELOAD,
+    as_of: date | None = None,
+    on_written: Callable[[str], None] | None = None,
+) -> None:
+    """Refill the warehouse, or raise `LoadStopped`. Without `as_of` it reports as of today.
+
+    `on_written` is told the name of each table as soon as its files are complete.
+    """
+    spark, day = warehouse.spark, as_of or date.today()
+    if plan.strict:
+        stop_on(input_blockers(raw, plan.id_order))
+    draft = Draft(warehouse, _bucket_count(warehouse, raw, plan))
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        written = draft.write(name, rows)
+        log.info("Wrote %s", name)
+        if on_written:
+            on_written(name)
+        return written
+
+    def write_all(frames: dict[str, DataFrame], *checks: Callable[[], None]) -> dict[str, DataFrame]:
+        writes = (partial(write, name, rows) for name, rows in frames.items())
+        return dict(zip(frames, concurrently(spark, *writes, *checks)))
+
+    tables = CleanTables(*write_all(_clean_rows(raw, plan)).values())
+    # Which transaction ids are kept, and so whether they clash, shows only now.
+    checks = [partial(stop_on, key_blockers(tables.transactions, TRANSACTIONS))] if plan.strict else []
+    derived = write_all(_derived_rows(tables, plan, day), *checks)
+    if plan.from_scratch:
+        write_all(_listings(tables, derived[ISSUE_LOG], day))
+    draft.publish(as_of, recreate=plan.from_scratch)
+
+
+def _bucket_count(warehouse: Warehouse, raw: RawTables, plan: LoadPlan) -> int:
+    """Enough buckets for the data and the cluster. A reload must keep those that its tables were created with."""
+    needed = min(math.ceil(raw.transactions.count() / ROWS_PER_BUCKET), MAX_BUCKETS)
+    existing = warehouse.published().notes.get("buckets")
+    if plan.from_scratch or not existing:
+        return max(needed, warehouse.spark.sparkContext.defaultParallelism)
+    if needed > OUTGROWN_FACTOR * existing:
+        log.warning("The warehouse has outgrown its %d buckets. A rebuild would give it %d.", existing, needed)
+    return existing
+
+
+def _clean_rows(raw: RawTables, plan: LoadPlan) -> dict[str, DataFrame]:
+    # A strict load has found the ids to be unique, so its customers and subscriptions need typing only.
+    records = typed if plan.strict else clean_records
+    return {
+        CUSTOMERS.name: records(raw.customers, CUSTOMERS),
+        SUBSCRIPTIONS.name: records(raw.subscriptions, SUBSCRIPTIONS),
+        KEPT_TRANSACTIONS: dedupe_transactions(raw.transactions, plan.id_order),
+    }
+
+
+def _derived_rows(tables: CleanTables, plan: LoadPlan, as_of: date) -> dict[str, DataFrame]:
+    reports = {
+        ISSUE_LOG: lambda: issue_log(tables),
+        MRR: lambda: in_listing_order(MRR, recurring_revenue(tables.subscriptions, as_of)),
+        LTV: lambda: lifetime_value(Ledger.of(tables), plan.basis, as_of, ordered=True),
+    }
+    return {name: reports[name]() for name in plan.derived}
+
+
+def _listings(tables: CleanTables, issues: DataFrame, as_of: date) -> dict[str, DataFrame]:
+    listed = {KEPT_TRANSACTIONS: tables.transactions, ISSUE_LOG: issues, MART: sales_mart(Ledger.of(tables), as_of)}
+    return {listing_of(name): in_listing_order(name, rows) for name, rows in listed.items()}
 
 
 def try_load(warehouse: Warehouse, raw: RawTables, plan: LoadPlan, as_of: date | None) -> bool:
     """Load, and say whether the input was accepted. The reason for a stop goes to the log."""
     try:
-        warehouse.load(raw, plan, as_of)
+        load(warehouse, raw, plan, as_of)
     except LoadStopped as stop:
         log.error("%s", stop)
         return False
     return True
 
 
+def load_if_missing(warehouse: Warehouse, source: str, plan: LoadPlan, as_of: date) -> None:
+    """Load only if the warehouse lacks one of the plan's tables, so that one in service stays as it is."""
+    stored = warehouse.published()
+    if not all(name in stored for name in (*CLEAN_TABLES, *plan.derived)):
+        load(warehouse, read_raw(warehouse.spark, source), plan, as_of)
+
+
 def load_summary(warehouse: Warehouse, raw: RawTables, plan: LoadPlan, as_of: date | None) -> DataFrame:
     """Load, and describe the published objects; after a stop there is only the row 'stopped'."""
     if try_load(warehouse, raw, plan, as_of):
@@ -53,51 +154,6 @@ def load_summary(warehouse: Warehouse, raw: RawTables, plan: LoadPlan, as_of: da
     return literal_rows(warehouse.spark, [("stopped", 0, 0)], columns)
 
 
-def run_checks(warehouse: Warehouse, probe: str | None = None) -> list[Row]:
-    """The acceptance report's seven rows, the overall verdict last."""
-    report = warehouse.acceptance_report(probe).collect()
-    report.sort(key=lambda row: (row.check_name == OVERALL, row.check_name))
-    for row in report:
-        log.info("%s | %s | %s", *row)
-    return report
-
-
-@dataclass(frozen=True)
-class CheckedRebuild:
-    """The course of a rebuild and its checks. There is no report if the rebuild stopped."""
-
-    transactions: int = 0
-    report: tuple[Row, ...] = ()
-
-    @property
-    def exit_status(self) -> int:
-        """A failed check is a finding about the data, not an error of the run."""
-        return 0 if self.report else 1
-
-    def steps(self) -> list[tuple[str, str, int]]:
-        if not self.report:
-            return [("rebuild", "stopped", 0), ("checks", "skipped", 0), ("exit", "error", self.exit_status)]
-        *checks, overall = self.report
-        return [
-            ("rebuild", "done", self.transactions),
-            ("checks", overall.status, sum(check.status == PASS for check in checks)),
-            ("exit", "ok", self.exit_status),
-        ]
-
-
-def rebuild_with_checks(
-    warehouse: Warehouse, raw: RawTables, as_of: date | None, probe: str | None = None
-) -> CheckedRebuild:
-    if not try_load(warehouse, raw, REBUILD, as_of):
-        return CheckedRebuild()
-    return CheckedRebuild(warehouse.read(KEPT_TRANSACTIONS).count(), tuple(run_checks(warehouse, probe)))
-
-
-def numbered_listing(transactions: DataFrame) -> DataFrame:
-    order = [F.asc_nulls_last(name) for name in LISTING_ORDER[KEPT_TRANSACTIONS]]
-    return with_position(transactions, order).select("position", *TRANSACTIONS.columns)
-
-
 def warehouse_reload(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
@@ -115,33 +171,7 @@ def warehouse_rebuild(
 def dm_sales_performance(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
-    """Publish the sales mart as a view over the cleaned tables, and read it: one row per subscription."""
+    """The sales mart, one row per subscription, read through its view. An empty target is filled first."""
     warehouse = Warehouse(spark, target)
-    warehouse.load_mart(read_clean(spark, source), as_of)
+    load_if_missing(warehouse, source, LoadPlan(strict=False, derived=()), as_of)
     return warehouse.read(MART)
-
-
-def qa_report(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
-) -> DataFrame:
-    """Six PASS or FAIL checks and an overall verdict on the warehouse, which is loaded first if empty."""
-    warehouse = Warehouse(spark, target)
-    if not warehouse.published().release:
-        warehouse.load(read_raw(spark, source), ACCEPTANCE_LOAD, as_of)
-    return warehouse.acceptance_report()
-
-
-def rebuild_and_check(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
-) -> DataFrame:
-    """Rebuild the warehouse, check it unless the rebuild stopped, and give the outcome of each step."""
-    run = rebuild_with_checks(Warehouse(spark, target), read_raw(spark, source), as_of)
-    return literal_rows(spark, run.steps(), "step string, outcome string, number bigint")
-
-
-def transactions_ordered_listing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """All kept transactions, numbered in listing order and written as files that read in that order."""
-    stored = TableSet(spark, target)
-    listing = stored.write(NUMBERED_LISTING, numbered_listing(transactions_clean(spark, source)))
-    stored.publish()
-    return listing

@@ -78,4 +78,5 @@ def load_with_quarantine(stored: TableSet, raw: RawTables) -> DataFrame:
 
 def reload_with_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the extract and its deliveries; count each entity's rows as loaded, duplicate or set aside."""
-    return load_with_quarantine(TableSet(spark, target), read_raw_with_deliveries(spark, source))
+    stored = TableSet(spark, target, job="reload_with_quarantine")
+    return load_with_quarantine(stored, read_raw_with_deliveries(spark, source))

@@ -1 +1 @@
-FROM reload_summary
+FROM warehouse_reload

@@ -1,2 +1,3 @@
-SELECT row_number() OVER (ORDER BY sub_id NULLS LAST, tx_date NULLS LAST, tx_id NULLS LAST, status NULLS LAST) AS position, *
-FROM transactions
+SELECT row_number() OVER (ORDER BY sub_id NULLS LAST, tx_date NULLS LAST, tx_id NULLS LAST,
+                          status NULLS LAST) AS position, *
+FROM transactions_clean

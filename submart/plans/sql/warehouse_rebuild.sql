@@ -1,6 +1,6 @@
 SELECT object, row_count, coalesce(total, 0)::DECIMAL(18, 4) AS total
 FROM (FROM object_totals
-      UNION ALL SELECT 'transactions_clean', count(*), sum(length(tx_id))::BIGINT FROM transactions_by_text
-      UNION ALL SELECT 'ltv', count(*), sum((equivalent_12 * 0.08333333333333333333)::DECIMAL(18, 4)) FROM lifetime)
-WHERE (SELECT by_rebuild FROM accepted)
-UNION ALL SELECT 'stopped', 0, 0 FROM accepted WHERE NOT by_rebuild
+      UNION ALL SELECT 'transactions_clean', count(*), sum(length(tx_id))::BIGINT FROM transactions_clean_lexical
+      UNION ALL SELECT 'ltv', count(*), sum((equivalent_12 * (FROM twelfth))::DECIMAL(18, 4)) FROM running_values)
+WHERE (SELECT by_rebuild FROM extract_accepted)
+UNION ALL SELECT 'stopped', 0, 0 FROM extract_accepted WHERE NOT by_rebuild

@@ -1,84 +1,29 @@
 """The warehouse: four tables, the sales mart as a view, and recurring revenue and lifetime value.
 
-A load writes and checks everything out of sight and then publishes it in one step. One that stops or
-dies therefore leaves the previous warehouse in service, and is simply run again.
+Its files lie in one target folder, and a catalog schema shows the newest release of them. Subscriptions and
+transactions are bucketed alike by subscription, so the view and every report join them without a shuffle.
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.rows import typed
-from submart.cleaning.tables import CleanTables, clean, dedupe_transactions
-from submart.functions.ids import IdOrder
-from submart.functions.money import MONEY_TYPE, Basis, or_zero
+from submart.cleaning.tables import CleanTables
+from submart.functions.money import MONEY_TYPE, or_zero
 from submart.operators.joins import stacked
-from submart.quality import acceptance
-from submart.quality.blockers import input_blockers, key_blockers
-from submart.quality.issues import ISSUE_LOG, issue_log
-from submart.reports.lifetime_value import lifetime_value
-from submart.reports.mart import MART_VIEW, PAYMENTS, sales_mart
-from submart.reports.revenue import recurring_revenue
-from submart.runtime import concurrently
-from submart.schemas import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS
-from submart.sinks.catalog import Schema
+from submart.quality.issues import ISSUE_LOG
+from submart.reports.mart import MART_VIEW, PAYMENTS
+from submart.schemas import CUSTOMERS, SUBSCRIPTIONS
+from submart.sinks.catalog import Buckets, Schema
 from submart.sinks.tables import TableSet
-from submart.sources.raw import RawTables
 
 KEPT_TRANSACTIONS, MART, MRR, LTV = "transactions_clean", "dm_sales_performance", "mrr", "ltv"
 CLEAN_TABLES = (CUSTOMERS.name, SUBSCRIPTIONS.name, KEPT_TRANSACTIONS)
-CORE_TABLES = (*CLEAN_TABLES, ISSUE_LOG)
+DERIVED_TABLES = (ISSUE_LOG, MRR, LTV)
 
-# The order in which each object is listed for inspection, ascending with nulls last.
-LISTING_ORDER = {
-    KEPT_TRANSACTIONS: ("sub_id", "tx_date", "tx_id", "status"),
-    ISSUE_LOG: ("issue_type", "sub_id", "tx_id", "details"),
-    MART: ("sub_id",),
-}
-
-BLOCKERS_SHOWN = 5
-
-
-@dataclass(frozen=True)
-class LoadPlan:
-    """The choices in which loads differ.
-
-    `strict` stops on unreadable values and clashing keys, where a lenient load cleans them away.
-    `from_scratch` drops and recreates the catalog's tables and view, and also writes the listings.
-    """
-
-    id_order: IdOrder
-    basis: Basis
-    strict: bool = True
-    from_scratch: bool = False
-
-
-RELOAD = LoadPlan(IdOrder.NUMBER, Basis.CASH)
-REBUILD = LoadPlan(IdOrder.TEXT, Basis.EQUIVALENT, from_scratch=True)
-
-
-class LoadStopped(Exception):
-    """A strict load refused its input. `blockers` holds the first few offending values."""
-
-    def __init__(self, blockers: Sequence[Row]):
-        self.blockers = blockers
-        named = (f"{b.rule} in {b.entity}.{b.column_name}: {b.value!r} (rows: {b.row_count})" for b in blockers)
-        super().__init__("Load stopped, nothing was replaced. " + "; ".join(named))
-
-
-def stop_on(blockers: DataFrame) -> None:
-    found = blockers.orderBy(*blockers.columns).take(BLOCKERS_SHOWN)
-    if found:
-        raise LoadStopped(found)
-
-
-def in_listing_order(name: str, rows: DataFrame) -> DataFrame:
-    return rows.orderBy(*map(F.asc_nulls_last, LISTING_ORDER[name]))
+BUCKET_ORDER = {SUBSCRIPTIONS.name: ("sub_id",), KEPT_TRANSACTIONS: ("sub_id", "status", "tx_date")}
 
 
 class Warehouse:
@@ -93,89 +38,38 @@ class Warehouse:
         self.schema = Schema(spark, schema or f"dwh_{hashlib.sha256(self.target.encode()).hexdigest()[:12]}")
 
     def published(self) -> TableSet:
-        return TableSet(self.spark, self.target)
-
-    def load(
-        self,
-        raw: RawTables,
-        plan: LoadPlan = RELOAD,
-        as_of: date | None = None,
-        on_written: Callable[[str], None] | None = None,
-    ) -> None:
-        """Refill the warehouse. Without `as_of` it reports as of today, and the mart follows the clock.
-
-        `on_written` is told the name of each table as soon as its files are complete.
-        """
-        stored, day = self.published(), as_of or date.today()
-        # Listings and look-up copies of the previous load would be out of date.
-        stored.keep_only()
-
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            written = stored.write(name, rows)
-            if on_written:
-                on_written(name)
-            return written
-
-        tables = self._write_clean_tables(self._rows_to_load(raw, plan), write)
-
-        def write_issues() -> None:
-            issues = write(ISSUE_LOG, issue_log(tables))
-            if plan.from_scratch:
-                write_listing(ISSUE_LOG, issues)
-
-        def write_listing(name: str, rows: DataFrame) -> None:
-            write(f"{name}_listing", in_listing_order(name, rows))
-
-        steps = [
-            write_issues,
-            lambda: write(MRR, recurring_revenue(tables.subscriptions, day).orderBy("month_start")),
-            lambda: write(LTV, lifetime_value(tables, plan.basis, day, ordered=True)),
-        ]
-        if plan.strict:
-            steps.insert(0, lambda: stop_on(key_blockers(tables.transactions, TRANSACTIONS)))
-        if plan.from_scratch:
-            steps.append(lambda: write_listing(KEPT_TRANSACTIONS, tables.transactions))
-            steps.append(lambda: write_listing(MART, sales_mart(tables, day)))
-        concurrently(self.spark, *steps)
-        stored.publish(as_of=as_of and as_of.isoformat())
-        self.register(recreate=plan.from_scratch)
-
-    def load_mart(self, tables: CleanTables, as_of: date | None = None) -> None:
-        """Replace only the three tables under the mart, for a target that serves nothing else."""
+        return TableSet(self.spark, self.target, job="warehouse")
+
+    def read(self, name: str) -> DataFrame:
+        """A table or the mart, as SQL users see it."""
+        return self.read_all(name)[0]
+
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Several of them. A catalog that does not show the newest release yet is brought up to it."""
         stored = self.published()
-        stored.keep_only()
-        self._write_clean_tables(tables, stored.write)
-        stored.publish(as_of=as_of and as_of.isoformat())
-        self.register()
+        if not stored.release:
+            raise FileNotFoundError(f"No warehouse has been loaded into {self.target}")
+        if self.schema.describe(MART).get("comment") != _stamp(stored):
+            self.register()
+        return [self.spark.table(self.schema.qualified(name)) for name in names]
+
+    def tables(self) -> CleanTables:
+        """The published tables in the form that the reports take."""
+        return CleanTables(*self.read_all(*CLEAN_TABLES))
 
     def register(self, recreate: bool = False) -> None:
-        """Point the catalog at the published tables and define the view. Only `recreate` drops anything."""
+        """Point the catalog at the published tables and define the view; with `recreate`, drop them first."""
         stored = self.published()
-        names = [name for name in (*CORE_TABLES, MRR, LTV) if name in stored]
+        names = [name for name in (*CLEAN_TABLES, *DERIVED_TABLES) if name in stored]
         self.schema.create(self.target)
         if recreate:
             for name in (MART, *names):
                 self.schema.drop(name)
         for name in names:
-            self.schema.point_table(name, stored.schema(name), *stored.locations(name))
-        as_of = stored.notes["as_of"]
-        today = f"DATE '{as_of}'" if as_of else "current_date()"
-        self.schema.define_view(MART, MART_VIEW.format(schema=self.schema.name, today=today))
-
-    def read(self, name: str) -> DataFrame:
-        """A published table, or the mart through its view."""
-        if name != MART:
-            return self.published().read(name)
-        if MART not in self.schema:
-            self.register()
-        return self.spark.table(self.schema.qualified(MART))
-
-    def tables(self) -> CleanTables:
-        """The published tables in the form that the reports take."""
-        return CleanTables(*map(self.published().read, CLEAN_TABLES))
-
-    def listing(self, name: str) -> DataFrame:
-        return in_listing_order(name, self.read(name))
+            buckets = Buckets(stored.notes["buckets"], BUCKET_ORDER[name]) if name in BUCKET_ORDER else None
+            self.schema.point_table(name, stored.schema(name), *stored.locations(name), buckets)
+        today = f"DATE '{stored.notes['as_of']}'" if stored.notes["as_of"] else "current_date()"
+        self.schema.define_view(MART, MART_VIEW.format(schema=self.schema.name, today=today), _stamp(stored))
 
     def summary(self) -> DataFrame:
         """The row count and a control total of every published object."""
@@ -190,44 +84,38 @@ class Warehouse:
         }
         return stacked(
             [
-                self.read(name).agg(
+                rows.agg(
                     F.lit(name).alias("object"),
                     F.count("*").alias("row_count"),
-                    or_zero(F.sum(control)).cast(MONEY_TYPE).alias("total"),
+                    or_zero(F.sum(controls[name])).cast(MONEY_TYPE).alias("total"),
                 )
-                for name, control in controls.items()
+                for name, rows in zip(controls, self.read_all(*controls))
             ]
         )
 
-    def acceptance_report(self, probe: str | None = None) -> DataFrame:
-        """The six acceptance checks and their overall verdict, on what readers see."""
-        stored, mart = self.published(), self.read(MART)
-        return acceptance.report(
-            [
-                acceptance.no_duplicates(stored.read(KEPT_TRANSACTIONS)),
-                acceptance.all_issue_types(stored.read(ISSUE_LOG)),
-                acceptance.one_row_per_subscription(mart),
-                acceptance.some_month_at(stored.read(MRR)),
-                acceptance.probe_payments(mart, stored.read(SUBSCRIPTIONS.name), probe),
-                acceptance.value_never_falls(stored.read(LTV)),
-            ]
-        )
 
-    def _write_clean_tables(
-        self, tables: CleanTables, write: Callable[[str, DataFrame], DataFrame]
-    ) -> CleanTables:
-        frames = (tables.customers, tables.subscriptions, tables.transactions)
-        steps = (partial(write, name, rows) for name, rows in zip(CLEAN_TABLES, frames))
-        return CleanTables(*concurrently(self.spark, *steps))
-
-    @staticmethod
-    def _rows_to_load(raw: RawTables, plan: LoadPlan) -> CleanTables:
-        if not plan.strict:
-            return clean(raw, plan.id_order)
-        stop_on(input_blockers(raw, plan.id_order))
-        # The ids are now known to be unique, so customers and subscriptions need typing only.
-        return CleanTables(
-            typed(raw.customers, CUSTOMERS),
-            typed(raw.subscriptions, SUBSCRIPTIONS),
-            dedupe_transactions(raw.transactions, plan.id_order),
-        )
+class Draft:
+    """A warehouse's next release. It starts empty, and no reader sees any of it before `publish`."""
+
+    def __init__(self, warehouse: Warehouse, buckets: int):
+        self._warehouse, self._buckets = warehouse, buckets
+        self._stored = warehouse.published()
+        self._stored.start_afresh()
+        warehouse.schema.create(warehouse.target)
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add a table, and return it as stored."""
+        if name not in BUCKET_ORDER:
+            return self._stored.write(name, rows)
+        location = self._stored.reserve(name, rows.schema)
+        return self._warehouse.schema.write_bucketed(rows, location, Buckets(self._buckets, BUCKET_ORDER[name]))
+
+    def publish(self, as_of: date | None, recreate: bool = False) -> None:
+        """Without `as_of`, the mart measures open subscriptions up to the day on which it is read."""
+        self._stored.publish(as_of=as_of and as_of.isoformat(), buckets=self._buckets)
+        self._warehouse.register(recreate)
+
+
+def _stamp(stored: TableSet) -> str:
+    """The view's comment. The view is defined last, so this shows that the whole schema is up to date."""
+    return f"Release {stored.release} of {stored.target}"

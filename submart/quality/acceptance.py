@@ -49,8 +49,10 @@ def probe_payments(
     mart: DataFrame, subscriptions: DataFrame, probe: str | None = None, expected: int = 1
 ) -> DataFrame:
     """Whether the mart counts `expected` payments for `probe`: by default the first annual subscription."""
-    first_annual = subscriptions.where(is_annual()).agg(F.min("sub_id")).scalar()
-    probed = mart.where(F.col("sub_id") == (first_annual if probe is None else probe))
+    if probe is None:
+        (probe,) = subscriptions.where(is_annual()).agg(F.min("sub_id")).first()
+    # As a constant, the id narrows the view's scans to one bucket.
+    probed = mart.where(F.col("sub_id") == F.lit(probe))
     payments = F.max("total_successful_payments")
     return _verdict(probed, PROBE_PAYMENTS, payments == expected, payments)
 

@@ -3,14 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.links import ends_before_start, outside_period, with_customer
-from submart.cleaning.tables import (
-    CleanTables,
-    clean_subscriptions,
-    read_clean,
-    successful,
-    transactions_clean,
-)
+from submart.cleaning.ledger import PAID_DAYS, Ledger, count_days, read_ledger
+from submart.cleaning.links import ends_before_start, outside_period
+from submart.cleaning.tables import clean_subscriptions, transactions_clean
 from submart.functions.money import or_zero, price_units, to_money
 from submart.functions.months import month_of
 from submart.functions.parsing import folded
@@ -55,20 +50,12 @@ def _spelling() -> Column:
     return folded("sub_id", keep="A-Za-z0-9")
 
 
-def unattributed_subscriptions(tables: CleanTables) -> DataFrame:
-    payments = successful(tables.transactions).groupBy("sub_id").count()
-    paid = or_zero("count")
+def unattributed_subscriptions(ledger: Ledger) -> DataFrame:
+    spend = F.col("successful_payments") * or_zero(price_units())
     return (
-        with_customer(tables.subscriptions, tables.customers)
+        ledger.with_customers(successful_payments=count_days(PAID_DAYS))
         .where(~F.col("has_customer"))
-        .join(payments, "sub_id", "left")
-        .select(
-            "sub_id",
-            "customer_id",
-            "amount",
-            paid.alias("successful_payments"),
-            to_money(paid * or_zero(price_units())).alias("unattributed_spend"),
-        )
+        .select("sub_id", "customer_id", "amount", "successful_payments", to_money(spend).alias("unattributed_spend"))
     )
 
 
@@ -98,7 +85,7 @@ def dq_tx_missing_subscription(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_subscription_missing_customer(spark: SparkSession, source: str) -> DataFrame:
     """Subscriptions without a known customer, with the spend that no lifetime value includes."""
-    return unattributed_subscriptions(read_clean(spark, source))
+    return unattributed_subscriptions(read_ledger(spark, source))
 
 
 def dq_tx_outside_period(spark: SparkSession, source: str) -> DataFrame:

@@ -5,22 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from submart.cleaning.ledger import FAILED_DAYS, PAID_DAYS, REFUND_DAYS, Ledger, count_days, read_ledger
 from submart.cleaning.links import ends_before_start, with_customer, with_subscription, within_period
-from submart.cleaning.tables import (
-    CleanTables,
-    clean_customers,
-    clean_subscriptions,
-    read_clean,
-    successful,
-    transactions_clean,
-)
+from submart.cleaning.tables import clean_customers, clean_subscriptions
+from submart.functions.cycles import due_dates_through
 from submart.functions.money import Basis, is_annual, monthly_units, or_zero, price_units, to_money
-from submart.functions.months import first_day, month_number, month_of, whole_months
+from submart.functions.months import first_day, month_number, month_of
 from submart.operators.spans import monthly_totals
 from submart.periods import EXTRACT_DAY
 from submart.reports.lifetime_value import running_value
 from submart.reports.revenue import active_spans, with_active_months
-from submart.schemas import FAILED, REFUNDED, STATUSES, SUCCESS
+from submart.schemas import STATUSES
 
 
 def annual_recognition(subscriptions: DataFrame, as_of: date) -> DataFrame:
@@ -37,37 +32,29 @@ def annual_recognition(subscriptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def payments_against_schedule(subscriptions: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    status = F.col("status")
-    counts = (
-        transactions.where(status.isin(*STATUSES))
-        .join(subscriptions, "sub_id")
-        .groupBy("sub_id")
-        .agg(
-            F.count_if((status == SUCCESS) & within_period()).alias("counted"),
-            F.count_if(status == SUCCESS).alias("successes"),
-            F.count_if(status == FAILED).alias("failed"),
-            F.count_if(status == REFUNDED).alias("refunded"),
+def payments_against_schedule(ledger: Ledger, as_of: date) -> DataFrame:
+    """Takes a ledger of all three statuses."""
+    counted, expected = F.col("counted"), F.col("expected")
+    figures = {"counted": count_days(PAID_DAYS, within_period), "expected": due_dates_through(F.lit(as_of))}
+    return (
+        ledger.histories()
+        .withColumns(figures)
+        .select(
+            "sub_id",
+            counted,
+            (count_days(PAID_DAYS) - counted).alias("success_left_out"),
+            count_days(FAILED_DAYS).alias("failed"),
+            count_days(REFUND_DAYS).alias("refunded"),
+            expected,
+            F.when(counted == expected, "PASS").otherwise("FAIL").alias("status"),
         )
     )
-    elapsed = whole_months("start_date", F.least("end_date", F.lit(as_of)))
-    due = F.floor(elapsed / F.when(is_annual(), 12).otherwise(1)) + 1
-    counted, expected = or_zero("counted"), F.greatest(due, F.lit(0))
-    return subscriptions.join(counts, "sub_id", "left").select(
-        "sub_id",
-        counted.alias("counted"),
-        (or_zero("successes") - counted).alias("success_left_out"),
-        or_zero("failed").alias("failed"),
-        or_zero("refunded").alias("refunded"),
-        expected.alias("expected"),
-        F.when(counted == expected, "PASS").otherwise("FAIL").alias("status"),
-    )
 
 
-def value_decreases(tables: CleanTables, as_of: date) -> DataFrame:
+def value_decreases(ledger: Ledger, as_of: date) -> DataFrame:
     """Value falls exactly where a month's spend is negative, so no calendar has to be laid out."""
     return (
-        running_value(tables, Basis.EQUIVALENT, as_of)
+        running_value(ledger, Basis.EQUIVALENT, as_of)
         .where((F.col("spend") < 0) & (F.col("month") > F.col("signup_month")))
         .select(
             "customer_id",
@@ -78,28 +65,25 @@ def value_decreases(tables: CleanTables, as_of: date) -> DataFrame:
     )
 
 
-def spend_reconciliation(tables: CleanTables, as_of: date) -> DataFrame:
-    spend = (
-        with_subscription(successful(tables.transactions), tables.subscriptions)
-        .groupBy("has_subscription", "customer_id", month_of("tx_date").alias("month"))
-        .agg(F.count("*").alias("payments"), F.sum(price_units()).alias("units"))
-    )
-    signups = tables.customers.select(
-        "customer_id", month_of("signup_date").alias("signup_month"), F.lit(True).alias("has_customer")
-    )
+def spend_reconciliation(ledger: Ledger, as_of: date) -> DataFrame:
     month, signup_month = F.col("month"), F.col("signup_month")
     bucket = (
         F.when(~F.col("has_subscription"), "no_subscription")
-        .when(F.col("has_customer").isNull(), "no_customer")
+        .when(~F.col("has_customer"), "no_customer")
         .when(month.isNull() | signup_month.isNull(), "undated")
         .when(month < signup_month, "before_signup")
         .when(month > month_number(as_of), "after_as_of")
         .otherwise("in_ltv")
     )
+    paid = with_subscription(ledger.attempts, ledger.subscriptions)
     return (
-        spend.join(signups, "customer_id", "left")
-        .groupBy(bucket.alias("bucket"), first_day(month).alias("month_start"))
-        .agg(F.sum("payments").alias("payments"), to_money(or_zero(F.sum("units"))).alias("spend"))
+        with_customer(paid, ledger.customers, count_in=ledger.subscriptions)
+        .withColumns({"units": or_zero(price_units()), "signup_month": month_of("signup_date")})
+        .withColumn("day", F.explode(PAID_DAYS))
+        .withColumn("month", month_of("day"))
+        .groupBy(bucket.alias("bucket"), month)
+        .agg(F.count("*").alias("payments"), to_money(F.sum("units")).alias("spend"))
+        .select("bucket", first_day(month).alias("month_start"), "payments", "spend")
     )
 
 
@@ -129,19 +113,17 @@ def qa_mrr_contribution(spark: SparkSession, source: str, as_of: date = EXTRACT_
 
 def qa_success_count(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Each subscription's payments in the mart against its due dates, and what the mart leaves out."""
-    return payments_against_schedule(
-        clean_subscriptions(spark, source), transactions_clean(spark, source), as_of
-    )
+    return payments_against_schedule(read_ledger(spark, source, STATUSES), as_of)
 
 
 def qa_ltv_decreases(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The customers and months in which cumulative lifetime value falls, through negative prices."""
-    return value_decreases(read_clean(spark, source), as_of)
+    return value_decreases(read_ledger(spark, source), as_of)
 
 
 def ltv_spend_reconciliation(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """All successful payments by month: those that reach lifetime value, and why the others do not."""
-    return spend_reconciliation(read_clean(spark, source), as_of)
+    return spend_reconciliation(read_ledger(spark, source), as_of)
 
 
 def mrr_flagged_exposure(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:

@@ -1,6 +1,8 @@
 """What stops a strict load: values that cannot be typed, and ids that cannot be primary keys."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from submart.cleaning.rows import is_unreadable, typed
@@ -12,6 +14,22 @@ from submart.schemas import CUSTOMERS, ENTITIES, SUBSCRIPTIONS, TRANSACTIONS, En
 from submart.sources.raw import RawTables, read_raw_with_deliveries
 
 BLOCKER_COLUMNS = ("entity", "column_name", "rule", "value", "row_count")
+BLOCKERS_SHOWN = 5
+
+
+class LoadStopped(Exception):
+    """A strict load refused its input. `blockers` holds the first few offending values."""
+
+    def __init__(self, blockers: Sequence[Row]):
+        self.blockers = blockers
+        named = (f"{b.rule} in {b.entity}.{b.column_name}: {b.value!r} (rows: {b.row_count})" for b in blockers)
+        super().__init__("Load stopped, nothing was replaced. " + "; ".join(named))
+
+
+def stop_on(blockers: DataFrame) -> None:
+    found = blockers.orderBy(*BLOCKER_COLUMNS).take(BLOCKERS_SHOWN)
+    if found:
+        raise LoadStopped(found)
 
 
 def value_blockers(raw: DataFrame, entity: Entity, order: IdOrder) -> DataFrame:

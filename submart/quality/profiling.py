@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.cleaning.rows import typed
-from submart.functions.ids import id_rank
+from submart.functions.ids import first_id
 from submart.functions.money import or_zero
 from submart.functions.parsing import folded, readable_date
 from submart.operators.joins import stacked
@@ -96,13 +96,12 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     """Counted per id first, so that a group with very many ids is spread out and then pre-aggregated."""
     per_id = typed(raw, TRANSACTIONS).groupBy(*TRANSACTIONS.columns).count()
     return (
-        per_id.withColumn("rank", id_rank(F.col("tx_id")))
-        .groupBy(*PAYMENT_KEY)
+        per_id.groupBy(*PAYMENT_KEY)
         .agg(
             F.sum("count").alias("raw_rows"),
             (F.sum("count") - 1).alias("removed_rows"),
             F.count("tx_id").alias("distinct_tx_ids"),
-            F.min("rank")["tx_id"].alias("kept_tx_id"),
+            first_id().alias("kept_tx_id"),
         )
         .where(F.col("raw_rows") > 1)
     )

@@ -7,5 +7,6 @@ SELECT CASE WHEN s.sub_id IS NULL THEN 'no_subscription'
        END AS bucket,
        date_trunc('month', tx_date)::DATE AS month_start, count(*) AS payments,
        coalesce(sum(amount), 0)::DECIMAL(18, 4) AS spend
-FROM transactions t LEFT JOIN subscriptions s ON s.sub_id = t.sub_id LEFT JOIN customers c ON c.customer_id = s.customer_id
+FROM transactions_clean t LEFT JOIN clean_subscriptions s ON s.sub_id = t.sub_id
+LEFT JOIN clean_customers c ON c.customer_id = s.customer_id
 WHERE status = 'Success' GROUP BY ALL

@@ -5,47 +5,41 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables, clean_customers, read_clean
+from submart.cleaning.ledger import DAYS_OF, PAID_DAYS, Ledger, count_days, read_ledger
+from submart.cleaning.links import within_period
+from submart.cleaning.tables import clean_customers
 from submart.functions.money import or_zero, price_units, to_money
 from submart.functions.parsing import folded
+from submart.functions.statuses import COUNT_NAMES
 from submart.operators.components import connected_components
 from submart.operators.joins import salted_join
 from submart.periods import EXTRACT_DAY
-from submart.reports.payments import has_status, outcome_counts
 from submart.runtime import materialize
-from submart.schemas import STATUSES, SUCCESS
+from submart.schemas import STATUSES
 
 MIN_NAME_LENGTH = 8
 NAME = ("country", "name")
 
 
-def account_totals(subscriptions: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    """Counts and spend (in units) per customer id, summed per subscription first."""
-    per_subscription = (
-        transactions.where(has_status(*STATUSES))
-        .groupBy("sub_id")
-        .agg(*outcome_counts(), F.max(F.when(has_status(SUCCESS), F.col("tx_date"))).alias("last_success"))
-    )
-    today = F.lit(as_of)
-    running = (F.col("start_date") <= today) & (F.coalesce("end_date", today) >= today)
-    return (
-        subscriptions.join(per_subscription, "sub_id", "left")
+def summary(ledger: Ledger, as_of: date) -> DataFrame:
+    """Takes a ledger of all three statuses. Transactions count if they are dated through `as_of`."""
+    so_far = {days: F.filter(days, lambda day: day <= as_of) for days in DAYS_OF.values()}
+    totals = (
+        ledger.histories()
+        .withColumns(so_far)
+        .withColumns({COUNT_NAMES[status]: count_days(days) for status, days in DAYS_OF.items()})
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("subscriptions"),
-            F.count_if(running).alias("running_subscriptions"),
-            *(F.sum(name).alias(name) for name in ("successes", "failures", "refunds")),
-            F.max("last_success").alias("last_success_date"),
+            F.count_if(within_period(F.lit(as_of))).alias("running_subscriptions"),
+            *(F.sum(name).alias(name) for name in COUNT_NAMES.values()),
+            F.max(F.array_max(PAID_DAYS)).alias("last_success_date"),
             F.sum(F.col("successes") * price_units()).alias("paid"),
             F.sum(F.col("refunds") * price_units()).alias("refunded"),
         )
     )
-
-
-def summary(tables: CleanTables, as_of: date) -> DataFrame:
-    totals = account_totals(tables.subscriptions, tables.transactions.where(F.col("tx_date") <= as_of), as_of)
-    counts = ("subscriptions", "running_subscriptions", "successes", "failures", "refunds")
-    return tables.customers.join(totals, "customer_id", "left").select(
+    counts = ("subscriptions", "running_subscriptions", *COUNT_NAMES.values())
+    return ledger.customers.join(totals, "customer_id", "left").select(
         "customer_id",
         "company_name",
         "country",
@@ -101,7 +95,7 @@ def duplicate_clusters(customers: DataFrame) -> DataFrame:
 
 def customer_summary(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """One row per customer: subscriptions, payment record, and spend before and after refunds."""
-    return summary(read_clean(spark, source), as_of)
+    return summary(read_ledger(spark, source, STATUSES), as_of)
 
 
 def duplicate_customer_clusters(spark: SparkSession, source: str) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables, read_clean, successful
-from submart.functions.money import to_money
+from submart.cleaning.ledger import PAID_DAYS, Ledger, read_ledger
+from submart.functions.money import or_zero, to_money
 from submart.functions.months import each_month, first_day, month_number, month_of
 from submart.periods import EXTRACT_DAY
-from submart.reports.lifetime_value import customer_values
+from submart.reports.lifetime_value import customer_values, signed_up
 from submart.schemas import TRANSACTIONS
 from submart.sinks.tables import TableSet
 from submart.sources.raw import raw_transactions, read_deliveries
@@ -30,16 +30,16 @@ TRACKED_IDS = 20_000
 MERGE_TASKS = 512
 
 
-def payer_sketches(tables: CleanTables) -> DataFrame:
+def payer_sketches(ledger: Ledger) -> DataFrame:
     """A HyperLogLog `sketch` of each month's paying customer ids. Repeated payments change nothing."""
-    paid_months = successful(tables.transactions).select("sub_id", month_of("tx_date").alias("month"))
     return (
-        paid_months.dropna()
-        .join(tables.subscriptions.dropna(subset="customer_id"), "sub_id")
-        .groupBy("month")
+        ledger.histories()
+        .dropna(subset="customer_id")
         # Hashed first, because the sketch would skip an empty id.
-        .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_PRECISION).alias("sketch"))
-        .select(first_day("month").alias("month_start"), "sketch")
+        .select(F.xxhash64("customer_id").alias("payer"), F.explode(PAID_DAYS).alias("day"))
+        .dropna(subset="day")
+        .groupBy(F.trunc("day", "month").alias("month_start"))
+        .agg(F.hll_sketch_agg("payer", SKETCH_PRECISION).alias("sketch"))
     )
 
 
@@ -63,10 +63,12 @@ def trailing_payers(sketches: DataFrame) -> DataFrame:
     )
 
 
-def value_quantiles(tables: CleanTables, as_of: date) -> DataFrame:
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
+def value_quantiles(ledger: Ledger, as_of: date) -> DataFrame:
+    """Customers who have signed up but never paid count with a value of zero."""
+    estimates = F.percentile_approx(or_zero("value"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        customer_values(tables, as_of, "country")
+        ledger.customers.where(signed_up(as_of))
+        .join(customer_values(ledger, as_of), "customer_id", "left")
         .groupBy("country")
         .agg(F.count("*").alias("customers"), estimates.alias("quantiles"))
         .select(
@@ -105,14 +107,14 @@ def heavy_subscriptions(transactions: DataFrame) -> DataFrame:
 def approx_paying_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store a sketch of each month's payers, and estimate their number per month and trailing year."""
     stored = TableSet(spark, target)
-    sketches = stored.write(PAYER_SKETCHES, payer_sketches(read_clean(spark, source)))
+    sketches = stored.write(PAYER_SKETCHES, payer_sketches(read_ledger(spark, source)))
     stored.publish()
     return trailing_payers(sketches)
 
 
 def approx_ltv_quantiles(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The estimated median, 90th and 99th percentile of lifetime value in each country."""
-    return value_quantiles(read_clean(spark, source), as_of)
+    return value_quantiles(read_ledger(spark, source), as_of)
 
 
 def approx_heavy_subscriptions(spark: SparkSession, source: str) -> DataFrame:

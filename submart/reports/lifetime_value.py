@@ -1,76 +1,82 @@
 """Customer lifetime value (LTV): successful payments from the signup month through that of `as_of`.
 
 Payments count whether or not they lie in their subscription's period, and refunds are not subtracted.
-They are summed per customer and month before they meet the customer table, so even a reseller brings
-one row per calendar month to every join and window that follows.
+A reseller's payments are summed before any step that brings a customer together, so it contributes at most
+one row per calendar month there.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables, clean_customers, read_clean, successful
-from submart.functions.money import MONEY_TYPE, Basis, or_zero, payment_units, to_money
-from submart.functions.months import each_month, first_day, month_number, month_of
+from submart.cleaning.ledger import PAID_DAYS, Ledger, count_days, read_ledger
+from submart.cleaning.tables import clean_customers
+from submart.functions.money import MONEY_TYPE, Basis, or_zero, payment_units, price_units, to_money
+from submart.functions.months import each_month, first_day, month_end, month_number, month_of
 from submart.operators.joins import null_safe_join
 from submart.operators.ordering import with_position
 from submart.periods import EXTRACT_DAY
 from submart.reports.retention import cohort_labels, cohort_months
+from submart.runtime import materialize
 
 LTV_KEY = ("customer_id", "month_start")
 
 
-def spend_by_month(tables: CleanTables) -> DataFrame:
+def signed_up(as_of: date) -> Column:
+    return F.col("signup_date") <= month_end(month_number(as_of))
+
+
+def counted_days(as_of: date) -> Column:
+    """On the rows of `Ledger.with_customers`, the days of the payments that count towards lifetime value."""
+    first, last = F.trunc("signup_date", "month"), month_end(month_number(as_of))
+    return F.filter(PAID_DAYS, lambda day: day.between(first, last))
+
+
+def spend_by_month(histories: DataFrame) -> DataFrame:
     """Per customer id and month: the number of `payments`, and their units on each basis by its name."""
     return (
-        successful(tables.transactions)
-        .join(tables.subscriptions, "sub_id")
-        .groupBy("customer_id", month_of("tx_date").alias("month"))
-        .agg(F.count("*").alias("payments"), *(F.sum(payment_units(b)).alias(b.value) for b in Basis))
+        histories.withColumns({basis.value: payment_units(basis) for basis in Basis})
+        .withColumn("day", F.explode(PAID_DAYS))
+        .groupBy("customer_id", month_of("day").alias("month"))
+        .agg(F.count("*").alias("payments"), *(F.sum(basis.value).alias(basis.value) for basis in Basis))
     )
 
 
-def counted_spend(tables: CleanTables, basis: Basis, as_of: date) -> DataFrame:
-    """Each customer who has signed up, with the `spend` of each `month` that counts towards its value.
+def running_value(ledger: Ledger, basis: Basis, as_of: date, ordered: bool = False) -> DataFrame:
+    """Each `month` in which a customer paid, with its `spend` and the `value` reached.
 
-    A customer without such a month has one row, with a null month and no spend.
+    A row speaks for the months from `first_month` through `last_month`, which together cover the time since
+    signup. A customer who never paid has one row, in its signup month.
     """
     horizon = month_number(as_of)
-    signed_up = tables.customers.withColumn("signup_month", month_of("signup_date"))
-    spend = spend_by_month(tables).withColumnRenamed("customer_id", "payer")
+    customers = ledger.customers.where(signed_up(as_of)).withColumn("signup_month", month_of("signup_date"))
+    spend = spend_by_month(ledger.histories()).withColumnRenamed("customer_id", "payer")
     counts = (F.col("payer") == F.col("customer_id")) & F.col("month").between(F.col("signup_month"), horizon)
-    return (
-        signed_up.where(F.col("signup_month") <= horizon)
-        .join(spend, counts, "left")
-        .select(*signed_up.columns, "month", "payments", or_zero(basis.value).alias("spend"))
+    months = customers.join(spend, counts, "left").select(
+        *customers.columns, F.coalesce("month", "signup_month").alias("month"), or_zero(basis.value).alias("spend")
     )
-
-
-def running_value(tables: CleanTables, basis: Basis, as_of: date, ordered: bool = False) -> DataFrame:
-    """`counted_spend` with the `value` reached, and the months for which each row speaks."""
-    spend = counted_spend(tables, basis, as_of).withColumn("month", F.coalesce("month", "signup_month"))
     if ordered:
-        spend = spend.repartitionByRange("customer_id")
+        months = months.repartitionByRange("customer_id")
     in_time = Window.partitionBy("customer_id").orderBy("month")
     is_first = F.row_number().over(in_time) == 1
-    return spend.withColumns(
+    return months.withColumns(
         {
             "value": F.sum("spend").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "first_month": F.when(is_first, F.col("signup_month")).otherwise(F.col("month")),
-            "last_month": F.lead("month", default=month_number(as_of) + 1).over(in_time) - 1,
+            "last_month": F.lead("month", default=horizon + 1).over(in_time) - 1,
         }
     )
 
 
-def lifetime_value(tables: CleanTables, basis: Basis, as_of: date, ordered: bool = False) -> DataFrame:
+def lifetime_value(ledger: Ledger, basis: Basis, as_of: date, ordered: bool = False) -> DataFrame:
     """One row per customer and month since signup; with `ordered`, sorted by both.
 
     Months without a payment are filled in last, so the full calendar is neither shuffled nor sorted.
     """
     shown, paid, zero = F.col("shown"), F.col("month"), F.lit(0).cast(MONEY_TYPE)
     return (
-        running_value(tables, basis, as_of, ordered)
+        running_value(ledger, basis, as_of, ordered)
         .withColumns({"spend": to_money("spend"), "value": to_money("value")})
         .withColumn("shown", each_month("first_month", "last_month"))
         .select(
@@ -83,10 +89,15 @@ def lifetime_value(tables: CleanTables, basis: Basis, as_of: date, ordered: bool
     )
 
 
-def customer_values(tables: CleanTables, as_of: date, *attributes: str) -> DataFrame:
-    """Each customer who has signed up, with the chosen attributes and its cash `value` in units."""
-    spend = counted_spend(tables, Basis.CASH, as_of)
-    return spend.groupBy("customer_id", *attributes).agg(F.sum("spend").alias("value"))
+def customer_values(ledger: Ledger, as_of: date, *attributes: str) -> DataFrame:
+    """Each signed-up customer with a subscription: the chosen attributes, its `payments` and their cash `value`."""
+    return (
+        ledger.with_customers(units=or_zero(price_units()))
+        .where(signed_up(as_of))
+        .withColumn("payments", count_days(counted_days(as_of)))
+        .groupBy("customer_id", *attributes)
+        .agg(F.sum("payments").alias("payments"), F.sum(F.col("payments") * F.col("units")).alias("value"))
+    )
 
 
 def customer_calendar(customers: DataFrame, as_of: date) -> DataFrame:
@@ -99,28 +110,26 @@ def customer_calendar(customers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def spend_on_both_bases(tables: CleanTables) -> DataFrame:
-    return (
-        spend_by_month(tables)
-        .join(tables.customers.select("customer_id"), "customer_id")
-        .select(
-            "customer_id",
-            first_day("month").alias("month_start"),
-            "payments",
-            *(to_money(basis.value).alias(f"{basis.value}_spend") for basis in Basis),
-        )
+def spend_on_both_bases(ledger: Ledger) -> DataFrame:
+    return spend_by_month(ledger.with_customers().where("has_customer")).select(
+        "customer_id",
+        first_day("month").alias("month_start"),
+        "payments",
+        *(to_money(basis.value).alias(f"{basis.value}_spend") for basis in Basis),
     )
 
 
-def cohort_curves(tables: CleanTables, as_of: date) -> DataFrame:
+def cohort_curves(ledger: Ledger, as_of: date) -> DataFrame:
     spend = (
-        counted_spend(tables, Basis.CASH, as_of)
-        .groupBy(F.col("signup_month").alias("cohort"), "month")
-        .agg(F.sum("spend").alias("spend"))
+        ledger.with_customers(units=price_units())
+        .withColumn("cohort", month_of("signup_date"))
+        .withColumn("day", F.explode(counted_days(as_of)))
+        .groupBy("cohort", month_of("day").alias("month"))
+        .agg(F.sum("units").alias("spend"))
     )
     cumulative = to_money(F.sum(or_zero("spend")).over(Window.partitionBy("cohort").orderBy("month")))
     return (
-        cohort_months(tables.customers, as_of)
+        cohort_months(ledger.customers, as_of)
         .join(spend, ["cohort", "month"], "left")
         .select(
             *cohort_labels(),
@@ -131,9 +140,9 @@ def cohort_curves(tables: CleanTables, as_of: date) -> DataFrame:
     )
 
 
-def leaders_by_country(tables: CleanTables, as_of: date, places: int = 10) -> DataFrame:
+def leaders_by_country(ledger: Ledger, as_of: date, places: int = 10) -> DataFrame:
     """Filtering on the rank lets every task keep only its own leaders before the shuffle by country."""
-    paying = customer_values(tables, as_of, "company_name", "country").where(F.col("value") > 0)
+    paying = materialize(customer_values(ledger, as_of, "company_name", "country").where(F.col("value") > 0))
     place = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("value"), "customer_id"))
     leaders = paying.withColumn("place", place).where(F.col("place") <= places)
     totals = paying.groupBy("country").agg(F.sum("value").alias("country_value"))
@@ -147,8 +156,8 @@ def leaders_by_country(tables: CleanTables, as_of: date, places: int = 10) -> Da
     )
 
 
-def concentration(tables: CleanTables, as_of: date) -> DataFrame:
-    paying = customer_values(tables, as_of).where(F.col("value") > 0)
+def concentration(ledger: Ledger, as_of: date) -> DataFrame:
+    paying = customer_values(ledger, as_of).where(F.col("value") > 0).drop("payments")
     ranked = with_position(paying, [F.desc("value"), F.asc("customer_id")], running="value")
     tenth = F.call_function("div", (F.col("position") - 1) * 10, F.col("row_total"))
     return ranked.select(
@@ -162,12 +171,12 @@ def concentration(tables: CleanTables, as_of: date) -> DataFrame:
 
 def ltv_cash(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Each customer's spend and cumulative lifetime value by month, a payment counting its full price."""
-    return lifetime_value(read_clean(spark, source), Basis.CASH, as_of)
+    return lifetime_value(read_ledger(spark, source), Basis.CASH, as_of)
 
 
 def ltv_equivalent(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Each customer's spend and cumulative lifetime value by month, an annual payment counting a twelfth."""
-    return lifetime_value(read_clean(spark, source), Basis.EQUIVALENT, as_of)
+    return lifetime_value(read_ledger(spark, source), Basis.EQUIVALENT, as_of)
 
 
 def customer_months(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
@@ -177,19 +186,19 @@ def customer_months(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY)
 
 def monthly_spend(spark: SparkSession, source: str) -> DataFrame:
     """Known customers' successful payments by month, whatever their date, valued on both bases."""
-    return spend_on_both_bases(read_clean(spark, source))
+    return spend_on_both_bases(read_ledger(spark, source))
 
 
 def cohort_ltv_curves(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """How the average lifetime value of each signup cohort grows with its age."""
-    return cohort_curves(read_clean(spark, source), as_of)
+    return cohort_curves(read_ledger(spark, source), as_of)
 
 
 def top_customers_by_country(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Each country's ten most valuable customers, with their share of its lifetime value."""
-    return leaders_by_country(read_clean(spark, source), as_of)
+    return leaders_by_country(read_ledger(spark, source), as_of)
 
 
 def ltv_concentration(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """All paying customers ranked by lifetime value, with the share that they and those above make up."""
-    return concentration(read_clean(spark, source), as_of)
+    return concentration(read_ledger(spark, source), as_of)

@@ -2,20 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.links import with_customer, within_period
-from submart.cleaning.tables import CleanTables, read_clean, successful
-from submart.functions.money import or_zero
+from submart.cleaning.ledger import PAID_DAYS, Ledger, count_days, read_ledger
+from submart.cleaning.links import within_period
 from submart.periods import EXTRACT_DAY
 from submart.schemas import SUCCESS
 
 DURATION, PAYMENTS = "subscription_duration_days", "total_successful_payments"
 MART_COLUMNS = ("sub_id", "company_name", "country", DURATION, PAYMENTS)
 
-# The same mart for the catalog, where a view has to be SQL. Both sides of the join on customers are
-# shuffled there, so adaptive execution splits a reseller's partition.
+# The same mart for the catalog, where a view has to be SQL. Transactions and subscriptions meet in their buckets,
+# without a shuffle. Both sides of the join on customers are shuffled, so adaptive execution splits a reseller's rows.
 MART_VIEW = f"""
 WITH paid AS (
     SELECT sub_id, count(*) AS payments
@@ -32,25 +31,23 @@ LEFT JOIN {{schema}}.customers USING (customer_id)
 """
 
 
-def with_payment_counts(tables: CleanTables, **conditions: Column) -> DataFrame:
-    """Each subscription with its customer and, per condition, the in-period payments that meet it."""
-    counts = (
-        successful(tables.transactions)
-        .join(tables.subscriptions, "sub_id")
-        .where(within_period())
-        .groupBy("sub_id")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
-    )
-    paid = tables.subscriptions.join(counts, "sub_id", "left")
-    paid = paid.withColumns({name: or_zero(name) for name in conditions})
-    return with_customer(paid, tables.customers, count_in=tables.subscriptions)
+def sales_mart(ledger: Ledger, as_of: date) -> DataFrame:
+    """An open subscription lasts until `as_of`, but its payments count whatever their date."""
+    figures = {
+        DURATION: F.datediff(F.coalesce("end_date", F.lit(as_of)), "start_date"),
+        PAYMENTS: count_days(PAID_DAYS, within_period),
+    }
+    return ledger.with_customers(**figures).select(*MART_COLUMNS)
 
 
-def sales_mart(tables: CleanTables, as_of: date) -> DataFrame:
-    """An open subscription lasts until `as_of`, but its payments count whatever their date."""
-    duration = F.datediff(F.coalesce("end_date", F.lit(as_of)), "start_date")
-    counted = with_payment_counts(tables, **{PAYMENTS: F.lit(True)})
-    return counted.withColumn(DURATION, duration).select(*MART_COLUMNS)
+def mart_on(histories: DataFrame, day: date) -> DataFrame:
+    """The mart as it stood on `day`, from the rows of `Ledger.with_customers`: nothing later shows in it."""
+    cut_off = F.least("end_date", F.lit(day))
+    figures = {
+        DURATION: F.datediff(cut_off, "start_date"),
+        PAYMENTS: count_days(PAID_DAYS, lambda paid: paid.between(F.col("start_date"), cut_off)),
+    }
+    return histories.where(F.col("start_date") <= day).withColumns(figures).select(*MART_COLUMNS)
 
 
 def by_country(mart: DataFrame) -> DataFrame:
@@ -73,4 +70,4 @@ def by_country(mart: DataFrame) -> DataFrame:
 
 def sales_performance_by_country(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The sales mart per country: subscriptions, their typical duration and their payments."""
-    return by_country(sales_mart(read_clean(spark, source), as_of))
+    return by_country(sales_mart(read_ledger(spark, source), as_of))

@@ -1,39 +1,27 @@
-"""Payment attempts and their outcomes: failures, recoveries, refunds and missed billing periods.
+"""Payment attempts and their outcomes: failures, retries, refunds and late arrivals.
 
 The windows by subscription run over deduplicated transactions of two statuses, so the busiest
 subscription has at most two rows per calendar day.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from submart.cleaning.ledger import FAILED_DAYS, PAID_DAYS, attempt_days
+from submart.cleaning.rows import typed
 from submart.cleaning.tables import clean_subscriptions, transactions_clean
+from submart.functions.instants import utc_day
 from submart.functions.money import or_zero, price_units, to_money
-from submart.functions.months import first_day, month_of, whole_months
-from submart.periods import EXTRACT_DAY
-from submart.schemas import FAILED, MONTHLY, REFUNDED, SUCCESS
+from submart.functions.months import first_day, month_of
+from submart.functions.statuses import has_status, outcome_counts
+from submart.schemas import FAILED, REFUNDED, SUCCESS, TRANSACTIONS
+from submart.sources.raw import read_deliveries
 
 BASELINE_DAYS = 28
 SPIKE_FACTOR = 2
 RECOVERY_DAYS = 14
 
 
-def has_status(*statuses: str) -> Column:
-    return F.col("status").isin(*statuses)
-
-
-def outcome_counts() -> list[Column]:
-    """Aggregates that count successes, failures and refunds."""
-    names = {"successes": SUCCESS, "failures": FAILED, "refunds": REFUNDED}
-    return [F.count_if(has_status(status)).alias(name) for name, status in names.items()]
-
-
-def dated_attempts(transactions: DataFrame) -> DataFrame:
-    return transactions.where(has_status(SUCCESS, FAILED) & F.col("tx_date").isNotNull())
-
-
 def outcomes_by_month(transactions: DataFrame, subscriptions: DataFrame) -> DataFrame:
     def money_of(status: str) -> Column:
         return to_money(or_zero(F.sum(F.when(has_status(status), price_units()))))
@@ -65,7 +53,8 @@ def outcomes_by_month(transactions: DataFrame, subscriptions: DataFrame) -> Data
 
 def failure_spikes(transactions: DataFrame) -> DataFrame:
     days = (
-        dated_attempts(transactions)
+        transactions.where(has_status(SUCCESS, FAILED))
+        .dropna(subset="tx_date")
         .groupBy("tx_date")
         .agg(F.count("*").alias("attempts"), F.count_if(has_status(FAILED)).alias("failed"))
     )
@@ -83,34 +72,76 @@ def failure_spikes(transactions: DataFrame) -> DataFrame:
     )
 
 
+def troubled_attempts(transactions: DataFrame) -> DataFrame:
+    """The dated successes and failures of each subscription id that ever failed, by `day` number.
+
+    They are unpacked from the subscription's sets of days, so a window over them needs no second shuffle.
+    """
+    return (
+        attempt_days(transactions.dropna(subset="sub_id"), (SUCCESS, FAILED))
+        .where(F.size(FAILED_DAYS) > 0)
+        .withColumn("successes", F.size(PAID_DAYS))
+        .select("*", F.posexplode(F.concat(PAID_DAYS, FAILED_DAYS)).alias("place", "tx_date"))
+        .dropna(subset="tx_date")
+        .select("sub_id", F.unix_date("tx_date").alias("day"), (F.col("place") >= F.col("successes")).alias("failed"))
+    )
+
+
 def recoveries(transactions: DataFrame) -> DataFrame:
     """Later failures are the difference between two readings of a running count of failures."""
     by_day = Window.partitionBy("sub_id").orderBy("day")
     ahead = by_day.rangeBetween(Window.currentRow, RECOVERY_DAYS)
-    failures = F.col("failures")
-    failures_at_recovery = F.min(F.when(has_status(SUCCESS), failures)).over(ahead)
+    day, failed, failures = F.col("day"), F.col("failed"), F.col("failures")
+    failures_at_recovery = F.min(F.when(~failed, failures)).over(ahead)
     return (
-        dated_attempts(transactions)
-        .dropna(subset="sub_id")
-        .withColumn("day", F.unix_date("tx_date"))
-        .withColumn("failures", F.count_if(has_status(FAILED)).over(by_day))
+        troubled_attempts(transactions)
+        .withColumn("failures", F.count_if(failed).over(by_day))
         .withColumns(
             {
-                "recovered_on": F.min(F.when(has_status(SUCCESS), F.col("tx_date"))).over(ahead),
+                "recovered": F.min(F.when(~failed, day)).over(ahead),
                 "later_failures": F.coalesce(failures_at_recovery, F.max(failures).over(ahead)) - failures,
             }
         )
-        .where(has_status(FAILED))
+        .where(failed)
         .select(
             "sub_id",
-            F.col("tx_date").alias("failed_on"),
-            "recovered_on",
-            F.datediff("recovered_on", "tx_date").alias("days_to_recover"),
+            F.date_from_unix_date(day).alias("failed_on"),
+            F.date_from_unix_date("recovered").alias("recovered_on"),
+            (F.col("recovered") - day).alias("days_to_recover"),
             "later_failures",
         )
     )
 
 
+def retry_funnel(transactions: DataFrame) -> DataFrame:
+    """A retry is the next attempt, if within two weeks. On one day, a success is taken to follow a failure."""
+    in_time = Window.partitionBy("sub_id").orderBy("day", F.desc("failed"))
+    day, place, wait = F.col("day"), F.col("place"), F.col("wait")
+    neighbours = {
+        "place": F.row_number().over(in_time),
+        "is_retry": F.lag("failed", default=False).over(in_time) & (day - F.lag(day).over(in_time) <= RECOVERY_DAYS),
+        "wait": F.lead(day).over(in_time) - day,
+        "next_failed": F.lead("failed").over(in_time),
+    }
+    first_try = F.max(F.when(~F.col("is_retry"), place)).over(in_time)
+    is_retried = wait <= RECOVERY_DAYS
+    retried, recovered = F.count_if(is_retried), F.count_if(is_retried & ~F.col("next_failed"))
+    return (
+        troubled_attempts(transactions)
+        .withColumns(neighbours)
+        .withColumn("failure_number", place - first_try + 1)
+        .where("failed")
+        .groupBy("failure_number")
+        .agg(
+            F.count("*").alias("failures"),
+            retried.alias("retried"),
+            recovered.alias("recovered"),
+            F.try_divide(recovered, retried).alias("recovery_rate"),
+            F.avg(F.when(is_retried, wait)).alias("mean_days_to_retry"),
+        )
+    )
+
+
 def matched_refunds(transactions: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("sub_id").orderBy("tx_date", "is_refund")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -138,41 +169,24 @@ def matched_refunds(transactions: DataFrame) -> DataFrame:
     )
 
 
-def missed_periods(subscriptions: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    """Billing periods are numbered from the start date, so that an attempt finds its own by arithmetic.
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """The feed's dated payments that name a subscription, each once, with its earliest `received_at`."""
+    payments = typed(feed, TRANSACTIONS).where(has_status(SUCCESS)).dropna(subset=["sub_id", "tx_date"])
+    return payments.groupBy("sub_id", "tx_date").agg(F.min("received_at").alias("received_at"))
 
-    Only the missed periods are ever laid out as rows.
-    """
-    last_begun = whole_months("start_date", F.least("end_date", F.lit(as_of)))
-    last_finished = whole_months("start_date", F.date_add(F.lit(as_of), 1)) - 1
-    billed = (
-        subscriptions.where(F.col("plan_type") == MONTHLY)
-        .withColumn("last_period", F.least(last_begun, last_finished))
-        .where(F.col("last_period") >= 0)
-    )
-    period = F.col("period")
-    attempted = (
-        dated_attempts(transactions)
-        .join(billed, "sub_id")
-        .withColumn("period", whole_months("start_date", "tx_date"))
-        .where(period.between(0, F.col("last_period")))
-        .groupBy("sub_id")
-        .agg(
-            F.collect_set(F.when(has_status(SUCCESS), period)).alias("paid"),
-            F.collect_list(F.when(has_status(FAILED), period)).alias("failed"),
-        )
-    )
-    paid, failed = (F.coalesce(name, F.array()) for name in ("paid", "failed"))
+
+def arrival_delays(feed: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Payments that `transactions` has already were only sent again, and are not late."""
+    sent_again = F.array_contains(PAID_DAYS, F.col("tx_date")).eqNullSafe(True)
+    so_far = Window.orderBy("days_late")
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        billed.join(attempted, "sub_id", "left")
-        .withColumn("period", F.explode(F.array_except(F.sequence(F.lit(0), "last_period"), paid)))
-        .select(
-            "sub_id",
-            F.add_months("start_date", period).alias("period_start"),
-            F.date_sub(F.add_months("start_date", period + 1), 1).alias("period_end"),
-            "amount",
-            (F.size(failed) - F.size(F.array_remove(failed, period))).cast("bigint").alias("failed_attempts"),
-        )
+        first_arrivals(feed)
+        .join(attempt_days(transactions), "sub_id", "left")
+        .where(~sent_again)
+        .groupBy(F.datediff(utc_day("received_at"), "tx_date").alias("days_late"))
+        .agg(F.count("*").alias("payments"))
+        .withColumn("cumulative_share", F.sum("payments").over(so_far) / F.sum("payments").over(everything))
     )
 
 
@@ -196,6 +210,11 @@ def refund_matching(spark: SparkSession, source: str) -> DataFrame:
     return matched_refunds(transactions_clean(spark, source))
 
 
-def missed_billing_months(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Finished billing periods of monthly plans without a payment, which recurring revenue still counts."""
-    return missed_periods(clean_subscriptions(spark, source), transactions_clean(spark, source), as_of)
+def payment_retry_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """How often a retry succeeds after the first, second or later failure in a row: when to stop retrying."""
+    return retry_funnel(transactions_clean(spark, source))
+
+
+def payment_arrival_delays(spark: SparkSession, source: str) -> DataFrame:
+    """How many days after their date new payments first arrive: how long to wait before closing a month."""
+    return arrival_delays(read_deliveries(spark, source, TRANSACTIONS), transactions_clean(spark, source))

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from submart.cleaning.ledger import PAID_DAYS, Ledger, read_ledger
 from submart.cleaning.tables import clean_customers, clean_subscriptions
 from submart.functions.money import or_zero, to_money
 from submart.functions.months import each_month, first_day, month_number, month_of
@@ -17,6 +18,7 @@ from submart.reports.revenue import active_spans, customer_levels
 
 MOVEMENTS = ("new_mrr", "reactivation_mrr", "expansion_mrr", "contraction_mrr", "churn_mrr")
 YEAR = 12
+PROMPT_DAYS = 30
 
 
 def movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
@@ -114,6 +116,28 @@ def active_by_cohort(subscriptions: DataFrame, customers: DataFrame, as_of: date
     )
 
 
+def activation(ledger: Ledger, as_of: date) -> DataFrame:
+    """A payment before the signup gives a negative wait. The exact median holds one counter per number of days."""
+    first_payments = (
+        ledger.histories()
+        .groupBy("customer_id")
+        .agg(F.min(F.array_min(PAID_DAYS)).alias("first_paid"))
+        .where(F.col("first_paid") <= as_of)
+    )
+    wait = F.datediff("first_paid", "signup_date")
+    return (
+        ledger.customers.where(F.col("signup_date") <= as_of)
+        .join(first_payments, "customer_id", "left")
+        .groupBy(F.trunc("signup_date", "month").alias("cohort_month"))
+        .agg(
+            F.count("*").alias("cohort_size"),
+            F.count(wait).alias("paying_customers"),
+            F.count_if(wait <= PROMPT_DAYS).alias(f"paid_within_{PROMPT_DAYS}_days"),
+            F.median(wait).alias("median_days_to_pay"),
+        )
+    )
+
+
 def mrr_movements(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Each month's change in recurring revenue, from new, returning, growing, shrinking and lost customers."""
     return movements(clean_subscriptions(spark, source), as_of)
@@ -127,3 +151,8 @@ def revenue_retention(spark: SparkSession, source: str, as_of: date = EXTRACT_DA
 def cohort_retention(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The share of each signup cohort that has an active subscription, by months since signup."""
     return active_by_cohort(clean_subscriptions(spark, source), clean_customers(spark, source), as_of)
+
+
+def cohort_activation(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """How many of each signup cohort have ever paid, and how soon after signing up they first did."""
+    return activation(read_ledger(spark, source), as_of)

@@ -1,6 +1,7 @@
 WITH RECURSIVE keyed AS (
-    SELECT customer_id, country, string_split(lower(regexp_replace(company_name, '[^\p{L}\p{Nd}]', '', 'g')), '') AS letters
-    FROM customers WHERE country <> '' AND len(letters) >= 8
+    SELECT customer_id, country,
+           string_split(lower(regexp_replace(company_name, '[^\p{L}\p{Nd}]', '', 'g')), '') AS letters
+    FROM clean_customers WHERE country <> '' AND len(letters) >= 8
 ),
 links AS (
     SELECT a.customer_id AS a, b.customer_id AS b
@@ -11,7 +12,7 @@ links AS (
                         FOR i IN range(1, len(a.letters) + 1)])
 ),
 reached AS (
-    SELECT customer_id, customer_id AS member FROM customers
+    SELECT customer_id, customer_id AS member FROM clean_customers
     UNION
     SELECT customer_id, b FROM reached JOIN (FROM links UNION SELECT b, a FROM links) ON member = a
 )

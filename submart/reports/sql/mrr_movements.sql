@@ -17,7 +17,8 @@ months AS (
            sum(change) FILTER (kind = 'expansion') AS expansion_mrr,
            sum(change) FILTER (kind = 'contraction') AS contraction_mrr,
            sum(change) FILTER (kind = 'churn') AS churn_mrr, sum(value) AS closing_mrr
-    FROM (SELECT unnest(generate_series(min(month_start), DATE '2026-06-01', INTERVAL 1 MONTH))::DATE AS month_start FROM held)
+    FROM (SELECT unnest(generate_series(min(month_start), DATE '2026-06-01', INTERVAL 1 MONTH))::DATE AS month_start
+          FROM held)
     LEFT JOIN moves USING (month_start) GROUP BY month_start
 )
-SELECT month_start, (coalesce(COLUMNS('.*_mrr'), 0) * 0.08333333333333333333)::DECIMAL(18, 4) AS "\0" FROM months
+SELECT month_start, (coalesce(COLUMNS('.*_mrr'), 0) * (FROM twelfth))::DECIMAL(18, 4) AS "\0" FROM months

@@ -5,7 +5,8 @@ WITH months AS (
           FROM active_months)
     LEFT JOIN active_months USING (month_start) GROUP BY month_start
 )
-SELECT month_start, subscriptions, customers, (yearly * 0.08333333333333333333)::DECIMAL(18, 4) AS mrr, yearly::DECIMAL(18, 4) AS arr,
+SELECT month_start, subscriptions, customers, (yearly * (FROM twelfth))::DECIMAL(18, 4) AS mrr,
+       yearly::DECIMAL(18, 4) AS arr,
        yearly / nullif(lag(yearly) OVER in_time, 0) - 1 AS month_growth,
        yearly / nullif(lag(yearly, 12) OVER in_time, 0) - 1 AS year_growth
 FROM months WINDOW in_time AS (ORDER BY month_start)

@@ -1,6 +1,7 @@
 WITH RECURSIVE linked AS (
     SELECT s.sub_id, s.start_date, min(p.sub_id) AS previous_sub_id
-    FROM periods s LEFT JOIN periods p ON p.customer_id = s.customer_id AND p.end_date + 1 = s.start_date GROUP BY ALL
+    FROM service_periods s
+    LEFT JOIN service_periods p ON p.customer_id = s.customer_id AND p.end_date + 1 = s.start_date GROUP BY ALL
 ),
 walked AS (
     SELECT sub_id, previous_sub_id, sub_id AS first_sub_id, 0 AS renewals, start_date AS chain_start

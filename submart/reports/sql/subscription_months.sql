@@ -1,3 +1,3 @@
 SELECT sub_id, month_start, (row_number() OVER (PARTITION BY sub_id ORDER BY month_start))::INTEGER AS month_number,
-       customer_id, plan_type, amount, (monthly_12 * 0.08333333333333333333)::DECIMAL(18, 4) AS contribution
+       customer_id, plan_type, amount, (monthly_12 * (FROM twelfth))::DECIMAL(18, 4) AS contribution
 FROM active_months

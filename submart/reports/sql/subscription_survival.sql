@@ -1,7 +1,8 @@
 WITH observed AS (
-    SELECT if(plan_type = 'Annual', 'Annual', 'Monthly') AS plan, coalesce(end_date <= DATE '2026-06-30', false) AS has_ended,
+    SELECT if(plan_type = 'Annual', 'Annual', 'Monthly') AS plan,
+           coalesce(end_date <= DATE '2026-06-30', false) AS has_ended,
            (if(has_ended, end_date, DATE '2026-06-30') - start_date)::INTEGER AS duration_days
-    FROM subscriptions WHERE start_date <= DATE '2026-06-30' AND (end_date IS NULL OR end_date >= start_date)
+    FROM clean_subscriptions WHERE start_date <= DATE '2026-06-30' AND (end_date IS NULL OR end_date >= start_date)
 ),
 steps AS (
     SELECT plan, duration_days,

@@ -10,21 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from submart.cleaning.tables import clean_subscriptions
-from submart.functions.money import is_annual, monthly_units, or_zero, to_money
+from submart.functions.cycles import billed_plan
+from submart.functions.money import monthly_units, or_zero, to_money
 from submart.functions.months import first_day, month_of
 from submart.operators.intervals import number_runs
 from submart.operators.joins import salted_join
 from submart.periods import EXTRACT_DAY
-from submart.schemas import ANNUAL, MONTHLY
 
 RENEWAL_DAYS = 30
 CUSTOMER_DAY = ("customer_id", "first")
 
 
-def billed_plan() -> Column:
-    return F.when(is_annual(), ANNUAL).otherwise(MONTHLY)
-
-
 def service_periods(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """The subscriptions with a customer id and a proper period, from day number `first` to `last`."""
     bounds = {"first": F.unix_date("start_date"), "last": F.unix_date(F.coalesce("end_date", F.lit(as_of)))}
@@ -136,7 +132,7 @@ def chains(subscriptions: DataFrame, as_of: date) -> DataFrame:
         .groupBy("customer_id", (F.col("last") + 1).alias("day"))
         .agg(F.min(F.struct("sub_id", "first")).alias("giver"))
         .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("day", "giver.sub_id", "giver.first")).alias("handovers"))
+        .agg(F.sort_array(F.collect_list(F.struct("day", "giver.sub_id", "giver.first"))).alias("handovers"))
     )
     ancestry = handovers.select("customer_id", F.inline(_ancestry(F.col("handovers"))))
     return salted_join(periods, ancestry, CUSTOMER_DAY, spread_by=["sub_id"]).select(
@@ -149,12 +145,22 @@ def chains(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
 
 def _ancestry(handovers: Column) -> Column:
-    """Trace each handover to the root of its chain by pointer doubling: each pass doubles the stride."""
+    """Trace each of the sorted handovers to the root of its chain, in a logarithmic number of passes.
+
+    A binary search finds the handover before it; pointer doubling then doubles every stride in each pass.
+    """
+    passes = F.sequence(F.floor(F.log2(F.size(handovers))).cast("int"), F.lit(0))
 
     def first_hop(handover: Column, index: Column) -> Column:
-        parent = F.array_position(handovers["day"], handover["first"]).cast("int") - 1
-        to = F.when(parent >= 0, parent).otherwise(index)
-        return F.struct(to.alias("to"), (parent >= 0).cast("int").alias("steps"))
+        def advanced(place: Column, bit: Column) -> Column:
+            further = place + F.pow(2, bit).cast("int")
+            return F.when(F.get(handovers, further)["day"] <= handover["first"], further).otherwise(place)
+
+        def hop_to(place: Column) -> Column:
+            is_parent = F.get(handovers, place)["day"] == handover["first"]
+            return F.struct(F.when(is_parent, place).otherwise(index).alias("to"), is_parent.cast("int").alias("steps"))
+
+        return F.aggregate(passes, F.lit(0), advanced, hop_to)
 
     def doubled(hops: Column, _: Column) -> Column:
         def onward(hop: Column) -> Column:
@@ -171,7 +177,6 @@ def _ancestry(handovers: Column) -> Column:
             (hop["steps"] + 1).alias("renewals"),
         )
 
-    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size(handovers))).cast("int"))
     return F.zip_with(handovers, F.aggregate(passes, F.transform(handovers, first_hop), doubled), resolved)
 
 

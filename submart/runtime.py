@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from submart.sinks.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -20,8 +24,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting the large side, once every partition of the other is seen to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Sizing is left to spark-submit and `settings`."""
@@ -52,11 +60,23 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     Unlike a cache, the copy survives lost executors, cuts the lineage and tells the planner its size.
     """
     spark = spark or frame.sparkSession
-    folder = scratch_folder(spark, "step")
+    disposable = _step_folder.get()
+    folder = f"{disposable}/{uuid.uuid4().hex}" if disposable else scratch_folder(spark, "step")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def disposable_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized within the block only until it ends. Its results must be stored by then."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+
 def freeze_partitions(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but every row stays in its partition and in its place there."""
     spark = frame.sparkSession
@@ -79,5 +99,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If any step fails, all finish before the first error is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

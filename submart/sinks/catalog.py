@@ -1,11 +1,31 @@
 """Showing published tables to SQL users. The tables are external: dropping one removes no file."""
 
+import json
 import re
+import uuid
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Rows spread over `count` files by a hash of the first column of `order`, and sorted by all of them."""
+
+    count: int
+    order: tuple[str, ...]
+
+    @property
+    def column(self) -> str:
+        return self.order[0]
+
+    @property
+    def clause(self) -> str:
+        return f"CLUSTERED BY ({self.column}) SORTED BY ({', '.join(self.order)}) INTO {self.count} BUCKETS"
+
+
 class Schema:
     """One schema (database) of the session's catalog."""
 
@@ -17,29 +37,53 @@ class Schema:
     def qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
 
-    def __contains__(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table))
-
     def create(self, location: str) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(location)}")
 
+    def describe(self, table: str) -> dict[str, Any]:
+        """What the catalog knows about a table or view; nothing if there is none."""
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            return {}
+        ((description,),) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()
+        return json.loads(description)
+
     def drop(self, table: str) -> None:
-        """Drop the table or view of that name, if there is one."""
-        if table in self:
-            is_view = self.spark.catalog.getTable(self.qualified(table)).tableType == "VIEW"
-            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.qualified(table)}")
-
-    def point_table(self, table: str, columns: StructType, location: str) -> None:
-        """Make the table show the files at `location`, creating it if it is absent."""
-        name, place = self.qualified(table), _literal(location)
-        if table in self:
+        """Drop the view or external table of that name, if there is one. A managed table would lose its files."""
+        kind = self.describe(table).get("type")
+        if kind == "MANAGED":
+            raise ValueError(f"{self.qualified(table)} is a managed table. Drop it by hand, or use another schema.")
+        if kind:
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(table)}")
+
+    def write_bucketed(self, rows: DataFrame, location: str, buckets: Buckets) -> DataFrame:
+        """Write one file per bucket, and return the stored rows in a form that joins without a shuffle.
+
+        Spark buckets only what it saves as a table, so one is made for the moment. Its files stay.
+        """
+        name = self.qualified(f"staged_{uuid.uuid4().hex}")
+        writer = rows.repartition(buckets.count, buckets.column).write.format("parquet").option("path", location)
+        try:
+            writer.bucketBy(buckets.count, buckets.column).sortBy(*buckets.order).saveAsTable(name)
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def point_table(self, table: str, columns: StructType, location: str, buckets: Buckets | None = None) -> None:
+        """Make the table show the files at `location`, creating it if it is absent.
+
+        An entry that is left from a warehouse with other buckets would join wrongly, so that one is replaced.
+        """
+        name, place, existing = self.qualified(table), _literal(location), self.describe(table)
+        if existing.get("type") == "EXTERNAL" and existing.get("num_buckets") == (buckets and buckets.count):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
-        else:
-            declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in columns)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({declared}) USING parquet LOCATION {place}")
+            return
+        self.drop(table)
+        declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in columns)
+        layout = buckets.clause if buckets else ""
+        self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {layout} LOCATION {place}")
 
-    def define_view(self, view: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+    def define_view(self, view: str, query: str, comment: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {_literal(comment)} AS {query}")
 
 
 def _literal(text: str) -> str:

@@ -1,10 +1,14 @@
 """Small control files on whichever file system Spark is configured to reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or a mounted disk. Nothing here deletes or overwrites."""
+    """A folder on HDFS, an object store or a mounted disk. What it holds already is never removed or overwritten."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
@@ -31,9 +35,9 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft_name: str) -> None:
-        """Write under `draft_name`, then rename, so that the file appears whole or not at all."""
-        draft, final = self._new_path(self.path(draft_name)), self._new_path(self.path(name))
+    def create_text(self, name: str, text: str) -> None:
+        """Write a draft and rename it, so that the file appears whole or not at all."""
+        final, draft = (self._new_path(self.path(n)) for n in (name, f"{name}.{uuid.uuid4().hex}.draft"))
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -41,3 +45,14 @@ class Folder:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(self.path(name))
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a new, random name, and remove that one again after the block."""
+        made_here = self._new_path(self.path(f"temporary-{uuid.uuid4().hex}"))
+        if self._files.exists(made_here) or not self._files.mkdirs(made_here):
+            raise OSError(f"Cannot make {made_here.toString()}")
+        try:
+            yield made_here.toString()
+        finally:
+            self._files.delete(made_here, True)

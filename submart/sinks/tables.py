@@ -49,9 +49,11 @@ class TableSet:
 
     Without a target, a new folder in the cluster's shared scratch space is taken. A target has one
     writer at a time; a second one that started from the same release fails when it publishes.
+    A `job` that names itself claims the target: two that merged the same deliveries into the same
+    tables would hide the changes from each other.
     """
 
-    def __init__(self, spark: SparkSession, target: str | None = None):
+    def __init__(self, spark: SparkSession, target: str | None = None, job: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, target or scratch_folder(spark, "tables"))
         releases = self.folder.matching(f"{RELEASES}/*.json")
@@ -59,6 +61,8 @@ class TableSet:
         self.release: int = release.get("number", 0)
         self.notes: dict[str, Any] = release.get("notes", {})
         self._tables = {name: Stored(**stored) for name, stored in release.get("tables", {}).items()}
+        if job and self.notes.setdefault("job", job) != job:
+            raise ValueError(f"{self.target} belongs to {self.notes['job']}. Give {job} a target of its own.")
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -109,9 +113,18 @@ class TableSet:
         self._tables[name] = Stored(rows.schema.jsonValue(), [folder], key, partition_by)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def reserve(self, name: str, schema: StructType) -> str:
+        """Replace the table's contents by the files that the caller writes to the returned location."""
+        folder = _new_folder(name)
+        self._tables[name] = Stored(schema.jsonValue(), [folder])
+        return self.folder.path(folder)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to the table and return them as stored."""
         earlier = self._tables[name].folders if name in self else []
-        self._tables[name] = Stored(rows.schema.jsonValue(), [*earlier, self._save(name, rows)])
+        folder = self._save(name, rows)
+        self._tables[name] = Stored(rows.schema.jsonValue(), [*earlier, folder])
+        return self._saved(folder, rows.schema)
 
     def write_partition(self, name: str, rows: DataFrame, column: str, value: str) -> None:
         """Replace the one partition in which `column` has `value`; the others stay as they are."""
@@ -124,7 +137,7 @@ class TableSet:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Insert, replace or remove one row per key, writing only these rows; return them as stored.
 
-        `key` is only needed if the table may not exist yet.
+        Columns that the table lacks show only in the returned rows. `key` is needed if it may not exist yet.
         """
         removed = F.col(REMOVE) if REMOVE in rows.columns else F.lit(False)
         rows = rows.withColumn(REMOVE, removed)
@@ -135,22 +148,22 @@ class TableSet:
         self._tables[name] = replace(stored, upserts=[*stored.upserts, folder])
         if len(stored.upserts) >= MAX_UPSERTS:
             self._compact(name)
-        return self.spark.read.schema(rows.schema).parquet(self.folder.path(folder))
+        return self._saved(folder, rows.schema)
 
-    def apply(self, name: str, differences: DataFrame) -> None:
-        """Upsert the result of `operators.compare.differences`."""
-        self.upsert(name, differences.withColumn(REMOVE, F.col("action") == DELETED).drop("action"))
+    def apply(self, name: str, differences: DataFrame) -> DataFrame:
+        """Upsert the result of `operators.compare.differences`, and return it as stored."""
+        return self.upsert(name, differences.withColumn(REMOVE, F.col("action") == DELETED)).drop(REMOVE)
 
-    def keep_only(self, *names: str) -> None:
-        """Leave all other tables out of the next release."""
-        self._tables = {name: stored for name, stored in self._tables.items() if name in names}
+    def start_afresh(self) -> None:
+        """Leave all present tables out of the next release."""
+        self._tables = {}
 
     def publish(self, **notes: Any) -> None:
         """Make everything written so far visible at once, together with `notes`."""
         number, notes = self.release + 1, self.notes | notes
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
         text = json.dumps({"number": number, "notes": notes, "tables": tables}, indent=1)
-        self.folder.create_text(f"{RELEASES}/{number:012d}.json", text, f"{RELEASES}/{uuid.uuid4()}.draft")
+        self.folder.create_text(f"{RELEASES}/{number:012d}.json", text)
         self.release, self.notes = number, notes
 
     def superseded(self) -> list[str]:
@@ -166,15 +179,17 @@ class TableSet:
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> str:
-        folder = f"{parent}/run=r{uuid.uuid4().hex}"
+        folder = _new_folder(parent)
         rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(self.folder.path(folder))
         return folder
 
+    def _saved(self, folder: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.folder.path(folder))
+
     def _changes(self, name: str) -> DataFrame:
         """The last upserted row of each key."""
-        stored = self._tables[name]
-        reader = self.spark.read.schema(self.schema(name).add(REMOVE, "boolean"))
-        batches = [reader.parquet(self.folder.path(folder)) for folder in stored.upserts]
+        stored, schema = self._tables[name], self.schema(name).add(REMOVE, "boolean")
+        batches = [self._saved(folder, schema) for folder in stored.upserts]
         if len(batches) == 1:
             return batches[0]
         numbered = stacked([batch.withColumn("_batch", F.lit(n)) for n, batch in enumerate(batches)])
@@ -188,3 +203,8 @@ class TableSet:
         else:
             folded = self._save(f"{name}.upserts", self._changes(name))
             self._tables[name] = replace(stored, upserts=[folded])
+
+
+def _new_folder(parent: str) -> str:
+    """Named like a partition, so that Spark reads the folders of several runs as one table."""
+    return f"{parent}/run=r{uuid.uuid4().hex}"

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.runtime import concurrently, materialize
+from submart.runtime import concurrently
 from submart.schemas import ENTITIES, Entity
 from submart.sinks.tables import TableSet
-from submart.sources.raw import read_export_lines
+from submart.sources.raw import RawTables, read_export_lines
 
-LEDGER, QUARANTINE = "export_lines", "export_quarantine"
+LINES, QUARANTINE = "export_lines", "export_quarantine"
 ACCEPTED = "accepted"
 REJECTED = ("unknown_entity", "malformed", "field_count")
 FIELDS = tuple(f"field_{n + 1}" for n in range(max(len(entity.columns) for entity in ENTITIES)))
@@ -53,29 +53,31 @@ def _unquoted(field: Column) -> Column:
 
 
 def ingest(stored: TableSet, lines: DataFrame) -> None:
-    """Append the lines that the ledger does not know yet to the raw tables or to the quarantine."""
-    if LEDGER in stored:
-        lines = lines.join(stored.read(LEDGER), "line_id", "left_anti")
-    parsed = parse_lines(lines)
+    """Note each line that is not known yet, and append it to its raw table or to the quarantine."""
+    if LINES in stored:
+        lines = lines.join(stored.read(LINES), "line_id", "left_anti")
     outcome = F.col("outcome")
-    parsed = materialize(parsed.withColumn("line", F.when(outcome.isin(*REJECTED), F.col("line"))))
+    is_rejected = outcome.isin(*REJECTED)
+    parsed = stored.append(LINES, parse_lines(lines).withColumn("line", F.when(is_rejected, F.col("line"))))
 
     def records(entity: Entity) -> DataFrame:
         accepted = parsed.where((outcome == ACCEPTED) & (F.col("entity") == entity.name))
         return accepted.select(*FIELDS[: len(entity.columns)]).toDF(*entity.columns)
 
-    rejected = parsed.where(outcome.isin(*REJECTED))
-    additions = {
-        LEDGER: parsed.select("line_id", "entity", "outcome", *FIELDS),
-        QUARANTINE: rejected.select("line_id", "file_name", "entity", "line", outcome.alias("reason")),
-        **{entity.raw_table: records(entity) for entity in ENTITIES},
-    }
+    rejected = parsed.where(is_rejected).select("line_id", "file_name", "entity", "line", outcome.alias("reason"))
+    additions = {QUARANTINE: rejected, **{entity.raw_table: records(entity) for entity in ENTITIES}}
     concurrently(stored.spark, *(partial(stored.append, name, rows) for name, rows in additions.items()))
     stored.publish()
 
 
+def read_ingested(spark: SparkSession, target: str) -> RawTables:
+    """The accepted lines of an ingest's target, as a source for a load."""
+    stored = TableSet(spark, target)
+    return RawTables(*(stored.read(entity.raw_table) for entity in ENTITIES))
+
+
 def export_files_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Turn exported lines into all-text raw tables, and say what became of every line."""
-    stored = TableSet(spark, target)
+    stored = TableSet(spark, target, job="export_files_ingest")
     ingest(stored, read_export_lines(spark, source))
-    return stored.read(LEDGER)
+    return stored.read(LINES).select("line_id", "entity", "outcome", *FIELDS)

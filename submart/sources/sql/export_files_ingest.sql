@@ -17,5 +17,6 @@ judged AS (
     FROM raw_export_lines LEFT JOIN headers USING (entity)
 )
 SELECT line_id, entity, outcome,
-       kept[1] AS field_1, kept[2] AS field_2, kept[3] AS field_3, kept[4] AS field_4, kept[5] AS field_5, kept[6] AS field_6
+       kept[1] AS field_1, kept[2] AS field_2, kept[3] AS field_3, kept[4] AS field_4, kept[5] AS field_5,
+       kept[6] AS field_6
 FROM (SELECT *, if(outcome = 'accepted', fields, NULL) AS kept FROM judged)

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from submart.cleaning.links import with_subscription
 from submart.cleaning.rows import typed
 from submart.cleaning.tables import clean_subscriptions
-from submart.functions.ids import id_rank
+from submart.functions.ids import first_id
 from submart.functions.instants import utc_day, utc_hour
+from submart.functions.statuses import outcome_counts
 from submart.incremental.transactions import FEED_QUARANTINE, KEPT, has_unreadable_date
 from submart.quality.issues import broken, transaction_rules
-from submart.reports.payments import outcome_counts
 from submart.runtime import materialize
 from submart.schemas import PAYMENT_KEY, TRANSACTIONS
-from submart.sinks.tables import TableSet
 from submart.streaming.runner import Pace, StreamJob
 
 ALERTS, HOURLY_COUNTS = "dq_alerts", "hourly_counts"
@@ -24,10 +23,9 @@ LATE_AFTER_DAYS = 7
 def kept_deliveries(feed: DataFrame) -> DataFrame:
     return (
         typed(feed.where(~has_unreadable_date()), TRANSACTIONS)
-        .withColumn("rank", id_rank(F.col("tx_id")))
         .groupBy(*PAYMENT_KEY)
         .agg(
-            F.min("rank")["tx_id"].alias("tx_id"),
+            first_id().alias("tx_id"),
             F.count("*").alias("deliveries"),
             F.min("received_at").alias("first_received_at"),
         )
@@ -61,32 +59,30 @@ def stream_transactions_clean(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep one transaction per subscription, day and status, a later delivery replacing a higher id."""
-    stored = TableSet(spark, target)
-    job = StreamJob(stored, source, pace)
+    job = StreamJob(spark, "stream_transactions_clean", source, target, pace)
     feed = job.deliveries(TRANSACTIONS)
     job.append_to_log(FEED_QUARANTINE, feed.where(has_unreadable_date()))
-    job.apply_batches(KEPT, kept_deliveries(feed), lambda batch: stored.upsert(KEPT, batch, PAYMENT_KEY))
+    job.apply_batches(KEPT, kept_deliveries(feed), lambda stored, batch: stored.upsert(KEPT, batch, PAYMENT_KEY))
     job.finish()
-    return stored.read(KEPT)
+    return job.stored.read(KEPT)
 
 
 def stream_dq_alerts(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Log each delivery with an unreadable date, an unknown subscription or a date outside its period."""
-    job = StreamJob(TableSet(spark, target), source, pace)
+    job = StreamJob(spark, "stream_dq_alerts", source, target, pace)
     subscriptions = materialize(clean_subscriptions(spark, source).select("sub_id", "start_date", "end_date"))
     alerts = delivery_alerts(job.deliveries(TRANSACTIONS), subscriptions)
     job.append_to_log(ALERTS, alerts)
     job.finish()
-    return job.read_log(ALERTS, alerts)
+    return job.read_log(ALERTS, alerts.schema)
 
 
 def stream_hourly_payment_counts(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Count each UTC hour's deliveries by outcome, and those undated or over a week late."""
-    stored = TableSet(spark, target)
-    job = StreamJob(stored, source, pace)
+    job = StreamJob(spark, "stream_hourly_payment_counts", source, target, pace)
     counts = hourly_counts(job.deliveries(TRANSACTIONS))
-    job.apply_batches(HOURLY_COUNTS, counts, lambda batch: stored.upsert(HOURLY_COUNTS, batch, ["hour_start"]))
+    job.apply_batches(HOURLY_COUNTS, counts, lambda stored, batch: stored.upsert(HOURLY_COUNTS, batch, ["hour_start"]))
     job.finish()
-    return stored.read(HOURLY_COUNTS)
+    return job.stored.read(HOURLY_COUNTS)

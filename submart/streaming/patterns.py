@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.functions.instants import HOUR, MINUTE, slot
+from submart.functions.statuses import has_status
 from submart.operators.as_of import as_of_join
 from submart.operators.compare import differences
 from submart.operators.intervals import number_runs
 from submart.operators.joins import stacked
-from submart.reports.payments import has_status
 from submart.runtime import materialize
 from submart.schemas import FAILED, SUCCESS, TRANSACTIONS
 from submart.sinks.tables import TableSet
@@ -81,7 +81,7 @@ def add_to_bursts(stored: TableSet, deliveries: DataFrame) -> None:
 def with_recovery(failures: DataFrame, successes: DataFrame) -> DataFrame:
     """With time reversed, the next success is the last one at or before the instant after the failure."""
     probes = failures.withColumn("at", -(F.unix_micros("failed_at") + 1))
-    events = successes.select("sub_id", (-F.unix_micros("received_at")).alias("at"), F.col("received_at").alias("event"))
+    events = successes.withColumns({"at": -F.unix_micros("received_at"), "event": F.col("received_at")})
     in_time = F.unix_micros("event") - F.unix_micros("failed_at") <= RECOVERY_TIME
     return as_of_join(probes, events, "sub_id").select(
         *failures.columns, F.when(in_time, F.col("event")).alias("recovered_at")
@@ -113,20 +113,18 @@ def add_to_outcomes(stored: TableSet, deliveries: DataFrame) -> None:
 
 def stream_retry_bursts(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Find runs of two or more deliveries for one subscription, each within 30 minutes of the last."""
-    stored = TableSet(spark, target)
-    job = StreamJob(stored, source, pace)
-    job.apply_batches(BURSTS, attributable(job.deliveries(TRANSACTIONS)), lambda batch: add_to_bursts(stored, batch))
+    job = StreamJob(spark, "stream_retry_bursts", source, target, pace)
+    job.apply_batches(BURSTS, attributable(job.deliveries(TRANSACTIONS)), add_to_bursts)
     job.finish()
-    return stored.read(BURSTS).where(F.col("deliveries") > 1)
+    return job.stored.read(BURSTS).where(F.col("deliveries") > 1)
 
 
 def stream_failure_recovery(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Pair each failed delivery with its subscription's next successful one, if within 72 hours."""
-    stored = TableSet(spark, target)
-    job = StreamJob(stored, source, pace)
+    job = StreamJob(spark, "stream_failure_recovery", source, target, pace)
     attempts = attributable(job.deliveries(TRANSACTIONS)).where(has_status(SUCCESS, FAILED))
-    job.apply_batches(OUTCOMES, attempts, lambda batch: add_to_outcomes(stored, batch))
+    job.apply_batches(OUTCOMES, attempts, add_to_outcomes)
     job.finish()
-    return stored.read(OUTCOMES)
+    return job.stored.read(OUTCOMES)

@@ -3,16 +3,21 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from submart.runtime import literal_rows
+from submart.runtime import disposable_steps, literal_rows
 from submart.schemas import Entity
 from submart.sinks.tables import TableSet
 from submart.sources.raw import stream_deliveries
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -24,10 +29,10 @@ class Pace:
 
 
 class StreamJob:
-    """The streaming queries that maintain one target."""
+    """The streaming queries with which the job `name` maintains its target."""
 
-    def __init__(self, stored: TableSet, source: str, pace: Pace):
-        self.stored, self.source, self.pace = stored, source, pace
+    def __init__(self, spark: SparkSession, name: str, source: str, target: str | None, pace: Pace):
+        self.stored, self.source, self.pace = TableSet(spark, target, job=name), source, pace
         self._queries: list[StreamingQuery] = []
         self._if_idle: list[Callable[[], None]] = []
 
@@ -38,28 +43,31 @@ class StreamJob:
         """Append the stream to a Parquet folder, whose own commit log hides unfinished batches."""
         self._start(name, rows.writeStream.format("parquet").option("path", self.stored.folder.path(name)))
 
-    def read_log(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.stored.spark.read.schema(rows.schema).parquet(self.stored.folder.path(name))
+    def read_log(self, name: str, schema: StructType) -> DataFrame:
+        return self.stored.spark.read.schema(schema).parquet(self.stored.folder.path(name))
 
-    def apply_batches(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], object]) -> None:
+    def apply_batches(self, name: str, rows: DataFrame, apply: Callable[[TableSet, DataFrame], object]) -> None:
         """Let `apply` write each batch of new or updated rows to the stored tables, then publish them.
 
         The release notes the batch's number, so a batch that Spark repeats after a crash is skipped.
         """
         stored, progress = self.stored, f"{name}_batch"
 
+        def store(batch: DataFrame, number: int) -> None:
+            with disposable_steps(stored.spark):
+                apply(stored, batch)
+            stored.publish(**{progress: number})
+
         def on_batch(batch: DataFrame, number: int) -> None:
             if number > stored.notes.get(progress, -1):
-                apply(batch)
-                stored.publish(**{progress: number})
+                store(batch, number)
             else:
                 # A stateful query commits its state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
         def create_tables() -> None:
             if progress not in stored.notes:
-                apply(literal_rows(stored.spark, [], rows.schema))
-                stored.publish(**{progress: -1})
+                store(literal_rows(stored.spark, [], rows.schema), -1)
 
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(on_batch))
         self._if_idle.append(create_tables)
@@ -80,9 +88,14 @@ class StreamJob:
         writer = writer.trigger(**trigger).option("checkpointLocation", self.stored.folder.path(f"_checkpoints/{name}"))
         # A query copies the session's settings when it starts, so the session gets its own back.
         settings = self.stored.spark.conf
-        usual = settings.get(STATE_STORE_SETTING)
-        settings.set(STATE_STORE_SETTING, STATE_ON_DISK)
+        usual = {setting: settings.get(setting, None) for setting in STATE_ON_DISK}
         try:
+            for setting, value in STATE_ON_DISK.items():
+                settings.set(setting, value)
             self._queries.append(writer.start())
         finally:
-            settings.set(STATE_STORE_SETTING, usual)
+            for setting, value in usual.items():
+                if value is None:
+                    settings.unset(setting)
+                else:
+                    settings.set(setting, value)

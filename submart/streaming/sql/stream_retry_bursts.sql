@@ -1,7 +1,7 @@
 WITH marked AS (
-    SELECT *, coalesce(epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY sub_id ORDER BY received_at))
-                       > 30 * 60 * 1000000, true) AS begins
-    FROM feed WHERE sub_id IS NOT NULL
+    SELECT *, lag(received_at) OVER (PARTITION BY sub_id ORDER BY received_at) AS previous,
+           coalesce(epoch_us(received_at) - epoch_us(previous) > 30 * 60 * 1000000, true) AS begins
+    FROM typed_feed WHERE sub_id IS NOT NULL
 )
 SELECT sub_id, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
        count(*) AS deliveries, count(*) FILTER (status = 'Failed') AS failures

@@ -1,18 +1,17 @@
 """Recurring revenue and customers' spend, kept current by adding what each batch changes."""
 
-from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import CleanTables
-from submart.functions.money import Basis, to_money
-from submart.incremental.refresh import open_tables, stored_tables
-from submart.incremental.revenue import REVENUE, open_revenue, restate
-from submart.incremental.transactions import record_payments
+from submart.cleaning.ledger import Ledger
+from submart.functions.money import to_money
+from submart.incremental.ledger import ledger_of_new_payments, open_ledger
+from submart.incremental.restatement import REVENUE, open_revenue, restate
 from submart.periods import DELIVERY_DAY
-from submart.reports.lifetime_value import counted_spend, customer_values
+from submart.reports.lifetime_value import customer_values
 from submart.runtime import materialize
 from submart.schemas import SUBSCRIPTIONS, TRANSACTIONS
 from submart.sinks.tables import TableSet
@@ -21,22 +20,16 @@ from submart.streaming.runner import Pace, StreamJob
 TOTALS = "customer_totals"
 
 
-def seed_totals(stored: TableSet, tables: CleanTables, as_of: date) -> None:
+def seed_totals(stored: TableSet, ledger: Ledger, as_of: date) -> None:
     nothing = F.lit(0).cast("bigint")
-    totals = customer_values(tables, as_of).withColumns({"new_payments": nothing, "new_value": nothing})
-    stored.write(TOTALS, totals, key=["customer_id"])
+    totals = customer_values(ledger, as_of).select("customer_id", "value")
+    stored.write(TOTALS, totals.withColumns({"new_payments": nothing, "new_value": nothing}), key=["customer_id"])
 
 
 def add_payments(stored: TableSet, feed: DataFrame, as_of: date) -> None:
     """Add to the customers' totals the payments that neither the extract nor an earlier batch had."""
-    tables = replace(stored_tables(stored), transactions=record_payments(stored, feed))
-    added = (
-        counted_spend(tables, Basis.CASH, as_of)
-        .dropna(subset="payments")
-        .groupBy("customer_id")
-        .agg(F.sum("payments").alias("payments"), F.sum("spend").alias("spend"))
-    )
-    totals = stored.read(TOTALS).join(added, "customer_id")
+    added = materialize(customer_values(ledger_of_new_payments(stored, feed), as_of))
+    totals = stored.read(TOTALS).join(added.where("payments > 0").withColumnRenamed("value", "spend"), "customer_id")
     stored.upsert(
         TOTALS,
         totals.select(
@@ -52,13 +45,12 @@ def stream_mrr(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DELIVERY_DAY, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep monthly recurring revenue current as subscription changes arrive."""
-    stored = TableSet(spark, target)
-    open_revenue(stored, source, as_of)
-    job = StreamJob(stored, source, pace)
+    job = StreamJob(spark, "stream_mrr", source, target, pace)
+    open_revenue(job.stored, source, as_of)
     changes = job.deliveries(SUBSCRIPTIONS)
-    job.apply_batches(REVENUE, changes, lambda batch: restate(stored, materialize(batch, spark), as_of))
+    job.apply_batches(REVENUE, changes, lambda stored, batch: restate(stored, materialize(batch, spark), as_of))
     job.finish()
-    return stored.read(REVENUE).select("month_start", "subscriptions", "mrr")
+    return job.stored.read(REVENUE).select("month_start", "subscriptions", "mrr")
 
 
 def stream_customer_spend(
@@ -68,16 +60,14 @@ def stream_customer_spend(
 
     When `as_of` moves, the totals are counted again and what is new starts from nothing.
     """
-    stored = TableSet(spark, target)
-    tables = open_tables(stored, source)
-    if stored.notes.get(TOTALS) != as_of.isoformat():
-        seed_totals(stored, tables, as_of)
-        stored.publish(**{TOTALS: as_of.isoformat()})
-    job = StreamJob(stored, source, pace)
-    job.apply_batches(TOTALS, job.deliveries(TRANSACTIONS), lambda batch: add_payments(stored, batch, as_of))
+    job = StreamJob(spark, "stream_customer_spend", source, target, pace)
+    if job.stored.notes.get("as_of") != as_of.isoformat():
+        seed_totals(job.stored, open_ledger(job.stored, source), as_of)
+        job.stored.publish(as_of=as_of.isoformat())
+    job.apply_batches(TOTALS, job.deliveries(TRANSACTIONS), partial(add_payments, as_of=as_of))
     job.finish()
     return (
-        stored.read(TOTALS)
+        job.stored.read(TOTALS)
         .where(F.col("new_payments") > 0)
         .select(
             "customer_id",

@@ -1,58 +1,57 @@
-"""Comparing a Spark result with the rows that DuckDB computes from the same raw tables."""
+"""Comparing Spark results with each other, with plain rows, and with what DuckDB computes from the raw tables."""
 
-import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from submart.schemas import ENTITIES
+from submart.crosscheck import checking_sql
+from tests.sources import SCHEMAS
 
-RAW_TABLES = [name for entity in ENTITIES for name in (entity.raw_table, entity.delivery_table)]
 
+def run_sql(statement: str, source: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for name in SCHEMAS:
+            path = Path(source) / f"{name}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
+        return connection.sql(statement).to_arrow_table()
 
-def connect(source: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
-    for name in (*RAW_TABLES, "raw_export_lines"):
-        path = Path(source) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
-    return connection
 
+def stated(name: str, source: str) -> pa.Table:
+    """The rows that the checking statement of that name gives for a source folder."""
+    return run_sql(checking_sql(name), source)
 
-def rows_of(table: pa.Table) -> list[tuple]:
-    """The rows in a fixed order, with instants as microseconds."""
-    columns = [
-        column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns
-    ]
-    rows = zip(*(column.to_pylist() for column in columns))
-    return sorted(rows, key=lambda row: [(v is None, v) for v in row if not isinstance(v, float)])
 
-
-def type_name(kind: pa.DataType) -> str:
-    return "timestamp" if pa.types.is_timestamp(kind) else str(kind).removeprefix("large_")
+def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+    """Names, types and rows must agree. Only doubles may differ, by rounding in their last digits."""
+    actual, expected = _in_order(result), _in_order(expected)
+    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert actual.num_rows == expected.num_rows
+    for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        if pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not got.equals(wanted):
+            row = next(n for n, (one, other) in enumerate(zip(got, wanted)) if one.as_py() != other.as_py())
+            raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
-    """Names, types and rows must agree. Only doubles may differ, by rounding in their last digits."""
-    actual = result.toArrow()
-    assert [(f.name, type_name(f.type)) for f in actual.schema] == [
-        (f.name, type_name(f.type)) for f in expected.schema
-    ]
-    actual_rows, expected_rows = rows_of(actual), rows_of(expected)
-    for got, wanted in zip(actual_rows, expected_rows):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The result holds exactly these rows, in any order."""
+    assert Counter(rows_of(result)) == Counter(expected)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, source: str) -> None:
-    with connect(source) as connection:
-        assert_same(result, connection.sql(statement).to_arrow_table())
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows in the result's own order, with instants in UTC."""
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
-def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return got == wanted
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return table.sort_by([(f.name, "ascending") for f in table.schema if not pa.types.is_floating(f.type)])

@@ -4,9 +4,9 @@ import pytest
 
 from submart.crosscheck import checking_sql
 from submart.queries import QUERIES
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same, stated
 
-STATED = [name for name, query in QUERIES.items() if checking_sql(query)]
+STATED = [name for name in QUERIES if checking_sql(name)]
 
 # A session unlike the library's own: nothing is broadcast, so the plans are those of large tables, and
 # neither the time zone nor ANSI mode may show in a result.
@@ -19,12 +19,10 @@ FOREIGN_SESSION = {
 
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables(spark, awkward_source, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_source), checking_sql(query), awkward_source)
+    assert_same(QUERIES[name](spark, awkward_source), stated(name, awkward_source))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_sample_tables_in_a_foreign_session(spark, sample_source, settings, name):
     settings(FOREIGN_SESSION)
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, sample_source), checking_sql(query), sample_source)
+    assert_same(QUERIES[name](spark, sample_source), stated(name, sample_source))
