@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from submart.plans.checks import rebuild_with_checks, run_checks
@@ -21,6 +22,8 @@ from submart.sources.export_lines import read_ingested
 from submart.sources.raw import RawTables, read_raw
 from submart.streaming.runner import Pace
 
+log = logging.getLogger(__name__)
+
 OK, STOPPED = 0, 1
 READERS = {"parquet": read_raw, "csv": read_csv_folders, "ingested": read_ingested}
 
@@ -33,14 +36,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command is _list_queries:
         return _list_queries()
     spark = build_session(arguments.master)
-    with disposable_steps(spark):
-        return arguments.command(spark, arguments)
+    try:
+        with disposable_steps(spark):
+            return arguments.command(spark, arguments)
+    except (AnalysisException, FileNotFoundError) as error:
+        log.error("%s", error, exc_info=arguments.verbose)
+        return STOPPED
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="submart", description="Subscription reporting on Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
-    parser.add_argument("--verbose", action="store_true", help="log each step of a load")
+    parser.add_argument("--verbose", action="store_true", help="log each step of a load, and where an error arose")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, action, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

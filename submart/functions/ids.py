@@ -18,7 +18,7 @@ class IdOrder(Enum):
 
 def id_number(tx_id: Column) -> Column:
     """All digits of the id joined, without leading zeros. It stays text, so any length is exact."""
-    return F.ltrim(F.regexp_replace(tx_id, "[^0-9]+", ""), F.lit("0"))
+    return F.regexp_replace(tx_id, "^[^1-9]+|[^0-9]+", "")
 
 
 def number_too_large(tx_id: Column) -> Column:

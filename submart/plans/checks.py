@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from submart.functions.money import Basis
 from submart.periods import EXTRACT_DAY
 from submart.plans.loads import REBUILD, LoadPlan, load_if_missing, try_load
-from submart.plans.warehouse import KEPT_TRANSACTIONS, LTV, MART, MRR, Warehouse
+from submart.plans.warehouse import KEPT_TRANSACTIONS, LTV, MART, MRR, Warehouse, bucketed
 from submart.quality import acceptance
 from submart.quality.issues import ISSUE_LOG
 from submart.runtime import literal_rows
@@ -25,7 +25,7 @@ ACCEPTANCE_LOAD = LoadPlan(basis=Basis.EQUIVALENT, strict=False)
 def acceptance_report(warehouse: Warehouse, probe: str | None = None) -> DataFrame:
     """The six acceptance checks and their overall verdict, on what readers see."""
     subscriptions, transactions, issues, mart, mrr, ltv = warehouse.read_all(
-        SUBSCRIPTIONS.name, KEPT_TRANSACTIONS, ISSUE_LOG, MART, MRR, LTV
+        SUBSCRIPTIONS.name, bucketed(KEPT_TRANSACTIONS), ISSUE_LOG, MART, MRR, LTV
     )
     return acceptance.report(
         [

@@ -17,7 +17,7 @@ from submart.functions.money import or_zero
 from submart.operators.joins import stacked
 from submart.periods import EXTRACT_DAY
 from submart.plans.loads import LoadPlan, load_if_missing
-from submart.plans.warehouse import BUCKET_ORDER, KEPT_TRANSACTIONS, Warehouse
+from submart.plans.warehouse import BUCKET_ORDER, KEPT_TRANSACTIONS, Warehouse, bucketed
 from submart.quality.issues import ISSUE_LOG
 from submart.runtime import concurrently
 from submart.schemas import SUBSCRIPTIONS
@@ -66,7 +66,7 @@ def look_up(warehouse: Warehouse, by: str, condition: Column | str) -> DataFrame
     """The rows that meet `condition`, from the copy for the look-up `by` if there is one, else from its source."""
     stored, layout = warehouse.published(), LAYOUTS[by]
     has_copy = layout.table != layout.source and layout.table in stored
-    return (stored.read(layout.table) if has_copy else warehouse.read(layout.source)).where(condition)
+    return (stored.read(layout.table) if has_copy else warehouse.read(bucketed(layout.source))).where(condition)
 
 
 def layout_report(stored: TableSet) -> DataFrame:

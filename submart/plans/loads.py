@@ -32,10 +32,9 @@ from submart.sources.raw import RawTables, read_raw
 
 log = logging.getLogger(__name__)
 
-# About 128 MB of transactions, and the most buckets that Spark allows by default.
+# About 128 MB of transactions, and the highest power of two that Spark allows by default.
 ROWS_PER_BUCKET = 10_000_000
-MAX_BUCKETS = 100_000
-OUTGROWN_FACTOR = 8
+MAX_BUCKETS = 2**16
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,7 @@ def load(
     spark, day = warehouse.spark, as_of or date.today()
     if plan.strict:
         stop_on(input_blockers(raw, plan.id_order))
-    draft = Draft(warehouse, _bucket_count(warehouse, raw, plan))
+    draft = Draft(warehouse, _bucket_count(raw.transactions))
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         written = draft.write(name, rows)
@@ -94,15 +93,10 @@ def load(
     draft.publish(as_of, recreate=plan.from_scratch)
 
 
-def _bucket_count(warehouse: Warehouse, raw: RawTables, plan: LoadPlan) -> int:
-    """Enough buckets for the data and the cluster. A reload must keep those that its tables were created with."""
-    needed = min(math.ceil(raw.transactions.count() / ROWS_PER_BUCKET), MAX_BUCKETS)
-    existing = warehouse.published().notes.get("buckets")
-    if plan.from_scratch or not existing:
-        return max(needed, warehouse.spark.sparkContext.defaultParallelism)
-    if needed > OUTGROWN_FACTOR * existing:
-        log.warning("The warehouse has outgrown its %d buckets. A rebuild would give it %d.", existing, needed)
-    return existing
+def _bucket_count(transactions: DataFrame) -> int:
+    """Enough for the data and for the cluster. A power of two, so that it seldom changes between loads."""
+    needed = max(transactions.count() / ROWS_PER_BUCKET, transactions.sparkSession.sparkContext.defaultParallelism)
+    return min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS)
 
 
 def _clean_rows(raw: RawTables, plan: LoadPlan) -> dict[str, DataFrame]:

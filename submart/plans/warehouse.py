@@ -2,6 +2,10 @@
 
 Its files lie in one target folder, and a catalog schema shows the newest release of them. Subscriptions and
 transactions are bucketed alike by subscription, so the view and every report join them without a shuffle.
+
+Only a second catalog entry of each, `<table>_bucketed`, declares the buckets. The tables that people query thus
+outlive a change in their number, and are safe from a fault of Spark 4.1: it groups the union of two bucketed
+tables wrongly, unless `spark.sql.unionOutputPartitioning` is off.
 """
 
 import hashlib
@@ -26,6 +30,11 @@ DERIVED_TABLES = (ISSUE_LOG, MRR, LTV)
 BUCKET_ORDER = {SUBSCRIPTIONS.name: ("sub_id",), KEPT_TRANSACTIONS: ("sub_id", "status", "tx_date")}
 
 
+def bucketed(name: str) -> str:
+    """The catalog entry that declares the table's buckets, if it has any."""
+    return f"{name}_bucketed" if name in BUCKET_ORDER else name
+
+
 class Warehouse:
     """The warehouse in the folder `target`, shown to SQL users as `schema`.
 
@@ -55,7 +64,7 @@ class Warehouse:
 
     def tables(self) -> CleanTables:
         """The published tables in the form that the reports take."""
-        return CleanTables(*self.read_all(*CLEAN_TABLES))
+        return CleanTables(*self.read_all(*map(bucketed, CLEAN_TABLES)))
 
     def register(self, recreate: bool = False) -> None:
         """Point the catalog at the published tables and define the view; with `recreate`, drop them first."""
@@ -63,13 +72,16 @@ class Warehouse:
         names = [name for name in (*CLEAN_TABLES, *DERIVED_TABLES) if name in stored]
         self.schema.create(self.target)
         if recreate:
-            for name in (MART, *names):
+            for name in (MART, *names, *map(bucketed, BUCKET_ORDER)):
                 self.schema.drop(name)
         for name in names:
-            buckets = Buckets(stored.notes["buckets"], BUCKET_ORDER[name]) if name in BUCKET_ORDER else None
-            self.schema.point_table(name, stored.schema(name), *stored.locations(name), buckets)
+            self.schema.point_table(name, stored.schema(name), *stored.locations(name))
+        for name, order in BUCKET_ORDER.items():
+            buckets = Buckets(stored.notes["buckets"], order)
+            self.schema.point_table(bucketed(name), stored.schema(name), *stored.locations(name), buckets)
         today = f"DATE '{stored.notes['as_of']}'" if stored.notes["as_of"] else "current_date()"
-        self.schema.define_view(MART, MART_VIEW.format(schema=self.schema.name, today=today), _stamp(stored))
+        sources = {name: self.schema.qualified(bucketed(name)) for name in CLEAN_TABLES}
+        self.schema.define_view(MART, MART_VIEW.format(today=today, **sources), _stamp(stored))
 
     def summary(self) -> DataFrame:
         """The row count and a control total of every published object."""

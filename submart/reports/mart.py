@@ -18,16 +18,16 @@ MART_COLUMNS = ("sub_id", "company_name", "country", DURATION, PAYMENTS)
 MART_VIEW = f"""
 WITH paid AS (
     SELECT sub_id, count(*) AS payments
-    FROM {{schema}}.transactions_clean JOIN {{schema}}.subscriptions USING (sub_id)
+    FROM {{transactions_clean}} JOIN {{subscriptions}} USING (sub_id)
     WHERE status = '{SUCCESS}' AND tx_date BETWEEN start_date AND coalesce(end_date, tx_date)
     GROUP BY sub_id
 )
 SELECT sub_id, company_name, country,
        datediff(coalesce(end_date, {{today}}), start_date) AS {DURATION},
        coalesce(payments, 0) AS {PAYMENTS}
-FROM {{schema}}.subscriptions
+FROM {{subscriptions}}
 LEFT JOIN paid USING (sub_id)
-LEFT JOIN {{schema}}.customers USING (customer_id)
+LEFT JOIN {{customers}} USING (customer_id)
 """
 
 

@@ -26,6 +26,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without sorting the large side, once every partition of the other is seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load or a stream's batch generates more classes than the default of 100, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With this on, Spark 4.1 groups the union of two bucketed tables wrongly.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)

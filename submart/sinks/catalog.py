@@ -71,7 +71,7 @@ class Schema:
     def point_table(self, table: str, columns: StructType, location: str, buckets: Buckets | None = None) -> None:
         """Make the table show the files at `location`, creating it if it is absent.
 
-        An entry that is left from a warehouse with other buckets would join wrongly, so that one is replaced.
+        An entry that declares other buckets than the files have would join wrongly, so that one is replaced.
         """
         name, place, existing = self.qualified(table), _literal(location), self.describe(table)
         if existing.get("type") == "EXTERNAL" and existing.get("num_buckets") == (buckets and buckets.count):
