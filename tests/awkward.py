@@ -23,8 +23,8 @@ STATUSES = ["Success"] * 10 + ["Failed"] * 6 + ["Refunded"] * 3 + ["success", "S
 COUNTRIES = ["Norland"] * 5 + ["Sudria", "Sudria", "SUDRIA", "岚屿国", "", None]
 NAMES = [
     "Northwind Mills", "northwind-mills", "Northwind Mill", "Northwind Hills", "Northwind Hill", "Nortwhind Mills",
-    "Café Ümlaut 12", "Cafe Ümlaut 12", "Tiny Co", "Tiny Co.", "Eight ch 1", "Eight ch", "𝒜𝒜 Long Names", "𝒜ℬ Long Names",
-    'Quote "and", comma', "Two\nlines\r\nand more", " No break ", "", None,
+    "Café Ümlaut 12", "Cafe Ümlaut 12", "Tiny Co", "Tiny Co.", "Eight ch 1", "Eight ch",
+    "𝒜𝒜 Long Names", "𝒜ℬ Long Names", 'Quote "and", comma', "Two\nlines\r\nand more", " No break ", "", None,
 ]
 MONTH_EDGES = ["2024-02-29", "2025-01-31", "2025-08-31", "2026-01-31", "2026-05-31", "2026-06-30", "2026-07-01"]
 GAPS = [0, 0, 1, 59, 1799, 1800, 1801, 3600, 7200, 72 * 3600, 72 * 3600 + 1]
@@ -62,7 +62,8 @@ class Maker:
         return self.padded(f"{prefix}-{self.random.randrange(count)}")
 
     def customer(self, customer_id: str | None) -> tuple:
-        return customer_id, self.padded(self.pick(NAMES)), self.padded(self.pick(COUNTRIES)), self.date_text(self.day(1400))
+        name, country = self.padded(self.pick(NAMES)), self.padded(self.pick(COUNTRIES))
+        return customer_id, name, country, self.date_text(self.day(1400))
 
     def subscription(self, sub_id: str | None) -> tuple:
         start = self.day()
@@ -85,7 +86,8 @@ class Maker:
     def changes(self, make, prefix: str, count: int, rows: int) -> list[tuple]:
         log, values = [], [make(None)[1:] for _ in range(4)]
         for change_id in self.random.sample(range(10 * rows), rows):
-            at = instant("2026-07-01") + timedelta(days=self.random.randrange(12), minutes=20 * self.random.randrange(9))
+            days, minutes = self.random.randrange(12), 20 * self.random.randrange(9)
+            at = instant("2026-07-01") + timedelta(days=days, minutes=minutes)
             op = self.pick(["insert", "insert", "update", "update", "update", "delete", " delete", "Delete", " insert"])
             row = self.pick(values) if self.sometimes(0.7) else make(None)[1:]
             log.append((change_id, at, op, self.link(prefix, count + 10), *row))

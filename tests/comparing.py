@@ -1,12 +1,15 @@
 """Comparing Spark results with each other, with plain rows, and with what DuckDB computes from the raw tables."""
 
+import io
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from submart.crosscheck import checking_sql
@@ -47,11 +50,26 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(rows_of(result)) == Counter(expected)
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in the result's own order, with instants in UTC."""
-    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    return list(zip(*(column.to_pylist() for column in _arrow(result).columns)))
+
+
+def in_file_order(stored: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as a tool finds them that reads a table's files by name, one after the other."""
+    return [row for file in sorted(stored.inputFiles()) for row in rows_of(pq.read_table(file, columns=list(columns)))]
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    table = _arrow(rows)
     return table.sort_by([(f.name, "ascending") for f in table.schema if not pa.types.is_floating(f.type)])

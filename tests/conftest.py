@@ -3,15 +3,18 @@ from pathlib import Path
 
 import pytest
 
-from submart.runtime import build_session
+from submart.runtime import SHARED_FOLDER_SETTING, build_session
 from tests import awkward, small_business
-from tests.sources import write_source
+from tests.sources import Instalments, write_source
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "4",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -37,6 +40,12 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def large_table_plans(settings):
+    """Plan as for large tables: broadcast nothing unasked, and keep every shuffle partition."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -47,6 +56,11 @@ def sample_source(data_dir) -> str:
     return str(data_dir / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_source(data_dir) -> str:
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
@@ -62,6 +76,11 @@ def empty_source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def instalments(tmp_path) -> Instalments:
+    return Instalments(tmp_path / "source", awkward.tables(seed=2))
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

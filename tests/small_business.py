@@ -1,26 +1,38 @@
-"""A business small enough to work out by hand, with one row for each rule. Made up for the tests."""
+"""A business small enough to work out by hand. Made up for the tests."""
 
 from datetime import date
 
-AS_OF = date(2026, 6, 30)
+AS_OF = date(2025, 4, 10)
 
 CUSTOMERS = [
-    ("north", "Northwind Mills", "Norland", "2025-06-01"),
-    (" south ", " Southgate Foods ", "Sudria", "2025-09-15"),
+    ("K1", "Kestrel Press", "Norland", "2024-12-20"),
+    (" K2 ", " Marrow & Vine ", "Sudria", "2025-02-03"),
+    ("K3", "Quiet Harbour", None, "2025-03-31"),  # never subscribes
 ]
 SUBSCRIPTIONS = [
-    ("annual", "north", "Annual", "2026-01-15", "2026-12-31", "1200"),
-    ("open", "south", "Monthly", "2026-02-01", "  ", "100"),
-    ("reversed", "north", "Monthly", "2026-03-10", "2026-03-01", "100"),
-    ("orphan", "nobody", "Monthly", "2026-01-01", "2026-01-31", "100"),
+    ("A", "K1", "Annual", "2024-11-20", "2025-11-19", "1000"),  # a year that touches thirteen months
+    ("B", "K2", "Monthly", "2025-02-03", " ", "45.505"),  # still open; the price rounds up
+    ("C", "K2", "annual", "2025-03-20", "2025-03-05", "30"),  # misspelt plan; reversed within a month
+    ("D", "K9", "Monthly", "2025-01-31", "2025-02-27", "12.5"),  # unknown customer
+    ("E", "K1", "Monthly", "2025-02-10", "2025-01-10", "70"),  # reversed across months
+    ("F", "K1", "Annual", "2025-01-01", "2025-12-31", "1200"),  # alone in its last month
 ]
 TRANSACTIONS = [
-    ("t10", "annual", "2026-01-15", "Success"),
-    ("t9", " annual", "2026-01-15 ", "Success "),
-    ("t20", "annual", "2026-02-15", "Failed"),
-    ("t30", "annual", "2026-03-15", "Refunded"),
-    ("t40", "open", "2026-02-01", "Success"),
-    ("t50", "annual", "2027-01-10", "Success"),
-    ("t60", "unknown", "2026-01-01", "Success"),
+    ("pay-100", "A", "2024-11-20", "Success"),  # before the customer's signup month
+    ("pay-120", "A", "2025-01-05", "success"),  # misspelt status
+    ("pay-150", "F", "2025-01-02", "Success"),
+    ("pay-210", "B", "2025-02-03", "Success"),
+    ("pay-99", " B", "2025-02-03 ", "Success "),  # the same payment, under a lower number but a later text
+    ("pay-300", "B", "2025-03-03", "Failed"),
+    ("pay-310", "B", "2025-03-06", "Success"),
+    ("pay-320", "B", "2025-03-09", "Refunded"),
+    ("pay-330", "C", "2025-03-20", "Success"),  # after its subscription's end
+    ("pay-400", "B", "2025-05-03", "Success"),  # after the reporting day
+    ("pay-500", "Z", "2025-01-15", "Success"),  # unknown subscription
 ]
 TABLES = {"raw_customers": CUSTOMERS, "raw_subscriptions": SUBSCRIPTIONS, "raw_transactions": TRANSACTIONS}
+
+
+def with_rows(**extra: list[tuple]) -> dict[str, list[tuple]]:
+    """The tables with further rows."""
+    return {name: TABLES.get(name, []) + extra.get(name, []) for name in TABLES | extra}

@@ -1,12 +1,15 @@
-"""Building source folders from rows."""
+"""Building DataFrames and source folders from rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from submart.schemas import ENTITIES, EXPORT_LINES
 
@@ -21,13 +24,24 @@ def instant(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def local_path(location: str) -> Path:
+    return Path(unquote(urlparse(location).path))
+
+
+def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, StructType.fromDDL(columns)))
+
+
 def deliver(source: Path | str, table: str, rows: Sequence[tuple]) -> None:
     """Add one file to a raw table's folder."""
-    folder, schema = Path(source) / f"{table}.parquet", to_arrow_schema(SCHEMAS[table])
+    folder = Path(source) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     number = len(list(folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"part-{number:03d}.parquet")
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / f"part-{number:03d}.parquet")
 
 
 def write_source(source: Path, **tables: Sequence[tuple]) -> str:
@@ -36,3 +50,18 @@ def write_source(source: Path, **tables: Sequence[tuple]) -> str:
     for table in SCHEMAS:
         deliver(source, table, tables.get(table, []))
     return str(source)
+
+
+class Instalments:
+    """A source folder that has the extract from the start, and gets each delivery table in three files."""
+
+    def __init__(self, source: Path, tables: dict[str, Sequence[tuple]]):
+        self.source, self._tables, self._thirds = str(source), tables, iter(range(3))
+        for table in SCHEMAS.keys() - {entity.delivery_table for entity in ENTITIES}:
+            deliver(source, table, tables[table])
+
+    def deliver(self, files: int) -> None:
+        for _ in range(files):
+            third = next(self._thirds)
+            for entity in ENTITIES:
+                deliver(self.source, entity.delivery_table, self._tables[entity.delivery_table][third::3])

@@ -9,11 +9,14 @@ from tests.comparing import assert_same, stated
 STATED = [name for name in QUERIES if checking_sql(name)]
 
 # A session unlike the library's own: nothing is broadcast, so the plans are those of large tables, and
-# neither the time zone nor ANSI mode may show in a result.
+# neither the time zone, ANSI mode nor the library's tuning may show in a result.
 FOREIGN_SESSION = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.ansi.enabled": "false",
+    "spark.sql.unionOutputPartitioning": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
 }
 
 
@@ -26,3 +29,8 @@ def test_awkward_tables(spark, awkward_source, name):
 def test_sample_tables_in_a_foreign_session(spark, sample_source, settings, name):
     settings(FOREIGN_SESSION)
     assert_same(QUERIES[name](spark, sample_source), stated(name, sample_source))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_empty_tables(spark, empty_source, name):
+    assert_same(QUERIES[name](spark, empty_source), stated(name, empty_source))
