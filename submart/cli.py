@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("condition", help="in SQL, such as \"customer_id = 'CU-7'\"")
     listing = command("list", _list, "list a table or the mart in a set order", warehouse, output)
     listing.add_argument("name", choices=LISTING_ORDER)
-    unused = command("superseded", _superseded, "print the folders that a target no longer needs")
+    unused = command("superseded", _superseded, "print the files and folders that a target no longer needs")
     unused.add_argument("--target", required=True)
     command("queries", _list_queries, "print the names and purposes of all queries")
     run = command("run", _run, "run a query or job by name", output)

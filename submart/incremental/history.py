@@ -60,7 +60,8 @@ def spend_by_country_then(
     payments = (
         first_arrivals(feed)
         .join(subscriptions, "sub_id")
-        .select("customer_id", F.unix_micros("received_at").alias("at"), "tx_date", price_units().alias("units"))
+        .withColumns({"at": F.unix_micros("received_at"), "units": price_units()})
+        .select("customer_id", "at", "sub_id", "tx_date", "units")
     )
     changed = typed_changes(customer_changes, CUSTOMERS).select(
         "customer_id",

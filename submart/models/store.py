@@ -1,18 +1,16 @@
 """Keeping fitted models in a target, so that they can be applied again."""
 
-import uuid
-
 from pyspark.ml import PipelineModel
+from pyspark.sql.types import StructType
 
 from submart.sinks.tables import TableSet
 
 
 def save_model(stored: TableSet, name: str, model: PipelineModel) -> None:
     """Save into a new folder and publish that as the current model of this name."""
-    folder = f"models/{name}-{uuid.uuid4().hex}"
-    model.save(stored.folder.path(folder))
-    stored.publish(**{name: folder})
+    model.save(stored.reserve(name, StructType()))
+    stored.publish()
 
 
 def load_model(stored: TableSet, name: str) -> PipelineModel:
-    return PipelineModel.load(stored.folder.path(stored.notes[name]))
+    return PipelineModel.load(*stored.locations(name))

@@ -1,34 +1,25 @@
 """The as-of join: look up what was last known about a key at a given instant."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from submart.functions.instants import HOUR, slot
-from submart.operators.joins import null_safe_join, stacked
+from submart.operators.joins import stacked
+from submart.operators.ordering import with_best_before
 
 
-def as_of_join(probes: DataFrame, events: DataFrame, key: str, slot_length: int = HOUR) -> DataFrame:
+def as_of_join(probes: DataFrame, events: DataFrame, key: str) -> DataFrame:
     """Give each probe the `event` of its key's last event at or before it; null if there is none.
 
-    Both sides hold `key` and the bigint instant `at`; a null key matches nothing. `events` also holds
-    `event`, and among simultaneous events the greatest counts. No pairs of rows are formed, and no task
-    sees more of a key than one time slot: probes and events are merged slot by slot, and a window over
-    one summary row per slot carries the last event from each slot into the next.
+    Both sides hold `key` and the instant `at`; a null key matches nothing. `events` also holds `event`, and among
+    simultaneous events the greatest counts. Both go into one timeline, so no pairs of rows are formed. Their hash
+    ends its order, which lets even the rows of one key and instant be split between tasks.
     """
     timeline = stacked(
         [
-            events.dropna(subset=key).select(key, "at", F.struct("at", "event").alias("_seen")),
+            events.select(key, "at", "event", F.lit(False).alias("_is_probe")),
             probes.withColumn("_is_probe", F.lit(True)),
         ]
-    ).withColumn("_slot", slot(F.col("at"), slot_length))
-    earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(key, "_slot")
-        .agg(F.max("_seen").alias("_seen"))
-        .select(key, "_slot", F.max("_seen").over(earlier_slots).alias("_carried"))
-    )
-    within_slot = Window.partitionBy(key, "_slot").orderBy("at")
-    probed = timeline.withColumn("_seen", F.max("_seen").over(within_slot)).where("_is_probe")
-    return null_safe_join(probed, carried, [key, "_slot"], "inner").select(
-        *probes.columns, F.coalesce("_seen", "_carried")["event"].alias("event")
     )
+    seen = F.when(~F.col("_is_probe"), F.struct("at", "event"))
+    probed = with_best_before(timeline, key, ["at", "_is_probe", F.xxhash64(*timeline.columns)], seen)
+    return probed.where("_is_probe").select(*probes.columns, "best_before.event")

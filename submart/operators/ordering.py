@@ -1,34 +1,74 @@
-"""Positions and running totals over a whole table, without moving it into one partition."""
+"""Running figures over a whole table or a very large key, without moving it into one task.
+
+The rows are cut into consecutive ranges of about equal size, whatever their distribution. Each range is worked
+by itself and then takes over the totals of those before it. These, one row per range, are all that is broadcast.
+The ranges are always stored, because their sampled bounds would differ in a second evaluation.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from submart.runtime import freeze_partitions
+from submart.runtime import freeze_partitions, materialize
+
+RANGE = "_range"
 
 # monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
 ROW_NUMBER_MASK = 2**33 - 1
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `RANGE`, which rises with `order`. Rows that tie in it share a range."""
+    return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
+
+def task_per_range(ranges: DataFrame) -> DataFrame:
+    """For a window within ranges. Hashing their numbers would give some tasks several and others none."""
+    return ranges.repartitionById(int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions")), RANGE)
+
+
+def with_best_before(
+    rows: DataFrame, key: str, order: Sequence[Column | str], value: Column, highest: bool = True
+) -> DataFrame:
+    """Add `best_before`: the highest, or else the lowest, non-null `value` in the key's earlier rows.
+
+    A null key has no earlier rows.
+    """
+    best, better, keys_in_order = (F.max, F.greatest, F.asc(key)) if highest else (F.min, F.least, F.desc(key))
+    # With the key in front, a candidate beats those of all earlier keys, so one per range is enough to carry on.
+    candidate = F.when(value.isNotNull(), F.struct(key, value.alias("value")))
+    ranges = in_ranges(rows, [keys_in_order, *order])
+    earlier_ranges = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy(RANGE)
+        .agg(best(candidate).alias("_best"))
+        .select(RANGE, best("_best").over(earlier_ranges).alias("_carried"))
+    )
+    earlier_rows = Window.partitionBy(key, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    winner = F.col("_winner")
+    return (
+        task_per_range(ranges)
+        .join(F.broadcast(carried), RANGE)
+        .withColumn("_winner", better(best(candidate).over(earlier_rows), F.col("_carried")))
+        .select(*rows.columns, F.when(winner[key] == F.col(key), winner["value"]).alias("best_before"))
+    )
+
+
 def with_position(rows: DataFrame, order: Sequence[Column], running: str | None = None) -> DataFrame:
     """Add `position` (from 1) in `order`, which must leave no ties, and the table's `row_total`.
 
     If `running` names a column, also add its `running_total` and `grand_total`; otherwise the result
-    is still sorted, partition by partition. The rows are sorted into ranges, which are frozen because
-    their sampled bounds would differ in a second evaluation. Each range then adds the totals of those
-    before it. These totals, one row per partition, are all that is broadcast.
+    is still sorted, partition by partition.
     """
     ranges = freeze_partitions(rows.orderBy(*order)).withColumns(
-        {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
-    sizes = ranges.groupBy("_range").agg(
-        F.count("*").alias("_rows"), F.sum(running or F.lit(0)).alias("_amount")
+        {RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy(RANGE).agg(F.count("*").alias("_rows"), F.sum(running or F.lit(0)).alias("_amount"))
+    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
-        "_range",
+        RANGE,
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
         F.coalesce(F.sum("_amount").over(earlier), F.lit(0)).alias("_amount_before"),
         F.sum("_rows").over(whole).alias("row_total"),
@@ -37,7 +77,8 @@ def with_position(rows: DataFrame, order: Sequence[Column], running: str | None
     position = F.col("_rows_before") + F.col("_place").bitwiseAND(ROW_NUMBER_MASK) + 1
     added = [position.alias("position"), "row_total"]
     if running:
-        so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+        ranges = task_per_range(ranges)
+        so_far = Window.partitionBy(RANGE).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
         running_total = F.col("_amount_before") + F.sum(running).over(so_far)
         added += [running_total.alias("running_total"), "grand_total"]
-    return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, *added)
+    return ranges.join(F.broadcast(offsets), RANGE).select(*rows.columns, *added)

@@ -1,13 +1,13 @@
 """From the states that keys go through to numbered versions with a time of validity (a type 2 history).
 
-One key may have a large share of all events, so these are compared hour by hour. A window over one summary row
-per hour then tells each hour how it begins and when the next change follows.
+One key may have a large share of all events, so these are cut into consecutive ranges and compared range by range.
+A window over one summary row per range then tells each how it begins and when the next change follows.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from submart.functions.instants import BEFORE_ALL, HOUR, slot
+from submart.operators.ordering import RANGE, in_ranges
 
 
 def versions(events: DataFrame, key: str) -> DataFrame:
@@ -16,52 +16,52 @@ def versions(events: DataFrame, key: str) -> DataFrame:
     An event has a `changed_at`, unique within its key and null for "always", and a struct `state`, null for
     a deletion. One that repeats the state before it is no version.
     """
-    hourly = _changes_within_hours(events, key)
+    changes = _changes_within_ranges(events, key)
     return (
-        hourly.join(_across_hours(hourly.where("leads"), key), [key, "hour"])
+        changes.join(_across_ranges(changes.where("leads"), key), [key, RANGE])
         .where(F.col("state").isNotNull() & (F.col("lead_changes") | ~F.col("leads")))
         .select(
             key,
-            (F.col("opened_by_lead") + F.col("opened_in_hour")).cast("int").alias("version"),
+            (F.col("opened_by_lead") + F.col("opened_in_range")).cast("int").alias("version"),
             "state.*",
             F.col("changed_at").alias("valid_from"),
-            F.coalesce("next_in_hour", "next_later").alias("valid_to"),
+            F.coalesce("next_in_range", "next_later").alias("valid_to"),
         )
     )
 
 
-def _changes_within_hours(events: DataFrame, key: str) -> DataFrame:
-    """The event that `leads` each hour, which may or may not be a change, and the changes after it."""
+def _changes_within_ranges(events: DataFrame, key: str) -> DataFrame:
+    """The event that `leads` each range, which may or may not be a change, and the changes after it."""
     at, state, leads = F.col("changed_at"), F.col("state"), F.col("leads")
-    so_far = Window.partitionBy(key, "hour").orderBy(at)
-    whole_hour = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy(key, RANGE).orderBy(at)
+    whole_range = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     opened = F.count_if(~leads & state.isNotNull())
     return (
-        events.withColumn("hour", F.coalesce(slot(F.unix_micros(at), HOUR), F.lit(BEFORE_ALL)))
+        in_ranges(events, [key, at])
         .withColumns({"leads": F.row_number().over(so_far) == 1, "earlier": F.lag(state).over(so_far)})
         .where(leads | ~state.eqNullSafe(F.col("earlier")))
         .withColumns(
             {
-                "opened_in_hour": opened.over(so_far),
-                "next_in_hour": F.lead(at).over(so_far),
-                "closing_state": F.last(state).over(whole_hour),
-                "opens_in_hour": opened.over(whole_hour),
+                "opened_in_range": opened.over(so_far),
+                "next_in_range": F.lead(at).over(so_far),
+                "closing_state": F.last(state).over(whole_range),
+                "opens_in_range": opened.over(whole_range),
             }
         )
     )
 
 
-def _across_hours(leads: DataFrame, key: str) -> DataFrame:
-    """Per hour: whether its lead is a change, the versions opened up to it, and the first change of later hours."""
+def _across_ranges(leads: DataFrame, key: str) -> DataFrame:
+    """Per range: whether its lead is a change, the versions opened up to it, and the first change of later ranges."""
     state, lead_changes = F.col("state"), F.col("lead_changes")
-    so_far = Window.partitionBy(key).orderBy("hour")
-    later = Window.partitionBy(key).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.col("opens_in_hour") + (lead_changes & state.isNotNull()).cast("int")
-    first_change = F.when(lead_changes, F.col("changed_at")).otherwise(F.col("next_in_hour"))
+    so_far = Window.partitionBy(key).orderBy(RANGE)
+    later = Window.partitionBy(key).orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+    opens = F.col("opens_in_range") + (lead_changes & state.isNotNull()).cast("int")
+    first_change = F.when(lead_changes, F.col("changed_at")).otherwise(F.col("next_in_range"))
     return leads.withColumn("lead_changes", ~state.eqNullSafe(F.lag("closing_state").over(so_far))).select(
         key,
-        "hour",
+        RANGE,
         lead_changes,
-        (F.sum(opens).over(so_far) - F.col("opens_in_hour")).alias("opened_by_lead"),
+        (F.sum(opens).over(so_far) - F.col("opens_in_range")).alias("opened_by_lead"),
         F.min(first_change).over(later).alias("next_later"),
     )

@@ -1,7 +1,7 @@
 """How a customer's subscriptions follow each other in time: overlaps, spells, renewals and survival.
 
-A reseller may hold a third of all subscriptions. Every step therefore reduces a customer's rows to a
-few per calendar day before it brings them together, and joins the answer back with salt.
+A reseller may hold a third of all subscriptions. Every step therefore either cuts a customer's rows into
+ranges, or reduces them to a few per calendar day before it brings them together.
 """
 
 from datetime import date
@@ -15,6 +15,7 @@ from submart.functions.money import monthly_units, or_zero, to_money
 from submart.functions.months import first_day, month_of
 from submart.operators.intervals import number_runs
 from submart.operators.joins import salted_join
+from submart.operators.ordering import with_best_before
 from submart.periods import EXTRACT_DAY
 
 RENEWAL_DAYS = 30
@@ -29,37 +30,15 @@ def service_periods(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
 
 def overlaps(subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """Only a subscription that outlasts all lower ids of its start day can cover another.
-
-    These few "steps" are found first. Each then speaks for the ids from its own up to the next step's.
-    """
-    periods = service_periods(subscriptions, as_of)
-    same_day = Window.partitionBy(*CUSTOMER_DAY).orderBy("step_id")
-    in_order = Window.partitionBy("customer_id").orderBy("first", "step_id")
-    reach = F.struct((-F.col("last")).alias("minus_last"), F.col("step_id").alias("sub_id"))
-    steps = (
-        periods.groupBy(*CUSTOMER_DAY, "last")
-        .agg(F.min("sub_id").alias("step_id"))
-        .withColumn("longest", F.max("last").over(same_day))
-        .where(F.col("last") == F.col("longest"))
-        .select(
-            *CUSTOMER_DAY,
-            "step_id",
-            F.lead("step_id").over(same_day).alias("next_step_id"),
-            F.min(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-            F.min(reach).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("through"),
-        )
-    )
-    sub_id, step_id, next_id = F.col("sub_id"), F.col("step_id"), F.col("next_step_id")
-    cover = F.when(sub_id == step_id, F.col("before")).otherwise(F.col("through"))
+    """The earlier subscription that lasts longest covers the one that starts; of several, the lowest id."""
+    periods = service_periods(subscriptions, as_of).select("sub_id", *CUSTOMER_DAY, "last")
+    reach = F.struct((-F.col("last")).alias("minus_last"), "sub_id")
+    cover = F.col("best_before")
     shared_days = F.least("last", -cover["minus_last"]) - F.col("first") + 1
     return (
-        salted_join(periods, steps, CUSTOMER_DAY, spread_by=["sub_id"], how="inner")
-        .where((sub_id >= step_id) & (next_id.isNull() | (sub_id < next_id)))
+        with_best_before(periods, "customer_id", ["first", "sub_id"], reach, highest=False)
         .where(-cover["minus_last"] >= F.col("first"))
-        .select(
-            "sub_id", "customer_id", cover["sub_id"].alias("covering_sub_id"), shared_days.alias("overlap_days")
-        )
+        .select("sub_id", "customer_id", cover["sub_id"].alias("covering_sub_id"), shared_days.alias("overlap_days"))
     )
 
 

@@ -20,16 +20,24 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With this on, Spark 4.1 groups the union of two bucketed tables wrongly.
+    "spark.sql.unionOutputPartitioning": "false",
+    # A load or a stream's batch generates more classes than the default of 100, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every expression doubles the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless spark-submit or the caller sets them.
+DEFAULT_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without sorting the large side, once every partition of the other is seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A load or a stream's batch generates more classes than the default of 100, and would compile them anew each time.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # With this on, Spark 4.1 groups the union of two bucketed tables wrongly.
-    "spark.sql.unionOutputPartitioning": "false",
+    # A row compresses to about ten bytes, so a few megabytes are already worth splitting between cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Unlike the default type, this one lets a filter on instants skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
@@ -38,7 +46,10 @@ _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Sizing is left to spark-submit and `settings`."""
     builder = SparkSession.builder.appName("submart").config(map=SESSION_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,9 +1,10 @@
 """Small control files on whichever file system Spark is configured to reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,8 +23,12 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names, relative to this folder, that match a glob, in sorted order."""
-        found = self._files.globStatus(self._new_path(self.path(pattern))) or []
-        return sorted(entry.getPath().toString().removeprefix(f"{self.location}/") for entry in found)
+        return [self._name_of(entry) for entry in self._glob(pattern)]
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The last of these names, without bringing the others over from the JVM."""
+        found = self._glob(pattern)
+        return self._name_of(found[-1]) if found else None
 
     def size(self, name: str) -> int:
         return self._files.getContentSummary(self._new_path(self.path(name))).getLength()
@@ -56,3 +61,9 @@ class Folder:
             yield made_here.toString()
         finally:
             self._files.delete(made_here, True)
+
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._new_path(self.path(pattern))) or []
+
+    def _name_of(self, entry: JavaObject) -> str:
+        return entry.getPath().toString().removeprefix(f"{self.location}/")

@@ -56,8 +56,8 @@ class TableSet:
     def __init__(self, spark: SparkSession, target: str | None = None, job: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, target or scratch_folder(spark, "tables"))
-        releases = self.folder.matching(f"{RELEASES}/*.json")
-        release = json.loads(self.folder.read_text(releases[-1])) if releases else {}
+        newest = self.folder.last_matching(f"{RELEASES}/*.json")
+        release = json.loads(self.folder.read_text(newest)) if newest else {}
         self.release: int = release.get("number", 0)
         self.notes: dict[str, Any] = release.get("notes", {})
         self._tables = {name: Stored(**stored) for name, stored in release.get("tables", {}).items()}
@@ -163,14 +163,15 @@ class TableSet:
         number, notes = self.release + 1, self.notes | notes
         tables = {name: asdict(stored) for name, stored in self._tables.items()}
         text = json.dumps({"number": number, "notes": notes, "tables": tables}, indent=1)
-        self.folder.create_text(f"{RELEASES}/{number:012d}.json", text)
+        self.folder.create_text(_release_file(number), text)
         self.release, self.notes = number, notes
 
     def superseded(self) -> list[str]:
-        """The folders of earlier releases and of failed runs. Meaningful only while no job is writing."""
+        """What is left of earlier releases and of failed runs. Meaningful only while no job is writing."""
         used = {folder for stored in self._tables.values() for folder in (*stored.folders, *stored.upserts)}
-        present = self.folder.matching("*/run=*") + self.folder.matching("*/*/run=*")
-        return [self.folder.path(folder) for folder in present if folder not in used]
+        used.add(_release_file(self.release))
+        present = (self.folder.matching(pattern) for pattern in ("*/run=*", "*/*/run=*", f"{RELEASES}/*"))
+        return [self.folder.path(name) for names in present for name in names if name not in used]
 
     def _save(
         self,
@@ -205,6 +206,10 @@ class TableSet:
             self._tables[name] = replace(stored, upserts=[folded])
 
 
+def _release_file(number: int) -> str:
+    return f"{RELEASES}/{number:012d}.json"
+
+
 def _new_folder(parent: str) -> str:
     """Named like a partition, so that Spark reads the folders of several runs as one table."""
     return f"{parent}/run=r{uuid.uuid4().hex}"

@@ -34,7 +34,11 @@ def kept_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def delivery_alerts(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """With `subscriptions` read from files, adaptive execution splits a busy subscription's partition."""
+    """One row per delivery and rule that it breaks.
+
+    Spark runs a stream without state adaptively. With `subscriptions` read from files it thus broadcasts
+    them if they are small, and otherwise splits a busy subscription's partition.
+    """
     deliveries = typed(feed.withColumn("unreadable", has_unreadable_date()), TRANSACTIONS)
     rules = {UNREADABLE_DATE: F.col("unreadable"), **transaction_rules()}
     alerts = broken(with_subscription(deliveries, subscriptions), rules)

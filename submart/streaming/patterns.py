@@ -30,7 +30,7 @@ def attributable(feed: DataFrame) -> DataFrame:
 
 
 def within_reach(batch: DataFrame, first: str, last: str, reach: int) -> tuple[Column, Column]:
-    """Constant bounds around the batch's instants, which let the scan of a stored table skip old files."""
+    """Constant bounds around the batch's instants. Stored rows beyond them are dropped by the scan."""
     earliest, latest = batch.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).first()
     return F.timestamp_micros(F.lit((earliest or 0) - reach)), F.timestamp_micros(F.lit((latest or 0) + reach))
 
@@ -105,7 +105,7 @@ def add_to_outcomes(stored: TableSet, deliveries: DataFrame) -> None:
         F.col("failed_at").between(since, until)
     )
     reopened = near_failures.withColumnsRenamed({"recovered_at": "known"}).withColumn("stored", F.lit(True))
-    settled = with_recovery(materialize(stacked([failures, reopened])), materialize(near_successes))
+    settled = with_recovery(stacked([failures, reopened]), near_successes)
     # New successes can only bring a recovery forward, so a stored outcome is replaced by an earlier one only.
     sooner = ~F.least("recovered_at", "known").eqNullSafe(F.col("known"))
     stored.upsert(OUTCOMES, settled.where(F.col("stored").isNull() | sooner).drop("known", "stored"))

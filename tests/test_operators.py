@@ -13,7 +13,7 @@ from submart.operators.components import connected_components
 from submart.operators.dedupe import key_violations, latest, unambiguous
 from submart.operators.intervals import number_runs
 from submart.operators.joins import ROWS_PER_SLICE, salted_join
-from submart.operators.ordering import with_position
+from submart.operators.ordering import with_best_before, with_position
 from submart.operators.spans import monthly_totals
 from submart.operators.versions import versions
 from tests.comparing import assert_rows, assert_same, rows_of
@@ -34,22 +34,31 @@ def test_salted_join_equals_the_plain_join(spark, large_table_plans, draw, how):
     assert_same(salted_join(facts, lookup, ["key"], ["id"], how), facts.join(lookup, "key", how))
 
 
-def test_as_of_join_finds_the_last_event_across_empty_slots(spark, draw):
+@pytest.mark.parametrize("event_count", [4, 120], ids=["ranges without events", "simultaneous events"])
+def test_as_of_join_finds_the_last_event(spark, large_table_plans, draw, event_count):
     def last_event(key: str | None, at: int) -> int | None:
         earlier = [(when, event) for other, when, event in events if key is not None and other == key and when <= at]
         return max(earlier)[1] if earlier else None
 
-    events = [(draw.choice(KEYS), draw.randrange(-200, 200, 5), n) for n in range(120)]
+    events = [(draw.choice(KEYS), draw.randrange(-200, 200, 5), n) for n in range(event_count)]
     probes = [(draw.choice(KEYS), draw.randrange(-220, 220)) for _ in range(900)]
     joined = as_of_join(
-        frame(spark, probes, "key string, at bigint"),
-        frame(spark, events, "key string, at bigint, event int"),
-        "key",
-        slot_length=10,
+        frame(spark, probes, "key string, at bigint"), frame(spark, events, "key string, at bigint, event int"), "key"
     )
     assert_rows(joined, [(key, at, last_event(key, at)) for key, at in probes])
 
 
+@pytest.mark.parametrize("best", [max, min])
+def test_the_best_earlier_value_is_carried_across_ranges_but_not_keys(spark, large_table_plans, draw, best):
+    def before(key: str | None, place: int) -> int | None:
+        return best((v for k, _, v in rows[:place] if key is not None and k == key and v is not None), default=None)
+
+    rows = [(draw.choice(KEYS), n, draw.choice([None, draw.randrange(-500, 500)])) for n in range(900)]
+    values = frame(spark, rows, "key string, place int, value int")
+    result = with_best_before(values, "key", ["place"], F.col("value"), highest=best is max)
+    assert_rows(result, [(key, place, value, before(key, place)) for key, place, value in rows])
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, draw):
     nodes = draw.sample(range(1000), 120)
     chain, star, ring = nodes[:60], nodes[60:100], nodes[100:]
@@ -86,7 +95,8 @@ def test_a_long_interval_bridges_the_gaps_between_those_within_it(spark):
     assert_rows(number_runs(intervals, ["key"], max_gap=1).drop("key"), expected)
 
 
-def test_versions_equal_a_replay_of_the_events(spark, draw):
+def test_versions_equal_a_replay_of_the_events(spark, large_table_plans, settings, draw):
+    settings({"spark.sql.shuffle.partitions": "90"})
     events, expected = [], []
     for key in "abc":
         minutes = sorted(draw.sample(range(0, 3000, 10), 100))

@@ -6,8 +6,10 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from submart.cleaning.tables import clean_customers, clean_subscriptions
+from submart.operators.as_of import as_of_join
 from submart.plans.loads import dm_sales_performance
 from submart.queries import QUERIES
 from submart.reports.tenure import renewal_chains
@@ -89,6 +91,12 @@ def test_shuffles_stay_balanced(spark, skewed_source, many_partitions, name):
     assert worst_imbalance(QUERIES[name](spark, skewed_source)) < 3
 
 
+def test_the_as_of_join_splits_a_storm_of_one_key_at_one_instant(spark, many_partitions):
+    storm = F.col("id") % 3 == 0
+    rows = spark.range(90_000).withColumns({name: F.when(storm, 0).otherwise(F.col("id")) for name in ("key", "at")})
+    assert worst_imbalance(as_of_join(rows, rows.withColumnRenamed("id", "event"), "key")) < 3
+
+
 def test_spark_can_split_the_resellers_rows_in_the_mart_view(spark, skewed_source, many_partitions, settings):
     mart = dm_sales_performance(spark, skewed_source)
     settings(

@@ -32,7 +32,7 @@ def test_a_reader_keeps_its_release_and_old_folders_are_only_listed(spark, targe
     stored.publish()
     assert_rows(earlier, [("a", 1)])
     assert_rows(TableSet(spark, target).read("prices"), [("a", 2), ("b", 3)])
-    assert stored.superseded() == earlier_folders
+    assert stored.superseded() == [*earlier_folders, f"{stored.target}/_releases/000000000001.json"]
 
 
 def test_the_second_of_two_writers_fails(spark, target):
