@@ -47,5 +47,9 @@ def _date_of(year: Column, month: Column, day: Column) -> Column:
 
 
 def repair_date_formats(spark: SparkSession, source: str) -> DataFrame:
-    """The feed's payment dates that the strict format refuses, each with the day it stands for."""
+    """The feed's payment dates that the strict format refuses, each with the day it stands for.
+
+    Five spellings are known, and one with slashes and the year last is read month first. Anything else, and a day
+    that does not exist, stays 'unreadable'.
+    """
     return repaired_dates(read_deliveries(spark, source, TRANSACTIONS))

@@ -52,17 +52,28 @@ def read_clean(spark: SparkSession, source: str) -> CleanTables:
 
 
 def clean_customers(spark: SparkSession, source: str) -> DataFrame:
-    """The customer table: trimmed and typed, one row per id."""
+    """The customer table: trimmed and typed, one row per id.
+
+    Rows that agree once they are typed count as one. An id whose rows disagree is left out altogether, since
+    nothing tells which of them is right.
+    """
     return clean_records(read_extract(spark, source, CUSTOMERS), CUSTOMERS)
 
 
 def clean_subscriptions(spark: SparkSession, source: str) -> DataFrame:
-    """The subscription table: trimmed and typed, one row per id; a null end date means still open."""
+    """The subscription table: trimmed and typed, one row per id; a null end date means still open.
+
+    Repeats and conflicts are treated as for customers. Reversed periods, negative prices and unknown customers stay.
+    """
     return clean_records(read_extract(spark, source, SUBSCRIPTIONS), SUBSCRIPTIONS)
 
 
 def transactions_clean(spark: SparkSession, source: str) -> DataFrame:
-    """One transaction per subscription, day and status: the one with the lowest number in its id."""
+    """One transaction per subscription, day and status: the one with the lowest number in its id.
+
+    An id's number is all its digits joined. Ids without digits come next, ties go by text, and a null id is last.
+    The kept id is returned as delivered, with its padding.
+    """
     return dedupe_transactions(read_extract(spark, source, TRANSACTIONS), IdOrder.NUMBER)
 
 

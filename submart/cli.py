@@ -16,6 +16,7 @@ from submart.plans.loads import REBUILD, RELOAD, try_load
 from submart.plans.warehouse import Warehouse
 from submart.queries import QUERIES
 from submart.runtime import build_session, disposable_steps
+from submart.sinks.errors import WrongTarget
 from submart.sinks.tables import TableSet
 from submart.sources.csv_folders import read_csv_folders
 from submart.sources.export_lines import read_ingested
@@ -34,12 +35,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("submart").setLevel(logging.INFO if arguments.verbose else logging.WARNING)
     if arguments.command is _list_queries:
-        return _list_queries()
+        return _list_queries(arguments.query)
     spark = build_session(arguments.master)
     try:
         with disposable_steps(spark):
             return arguments.command(spark, arguments)
-    except (AnalysisException, FileNotFoundError) as error:
+    except (AnalysisException, WrongTarget) as error:
         log.error("%s", error, exc_info=arguments.verbose)
         return STOPPED
 
@@ -78,9 +79,13 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("condition", help="in SQL, such as \"customer_id = 'CU-7'\"")
     listing = command("list", _list, "list a table or the mart in a set order", warehouse, output)
     listing.add_argument("name", choices=LISTING_ORDER)
+    read = command("read", _read, "read a table that a job has stored, such as a quarantine", output)
+    read.add_argument("table")
+    read.add_argument("--target", required=True)
     unused = command("superseded", _superseded, "print the files and folders that a target no longer needs")
     unused.add_argument("--target", required=True)
-    command("queries", _list_queries, "print the names and purposes of all queries")
+    described = command("queries", _list_queries, "print the purposes of all queries, or the rules of one")
+    described.add_argument("query", nargs="?", choices=QUERIES, metavar="query")
     run = command("run", _run, "run a query or job by name", output)
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("--source", required=True, help="folder of the raw tables")
@@ -134,15 +139,22 @@ def _list(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _deliver(in_listing_order(arguments.name, rows), arguments)
 
 
+def _read(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    stored = TableSet(spark, arguments.target)
+    if arguments.table not in stored:
+        raise WrongTarget(f"{stored.target} has no table {arguments.table}. Its tables are {sorted(stored)}.")
+    return _deliver(stored.read(arguments.table), arguments)
+
+
 def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> int:
     for folder in TableSet(spark, arguments.target).superseded():
         print(folder)
     return OK
 
 
-def _list_queries() -> int:
-    for name, query in QUERIES.items():
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+def _list_queries(chosen: str | None) -> int:
+    purposes = (f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in QUERIES.items())
+    print(inspect.getdoc(QUERIES[chosen]) if chosen else "\n".join(purposes))
     return OK
 
 

@@ -80,15 +80,19 @@ def spend_by_country_then(
 
 def _history(spark: SparkSession, source: str, target: str | None, entity: Entity) -> DataFrame:
     stored = TableSet(spark, target, job=f"the history of {entity.name}")
-    if HISTORY not in stored:
-        seed_history(stored, clean_records(read_extract(spark, source, entity), entity), entity)
-    record_changes(stored, read_deliveries(spark, source, entity), entity)
-    stored.publish()
+    with stored.next_release():
+        if HISTORY not in stored:
+            seed_history(stored, clean_records(read_extract(spark, source, entity), entity), entity)
+        record_changes(stored, read_deliveries(spark, source, entity), entity)
     return stored.read(HISTORY)
 
 
 def subscription_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store and return every version of each subscription, with the time for which it was valid."""
+    """Store and return every version of each subscription, with the time for which it was valid.
+
+    The extract's row is the first version and has no `valid_from`. A change that alters nothing opens no version,
+    and a delete only closes one. Of simultaneous changes, the highest id counts.
+    """
     return _history(spark, source, target, SUBSCRIPTIONS)
 
 

@@ -81,16 +81,20 @@ def merge_changes(stored: TableSet, changes: DataFrame, entity: Entity) -> DataF
 
 def _merged(spark: SparkSession, source: str, target: str | None, entity: Entity) -> DataFrame:
     stored = TableSet(spark, target, job=f"the merge of {entity.name}")
-    if entity.name not in stored:
-        seed_records(stored, clean_records(read_extract(spark, source, entity), entity), entity)
-    merge_changes(stored, read_deliveries(spark, source, entity), entity)
-    stored.publish()
+    with stored.next_release():
+        if entity.name not in stored:
+            seed_records(stored, clean_records(read_extract(spark, source, entity), entity), entity)
+        merge_changes(stored, read_deliveries(spark, source, entity), entity)
     remaining = stored.read(entity.name).where(~F.col("deleted"))
     return remaining.select(*entity.columns, F.col("change_id").alias("last_change_id"))
 
 
 def merge_customer_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply the change log to the stored customers; return them, each with its deciding change."""
+    """Apply the change log to the stored customers; return them, each with its deciding change.
+
+    A customer's latest change decides: a delete removes the row, and any other change replaces or adds it whole.
+    Changes without an id are set aside.
+    """
     return _merged(spark, source, target, CUSTOMERS)
 
 

@@ -82,11 +82,11 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored sales mart up to date from all deliveries, and list the rows that this changed."""
     stored = TableSet(spark, target, job="mart_incremental_refresh")
-    ledger = open_ledger(stored, source)
-    if stored.notes.get("as_of") != as_of.isoformat():
-        stored.write(MART, sales_mart(ledger, as_of), key=["sub_id"])
-    changed = refresh_mart(stored, *(read_deliveries(spark, source, entity) for entity in ENTITIES), as_of)
-    stored.publish(as_of=as_of.isoformat())
+    with stored.next_release(as_of=as_of.isoformat()):
+        # Another day changes the duration of every open subscription.
+        if stored.notes.get("as_of") != as_of.isoformat():
+            stored.write(MART, sales_mart(open_ledger(stored, source), as_of), key=["sub_id"])
+        changed = refresh_mart(stored, *(read_deliveries(spark, source, entity) for entity in ENTITIES), as_of)
     return changed.select("sub_id", "action", *MART_COLUMNS[1:])
 
 
@@ -95,17 +95,21 @@ def ltv_late_payment_refresh(
 ) -> DataFrame:
     """Correct the stored lifetime value for payments that came late; list the months that this changed."""
     stored = TableSet(spark, target, job="ltv_late_payment_refresh")
-    ledger = open_ledger(stored, source)
-    if stored.notes.get("as_of") != as_of.isoformat():
-        stored.write(LTV, lifetime_value(ledger, Basis.CASH, as_of), key=LTV_KEY)
-    corrected = refresh_lifetime_value(stored, read_deliveries(spark, source, TRANSACTIONS), as_of)
-    stored.publish(as_of=as_of.isoformat())
+    with stored.next_release(month=f"{as_of:%Y-%m}"):
+        # Another month adds a row to every customer.
+        if stored.notes.get("month") != f"{as_of:%Y-%m}":
+            stored.write(LTV, lifetime_value(open_ledger(stored, source), Basis.CASH, as_of), key=LTV_KEY)
+        corrected = refresh_lifetime_value(stored, read_deliveries(spark, source, TRANSACTIONS), as_of)
     before, after = F.col("ltv_before"), F.col("cumulative_ltv")
     return corrected.where(before != after).select(*LTV_KEY, before, after.alias("ltv_after"))
 
 
 def dq_issue_changes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Follow each quality issue from the last recorded load, at first the extract, to after the deliveries."""
+    """Follow each quality issue from the last recorded load, at first the extract, to after the deliveries.
+
+    An issue is 'new', still 'open' or 'resolved'. One about a transaction is known by its subscription, day and
+    status, so that it stays the same issue when another id is kept.
+    """
     stored, extract = TableSet(spark, target, job="dq_issue_changes"), read_clean(spark, source)
     if ISSUE_HISTORY not in stored:
         record_issues(stored, extract)

@@ -22,12 +22,12 @@ REVENUE = "monthly_revenue"
 
 
 def open_revenue(stored: TableSet, source: str, as_of: date) -> None:
-    """Seed an empty target from the extract. Open subscriptions grow with `as_of`, so a new one recounts."""
+    """Seed an empty target from the extract. Open subscriptions grow with `as_of`, so a new month recounts."""
     if SUBSCRIPTIONS.name not in stored:
         seed_records(stored, clean_subscriptions(stored.spark, source), SUBSCRIPTIONS)
-    if stored.notes.get("as_of") != as_of.isoformat():
+    if stored.notes.get("month") != f"{as_of:%Y-%m}":
         _store(stored, active_spans(current_records(stored, SUBSCRIPTIONS), as_of), as_of)
-        stored.publish(as_of=as_of.isoformat())
+        stored.publish(month=f"{as_of:%Y-%m}")
 
 
 def restate(stored: TableSet, changes: DataFrame, as_of: date) -> None:
@@ -53,8 +53,8 @@ def mrr_restatement(
     stored = TableSet(spark, target, job="mrr_restatement")
     open_revenue(stored, source, as_of)
     reported = stored.read(REVENUE)
-    restate(stored, read_deliveries(spark, source, SUBSCRIPTIONS), as_of)
-    stored.publish()
+    with stored.next_release():
+        restate(stored, read_deliveries(spark, source, SUBSCRIPTIONS), as_of)
     before, after = or_zero("before.units"), or_zero("after.units")
     return side_by_side(reported, stored.read(REVENUE), ["month_start"]).select(
         "month_start",

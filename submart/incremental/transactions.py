@@ -24,7 +24,7 @@ def has_unreadable_date() -> Column:
 
 
 def with_month(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn(MONTH, F.trunc("tx_date", "month"))
+    return transactions.withColumn(MONTH, F.substring(F.col("tx_date").cast("string"), 1, len("yyyy-MM")))
 
 
 def in_months_of(table: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -62,11 +62,15 @@ def merge_feed(stored: TableSet, feed: DataFrame) -> None:
 
 
 def merge_transaction_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the feed into the deduplicated transactions; return them all, with what this run did to each."""
+    """Merge the feed into the deduplicated transactions; return them all, with what this run did to each.
+
+    A delivery competes with the stored id by the load's own rule, however late it is, so the table equals a full
+    reload. Deliveries with an unreadable date go to a quarantine.
+    """
     stored = TableSet(spark, target, job="merge_transaction_feed")
-    if KEPT not in stored:
-        seed_transactions(stored, transactions_clean(spark, source))
-    merge_feed(stored, read_deliveries(spark, source, TRANSACTIONS))
-    stored.publish()
+    with stored.next_release():
+        if KEPT not in stored:
+            seed_transactions(stored, transactions_clean(spark, source))
+        merge_feed(stored, read_deliveries(spark, source, TRANSACTIONS))
     action = F.when(F.col("release") == stored.release, F.col("action")).otherwise("kept")
     return stored.read(KEPT).select(*TRANSACTIONS.columns, action.alias("action"))

@@ -78,7 +78,10 @@ def _scored(model: PipelineModel, customers: DataFrame) -> DataFrame:
 
 
 def churn_scores(spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Train and save the churn model as of half a year ago; show its scores beside who has left since."""
+    """Train and save the churn model as of half a year ago; show its scores beside who has left since.
+
+    The customers are those with a running subscription at that cut-off. One has left if none runs on `as_of`.
+    """
     periods = periods_before(as_of, HORIZON_MONTHS, 1 + TRAINING_PERIODS)
     rows = materialize(examples(read_ledger(spark, source, ATTEMPTS), periods))
     held_out = F.col("day") == periods[0].day

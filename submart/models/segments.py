@@ -64,8 +64,9 @@ def train(profiles: DataFrame) -> PipelineModel:
     centres = ((F.round(F.col(name) / width) * width).alias(name) for name, width in CELL_WIDTHS.items())
     cells = profiles.groupBy(*centres).count().repartition(1).sortWithinPartitions(*CELL_WIDTHS)
     cells = materialize(scaling.transform(assembler.transform(cells))).coalesce(1)
-    starts = (KMeans(k=SEGMENTS, seed=seed, weightCol="count", predictionCol="segment", tol=1e-2) for seed in SEEDS)
-    fitted = concurrently(profiles.sparkSession, *(partial(start.fit, cells) for start in starts))
+    # The default solver fails if there are fewer cells than segments.
+    k_means = partial(KMeans, k=SEGMENTS, weightCol="count", predictionCol="segment", tol=1e-2, solver="row")
+    fitted = concurrently(profiles.sparkSession, *(partial(k_means(seed=seed).fit, cells) for seed in SEEDS))
     return PipelineModel([assembler, scaling, min(fitted, key=lambda model: round(model.summary.trainingCost, 3))])
 
 

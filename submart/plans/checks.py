@@ -80,7 +80,11 @@ def rebuild_with_checks(
 
 
 def qa_report(spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Six PASS or FAIL checks and an overall verdict on the warehouse. An empty target is filled first."""
+    """Six PASS or FAIL checks and an overall verdict on the warehouse. An empty target is filled first.
+
+    Three of the checks are meant for acceptance data with known contents: they expect all four quality issues, a
+    month with revenue of exactly 100, and one payment for the first annual subscription.
+    """
     warehouse = Warehouse(spark, target)
     load_if_missing(warehouse, source, ACCEPTANCE_LOAD, as_of)
     return acceptance_report(warehouse)
@@ -89,6 +93,9 @@ def qa_report(spark: SparkSession, source: str, target: str | None = None, as_of
 def rebuild_and_check(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
-    """Rebuild the warehouse, check it unless the rebuild stopped, and give the outcome of each step."""
+    """Rebuild the warehouse, check it unless the rebuild stopped, and give the outcome of each step.
+
+    The steps' numbers are the transactions kept, the checks passed and the exit status.
+    """
     run = rebuild_with_checks(Warehouse(spark, target), read_raw(spark, source), as_of)
     return literal_rows(spark, run.steps(), "step string, outcome string, number bigint")

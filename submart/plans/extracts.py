@@ -14,14 +14,14 @@ from submart.periods import EXTRACT_DAY
 from submart.reports.lifetime_value import lifetime_value
 from submart.reports.mart import PAYMENTS, mart_on, sales_mart
 from submart.reports.revenue import recurring_revenue
-from submart.runtime import concurrently, materialize
+from submart.runtime import concurrently, disposable_steps, materialize
 from submart.sinks.tables import TableSet
 
 MANIFEST = "manifest"
 SNAPSHOTS, SNAPSHOT_DATE = "mart_snapshots", "snapshot_date"
 
 
-def publish_extract(stored: TableSet, ledger: Ledger, as_of: date) -> DataFrame:
+def write_extract(stored: TableSet, ledger: Ledger, as_of: date) -> DataFrame:
     """Replace the extract, and return its manifest: what each `folder` holds, as read back from it.
 
     Tools find the folders through the manifest, which is written last. They never see a partial
@@ -49,9 +49,7 @@ def publish_extract(stored: TableSet, ledger: Ledger, as_of: date) -> DataFrame:
         ltv.groupBy("month_start").agg(*entry("ltv", "cumulative_ltv", month_folder)),
     ]
     manifest = stacked(entries).select("dataset", "month_start", "row_count", "total", "folder")
-    manifest = stored.write(MANIFEST, manifest.repartition(1))
-    stored.publish()
-    return manifest
+    return stored.write(MANIFEST, manifest.repartition(1))
 
 
 def month_ends(as_of: date, months: int) -> list[date]:
@@ -79,15 +77,24 @@ def backfill_snapshots(stored: TableSet, ledger: Ledger, days: Sequence[date], r
 def bi_extract_publish(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
-    """Write the mart, recurring revenue and lifetime value for dashboards; list their counts and totals."""
-    ledger = read_ledger(spark, source).materialized()
-    return publish_extract(TableSet(spark, target, job="bi_extract_publish"), ledger, as_of).drop("folder")
+    """Write the mart, recurring revenue and lifetime value for dashboards; list their counts and totals.
+
+    Lifetime value gets one folder, and one row of the manifest, per month.
+    """
+    stored = TableSet(spark, target, job="bi_extract_publish")
+    with stored.next_release():
+        return write_extract(stored, read_ledger(spark, source).materialized(), as_of).drop("folder")
 
 
 def mart_month_end_backfill(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY, months: int = 6
 ) -> DataFrame:
-    """Store the sales mart as of the latest month ends, so that past reports stay as they were."""
+    """Store the sales mart as of the latest month ends, so that past reports stay as they were.
+
+    A snapshot has the subscriptions that had started by its day, and counts neither time nor payments after it.
+    Days that are stored already are skipped.
+    """
     stored = TableSet(spark, target)
-    backfill_snapshots(stored, read_ledger(spark, source), month_ends(as_of, months))
+    with disposable_steps(spark):
+        backfill_snapshots(stored, read_ledger(spark, source), month_ends(as_of, months))
     return stored.read(SNAPSHOTS)

@@ -151,21 +151,33 @@ def load_summary(warehouse: Warehouse, raw: RawTables, plan: LoadPlan, as_of: da
 def warehouse_reload(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
-    """The production load: refill the warehouse, keeping transactions by number and valuing them in full."""
+    """The production load: refill the warehouse, keeping transactions by number and valuing them in full.
+
+    The result has a row count and a control total for each published object, for reconciling with the source. If a
+    value cannot be typed or an id is null or repeated, nothing is replaced and the only row is 'stopped'.
+    """
     return load_summary(Warehouse(spark, target), read_raw(spark, source), RELOAD, as_of)
 
 
 def warehouse_rebuild(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
-    """The load from scratch: keep transactions by text order and value annual payments at a twelfth."""
+    """The load from scratch: keep transactions by text order and value annual payments at a twelfth.
+
+    It recreates the catalog's entries and also writes sorted listings. It is as strict as the production load,
+    except that the number in a transaction id may have any length.
+    """
     return load_summary(Warehouse(spark, target), read_raw(spark, source), REBUILD, as_of)
 
 
 def dm_sales_performance(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
-    """The sales mart, one row per subscription, read through its view. An empty target is filled first."""
+    """The sales mart, one row per subscription, read through its view. An empty target is filled first.
+
+    A row has the customer's name and country, the duration in days, and the number of successful payments from the
+    first day through the last. Refunds are not subtracted.
+    """
     warehouse = Warehouse(spark, target)
     load_if_missing(warehouse, source, LoadPlan(strict=False, derived=()), as_of)
     return warehouse.read(MART)

@@ -69,14 +69,17 @@ def load_entity(stored: TableSet, raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def load_with_quarantine(stored: TableSet, raw: RawTables) -> DataFrame:
-    counts = concurrently(stored.spark, *(partial(load_entity, stored, raw[e], e) for e in ENTITIES))
-    account = stacked(counts).groupBy("entity", "outcome").agg(F.sum("rows").alias("row_count"))
-    account = stored.write(ACCOUNT, account)
-    stored.publish()
-    return account
+    with stored.next_release():
+        counts = concurrently(stored.spark, *(partial(load_entity, stored, raw[e], e) for e in ENTITIES))
+        account = stacked(counts).groupBy("entity", "outcome").agg(F.sum("rows").alias("row_count"))
+        return stored.write(ACCOUNT, account)
 
 
 def reload_with_quarantine(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Load the extract and its deliveries; count each entity's rows as loaded, duplicate or set aside."""
+    """Load the extract and its deliveries; count each entity's rows as loaded, duplicate or set aside.
+
+    A row with an unreadable value is set aside first. Duplicates are then reduced to one, and of what remains, rows
+    whose id is null or clashes are set aside too. The quarantine holds them as delivered.
+    """
     stored = TableSet(spark, target, job="reload_with_quarantine")
     return load_with_quarantine(stored, read_raw_with_deliveries(spark, source))

@@ -21,6 +21,7 @@ from submart.quality.issues import ISSUE_LOG
 from submart.reports.mart import MART_VIEW, PAYMENTS
 from submart.schemas import CUSTOMERS, SUBSCRIPTIONS
 from submart.sinks.catalog import Buckets, Schema
+from submart.sinks.errors import WrongTarget
 from submart.sinks.tables import TableSet
 
 KEPT_TRANSACTIONS, MART, MRR, LTV = "transactions_clean", "dm_sales_performance", "mrr", "ltv"
@@ -45,6 +46,9 @@ class Warehouse:
         self.spark = spark
         self.target = TableSet(spark, target).target
         self.schema = Schema(spark, schema or f"dwh_{hashlib.sha256(self.target.encode()).hexdigest()[:12]}")
+        shown = self.schema.properties(MART).get("target", self.target)
+        if shown != self.target:
+            raise WrongTarget(f"The schema {self.schema.name} shows the warehouse in {shown}. Name another schema.")
 
     def published(self) -> TableSet:
         return TableSet(self.spark, self.target, job="warehouse")
@@ -57,8 +61,8 @@ class Warehouse:
         """Several of them. A catalog that does not show the newest release yet is brought up to it."""
         stored = self.published()
         if not stored.release:
-            raise FileNotFoundError(f"No warehouse has been loaded into {self.target}")
-        if self.schema.describe(MART).get("comment") != _stamp(stored):
+            raise WrongTarget(f"No warehouse has been loaded into {self.target}")
+        if self.schema.properties(MART).get("release") != str(stored.release):
             self.register()
         return [self.spark.table(self.schema.qualified(name)) for name in names]
 
@@ -81,7 +85,9 @@ class Warehouse:
             self.schema.point_table(bucketed(name), stored.schema(name), *stored.locations(name), buckets)
         today = f"DATE '{stored.notes['as_of']}'" if stored.notes["as_of"] else "current_date()"
         sources = {name: self.schema.qualified(bucketed(name)) for name in CLEAN_TABLES}
-        self.schema.define_view(MART, MART_VIEW.format(today=today, **sources), _stamp(stored))
+        query = MART_VIEW.format(today=today, **sources)
+        # The view comes last, so the release that it names is the one that the whole schema shows.
+        self.schema.define_view(MART, query, target=self.target, release=str(stored.release))
 
     def summary(self) -> DataFrame:
         """The row count and a control total of every published object."""
@@ -126,8 +132,3 @@ class Draft:
         """Without `as_of`, the mart measures open subscriptions up to the day on which it is read."""
         self._stored.publish(as_of=as_of and as_of.isoformat(), buckets=self._buckets)
         self._warehouse.register(recreate)
-
-
-def _stamp(stored: TableSet) -> str:
-    """The view's comment. The view is defined last, so this shows that the whole schema is up to date."""
-    return f"Release {stored.release} of {stored.target}"

@@ -79,7 +79,10 @@ def dq_end_before_start(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_tx_missing_subscription(spark: SparkSession, source: str) -> DataFrame:
-    """Unknown subscription ids in the transactions, with the one known id that is spelt alike, if any."""
+    """Unknown subscription ids in the transactions, with the one known id that is spelt alike, if any.
+
+    Ids are alike if they agree in their letters and digits, whatever the case. If several are, none is suggested.
+    """
     return unknown_subscriptions(transactions_clean(spark, source), clean_subscriptions(spark, source))
 
 

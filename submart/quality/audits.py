@@ -112,7 +112,10 @@ def qa_mrr_contribution(spark: SparkSession, source: str, as_of: date = EXTRACT_
 
 
 def qa_success_count(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Each subscription's payments in the mart against its due dates, and what the mart leaves out."""
+    """Each subscription's payments in the mart against its due dates, and what the mart leaves out.
+
+    A subscription passes if the mart counts exactly one payment for each due date up to its end or `as_of`.
+    """
     return payments_against_schedule(read_ledger(spark, source, STATUSES), as_of)
 
 

@@ -80,5 +80,8 @@ def all_blockers(raw: RawTables, order: IdOrder = IdOrder.NUMBER) -> DataFrame:
 
 
 def load_blockers(spark: SparkSession, source: str) -> DataFrame:
-    """Every value and key that would stop the strict load once the deliveries are appended."""
+    """Every value and key that would stop the strict load once the deliveries are appended.
+
+    The deliveries are all feed rows and the logged inserts. No rows means that the load would go through.
+    """
     return all_blockers(read_raw_with_deliveries(spark, source))

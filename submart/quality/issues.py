@@ -109,5 +109,9 @@ def dq_issues(spark: SparkSession, source: str, target: str | None = None) -> Da
 
 
 def dq_monthly_scorecard(spark: SparkSession, source: str) -> DataFrame:
-    """How many of each month's subscriptions and transactions show each of the four quality issues."""
+    """How many of each month's subscriptions and transactions show each of the four quality issues.
+
+    Subscriptions belong to the month of their start, transactions to that of their date; undated ones form a month
+    of their own.
+    """
     return monthly_scorecard(read_clean(spark, source))

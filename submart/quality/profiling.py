@@ -113,7 +113,10 @@ def raw_column_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dq_domain_violations(spark: SparkSession, source: str) -> DataFrame:
-    """Undocumented plan types, which are billed as monthly, and statuses, which are ignored."""
+    """Undocumented plan types, which are billed as monthly, and statuses, which are ignored.
+
+    A value that differs from a documented one only by case or stray characters gets that one as a suggestion.
+    """
     raw = read_raw(spark, source)
     plans = domain_violations(raw.subscriptions, "plan_type", PLAN_TYPES)
     return plans.unionByName(domain_violations(raw.transactions, "status", STATUSES))

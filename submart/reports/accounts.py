@@ -99,5 +99,9 @@ def customer_summary(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY
 
 
 def duplicate_customer_clusters(spark: SparkSession, source: str) -> DataFrame:
-    """Each account's cluster: the accounts of its country that it reaches through near-equal names."""
+    """Each account's cluster: the accounts of its country that it reaches through near-equal names.
+
+    Names are compared by their letters and digits, in lower case, and must have at least eight. Two are near-equal
+    if at most one character is inserted, removed or replaced. A cluster is named after its lowest customer id.
+    """
     return duplicate_clusters(clean_customers(spark, source))

@@ -109,7 +109,11 @@ def deferral(ledger: Ledger, as_of: date) -> DataFrame:
 
 
 def missed_billing_months(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Finished billing periods of monthly plans without a payment, which recurring revenue still counts."""
+    """Finished billing periods of monthly plans without a payment, which recurring revenue still counts.
+
+    Periods run from one monthly anniversary of the start to the day before the next. An early end does not shorten
+    the last one.
+    """
     return missed_periods(read_ledger(spark, source, (SUCCESS, FAILED)), as_of)
 
 

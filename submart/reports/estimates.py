@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.cleaning.ledger import PAID_DAYS, Ledger, read_ledger
@@ -46,7 +46,7 @@ def payer_sketches(ledger: Ledger) -> DataFrame:
 def payers_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """The estimated number of distinct payers over any range of months, from the stored sketches."""
     in_range = month_of("month_start").between(month_number(first), month_number(last))
-    return sketches.where(in_range).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("paying_customers"))
+    return sketches.where(in_range).agg(_estimate(F.hll_union_agg("sketch")).alias("paying_customers"))
 
 
 def trailing_payers(sketches: DataFrame) -> DataFrame:
@@ -55,14 +55,19 @@ def trailing_payers(sketches: DataFrame) -> DataFrame:
         sketches.withColumn("month", each_month(own, own + 11))
         .groupBy("month")
         .agg(
-            F.max(F.when(F.col("month") == own, F.hll_sketch_estimate("sketch"))).alias("paying_customers"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("paying_customers_12m"),
+            F.max(F.when(F.col("month") == own, _estimate("sketch"))).alias("paying_customers"),
+            _estimate(F.hll_union_agg("sketch")).alias("paying_customers_12m"),
         )
         .dropna(subset="paying_customers")
         .select(first_day("month").alias("month_start"), "paying_customers", "paying_customers_12m")
     )
 
 
+def _estimate(sketch: Column | str) -> Column:
+    """United with itself, a sketch forgets the order in which it was filled, so that reruns agree."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def value_quantiles(ledger: Ledger, as_of: date) -> DataFrame:
     """Customers who have signed up but never paid count with a value of zero."""
     estimates = F.percentile_approx(or_zero("value"), list(QUANTILES.values()), QUANTILE_ACCURACY)

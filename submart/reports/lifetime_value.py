@@ -170,7 +170,11 @@ def concentration(ledger: Ledger, as_of: date) -> DataFrame:
 
 
 def ltv_cash(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Each customer's spend and cumulative lifetime value by month, a payment counting its full price."""
+    """Each customer's spend and cumulative lifetime value by month, a payment counting its full price.
+
+    Every month from signup through that of `as_of` has a row, with or without payments. Payments outside these
+    months are dropped; `ltv_spend_reconciliation` accounts for them.
+    """
     return lifetime_value(read_ledger(spark, source), Basis.CASH, as_of)
 
 

@@ -139,12 +139,20 @@ def activation(ledger: Ledger, as_of: date) -> DataFrame:
 
 
 def mrr_movements(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Each month's change in recurring revenue, from new, returning, growing, shrinking and lost customers."""
+    """Each month's change in recurring revenue, from new, returning, growing, shrinking and lost customers.
+
+    A customer is new in its first active month, returning after a gap, and lost in the month after its last. The
+    movements add up to closing minus opening revenue. Subscriptions without a customer id are left out.
+    """
     return movements(clean_subscriptions(spark, source), as_of)
 
 
 def revenue_retention(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """What is left each month of the customers and revenue of a year before, with and without upsell."""
+    """What is left each month of the customers and revenue of a year before, with and without upsell.
+
+    The base is the customers whose revenue was positive twelve months earlier. Net retention counts all that they
+    pay now; gross retention counts no more of a customer than it paid then.
+    """
     return yearly_retention(clean_subscriptions(spark, source), as_of)
 
 

@@ -147,12 +147,19 @@ def subscription_months(spark: SparkSession, source: str, as_of: date = EXTRACT_
 
 
 def mrr_monthly(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Monthly recurring revenue, with annual plans at a twelfth of their price."""
+    """Monthly recurring revenue, with annual plans at a twelfth of their price.
+
+    A subscription counts in full in every month that it touches: an open one through the month of `as_of`, any
+    other through its agreed end. Months without an active subscription are absent.
+    """
     return recurring_revenue(clean_subscriptions(spark, source), as_of)
 
 
 def mrr_by_country_plan(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Recurring revenue by country and plan type, with the subtotals of both and the month's total."""
+    """Recurring revenue by country and plan type, with the subtotals of both and the month's total.
+
+    `level` says what a row is grouped by, and so tells a subtotal from an unknown country or plan.
+    """
     return by_country_and_plan(clean_subscriptions(spark, source), clean_customers(spark, source), as_of)
 
 

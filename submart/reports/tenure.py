@@ -184,7 +184,10 @@ def subscription_overlaps(spark: SparkSession, source: str, as_of: date = EXTRAC
 
 
 def customer_active_spells(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Each customer's unbroken spells of service, and the days without service between them."""
+    """Each customer's unbroken spells of service, and the days without service between them.
+
+    Periods merge if they overlap or one begins on the day after another ends. An open one runs through `as_of`.
+    """
     return spells(clean_subscriptions(spark, source), as_of)
 
 
@@ -194,7 +197,10 @@ def renewal_outcomes(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY
 
 
 def renewal_chains(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Each subscription traced back through its renewals, so that tenure survives the changes of id."""
+    """Each subscription traced back through its renewals, so that tenure survives the changes of id.
+
+    A subscription renews the same customer's one that ended the day before it began; of several, the lowest id.
+    """
     return chains(clean_subscriptions(spark, source), as_of)
 
 

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from submart.sinks.errors import WrongTarget
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -47,11 +49,14 @@ class Schema:
         ((description,),) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").collect()
         return json.loads(description)
 
+    def properties(self, table: str) -> dict[str, str]:
+        return self.describe(table).get("table_properties", {})
+
     def drop(self, table: str) -> None:
         """Drop the view or external table of that name, if there is one. A managed table would lose its files."""
         kind = self.describe(table).get("type")
         if kind == "MANAGED":
-            raise ValueError(f"{self.qualified(table)} is a managed table. Drop it by hand, or use another schema.")
+            raise WrongTarget(f"{self.qualified(table)} is a managed table. Drop it by hand, or use another schema.")
         if kind:
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(table)}")
 
@@ -82,8 +87,9 @@ class Schema:
         layout = buckets.clause if buckets else ""
         self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {layout} LOCATION {place}")
 
-    def define_view(self, view: str, query: str, comment: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {_literal(comment)} AS {query}")
+    def define_view(self, view: str, query: str, **properties: str) -> None:
+        listed = ", ".join(f"{name} = {_literal(value)}" for name, value in properties.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} TBLPROPERTIES ({listed}) AS {query}")
 
 
 def _literal(text: str) -> str:

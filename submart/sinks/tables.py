@@ -3,12 +3,13 @@
 Every write goes to a new folder. `publish` then records in one small release file which folders make
 up each table. Readers start from the newest release, so a job that dies leaves nothing visible, and
 a DataFrame that was read before a change stays valid after it. No file is ever overwritten or
-removed; `superseded` lists the folders that a retention policy may clear.
+removed; `superseded` lists what a retention policy may clear.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -19,7 +20,8 @@ from pyspark.sql.types import StructType
 from submart.operators.compare import DELETED
 from submart.operators.dedupe import latest
 from submart.operators.joins import null_safe_join, stacked
-from submart.runtime import scratch_folder
+from submart.runtime import disposable_steps, scratch_folder
+from submart.sinks.errors import WrongTarget
 from submart.sinks.files import Folder
 
 RELEASES = "_releases"
@@ -62,11 +64,14 @@ class TableSet:
         self.notes: dict[str, Any] = release.get("notes", {})
         self._tables = {name: Stored(**stored) for name, stored in release.get("tables", {}).items()}
         if job and self.notes.setdefault("job", job) != job:
-            raise ValueError(f"{self.target} belongs to {self.notes['job']}. Give {job} a target of its own.")
+            raise WrongTarget(f"{self.target} belongs to {self.notes['job']}. Give {job} a target of its own.")
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     @property
     def target(self) -> str:
         return self.folder.location
@@ -166,6 +171,13 @@ class TableSet:
         self.folder.create_text(_release_file(number), text)
         self.release, self.notes = number, notes
 
+    @contextmanager
+    def next_release(self, **notes: Any) -> Iterator[None]:
+        """Publish what the block writes, unless it fails. Its intermediate results are removed either way."""
+        with disposable_steps(self.spark):
+            yield
+        self.publish(**notes)
+
     def superseded(self) -> list[str]:
         """What is left of earlier releases and of failed runs. Meaningful only while no job is writing."""
         used = {folder for stored in self._tables.values() for folder in (*stored.folders, *stored.upserts)}

@@ -77,7 +77,11 @@ def read_ingested(spark: SparkSession, target: str) -> RawTables:
 
 
 def export_files_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Turn exported lines into all-text raw tables, and say what became of every line."""
+    """Turn exported lines into all-text raw tables, and say what became of every line.
+
+    Empty lines and headers are skipped, wherever they stand. Lines of an unknown entity, with broken quoting or
+    with the wrong number of fields go to a quarantine. A line is ingested once, however often the job runs.
+    """
     stored = TableSet(spark, target, job="export_files_ingest")
     ingest(stored, read_export_lines(spark, source))
     return stored.read(LINES).select("line_id", "entity", "outcome", *FIELDS)

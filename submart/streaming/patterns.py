@@ -112,7 +112,10 @@ def add_to_outcomes(stored: TableSet, deliveries: DataFrame) -> None:
 
 
 def stream_retry_bursts(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Find runs of two or more deliveries for one subscription, each within 30 minutes of the last."""
+    """Find runs of two or more deliveries for one subscription, each within 30 minutes of the last.
+
+    A late delivery can extend a stored burst or unite two.
+    """
     job = StreamJob(spark, "stream_retry_bursts", source, target, pace)
     job.apply_batches(BURSTS, attributable(job.deliveries(TRANSACTIONS)), add_to_bursts)
     job.finish()
@@ -122,7 +125,10 @@ def stream_retry_bursts(spark: SparkSession, source: str, target: str | None = N
 def stream_failure_recovery(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Pair each failed delivery with its subscription's next successful one, if within 72 hours."""
+    """Pair each failed delivery with its subscription's next successful one, if within 72 hours.
+
+    A failure is stored at once, without a recovery, and is updated when one arrives.
+    """
     job = StreamJob(spark, "stream_failure_recovery", source, target, pace)
     attempts = attributable(job.deliveries(TRANSACTIONS)).where(has_status(SUCCESS, FAILED))
     job.apply_batches(OUTCOMES, attempts, add_to_outcomes)

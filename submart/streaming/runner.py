@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from submart.runtime import disposable_steps, literal_rows
+from submart.runtime import changed_settings, literal_rows
 from submart.schemas import Entity
 from submart.sinks.tables import TableSet
 from submart.sources.raw import stream_deliveries
@@ -19,6 +20,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,9 +57,8 @@ class StreamJob:
         stored, progress = self.stored, f"{name}_batch"
 
         def store(batch: DataFrame, number: int) -> None:
-            with disposable_steps(stored.spark):
+            with stored.next_release(**{progress: number}):
                 apply(stored, batch)
-            stored.publish(**{progress: number})
 
         def on_batch(batch: DataFrame, number: int) -> None:
             if number > stored.notes.get(progress, -1):
@@ -86,16 +88,6 @@ class StreamJob:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", self.stored.folder.path(f"_checkpoints/{name}"))
-        # A query copies the session's settings when it starts, so the session gets its own back.
-        settings = self.stored.spark.conf
-        usual = {setting: settings.get(setting, None) for setting in STATE_ON_DISK}
-        try:
-            for setting, value in STATE_ON_DISK.items():
-                settings.set(setting, value)
+        # A query copies the session's settings when it starts.
+        with _starting, changed_settings(self.stored.spark, STATE_ON_DISK):
             self._queries.append(writer.start())
-        finally:
-            for setting, value in usual.items():
-                if value is None:
-                    settings.unset(setting)
-                else:
-                    settings.set(setting, value)

@@ -58,12 +58,12 @@ def stream_customer_spend(
 ) -> DataFrame:
     """Keep lifetime value current as payments arrive; list the customers to whom the feed added some.
 
-    When `as_of` moves, the totals are counted again and what is new starts from nothing.
+    When `as_of` moves to another month, the totals are counted again and what is new starts from nothing.
     """
     job = StreamJob(spark, "stream_customer_spend", source, target, pace)
-    if job.stored.notes.get("as_of") != as_of.isoformat():
+    if job.stored.notes.get("month") != f"{as_of:%Y-%m}":
         seed_totals(job.stored, open_ledger(job.stored, source), as_of)
-        job.stored.publish(as_of=as_of.isoformat())
+        job.stored.publish(month=f"{as_of:%Y-%m}")
     job.apply_batches(TOTALS, job.deliveries(TRANSACTIONS), partial(add_payments, as_of=as_of))
     job.finish()
     return (

@@ -31,7 +31,7 @@ def stated(name: str, source: str) -> pa.Table:
     return run_sql(checking_sql(name), source)
 
 
-def assert_same(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree. Only doubles may differ, by rounding in their last digits."""
     actual, expected = _in_order(result), _in_order(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

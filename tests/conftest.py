@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from submart.runtime import SHARED_FOLDER_SETTING, build_session
+from submart.runtime import SHARED_FOLDER_SETTING, build_session, changed_settings
 from tests import awkward, small_business
 from tests.sources import Instalments, write_source
 
@@ -27,16 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    changed = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            changed.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in changed.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

@@ -1,9 +1,13 @@
 """Every query that SQL can state returns what DuckDB computes from the plain statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from submart.crosscheck import checking_sql
 from submart.queries import QUERIES
+from submart.runtime import changed_settings
 from tests.comparing import assert_same, stated
 
 STATED = [name for name in QUERIES if checking_sql(name)]
@@ -18,19 +22,26 @@ FOREIGN_SESSION = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
 }
+SESSIONS = {"awkward_source": {}, "sample_source": FOREIGN_SESSION, "empty_source": {}}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_source, name):
-    assert_same(QUERIES[name](spark, awkward_source), stated(name, awkward_source))
+@pytest.fixture(scope="module", params=SESSIONS)
+def source(request, spark) -> Iterator[str]:
+    with changed_settings(spark, SESSIONS[request.param]):
+        yield request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables_in_a_foreign_session(spark, sample_source, settings, name):
-    settings(FOREIGN_SESSION)
-    assert_same(QUERIES[name](spark, sample_source), stated(name, sample_source))
+@pytest.fixture(scope="module")
+def results(request, spark, source) -> Iterator[dict[str, Future]]:
+    """The selected queries' rows. Several run at a time, since one alone leaves the cores idle on small tables."""
+    selected = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    )
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(lambda query: query(spark, source).toArrow(), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_source, name):
-    assert_same(QUERIES[name](spark, empty_source), stated(name, empty_source))
+def test_query_matches_its_statement(source, results, name):
+    assert_same(results[name].result(), stated(name, source))

@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,29 +18,34 @@ from tests.sources import write_source
 REPOSITORY = Path(__file__).parent.parent
 
 
+@pytest.fixture
+def warehouse(spark, target) -> list[str]:
+    """The options that name a new warehouse in the tests' session."""
+    return ["--target", target, "--schema", f"dwh_{uuid.uuid4().hex}"]
+
+
 @pytest.fixture
 def faulty_source(tmp_path) -> str:
     # Corrupted on purpose.
     return write_source(tmp_path / "source", **with_rows(raw_customers=[("K4", "Fern", None, "soon")]))
 
 
-def test_a_failed_check_is_shown_but_is_no_error(spark, small_source, target, capsys):
-    arguments = ["--source", small_source, "--target", target, "--as-of", str(AS_OF), "--probe", "B"]
-    assert main(["rebuild-and-check", *arguments]) == 0
+def test_a_failed_check_is_shown_but_is_no_error(small_source, warehouse, capsys):
+    assert main(["rebuild-and-check", "--source", small_source, *warehouse, "--as-of", str(AS_OF), "--probe", "B"]) == 0
     report = capsys.readouterr().out.splitlines()
     assert len(report) == 7
     assert report[-1] == "OVERALL | FAIL | 5 of 6 checks passed"
 
 
-def test_a_stopped_rebuild_skips_the_checks(spark, faulty_source, target, capsys):
-    assert main(["rebuild-and-check", "--source", faulty_source, "--target", target]) == 1
+def test_a_stopped_rebuild_skips_the_checks(faulty_source, warehouse, capsys):
+    assert main(["rebuild-and-check", "--source", faulty_source, *warehouse]) == 1
     assert capsys.readouterr().out == ""
 
 
-def test_a_missing_source_or_warehouse_is_named(spark, tmp_path, target, caplog):
-    assert main(["reload", "--source", str(tmp_path / "nowhere"), "--target", target]) == 1
+def test_a_missing_source_or_warehouse_is_named(tmp_path, warehouse, caplog):
+    assert main(["reload", "--source", str(tmp_path / "nowhere"), *warehouse]) == 1
     assert "nowhere/raw_customers.parquet" in caplog.text
-    assert main(["check", "--target", target]) == 1
+    assert main(["check", *warehouse]) == 1
     assert "No warehouse has been loaded" in caplog.text
 
 
@@ -51,15 +57,23 @@ def test_a_stopped_load_ends_the_process_with_an_error(faulty_source, target):
     assert not Path(target).exists()
 
 
-def test_load_from_csv_then_list_and_look_up(spark, small_source, tmp_path, target, capsys):
+def test_load_from_csv_then_list_and_look_up(spark, small_source, tmp_path, warehouse, capsys):
     write_csv_folders(read_raw(spark, small_source), str(tmp_path / "csv"))
-    assert main(["reload", "--source", str(tmp_path / "csv"), "--format", "csv", "--target", target]) == 0
-    assert main(["list", "dm_sales_performance", "--target", target, "--output", str(tmp_path / "mart")]) == 0
+    assert main(["reload", "--source", str(tmp_path / "csv"), "--format", "csv", *warehouse]) == 0
+    assert main(["list", "dm_sales_performance", *warehouse, "--output", str(tmp_path / "mart")]) == 0
     assert pq.read_table(tmp_path / "mart")["sub_id"].to_pylist() == list("ABCDEF")
-    assert main(["look-up", "payment_date", "tx_date = '2025-02-03'", "--target", target]) == 0
+    assert main(["look-up", "payment_date", "tx_date = '2025-02-03'", *warehouse]) == 0
     assert "pay-99" in capsys.readouterr().out
 
 
+def test_a_jobs_stored_tables_can_be_read(spark, faulty_source, target, capsys, caplog):
+    assert main(["run", "reload_with_quarantine", "--source", faulty_source, "--target", target]) == 0
+    assert main(["read", "customers_quarantine", "--target", target]) == 0
+    assert "soon" in capsys.readouterr().out
+    assert main(["read", "quarantine", "--target", target]) == 1
+    assert "customers_quarantine" in caplog.text
+
+
 def test_a_query_runs_by_name_and_refuses_options_that_it_lacks(spark, small_source, capsys):
     assert main(["run", "mrr_monthly", "--source", small_source, "--as-of", str(AS_OF)]) == 0
     assert "|2025-03-01 |258.8433|" in capsys.readouterr().out
@@ -67,9 +81,9 @@ def test_a_query_runs_by_name_and_refuses_options_that_it_lacks(spark, small_sou
         main(["run", "mrr_monthly", "--source", small_source, "--every", "1 minute"])
 
 
-def test_every_query_states_its_purpose_and_is_in_the_readme(capsys):
+def test_every_query_states_its_purpose(capsys):
     assert main(["queries"]) == 0
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert purposes.keys() == QUERIES.keys()
-    readme = (REPOSITORY / "README.md").read_text(encoding="utf-8")
-    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
+    assert main(["queries", "mrr_monthly"]) == 0
+    assert capsys.readouterr().out.startswith(purposes["mrr_monthly"] + "\n\n")

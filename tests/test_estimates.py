@@ -16,7 +16,7 @@ from submart.reports.estimates import (
     payers_between,
 )
 from submart.sinks.tables import TableSet
-from tests.comparing import rows_of, stated
+from tests.comparing import assert_same, rows_of, stated
 
 
 @pytest.fixture(params=["awkward", "large"])
@@ -42,6 +42,12 @@ def test_paying_customers_are_within_five_percent(spark, source, target):
     assert in_range == exactly(month_number(first), month_number(last))
 
 
+def test_paying_customers_do_not_depend_on_how_the_work_is_split(spark, large_source, large_table_plans, settings):
+    first = approx_paying_customers(spark, large_source).toArrow()
+    settings({"spark.sql.shuffle.partitions": "5"})
+    assert_same(approx_paying_customers(spark, large_source), first)
+
+
 def test_quantiles_are_real_values_within_a_percent_of_their_rank(spark, source):
     values = defaultdict(list)
     for country, value in rows_of(stated("customer_values", source).select(["country", "ltv"]).sort_by("ltv")):

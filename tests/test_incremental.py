@@ -54,6 +54,16 @@ def test_transactions(spark, run_piecemeal, instalments, target):
     assert_same(TableSet(spark, target).read(FEED_QUARANTINE), stated("feed_quarantine", instalments.source))
 
 
+def test_transactions_at_both_ends_of_the_calendar_find_their_partitions(spark, tmp_path):
+    days = ["0001-01-01", "1582-10-10", "9999-12-31", None]
+    source = write_source(
+        tmp_path,
+        raw_transactions=[("t2", "A", day, "Success") for day in days],
+        raw_transaction_feed=[(n, instant("2026-07-01"), "t1", "A", day, "Success") for n, day in enumerate(days)],
+    )
+    assert_rows(merge_transaction_feed(spark, source).select("tx_id", "action"), [("t1", "replaced")] * len(days))
+
+
 def test_recurring_revenue(spark, run_piecemeal, instalments):
     repeated = run_piecemeal(mrr_restatement)
     at_once = spark.createDataFrame(stated("mrr_restatement", instalments.source))

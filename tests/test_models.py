@@ -99,6 +99,11 @@ def test_five_segments_explain_most_of_the_variance_and_can_be_assigned_again(sp
     assert_same(segments.assign(saved, profiles), result)
 
 
+def test_customers_who_are_all_alike_share_one_segment(spark, tmp_path):
+    source = write_source(tmp_path, raw_customers=[(f"K{n}", None, None, None) for n in range(3)])
+    assert rows_of(segments.customer_segments(spark, source).select("segment")) == [(0,)] * 3
+
+
 def test_segments_do_not_depend_on_how_the_work_is_split(spark, sample_source, settings):
     first = segments.customer_segments(spark, sample_source).toArrow()
     settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})

@@ -5,8 +5,10 @@ from datetime import date
 
 import pytest
 
+from submart.sinks.errors import WrongTarget
 from submart.sinks.tables import MAX_UPSERTS, REMOVE, TableSet
 from tests.comparing import assert_rows
+from tests.crashes import Crash
 from tests.sources import frame
 
 COLUMNS = "key string, value int"
@@ -35,6 +37,14 @@ def test_a_reader_keeps_its_release_and_old_folders_are_only_listed(spark, targe
     assert stored.superseded() == [*earlier_folders, f"{stored.target}/_releases/000000000001.json"]
 
 
+def test_a_release_whose_block_fails_is_not_published(spark, target):
+    stored = TableSet(spark, target)
+    with pytest.raises(Crash), stored.next_release():
+        stored.write("prices", frame(spark, [("a", 1)], COLUMNS))
+        raise Crash
+    assert list(TableSet(spark, target)) == []
+
+
 def test_the_second_of_two_writers_fails(spark, target):
     first, second = TableSet(spark, target), TableSet(spark, target)
     first.publish(writer="first")
@@ -45,7 +55,7 @@ def test_the_second_of_two_writers_fails(spark, target):
 
 def test_a_claimed_target_is_refused_to_other_jobs(spark, target):
     TableSet(spark, target, job="refresh").publish()
-    with pytest.raises(ValueError, match="belongs to refresh"):
+    with pytest.raises(WrongTarget, match="belongs to refresh"):
         TableSet(spark, target, job="merge")
 
 

@@ -14,6 +14,7 @@ from submart.quality import acceptance
 from submart.quality.blockers import LoadStopped
 from submart.quality.issues import ISSUE_LOG
 from submart.reports.mart import DURATION, PAYMENTS, sales_mart
+from submart.sinks.errors import WrongTarget
 from submart.sources.raw import read_raw
 from tests.comparing import assert_rows, assert_same, in_file_order, plan_of, rows_of
 from tests.small_business import AS_OF, with_rows
@@ -80,8 +81,13 @@ def test_reading_and_checking_change_nothing(spark, in_service, empty_source):
     assert_untouched(in_service)
 
 
+def test_another_target_cannot_take_over_the_schema(spark, in_service, target):
+    with pytest.raises(WrongTarget, match="Name another schema"):
+        Warehouse(spark, target, in_service.schema.name)
+
+
 def test_reading_an_empty_target_fails_plainly(spark, target):
-    with pytest.raises(FileNotFoundError, match="No warehouse"):
+    with pytest.raises(WrongTarget, match="No warehouse"):
         Warehouse(spark, target).read(MART)
 
 
@@ -112,7 +118,7 @@ def test_a_reload_keeps_the_tables_even_with_more_buckets_and_the_view_follows(s
     monkeypatch.setattr("submart.plans.loads.ROWS_PER_BUCKET", 2)
     load(warehouse, raw_with(raw_transactions=[ANOTHER_PAYMENT]), RELOAD)
     assert warehouse.schema.describe(bucketed(KEPT_TRANSACTIONS))["num_buckets"] == 8
-    assert warehouse.schema.describe(KEPT_TRANSACTIONS)["table_properties"] == {"steward": "finance"}
+    assert warehouse.schema.properties(KEPT_TRANSACTIONS) == {"steward": "finance"}
     assert payments_of(warehouse, "F") == 2
     ((stamp, issues),) = rows_of(elsewhere.read(ISSUE_LOG).groupBy("created_at").count())
     assert stamp > first_stamp
@@ -125,7 +131,7 @@ def test_a_rebuild_replaces_whatever_the_schema_held_but_none_of_its_files(spark
     warehouse, old_files = Warehouse(spark, target), str(tmp_path / "old")
     warehouse.schema.create(warehouse.target)
     spark.range(3).write.saveAsTable(warehouse.schema.qualified("customers"), path=old_files)
-    warehouse.schema.define_view(MART, "SELECT 1 AS one", "An older mart")
+    spark.sql(f"CREATE VIEW {warehouse.schema.qualified(MART)} AS SELECT 1 AS one")
 
     load(warehouse, raw_with(raw_transactions=[("9" * 30, *ANOTHER_PAYMENT[1:])]), REBUILD, AS_OF)
     assert warehouse.read("customers").columns == ["customer_id", "company_name", "country", "signup_date"]
@@ -137,7 +143,7 @@ def test_a_managed_table_is_never_dropped(spark, target):
     schema = Warehouse(spark, target).schema
     schema.create(target)
     spark.range(3).write.saveAsTable(schema.qualified("customers"))
-    with pytest.raises(ValueError, match="managed table"):
+    with pytest.raises(WrongTarget, match="managed table"):
         schema.drop("customers")
     assert spark.table(schema.qualified("customers")).count() == 3
 
