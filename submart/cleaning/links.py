@@ -3,28 +3,32 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from submart.operators.joins import salted_join
+from submart.operators.joins import busy_keys, salted_join
 
 
-def with_customer(
-    subscriptions: DataFrame, customers: DataFrame, count_in: DataFrame | None = None
-) -> DataFrame:
+def with_customer(subscriptions: DataFrame, customers: DataFrame, count_in: DataFrame | None = None) -> DataFrame:
     """Each subscription with its customer's columns, and `has_customer`.
 
-    A reseller can hold a large share of all subscriptions, so the join is salted.
+    A reseller can hold a large share of all subscriptions, so the join is salted. Resellers are looked for in
+    `count_in`, if that is cheaper to evaluate.
     """
+    busy = busy_keys(subscriptions if count_in is None else count_in, ["customer_id"])
     known = customers.withColumn("has_customer", F.lit(True))
-    joined = salted_join(subscriptions, known, ["customer_id"], spread_by=["sub_id"], count_in=count_in)
+    joined = salted_join(subscriptions, known, ["customer_id"], spread_by=["sub_id"], busy=busy)
     return joined.withColumn("has_customer", F.col("has_customer").isNotNull())
 
 
-def with_subscription(transactions: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each deduplicated transaction with its subscription's columns, and `has_subscription`.
+def with_subscription(transactions: DataFrame, subscriptions: DataFrame, busy: DataFrame | None = None) -> DataFrame:
+    """Each transaction with its subscription's columns, and `has_subscription`.
 
-    This needs no salt: deduplication leaves a subscription one row per calendar day and status.
+    Deduplicated transactions need no salt, as a subscription is left with one per calendar day and status.
+    For raw deliveries, pass their `busy_keys`.
     """
     known = subscriptions.withColumn("has_subscription", F.lit(True))
-    joined = transactions.join(known, "sub_id", "left")
+    if busy is None:
+        joined = transactions.join(known, "sub_id", "left")
+    else:
+        joined = salted_join(transactions, known, ["sub_id"], spread_by=transactions.columns, busy=busy)
     return joined.withColumn("has_subscription", F.col("has_subscription").isNotNull())
 
 

@@ -93,6 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--as-of", type=date.fromisoformat, help="reporting day (default: see submart.periods)")
     run.add_argument("--every", help="keep a stream running, with a batch at this interval ('1 minute')")
     run.add_argument("--files-per-batch", type=int, help="most files that a stream takes in one batch")
+    run.add_argument("--months", type=int, help="number of month ends to backfill, up to the reporting day")
+    run.add_argument("--redo", action="store_true", default=None, help="backfill those that are stored already too")
     run.set_defaults(refuse=run.error)
     return parser
 
@@ -160,7 +162,8 @@ def _list_queries(chosen: str | None) -> int:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     query, pace = QUERIES[arguments.query], Pace(arguments.files_per_batch, arguments.every)
-    offered = {"target": arguments.target, "as_of": arguments.as_of, "pace": pace if pace != Pace() else None}
+    offered = {name: getattr(arguments, name) for name in ("target", "as_of", "months", "redo")}
+    offered["pace"] = pace if pace != Pace() else None
     options = {name: value for name, value in offered.items() if value is not None}
     unknown = sorted(options.keys() - inspect.signature(query).parameters.keys())
     if unknown:

@@ -39,8 +39,8 @@ def whole_months(start: Column | str, day: Column | str) -> Column:
 
     A month that lacks the starting day counts from its last day: 31 January plus one is 28 February.
     """
-    months = month_of(day) - month_of(start)
-    return months - (F.add_months(start, months) > _column(day)).cast("int")
+    unfinished = (F.dayofmonth(day) < F.dayofmonth(start)) & (_column(day) != F.last_day(day))
+    return month_of(day) - month_of(start) - unfinished.cast("int")
 
 
 def _column(value: Column | str) -> Column:

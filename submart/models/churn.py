@@ -16,7 +16,6 @@ from submart.models.snapshots import ATTEMPTS, Period, periods_before, snapshots
 from submart.models.store import save_model
 from submart.periods import EXTRACT_DAY
 from submart.runtime import literal_rows, materialize
-from submart.sinks.tables import TableSet
 
 MODEL = "churn_model"
 HORIZON_MONTHS = 6
@@ -86,5 +85,5 @@ def churn_scores(spark: SparkSession, source: str, target: str | None = None, as
     rows = materialize(examples(read_ledger(spark, source, ATTEMPTS), periods))
     held_out = F.col("day") == periods[0].day
     model = train(rows.where(~held_out))
-    save_model(TableSet(spark, target), MODEL, model)
+    save_model(spark, target, MODEL, model)
     return _scored(model, rows.where(held_out)).select("customer_id", "score", "churned")

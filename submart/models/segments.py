@@ -13,7 +13,6 @@ from submart.functions.money import or_zero, price_units, to_money
 from submart.models.snapshots import ATTEMPTS
 from submart.models.store import save_model
 from submart.runtime import concurrently, materialize
-from submart.sinks.tables import TableSet
 
 MODEL = "segment_model"
 SEGMENTS = 5
@@ -80,5 +79,5 @@ def customer_segments(spark: SparkSession, source: str, target: str | None = Non
     if profiles.isEmpty():
         return profiles.drop(*CELL_WIDTHS).withColumn("segment", F.lit(0))
     model = train(profiles)
-    save_model(TableSet(spark, target), MODEL, model)
+    save_model(spark, target, MODEL, model)
     return assign(model, profiles)

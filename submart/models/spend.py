@@ -19,7 +19,6 @@ from submart.models.snapshots import ATTEMPTS, Period, count_between, periods_be
 from submart.models.store import save_model
 from submart.periods import EXTRACT_DAY
 from submart.runtime import literal_rows, materialize
-from submart.sinks.tables import TableSet
 
 MODEL = "spend_model"
 HORIZON_MONTHS = 12
@@ -100,5 +99,5 @@ def future_spend_prediction(
     rows = materialize(examples(read_ledger(spark, source, ATTEMPTS), periods))
     held_out = F.col("day") == periods[0].day
     model = train(rows.where(~held_out))
-    save_model(TableSet(spark, target), MODEL, model)
+    save_model(spark, target, MODEL, model)
     return _predicted(model, rows.where(held_out))

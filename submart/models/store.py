@@ -1,16 +1,18 @@
 """Keeping fitted models in a target, so that they can be applied again."""
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from submart.sinks.tables import TableSet
 
 
-def save_model(stored: TableSet, name: str, model: PipelineModel) -> None:
-    """Save into a new folder and publish that as the current model of this name."""
+def save_model(spark: SparkSession, target: str | None, name: str, model: PipelineModel) -> None:
+    """Save into a new folder and publish that as the current model of this name. Models may share a target."""
+    stored = TableSet(spark, target, job="the models")
     model.save(stored.reserve(name, StructType()))
     stored.publish()
 
 
-def load_model(stored: TableSet, name: str) -> PipelineModel:
-    return PipelineModel.load(*stored.locations(name))
+def load_model(spark: SparkSession, target: str, name: str) -> PipelineModel:
+    return PipelineModel.load(*TableSet(spark, target).locations(name))

@@ -13,14 +13,16 @@ ROWS_PER_SLICE = 1000
 MAX_SLICES = 4096
 
 
-def busy_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The most frequent keys, each with the number of slices to cut its rows into."""
-    rows = F.col("count")
+def busy_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The most frequent keys, each with the number of slices to cut its rows into.
+
+    If `facts` is counted already, `weight` names the column that holds the counts.
+    """
+    rows = F.col("_rows")
     return (
-        facts.select(*on)
-        .dropna()
+        facts.dropna(subset=list(on))
         .groupBy(*on)
-        .count()
+        .agg(F.sum(weight or F.lit(1)).alias("_rows"))
         .where(rows > ROWS_PER_SLICE)
         .orderBy(rows.desc(), *on)
         .limit(BUSY_KEYS)
@@ -34,17 +36,17 @@ def salted_join(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    count_in: DataFrame | None = None,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """`facts.join(lookup, on, how)` for an inner, left, semi or anti join, without a hot partition.
 
     The rows of a busy key, and those with a null key, are spread over slices by a hash of the columns
     `spread_by`; only the lookup rows of busy keys are copied. Adaptive execution cannot do this when
-    the lookup side comes straight from an aggregation, as every cleaned table does. `count_in` names
-    a frame with the same keys that is cheaper to evaluate than `facts`.
+    the lookup side comes straight from an aggregation, as every cleaned table does. `busy` takes
+    `busy_keys` found in a cheaper way than by counting `facts`; the result is the same with any.
     """
     on = list(on)
-    busy = F.broadcast(busy_keys(facts if count_in is None else count_in, on))
+    busy = F.broadcast(busy_keys(facts, on) if busy is None else busy)
     slices = F.coalesce("_slices", F.lit(1))
     unmatchable = reduce(lambda found, key: found | F.col(key).isNull(), on, F.lit(False))
     salt = F.pmod(F.xxhash64(*spread_by), F.when(unmatchable, MAX_SLICES).otherwise(slices))

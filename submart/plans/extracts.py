@@ -24,8 +24,8 @@ SNAPSHOTS, SNAPSHOT_DATE = "mart_snapshots", "snapshot_date"
 def write_extract(stored: TableSet, ledger: Ledger, as_of: date) -> DataFrame:
     """Replace the extract, and return its manifest: what each `folder` holds, as read back from it.
 
-    Tools find the folders through the manifest, which is written last. They never see a partial
-    extract, nor a month that only an earlier one had.
+    The manifest is written last, and the target's newest release file says where it is. Tools that start
+    from there never see a partial extract, nor a month that only an earlier one had.
     """
     mart, mrr, ltv = concurrently(
         stored.spark,
@@ -87,14 +87,19 @@ def bi_extract_publish(
 
 
 def mart_month_end_backfill(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY, months: int = 6
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = EXTRACT_DAY,
+    months: int = 6,
+    redo: bool = False,
 ) -> DataFrame:
     """Store the sales mart as of the latest month ends, so that past reports stay as they were.
 
     A snapshot has the subscriptions that had started by its day, and counts neither time nor payments after it.
-    Days that are stored already are skipped.
+    Days that are stored already are skipped, unless `redo` is set.
     """
-    stored = TableSet(spark, target)
+    stored = TableSet(spark, target, job="mart_month_end_backfill")
     with disposable_steps(spark):
-        backfill_snapshots(stored, read_ledger(spark, source), month_ends(as_of, months))
+        backfill_snapshots(stored, read_ledger(spark, source), month_ends(as_of, months), redo)
     return stored.read(SNAPSHOTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from submart.cleaning.rows import first_unreadable, typed, typed_value
 from submart.functions.ids import id_rank
 from submart.operators.dedupe import key_violations
-from submart.operators.joins import stacked
+from submart.operators.joins import busy_keys, salted_join, stacked
 from submart.runtime import concurrently, literal_rows, materialize
 from submart.schemas import ENTITIES, PAYMENT_KEY, TRANSACTIONS, Entity
 from submart.sinks.tables import TableSet
@@ -38,22 +38,21 @@ def representatives(readable: DataFrame, entity: Entity) -> DataFrame:
 
 
 def load_entity(stored: TableSet, raw: DataFrame, entity: Entity) -> DataFrame:
-    """Replace the entity's table and quarantine, and return row counts by outcome.
-
-    The clashing ids are written out before they are joined. Spark then knows whether it can broadcast
-    them, and otherwise finds two plain shuffles, in which it splits the partition of a very common id.
-    """
+    """Replace the entity's table and quarantine, and return row counts by outcome."""
     unreadable = first_unreadable(entity)
     kept = materialize(representatives(raw.where(unreadable.isNull()), entity))
     kept = kept.withColumn("key", typed_value(entity, entity.id_column))
     keyed, keyless = kept.where(F.col("key").isNotNull()), kept.where(F.col("key").isNull())
     clashing = materialize(key_violations(keyed, "key"))
+    # A placeholder may stand as the id of a large share of all rows.
+    busy = busy_keys(clashing, ["key"], weight="row_count")
+    against_clashes = partial(salted_join, keyed, clashing, ["key"], spread_by=entity.columns, busy=busy)
 
     bad_values = raw.withColumns({"reason": F.lit(BAD_VALUE), "column_name": unreadable})
-    bad_keys = keyless.unionByName(keyed.join(clashing, "key", "left_semi")).select(
+    bad_keys = keyless.unionByName(against_clashes(how="left_semi")).select(
         *entity.columns, F.lit(BAD_KEY).alias("reason"), F.lit(entity.id_column).alias("column_name")
     )
-    rows = typed(keyed.join(clashing, "key", "left_anti").select(*entity.columns), entity)
+    rows = typed(against_clashes(how="left_anti").select(*entity.columns), entity)
     loaded, set_aside = concurrently(
         stored.spark,
         lambda: stored.write(entity.name, rows),

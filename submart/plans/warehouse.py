@@ -60,7 +60,7 @@ class Warehouse:
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several of them. A catalog that does not show the newest release yet is brought up to it."""
         stored = self.published()
-        if not stored.release:
+        if KEPT_TRANSACTIONS not in stored:
             raise WrongTarget(f"No warehouse has been loaded into {self.target}")
         if self.schema.properties(MART).get("release") != str(stored.release):
             self.register()

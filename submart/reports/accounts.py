@@ -59,12 +59,15 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     can be no more of them than single edits of that form.
     """
     whole = F.col("place") == 0
-    form = F.when(whole, F.col("name")).otherwise(F.overlay("name", F.lit(""), "place", 1))
-    forms = names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("name")))).select(
-        "account", "place", F.unhex(F.md5(F.concat_ws(" ", form, "country"))).alias("form")
+    forms = (
+        names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("name"))))
+        .withColumn("form", F.when(whole, F.col("name")).otherwise(F.overlay("name", F.lit(""), "place", 1)))
+        # 128 bits stand in for a form, however long the name is.
+        .withColumns({"high": F.xxhash64("country", "form"), "low": F.xxhash64("form", "country")})
     )
-    whole_name = F.min(F.when(whole, F.col("account"))).over(Window.partitionBy("form"))
-    same_place = F.min("account").over(Window.partitionBy("form", "place"))
+    same_form = Window.partitionBy("high", "low").orderBy("place")
+    whole_name = F.min(F.when(whole, F.col("account"))).over(same_form)
+    same_place = F.min("account").over(same_form.rangeBetween(Window.currentRow, Window.currentRow))
     return forms.select(F.col("account").alias("a"), F.coalesce(whole_name, same_place).alias("b"))
 
 

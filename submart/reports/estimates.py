@@ -111,7 +111,7 @@ def heavy_subscriptions(transactions: DataFrame) -> DataFrame:
 
 def approx_paying_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store a sketch of each month's payers, and estimate their number per month and trailing year."""
-    stored = TableSet(spark, target)
+    stored = TableSet(spark, target, job="approx_paying_customers")
     sketches = stored.write(PAYER_SKETCHES, payer_sketches(read_ledger(spark, source)))
     stored.publish()
     return trailing_payers(sketches)

@@ -10,9 +10,11 @@ from submart.functions.ids import first_id
 from submart.functions.instants import utc_day, utc_hour
 from submart.functions.statuses import outcome_counts
 from submart.incremental.transactions import FEED_QUARANTINE, KEPT, has_unreadable_date
+from submart.operators.joins import busy_keys
 from submart.quality.issues import broken, transaction_rules
-from submart.runtime import materialize
+from submart.runtime import concurrently, disposable_steps, materialize
 from submart.schemas import PAYMENT_KEY, TRANSACTIONS
+from submart.sources.raw import read_deliveries
 from submart.streaming.runner import Pace, StreamJob
 
 ALERTS, HOURLY_COUNTS = "dq_alerts", "hourly_counts"
@@ -33,15 +35,11 @@ def kept_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def delivery_alerts(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """One row per delivery and rule that it breaks.
-
-    Spark runs a stream without state adaptively. With `subscriptions` read from files it thus broadcasts
-    them if they are small, and otherwise splits a busy subscription's partition.
-    """
+def delivery_alerts(feed: DataFrame, subscriptions: DataFrame, busy: DataFrame) -> DataFrame:
+    """One row per delivery and rule that it breaks. The join is salted for the subscriptions in `busy`."""
     deliveries = typed(feed.withColumn("unreadable", has_unreadable_date()), TRANSACTIONS)
     rules = {UNREADABLE_DATE: F.col("unreadable"), **transaction_rules()}
-    alerts = broken(with_subscription(deliveries, subscriptions), rules)
+    alerts = broken(with_subscription(deliveries, subscriptions, busy), rules)
     return alerts.select("delivery_id", "issue_type", "received_at", "tx_id", "sub_id")
 
 
@@ -74,10 +72,14 @@ def stream_transactions_clean(
 def stream_dq_alerts(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Log each delivery with an unreadable date, an unknown subscription or a date outside its period."""
     job = StreamJob(spark, "stream_dq_alerts", source, target, pace)
-    subscriptions = materialize(clean_subscriptions(spark, source).select("sub_id", "start_date", "end_date"))
-    alerts = delivery_alerts(job.deliveries(TRANSACTIONS), subscriptions)
-    job.append_to_log(ALERTS, alerts)
-    job.finish()
+    periods = clean_subscriptions(spark, source).select("sub_id", "start_date", "end_date")
+    busy_so_far = busy_keys(typed(read_deliveries(spark, source, TRANSACTIONS), TRANSACTIONS), ["sub_id"])
+    with disposable_steps(spark):
+        # Stored first, or every batch would work them out again.
+        fixed = concurrently(spark, lambda: materialize(periods), lambda: materialize(busy_so_far))
+        alerts = delivery_alerts(job.deliveries(TRANSACTIONS), *fixed)
+        job.append_to_log(ALERTS, alerts)
+        job.finish()
     return job.read_log(ALERTS, alerts.schema)
 
 

@@ -4,15 +4,8 @@ from datetime import date
 
 import pytest
 
-from submart.cleaning.ledger import read_ledger
-from submart.plans.extracts import (
-    MANIFEST,
-    SNAPSHOTS,
-    backfill_snapshots,
-    bi_extract_publish,
-    mart_month_end_backfill,
-    month_ends,
-)
+from submart.operators.joins import ROWS_PER_SLICE
+from submart.plans.extracts import MANIFEST, SNAPSHOTS, bi_extract_publish, mart_month_end_backfill, month_ends
 from submart.plans.quarantine import quarantine_of, reload_with_quarantine
 from submart.reports.lifetime_value import ltv_cash
 from submart.schemas import CUSTOMERS, TRANSACTIONS
@@ -49,13 +42,12 @@ def test_a_backfill_resumes_and_redoes_single_days(spark, small_source, target):
         snapshots.where("sub_id = 'B'").drop("sub_id", "company_name", "country"),
         [(date(2025, 2, 28), 25, 1), (date(2025, 3, 31), 56, 2)],
     )
-    stored = TableSet(spark, target)
-    folders = stored.locations(SNAPSHOTS)
+    folders = TableSet(spark, target).locations(SNAPSHOTS)
     assert folders[0] == finished
 
-    backfill_snapshots(stored, read_ledger(spark, small_source), [date(2025, 2, 28)], redo=True)
-    assert [old == new for old, new in zip(folders, stored.locations(SNAPSHOTS), strict=True)] == [True, False, True]
-    assert_same(stored.read(SNAPSHOTS), snapshots)
+    redone = mart_month_end_backfill(spark, small_source, target, date(2025, 2, 28), months=1, redo=True)
+    assert [folder in folders for folder in TableSet(spark, target).locations(SNAPSHOTS)] == [True, False, True]
+    assert_same(redone, snapshots)
 
 
 def test_the_quarantine_holds_rows_as_delivered_and_is_replaced_by_a_rerun(spark, tmp_path, small_source, target):
@@ -79,3 +71,12 @@ def test_the_quarantine_holds_rows_as_delivered_and_is_replaced_by_a_rerun(spark
     reload_with_quarantine(spark, small_source, target)
     stored = TableSet(spark, target)
     assert (stored.read(CUSTOMERS.name).count(), stored.read(quarantine_of(CUSTOMERS)).count()) == (3, 0)
+
+
+def test_every_row_of_a_very_common_id_is_set_aside_once(spark, tmp_path, large_table_plans):
+    count = 3 * ROWS_PER_SLICE
+    source = write_source(tmp_path, **with_rows(raw_transactions=[("n/a", f"S{n}", None, None) for n in range(count)]))
+    assert_rows(
+        reload_with_quarantine(spark, source).where("entity = 'transactions'").drop("entity"),
+        [("bad_value", 0), ("duplicate", 1), ("bad_key", count), ("loaded", 10)],
+    )

@@ -13,7 +13,6 @@ from submart.models.forecast import mrr_forecast
 from submart.models.snapshots import ATTEMPTS
 from submart.models.store import load_model
 from submart.schemas import ENTITIES
-from submart.sinks.tables import TableSet
 from tests.comparing import assert_same, rows_of, stated
 from tests.sources import write_source
 
@@ -94,7 +93,7 @@ def test_five_segments_explain_most_of_the_variance_and_can_be_assigned_again(sp
     assert set(rows.segment) == set(range(5))
     assert (unexplained**2).to_numpy().sum() < 0.25 * (scaled**2).to_numpy().sum()
 
-    saved = load_model(TableSet(spark, target), segments.MODEL)
+    saved = load_model(spark, target, segments.MODEL)
     profiles = segments.payment_profiles(read_ledger(spark, large_source, ATTEMPTS))
     assert_same(segments.assign(saved, profiles), result)
 
@@ -115,7 +114,7 @@ def test_the_churn_model_sees_nothing_after_its_cut_off_and_scores_again(spark,
     scores = churn.churn_scores(spark, sample_source, target).drop("churned")
     blind = known_by(sample_source, cut_off, tmp_path / "known")
     assert_same(churn.churn_scores(spark, blind).drop("churned"), scores)
-    saved = load_model(TableSet(spark, target), churn.MODEL)
+    saved = load_model(spark, target, churn.MODEL)
     assert_same(churn.score(saved, read_ledger(spark, blind, ATTEMPTS), cut_off), scores)
 
 
@@ -124,7 +123,7 @@ def test_the_spend_model_sees_nothing_after_its_cut_off_and_predicts_again(spark
     predictions = spend.future_spend_prediction(spark, sample_source, target).drop("actual_spend")
     blind = known_by(sample_source, cut_off, tmp_path / "known")
     assert_same(spend.future_spend_prediction(spark, blind).drop("actual_spend"), predictions)
-    saved = load_model(TableSet(spark, target), spend.MODEL)
+    saved = load_model(spark, target, spend.MODEL)
     assert_same(spend.predict(saved, read_ledger(spark, blind, ATTEMPTS), cut_off), predictions)
 
 
