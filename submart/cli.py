@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("--source", required=True, help="folder of the raw tables")
     run.add_argument("--target", help="folder of the job's stored tables (default: a new scratch folder)")
-    run.add_argument("--as-of", type=date.fromisoformat, help="reporting day (default: see submart.periods)")
+    run.add_argument("--as-of", type=date.fromisoformat, help="reporting day (default: today)")
     run.add_argument("--every", help="keep a stream running, with a batch at this interval ('1 minute')")
     run.add_argument("--files-per-batch", type=int, help="most files that a stream takes in one batch")
     run.add_argument("--months", type=int, help="number of month ends to backfill, up to the reporting day")
@@ -165,9 +165,12 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     offered = {name: getattr(arguments, name) for name in ("target", "as_of", "months", "redo")}
     offered["pace"] = pace if pace != Pace() else None
     options = {name: value for name, value in offered.items() if value is not None}
-    unknown = sorted(options.keys() - inspect.signature(query).parameters.keys())
+    accepted = inspect.signature(query).parameters
+    unknown = sorted(options.keys() - accepted.keys())
     if unknown:
         arguments.refuse(f"{arguments.query} takes no {' and no '.join(unknown)}")
+    if "as_of" in accepted:
+        options.setdefault("as_of", date.today())
     return _deliver(query(spark, arguments.source, **options), arguments)
 
 

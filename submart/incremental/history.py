@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.cleaning.tables import clean_customers, clean_records, clean_subscriptions
-from submart.functions.instants import BEFORE_ALL
-from submart.functions.money import or_zero, price_units, to_money
+from submart.functions.instants import BEFORE_ALL, utc_day
+from submart.functions.money import is_annual, monthly_units, or_zero, price_units, to_money
 from submart.incremental.records import typed_changes
 from submart.operators.as_of import as_of_join
-from submart.operators.compare import differences
+from submart.operators.compare import differences, side_by_side
 from submart.operators.dedupe import latest
 from submart.operators.joins import stacked
 from submart.operators.versions import versions
@@ -54,6 +54,31 @@ def record_changes(stored: TableSet, changes: DataFrame, entity: Entity) -> None
     stored.apply(HISTORY, differences(before, after, [key, "version"]))
 
 
+def change_digest(history: DataFrame) -> DataFrame:
+    """A change closes one version of a subscription, opens the next, or both. It is of the first kind that fits."""
+
+    def versions_at(bound: str) -> DataFrame:
+        terms = {"at": F.col(bound), "annual": is_annual(), "units": or_zero(monthly_units())}
+        return history.dropna(subset=bound).withColumns(terms).select("sub_id", "end_date", *terms)
+
+    before, after = F.col("before"), F.col("after")
+    kind = (
+        F.when(before.isNull(), "created")
+        .when(after.isNull(), "deleted")
+        .when(before["end_date"].isNull() & after["end_date"].isNotNull(), "cancelled")
+        .when(before["end_date"].isNotNull() & after["end_date"].isNull(), "reopened")
+        .when(before["annual"] != after["annual"], "plan_changed")
+        .when(before["units"] != after["units"], "repriced")
+        .otherwise("corrected")
+    )
+    price_change = or_zero(after["units"]) - or_zero(before["units"])
+    return (
+        side_by_side(versions_at("valid_to"), versions_at("valid_from"), ["sub_id", "at"])
+        .groupBy(utc_day("at").alias("change_date"), kind.alias("kind"))
+        .agg(F.count("*").alias("changes"), to_money(F.sum(price_change)).alias("monthly_price_change"))
+    )
+
+
 def spend_by_country_then(
     feed: DataFrame, subscriptions: DataFrame, customers: DataFrame, customer_changes: DataFrame
 ) -> DataFrame:
@@ -101,6 +126,14 @@ def customer_history(spark: SparkSession, source: str, target: str | None = None
     return _history(spark, source, target, CUSTOMERS)
 
 
+def subscription_change_digest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Each day's new, cancelled, repriced and otherwise changed subscriptions, without updates that alter nothing.
+
+    It brings the stored history up to date first, and may share its target with `subscription_history`.
+    """
+    return change_digest(subscription_history(spark, source, target))
+
+
 def spend_by_country_at_payment(spark: SparkSession, source: str) -> DataFrame:
     """The feed's payments by month and by the country that the customer had when each first arrived."""
     return spend_by_country_then(

@@ -1,4 +1,4 @@
-"""Default reporting days. Every job takes `as_of`, so that no result depends on the clock."""
+"""The queries' default reporting days. They are fixed, so that no result depends on the clock unasked."""
 
 from datetime import date
 

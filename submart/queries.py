@@ -69,6 +69,7 @@ _FUNCTIONS = (
     # Customers and subscriptions
     accounts.customer_summary,
     accounts.duplicate_customer_clusters,
+    accounts.company_lifetime_value,
     mart.sales_performance_by_country,
     retention.cohort_retention,
     retention.cohort_activation,
@@ -94,6 +95,7 @@ _FUNCTIONS = (
     transactions.merge_transaction_feed,
     history.customer_history,
     history.subscription_history,
+    history.subscription_change_digest,
     history.spend_by_country_at_payment,
     restatement.mrr_restatement,
     refresh.mart_incremental_refresh,

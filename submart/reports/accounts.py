@@ -14,6 +14,7 @@ from submart.functions.statuses import COUNT_NAMES
 from submart.operators.components import connected_components
 from submart.operators.joins import salted_join
 from submart.periods import EXTRACT_DAY
+from submart.reports.lifetime_value import customer_values
 from submart.runtime import materialize
 from submart.schemas import STATUSES
 
@@ -96,6 +97,22 @@ def duplicate_clusters(customers: DataFrame) -> DataFrame:
     )
 
 
+def split_companies(ledger: Ledger, as_of: date) -> DataFrame:
+    value = or_zero("value")
+    return (
+        duplicate_clusters(ledger.customers)
+        .where(F.col("cluster_size") > 1)
+        .join(customer_values(ledger, as_of), "customer_id", "left")
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            F.count_if(value > 0).alias("paying_accounts"),
+            to_money(F.sum(value)).alias("ltv"),
+            to_money(F.max(value)).alias("largest_account_ltv"),
+        )
+    )
+
+
 def customer_summary(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """One row per customer: subscriptions, payment record, and spend before and after refunds."""
     return summary(read_ledger(spark, source, STATUSES), as_of)
@@ -108,3 +125,8 @@ def duplicate_customer_clusters(spark: SparkSession, source: str) -> DataFrame:
     if at most one character is inserted, removed or replaced. A cluster is named after its lowest customer id.
     """
     return duplicate_clusters(clean_customers(spark, source))
+
+
+def company_lifetime_value(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
+    """The whole lifetime value of each company that has several accounts, beside the most that one of them shows."""
+    return split_companies(read_ledger(spark, source), as_of)
