@@ -26,7 +26,7 @@ def busy_keys(facts: DataFrame, on: Sequence[str], weight: str | None = None) ->
         .where(rows > ROWS_PER_SLICE)
         .orderBy(rows.desc(), *on)
         .limit(BUSY_KEYS)
-        .select(*on, F.least(F.ceil(rows / ROWS_PER_SLICE), F.lit(MAX_SLICES)).alias("_slices"))
+        .select(*on, F.least(F.ceil(rows / ROWS_PER_SLICE), F.lit(MAX_SLICES)).alias("slices"))
     )
 
 
@@ -47,12 +47,12 @@ def salted_join(
     """
     on = list(on)
     busy = F.broadcast(busy_keys(facts, on) if busy is None else busy)
-    slices = F.coalesce("_slices", F.lit(1))
+    slices = F.coalesce("slices", F.lit(1))
     unmatchable = reduce(lambda found, key: found | F.col(key).isNull(), on, F.lit(False))
     salt = F.pmod(F.xxhash64(*spread_by), F.when(unmatchable, MAX_SLICES).otherwise(slices))
     sliced = facts.join(busy, on, "left").withColumn("_slice", salt)
     copied = lookup.join(busy, on, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.drop("_slices").join(copied.drop("_slices"), [*on, "_slice"], how).drop("_slice")
+    return sliced.drop("slices").join(copied.drop("slices"), [*on, "_slice"], how).drop("_slice")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

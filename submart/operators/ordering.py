@@ -33,7 +33,7 @@ def with_best_before(
 ) -> DataFrame:
     """Add `best_before`: the highest, or else the lowest, non-null `value` in the key's earlier rows.
 
-    A null key has no earlier rows.
+    Rows that tie in `order` follow each other in any order. A null key has no earlier rows.
     """
     best, better, keys_in_order = (F.max, F.greatest, F.asc(key)) if highest else (F.min, F.least, F.desc(key))
     # With the key in front, a candidate beats those of all earlier keys, so one per range is enough to carry on.

@@ -18,9 +18,20 @@ from submart.cleaning.rows import typed
 from submart.cleaning.tables import CleanTables, clean_records, dedupe_transactions
 from submart.functions.ids import IdOrder
 from submart.functions.money import MONEY_TYPE, Basis
+from submart.operators.joins import busy_keys
 from submart.periods import EXTRACT_DAY
 from submart.plans.listings import in_listing_order, listing_of
-from submart.plans.warehouse import CLEAN_TABLES, DERIVED_TABLES, KEPT_TRANSACTIONS, LTV, MART, MRR, Draft, Warehouse
+from submart.plans.warehouse import (
+    BUSY_CUSTOMERS,
+    CLEAN_TABLES,
+    DERIVED_TABLES,
+    KEPT_TRANSACTIONS,
+    LTV,
+    MART,
+    MRR,
+    Draft,
+    Warehouse,
+)
 from submart.quality.blockers import LoadStopped, input_blockers, key_blockers, stop_on
 from submart.quality.issues import ISSUE_LOG, issue_log
 from submart.reports.lifetime_value import lifetime_value
@@ -111,11 +122,12 @@ def _clean_rows(raw: RawTables, plan: LoadPlan) -> dict[str, DataFrame]:
 
 def _derived_rows(tables: CleanTables, plan: LoadPlan, as_of: date) -> dict[str, DataFrame]:
     reports = {
+        BUSY_CUSTOMERS: lambda: busy_keys(tables.subscriptions, ["customer_id"]),
         ISSUE_LOG: lambda: issue_log(tables),
         MRR: lambda: in_listing_order(MRR, recurring_revenue(tables.subscriptions, as_of)),
         LTV: lambda: lifetime_value(Ledger.of(tables), plan.basis, as_of, ordered=True),
     }
-    return {name: reports[name]() for name in plan.derived}
+    return {name: reports[name]() for name in (BUSY_CUSTOMERS, *plan.derived)}
 
 
 def _listings(tables: CleanTables, issues: DataFrame, as_of: date) -> dict[str, DataFrame]:

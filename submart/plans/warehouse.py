@@ -28,6 +28,10 @@ KEPT_TRANSACTIONS, MART, MRR, LTV = "transactions_clean", "dm_sales_performance"
 CLEAN_TABLES = (CUSTOMERS.name, SUBSCRIPTIONS.name, KEPT_TRANSACTIONS)
 DERIVED_TABLES = (ISSUE_LOG, MRR, LTV)
 
+# The few customers with very many subscriptions, whose rows the view spreads over several tasks.
+BUSY_CUSTOMERS = "busy_customers"
+VIEW_SOURCES = (*CLEAN_TABLES, BUSY_CUSTOMERS)
+
 BUCKET_ORDER = {SUBSCRIPTIONS.name: ("sub_id",), KEPT_TRANSACTIONS: ("sub_id", "status", "tx_date")}
 
 
@@ -73,7 +77,7 @@ class Warehouse:
     def register(self, recreate: bool = False) -> None:
         """Point the catalog at the published tables and define the view; with `recreate`, drop them first."""
         stored = self.published()
-        names = [name for name in (*CLEAN_TABLES, *DERIVED_TABLES) if name in stored]
+        names = [name for name in (*VIEW_SOURCES, *DERIVED_TABLES) if name in stored]
         self.schema.create(self.target)
         if recreate:
             for name in (MART, *names, *map(bucketed, BUCKET_ORDER)):
@@ -84,7 +88,7 @@ class Warehouse:
             buckets = Buckets(stored.notes["buckets"], order)
             self.schema.point_table(bucketed(name), stored.schema(name), *stored.locations(name), buckets)
         today = f"DATE '{stored.notes['as_of']}'" if stored.notes["as_of"] else "current_date()"
-        sources = {name: self.schema.qualified(bucketed(name)) for name in CLEAN_TABLES}
+        sources = {name: self.schema.qualified(bucketed(name)) for name in VIEW_SOURCES}
         query = MART_VIEW.format(today=today, **sources)
         # The view comes last, so the release that it names is the one that the whole schema shows.
         self.schema.define_view(MART, query, target=self.target, release=str(stored.release))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from submart.cleaning.ledger import PAID_DAYS, Ledger, count_days, read_ledger
 from submart.cleaning.links import within_period
+from submart.operators.joins import MAX_SLICES
 from submart.periods import EXTRACT_DAY
 from submart.schemas import SUCCESS
 
@@ -14,20 +15,27 @@ DURATION, PAYMENTS = "subscription_duration_days", "total_successful_payments"
 MART_COLUMNS = ("sub_id", "company_name", "country", DURATION, PAYMENTS)
 
 # The same mart for the catalog, where a view has to be SQL. Transactions and subscriptions meet in their buckets,
-# without a shuffle. Both sides of the join on customers are shuffled, so adaptive execution splits a reseller's rows.
+# without a shuffle. The join on customers is salted as in `salted_join`, by stored `busy_keys`.
 MART_VIEW = f"""
 WITH paid AS (
     SELECT sub_id, count(*) AS payments
     FROM {{transactions_clean}} JOIN {{subscriptions}} USING (sub_id)
     WHERE status = '{SUCCESS}' AND tx_date BETWEEN start_date AND coalesce(end_date, tx_date)
     GROUP BY sub_id
+),
+sliced AS (
+    SELECT /*+ BROADCAST(busy) */ *,
+           pmod(xxhash64(sub_id), if(customer_id IS NULL, {MAX_SLICES}, coalesce(slices, 1))) AS slice
+    FROM {{subscriptions}} LEFT JOIN paid USING (sub_id) LEFT JOIN {{busy_customers}} busy USING (customer_id)
+),
+copied AS (
+    SELECT /*+ BROADCAST(busy) */ *, explode(sequence(0, coalesce(slices, 1) - 1)) AS slice
+    FROM {{customers}} LEFT JOIN {{busy_customers}} busy USING (customer_id)
 )
 SELECT sub_id, company_name, country,
        datediff(coalesce(end_date, {{today}}), start_date) AS {DURATION},
        coalesce(payments, 0) AS {PAYMENTS}
-FROM {{subscriptions}}
-LEFT JOIN paid USING (sub_id)
-LEFT JOIN {{customers}} USING (customer_id)
+FROM sliced LEFT JOIN copied USING (customer_id, slice)
 """
 
 

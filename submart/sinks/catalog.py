@@ -79,6 +79,8 @@ class Schema:
         An entry that declares other buckets than the files have would join wrongly, so that one is replaced.
         """
         name, place, existing = self.qualified(table), _literal(location), self.describe(table)
+        if existing and [column["name"] for column in existing["columns"]] != columns.names:
+            raise WrongTarget(f"{name} exists with other columns. Rebuild to replace it, or use another schema.")
         if existing.get("type") == "EXTERNAL" and existing.get("num_buckets") == (buckets and buckets.count):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
             return

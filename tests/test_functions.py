@@ -20,8 +20,8 @@ from tests.sources import frame, instant
 def test_only_real_days_in_the_one_format_are_readable(spark):
     readable = {" 2024-02-29  ": date(2024, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max}
     unreadable = [
-        *("2025-02-29", "2026-13-01", "0000-01-01", "2026", "2026-07", "2026-7-4", "+2026-07-04", "12026-07-04"),
-        *("2026-07-04T00", "2026-07-04 10:00", "\t2026-07-04", "2026-07-04\n", "２０２６-07-04", "", None),
+        "2025-02-29", "2026-13-01", "0000-01-01", "2026", "2026-07", "2026-7-4", "+2026-07-04", "12026-07-04",
+        "2026-07-04T00", "2026-07-04 10:00", "\t2026-07-04", "2026-07-04\n", "２０２６-07-04", "", None,
     ]
     expected = readable | dict.fromkeys(unreadable)
     texts = frame(spark, [(text,) for text in expected], "text string")

@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 
 from submart.cleaning.tables import clean_customers, clean_subscriptions
 from submart.operators.as_of import as_of_join
-from submart.plans.loads import dm_sales_performance
 from submart.queries import QUERIES
 from submart.reports.tenure import renewal_chains
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_rows, assert_same, plan_of, stated
 from tests.sources import instant, write_source
 
 PARTITIONS = 32
 
 BRINGING_A_KEY_TOGETHER = [
-    *("transactions_clean", "duplicate_transaction_audit", "dq_monthly_scorecard", "refund_matching"),
-    *("ltv_cash", "monthly_spend", "sales_performance_by_country", "mrr_by_country_plan", "mrr_movements"),
-    *("subscription_overlaps", "renewal_outcomes", "renewal_chains", "customer_active_spells"),
-    *("duplicate_customer_clusters", "spend_by_country_at_payment"),
+    "transactions_clean", "duplicate_transaction_audit", "dq_monthly_scorecard", "refund_matching",
+    "ltv_cash", "monthly_spend", "sales_performance_by_country", "mrr_by_country_plan", "mrr_movements",
+    "subscription_overlaps", "renewal_outcomes", "renewal_chains", "customer_active_spells",
+    "duplicate_customer_clusters", "spend_by_country_at_payment", "dm_sales_performance",
 ]
 
 
@@ -91,25 +90,17 @@ def test_shuffles_stay_balanced(spark, skewed_source, many_partitions, name):
     assert worst_imbalance(QUERIES[name](spark, skewed_source)) < 3
 
 
+@pytest.mark.parametrize("name", ["dm_sales_performance", "monthly_spend", "renewal_chains", "stream_dq_alerts"])
+def test_salt_changes_no_result(spark, skewed_source, large_table_plans, name):
+    assert_same(QUERIES[name](spark, skewed_source), stated(name, skewed_source))
+
+
 def test_the_as_of_join_splits_a_storm_of_one_key_at_one_instant(spark, many_partitions):
     storm = F.col("id") % 3 == 0
     rows = spark.range(90_000).withColumns({name: F.when(storm, 0).otherwise(F.col("id")) for name in ("key", "at")})
     assert worst_imbalance(as_of_join(rows, rows.withColumnRenamed("id", "event"), "key")) < 3
 
 
-def test_spark_can_split_the_resellers_rows_in_the_mart_view(spark, skewed_source, many_partitions, settings):
-    mart = dm_sales_performance(spark, skewed_source)
-    settings(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-        }
-    )
-    mart.toArrow()
-    assert "skew=true" in plan_of(mart)
-
-
 @pytest.mark.parametrize(
     ("name", "count"),
     [("transactions_clean", 1), ("failed_payment_recovery", 1), ("qa_success_count", 2), ("missed_billing_months", 2)],

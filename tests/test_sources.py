@@ -13,8 +13,8 @@ from tests.comparing import assert_rows, assert_same
 from tests.sources import deliver, write_source
 
 HARD_TEXTS = [
-    *(None, "", " ", '"', '""', '"quoted"', ",", "\\", '\\"', "#note", "null", "\\N", "﻿mark", "岚𝒜"),
-    *("\n", "\r", "a\r\nb", "\t", "a\x00b", " padded ", "customer_id", "x" * 50_000),
+    None, "", " ", '"', '""', '"quoted"', ",", "\\", '\\"', "#note", "null", "\\N", "\ufeffmark", "岚𝒜",
+    "\n", "\r", "a\r\nb", "\t", "a\x00b", " padded ", "customer_id", "x" * 50_000,
 ]
 
 

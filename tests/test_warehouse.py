@@ -9,7 +9,7 @@ from submart.plans.checks import run_checks
 from submart.plans.drills import interrupt_load, reload_stops_on_bad_delivery
 from submart.plans.listings import LISTING_ORDER, listing_of, transactions_ordered_listing
 from submart.plans.loads import REBUILD, RELOAD, dm_sales_performance, load
-from submart.plans.warehouse import CLEAN_TABLES, DERIVED_TABLES, KEPT_TRANSACTIONS, LTV, MART, MRR, Warehouse, bucketed
+from submart.plans.warehouse import DERIVED_TABLES, KEPT_TRANSACTIONS, LTV, MART, MRR, VIEW_SOURCES, Warehouse, bucketed
 from submart.quality import acceptance
 from submart.quality.blockers import LoadStopped
 from submart.quality.issues import ISSUE_LOG
@@ -54,7 +54,7 @@ def payments_of(warehouse: Warehouse, sub_id: str) -> int:
 
 def assert_untouched(warehouse: Warehouse) -> None:
     shown = {table.name for table in warehouse.spark.catalog.listTables(warehouse.schema.name)}
-    assert shown == {*CLEAN_TABLES, *map(bucketed, CLEAN_TABLES), *DERIVED_TABLES, MART}
+    assert shown == {*VIEW_SOURCES, *map(bucketed, VIEW_SOURCES), *DERIVED_TABLES, MART}
     assert warehouse.published().release == 1
     assert payments_of(warehouse, "F") == 1
 
@@ -127,11 +127,13 @@ def test_a_reload_keeps_the_tables_even_with_more_buckets_and_the_view_follows(s
     assert_rows(still_open.selectExpr(f"date_sub(current_date(), {DURATION})"), [(date(2025, 2, 3),)])
 
 
-def test_a_rebuild_replaces_whatever_the_schema_held_but_none_of_its_files(spark, tmp_path, target, raw_with):
+def test_only_a_rebuild_replaces_what_the_schema_held_and_it_removes_no_files(spark, tmp_path, target, raw_with):
     warehouse, old_files = Warehouse(spark, target), str(tmp_path / "old")
     warehouse.schema.create(warehouse.target)
     spark.range(3).write.saveAsTable(warehouse.schema.qualified("customers"), path=old_files)
     spark.sql(f"CREATE VIEW {warehouse.schema.qualified(MART)} AS SELECT 1 AS one")
+    with pytest.raises(WrongTarget, match="exists with other columns"):
+        load(warehouse, raw_with(), RELOAD, AS_OF)
 
     load(warehouse, raw_with(raw_transactions=[("9" * 30, *ANOTHER_PAYMENT[1:])]), REBUILD, AS_OF)
     assert warehouse.read("customers").columns == ["customer_id", "company_name", "country", "signup_date"]
