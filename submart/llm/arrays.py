@@ -3,6 +3,9 @@
 A batch is held as `data`, its values end to end, and `offsets`, where each value begins and the last one ends.
 """
 
+from collections.abc import Iterator
+from math import inf
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -106,3 +109,25 @@ def word_hashes(texts: pa.Array, byte_kinds: np.ndarray) -> tuple[np.ndarray, np
     is_word = kinds[starts] != 0
     lengths, starts = np.diff(starts, append=len(data))[is_word], starts[is_word]
     return span_hashes(data, starts, lengths), np.searchsorted(starts, offsets)
+
+
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every `width` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = best(values[:-step], values[step:]), covered + step
+    return values
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], column: str, longest: float = inf) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by a number so that none ends within a run of it, unless that has over `longest` rows."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        last_run = np.flatnonzero(opens_run(batch[column].to_numpy()))[-1]
+        ready = len(batch) if len(batch) - last_run > longest else last_run
+        held = [batch[ready:]] if ready < len(batch) else []
+        if ready:
+            yield batch[:ready]
+    yield from held

@@ -52,11 +52,11 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: function(batch for batch in batches if batch.num_rows), schema)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "left") -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
     """Join a stored table of narrow rows: by broadcast if it is counted to be small, and otherwise with salt."""
     if lookup.count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), on, how)
-    return salted_join(facts, lookup, [on], [spread_by], how)
+    return salted_join(facts, lookup, [on], spread_by, how)
 
 
 def with_number_in_class(rows: DataFrame, by: str, order: Column) -> DataFrame:

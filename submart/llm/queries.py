@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from submart.llm import packing, sharding, tokenization
 from submart.llm.exact_dedup import exact_duplicates
 from submart.llm.frames import text_or_empty
+from submart.llm.hamming_search import nearest_codes, with_sign_codes
+from submart.llm.main_text import extract_main_text
+from submart.llm.near_dedup import near_duplicates
+from submart.llm.quality import QualityClassifier, is_held_out
 from submart.llm.secret_scan import PATTERNS, RANDOM, find_secrets
+from submart.llm.substring_dedup import remove_repeats
 from submart.llm.tables import read_table
 from submart.llm.vocabulary import Vocabulary, tokenizer_file
 
+NEIGHBOURS = 10
+QUERY_EVERY = 100
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+ACCEPTED_SCORE = 0.3
 
 
 def secret_scan(spark: SparkSession, source: str) -> DataFrame:
@@ -37,6 +45,13 @@ def secret_scan(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def hamming_neighbours(spark: SparkSession, source: str, k: int = NEIGHBOURS) -> DataFrame:
+    """For every hundredth embedding, the nearest of all embeddings by the Hamming distance of their signs."""
+    embeddings = read_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_codes(with_sign_codes(embeddings, "embedding"), with_sign_codes(queries, "embedding"), k)
+
+
 def balanced_shards(spark: SparkSession, source: str, shards: int = SHARDS) -> DataFrame:
     """Each document's shard and slot, with equal texts together and nearly equal bytes in every shard."""
     measured = read_table(spark, source, "documents").select(
@@ -80,6 +95,42 @@ def sequence_packing(spark: SparkSession, source: str, vocabulary_path: str | No
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def quality_classifier(spark: SparkSession, docs: DataFrame, source: str) -> QualityClassifier:
+    """The classifier for these documents, which has seen the source's labels except the held-out ones."""
+    return QualityClassifier.fit(docs, read_table(spark, source, "labels").where(~is_held_out()))
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be good, whether that is enough to keep it, and whether its label was held out."""
+    docs = read_table(spark, source, "documents")
+    scored = quality_classifier(spark, docs, source).score(docs)
+    predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, source: str) -> DataFrame:
+    """The article of each web page, without what its host repeats and without the furniture around it."""
+    return extract_main_text(read_table(spark, source, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "n_repeated_blocks"
+    )
+
+
+def near_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near copies, linked by sharing three quarters of their five-word shingles."""
+    return near_duplicates(read_table(spark, source, "documents")).drop("row_key")
+
+
 def exact_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of copies, whatever their case, of which the one with the largest id stays."""
     return exact_duplicates(read_table(spark, source, "documents"), keep="largest").drop("row_key")
+
+
+def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, with a digest of what is left."""
+    return remove_repeats(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
