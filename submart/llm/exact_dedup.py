@@ -44,8 +44,9 @@ def exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     texts = docs.select(row_key().alias("row_key"), text_or_empty().alias("content"))
     in_order = (
         with_computed(texts, "content", "binary", lambda text: pc.ascii_lower(text).cast(pa.binary()), "content")
-        .repartitionByRange(F.substring("content", 1, SPLITTER_BYTES), F.xxhash64("content"), "row_key")
-        .sortWithinPartitions("content", preferred("row_key.doc_id"), "row_key")
+        .withColumns({"head": F.substring("content", 1, SPLITTER_BYTES), "hash": F.xxhash64("content")})
+        .repartitionByRange("head", "hash", "row_key")
+        .sortWithinPartitions("head", "hash", "content", preferred("row_key.doc_id"), "row_key")
         .withColumn("place", F.monotonically_increasing_id())
     )
     members = stored(map_partitions(in_order, _compare_neighbours, _RUN_MEMBERS))
