@@ -62,13 +62,13 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, spread_by: Sequenc
 def with_number_in_class(rows: DataFrame, by: str, order: Column) -> DataFrame:
     """Add `number`, gapless from 0 within each value of `by`, of which there must be boundedly many.
 
-    `order` is a hash of the row. It cuts each class into slices in proportion to its size, which are numbered side by
-    side. What is broadcast has a row per class and a few per shuffle partition. `rows` is read three times.
+    `order` is a 64-bit hash of the row. Its range cuts each class into slices in proportion to its size, which are
+    numbered side by side. What is broadcast has a few rows per class and shuffle partition. `rows` is read three times.
     """
     wanted = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
     classes = rows.groupBy(by).count().select(by, F.ceil(share * wanted).alias("_slices"))
-    sliced = rows.join(F.broadcast(classes), by).withColumn("_slice", F.pmod(order, "_slices"))
+    sliced = rows.join(F.broadcast(classes), by).withColumn("_slice", F.floor(order / 2.0**64 * F.col("_slices")))
     so_far = F.sum("count").over(Window.partitionBy(by).orderBy("_slice"))
     slices = sliced.groupBy(by, "_slice").count().select(by, "_slice", (so_far - F.col("count")).alias("_before"))
     number = F.col("_before") + F.row_number().over(Window.partitionBy(by, "_slice").orderBy(order)) - 1

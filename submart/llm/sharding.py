@@ -79,14 +79,18 @@ def deal(heap: list[tuple[int, int]], size: int, count: int) -> Counter[int]:
 
 
 def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
-    """Each `group` with its `shard`. A size that many groups have is dealt range by range."""
-    sizes = groups.groupBy(RANGE, "size").count().repartition(1).sortWithinPartitions(F.desc("size"), RANGE)
-    schema = f"{RANGE} int, size long, quotas array<struct<shard:int,last:long>>"
-    quotas = map_partitions(sizes, partial(_schedule, shards), schema)
-    number = F.row_number().over(Window.partitionBy(RANGE, "size").orderBy("group"))
-    open_quotas = F.filter("quotas", lambda quota: quota["last"] >= F.col("number"))
-    numbered = groups.withColumn("number", number).join(quotas, [RANGE, "size"])
-    return numbered.select("group", open_quotas[0]["shard"].alias("shard"))
+    """Each `group` with its `shard`. The groups of a very common size are numbered range by range."""
+    cells = groups.groupBy(RANGE, "size").count()
+    sizes = cells.groupBy("size").agg(F.sum("count").alias("count")).repartition(1).sortWithinPartitions(F.desc("size"))
+    quotas = map_partitions(sizes, partial(_schedule, shards), "size long, quotas array<struct<shard:int,last:long>>")
+    before = F.sum("count").over(Window.partitionBy("size").orderBy(RANGE)) - F.col("count")
+    in_cell = F.row_number().over(Window.partitionBy(RANGE, "size").orderBy("group"))
+    open_quotas = F.filter("quotas", lambda quota: quota["last"] >= F.col("before") + F.col("in_cell"))
+    return (
+        groups.withColumn("in_cell", in_cell)
+        .join(cells.withColumn("before", before).join(quotas, "size"), [RANGE, "size"])
+        .select("group", open_quotas[0]["shard"].alias("shard"))
+    )
 
 
 def _schedule(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,4 +102,4 @@ def _schedule(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         for size, count in zip(batch["size"].to_pylist(), batch["count"].to_pylist()):
             last = 0
             quotas.append([(shard, last := last + taken) for shard, taken in deal(heap, size, count).items()])
-        yield record_batch(**{RANGE: batch[RANGE]}, size=batch["size"], quotas=pa.array(quotas, quota_lists))
+        yield record_batch(size=batch["size"], quotas=pa.array(quotas, quota_lists))
