@@ -76,12 +76,20 @@ def _scored(model: PipelineModel, customers: DataFrame) -> DataFrame:
     return model.transform(customers).withColumn("score", F.round("score", 6))
 
 
-def churn_scores(spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY) -> DataFrame:
+def churn_scores(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = EXTRACT_DAY,
+    training_periods: int = TRAINING_PERIODS,
+) -> DataFrame:
     """Train and save the churn model as of half a year ago; show its scores beside who has left since.
 
-    The customers are those with a running subscription at that cut-off. One has left if none runs on `as_of`.
+    The customers are those with a running subscription at that cut-off. One has left if none runs on `as_of`. The
+    classifier learns from the outcomes of the `training_periods` half years before the cut-off. More of them give it
+    more examples, but tie the level of its scores to the churn of earlier times.
     """
-    periods = periods_before(as_of, HORIZON_MONTHS, 1 + TRAINING_PERIODS)
+    periods = periods_before(as_of, HORIZON_MONTHS, 1 + training_periods)
     rows = materialize(examples(read_ledger(spark, source, ATTEMPTS), periods))
     held_out = F.col("day") == periods[0].day
     model = train(rows.where(~held_out))

@@ -1,8 +1,8 @@
 """Recurring revenue per country, six months ahead.
 
-A small country's own trend is mostly noise. So one regression over all countries' recent history
+A small country's own trend is mostly noise. So one regression over all countries' whole history
 learns how much of the coming change follows from a country's level, which is the growth they share,
-and how much from its own slope over the past year.
+and how much from its own slope over the past year. Growth slows as a business ages, so recent months weigh more.
 """
 
 from datetime import date
@@ -24,7 +24,7 @@ from submart.runtime import literal_rows, materialize
 
 HORIZON_MONTHS = 6
 SLOPE_MONTHS = 12
-TRAINING_MONTHS = 18
+HALF_LIFE_MONTHS = 4
 FEATURES = ["shared_growth", "own_trend"]
 
 
@@ -43,16 +43,17 @@ def outlooks(history: DataFrame) -> DataFrame:
     )
 
 
-def backtest(subscriptions: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+def backtest(subscriptions: DataFrame, customers: DataFrame, as_of: date, half_life: float) -> DataFrame:
     last_month = month_number(as_of)
     cut_off = last_month - HORIZON_MONTHS
     spans = active_spans(with_customer(subscriptions, customers), as_of)
     rows = materialize(outlooks(monthly_totals(spans, ["country"], ["units"], through=last_month)))
 
-    examples = rows.where((F.col("origin") >= cut_off - TRAINING_MONTHS) & (F.col("month") <= cut_off)).select(
+    recency = F.pow(0.5, (cut_off - F.col("month")) / half_life)
+    examples = rows.where(F.col("month") <= cut_off).select(
         *FEATURES,
         (F.col("later") / UNITS_PER_WHOLE - F.col("level")).alias("label"),
-        (1 / (1 + F.abs("level"))).alias("weight"),
+        (recency / (1 + F.abs("level"))).alias("weight"),
     )
     # Two imagined months keep the fit defined on any history: they say that a country's trend continues.
     prior = literal_rows(rows.sparkSession, [(1.0, 0.0, 0.0, 1.0), (0.0, 1.0, 1.0, 1.0)], examples.schema)
@@ -67,6 +68,11 @@ def backtest(subscriptions: DataFrame, customers: DataFrame, as_of: date) -> Dat
     )
 
 
-def mrr_forecast(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Each country's recurring revenue as forecast half a year ago, beside what it turned out to be."""
-    return backtest(clean_subscriptions(spark, source), clean_customers(spark, source), as_of)
+def mrr_forecast(
+    spark: SparkSession, source: str, as_of: date = EXTRACT_DAY, half_life: float = HALF_LIFE_MONTHS
+) -> DataFrame:
+    """Each country's recurring revenue as forecast half a year ago, beside what it turned out to be.
+
+    Every earlier month is learned from, with a weight that halves every `half_life` months.
+    """
+    return backtest(clean_subscriptions(spark, source), clean_customers(spark, source), as_of, half_life)

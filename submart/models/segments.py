@@ -2,9 +2,11 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from submart.runtime import concurrently, materialize
 MODEL = "segment_model"
 SEGMENTS = 5
 SEEDS = range(6)
+# In standard deviations: a centre that moves less than this stands still.
+TOLERANCE = 0.002
+# Figures are rounded, so that the order in which Spark adds up the customers does not show.
+DIGITS = 6
 
 # The features, with the width of a grid cell along each. Two are logarithms and one is a share, so
 # the number of cells stays bounded however many customers there are.
@@ -53,20 +59,43 @@ def payment_profiles(ledger: Ledger) -> DataFrame:
 
 
 def train(profiles: DataFrame) -> PipelineModel:
-    """K-means on grid cells weighted by their customers, from several starts.
-
-    The iterations then cost the same at any scale, and the sorted cells make every run start alike.
-    """
-    assembler = VectorAssembler(inputCols=list(CELL_WIDTHS), outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
-    scaling = scaler.fit(assembler.transform(profiles))
-    centres = ((F.round(F.col(name) / width) * width).alias(name) for name, width in CELL_WIDTHS.items())
-    cells = profiles.groupBy(*centres).count().repartition(1).sortWithinPartitions(*CELL_WIDTHS)
-    cells = materialize(scaling.transform(assembler.transform(cells))).coalesce(1)
+    """K-means over all customers. The model holds the scaling, and the centres as the statement that applies them."""
+    statistics = (F.round(figure(name), DIGITS) for name in CELL_WIDTHS for figure in (F.avg, F.stddev_pop))
+    means, deviations = np.reshape(profiles.agg(*statistics).first(), (-1, 2)).T
+    scaled = (f"({name} - {mean}D) / {spread or 1.0}D" for name, mean, spread in zip(CELL_WIDTHS, means, deviations))
+    scaling = SQLTransformer(statement=f"SELECT *, array({', '.join(scaled)}) AS point FROM __THIS__")
+    centres = _refined(scaling.transform(profiles), _starting_centres(profiles, scaling))
+    return PipelineModel([scaling, SQLTransformer(statement=f"SELECT *, {_nearest(centres)} AS segment FROM __THIS__")])
+
+
+def _starting_centres(profiles: DataFrame, scaling: SQLTransformer) -> np.ndarray:
+    """The best of several runs on grid cells, weighted by their customers. Sorted cells make every run start alike."""
+    rounded = ((F.round(F.col(name) / width) * width).alias(name) for name, width in CELL_WIDTHS.items())
+    cells = profiles.groupBy(*rounded).count().repartition(1).sortWithinPartitions(*CELL_WIDTHS)
+    features = array_to_vector(F.col("point")).alias("features")
+    cells = materialize(scaling.transform(cells).select(features, "count")).coalesce(1)
     # The default solver fails if there are fewer cells than segments.
-    k_means = partial(KMeans, k=SEGMENTS, weightCol="count", predictionCol="segment", tol=1e-2, solver="row")
+    k_means = partial(KMeans, k=SEGMENTS, weightCol="count", tol=1e-2, solver="row")
     fitted = concurrently(profiles.sparkSession, *(partial(k_means(seed=seed).fit, cells) for seed in SEEDS))
-    return PipelineModel([assembler, scaling, min(fitted, key=lambda model: round(model.summary.trainingCost, 3))])
+    return np.round(min(fitted, key=lambda model: round(model.summary.trainingCost, 3)).clusterCenters(), DIGITS)
+
+
+def _refined(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its customers, one aggregation at a time, until they all stand still."""
+    means = [F.round(F.avg(F.col("point")[axis]), DIGITS) for axis in range(len(CELL_WIDTHS))]
+    while True:
+        moved = centres.copy()
+        for segment, *mean in points.groupBy(F.expr(_nearest(centres))).agg(*means).collect():
+            moved[segment] = mean
+        if np.abs(moved - centres).max() < TOLERANCE:
+            return moved
+        centres = moved
+
+
+def _nearest(centres: np.ndarray) -> str:
+    squares = (" + ".join(f"pow(point[{axis}] - {at}D, 2)" for axis, at in enumerate(centre)) for centre in centres)
+    distances = f"array({', '.join(squares)})"
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
 def assign(model: PipelineModel, profiles: DataFrame) -> DataFrame:

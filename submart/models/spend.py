@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from submart.cleaning.ledger import PAID_DAYS, Ledger, read_ledger
 from submart.functions.money import UNITS_PER_WHOLE, is_annual, monthly_units, price_units, to_money
+from submart.functions.months import month_number, month_of
 from submart.models.snapshots import ATTEMPTS, Period, count_between, periods_before, snapshots
 from submart.models.store import save_model
 from submart.periods import EXTRACT_DAY
@@ -22,6 +23,8 @@ from submart.runtime import literal_rows, materialize
 
 MODEL = "spend_model"
 HORIZON_MONTHS = 12
+# What a year weighs in the fit, relative to the year after it.
+YEARLY_DISCOUNT = 0.5
 
 
 def _features() -> dict[str, Column]:
@@ -63,11 +66,21 @@ def examples(ledger: Ledger, periods: Sequence[Period]) -> DataFrame:
     )
 
 
-def train(past: DataFrame) -> PipelineModel:
+def years_with_payments(ledger: Ledger, as_of: date) -> list[Period]:
+    """The year through `as_of`, and then every earlier one in which anybody paid. The calendar bounds their number."""
+    age = F.floor((month_number(as_of) - month_of("paid")) / HORIZON_MONTHS).alias("age")
+    ages = ledger.attempts.select(F.explode(PAID_DAYS).alias("paid")).select(age).where("age > 0").distinct()
+    wanted = [0, *sorted(row.age for row in ages.collect())]
+    periods = periods_before(as_of, HORIZON_MONTHS, min(wanted[-1] + 1, as_of.year - 1))
+    return [periods[age] for age in wanted if age < len(periods)]
+
+
+def train(past: DataFrame, cut_off: date) -> PipelineModel:
     """Errors grow with a customer's size, so each is weighted by its inverse, or a reseller would decide the fit."""
     names = list(_features())
     size, label = sum(F.abs(name) for name in names), F.col("actual_units") / UNITS_PER_WHOLE
-    labelled = past.where(size > 0).select(*names, label.alias("label"), (1 / size).alias("weight"))
+    recency = F.pow(YEARLY_DISCOUNT, (month_number(cut_off) - month_of("day")) / HORIZON_MONTHS - 1)
+    labelled = past.where(size > 0).select(*names, label.alias("label"), (recency / size).alias("weight"))
     # A prior of one customer per feature keeps the fit defined on any history: billing continues, and
     # the other features say nothing.
     prior = [(*(float(name == own) for name in names), float(own.endswith("billing")), 1.0) for own in names]
@@ -94,10 +107,14 @@ def _predicted(model: PipelineModel, customers: DataFrame) -> DataFrame:
 def future_spend_prediction(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
 ) -> DataFrame:
-    """Train and save the spend model as of a year ago; show its predictions beside what was spent since."""
-    periods = periods_before(as_of, HORIZON_MONTHS, 2)
-    rows = materialize(examples(read_ledger(spark, source, ATTEMPTS), periods))
+    """Train and save the spend model as of a year ago; show its predictions beside what was spent since.
+
+    It learns from every complete year before that cut-off, the later ones weighing more.
+    """
+    ledger = read_ledger(spark, source, ATTEMPTS).materialized()
+    periods = years_with_payments(ledger, as_of)
+    rows = materialize(examples(ledger, periods))
     held_out = F.col("day") == periods[0].day
-    model = train(rows.where(~held_out))
+    model = train(rows.where(~held_out), periods[0].day)
     save_model(spark, target, MODEL, model)
     return _predicted(model, rows.where(held_out))
