@@ -5,8 +5,9 @@ WITH versions AS (
 changes AS (
     SELECT a.valid_from AS changed_at, a.monthly_12 - coalesce(b.monthly_12, 0) AS change_12,
            CASE WHEN b.sub_id IS NULL THEN 'created'
-                WHEN b.end_date IS NULL AND a.end_date IS NOT NULL THEN 'cancelled'
+                WHEN a.end_date < coalesce(b.end_date, 'infinity') THEN 'cancelled'
                 WHEN b.end_date IS NOT NULL AND a.end_date IS NULL THEN 'reopened'
+                WHEN a.end_date > b.end_date THEN 'extended'
                 WHEN a.annual <> b.annual THEN 'plan_changed'
                 WHEN a.monthly_12 <> b.monthly_12 THEN 'repriced'
                 ELSE 'corrected'

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from submart.cleaning.ledger import FAILED_DAYS, PAID_DAYS, Ledger, read_ledger
+from submart.cleaning.ledger import FAILED_DAYS, PAID_DAYS, REFUND_DAYS, Ledger, read_ledger
 from submart.cleaning.links import within_period
 from submart.cleaning.tables import clean_subscriptions
 from submart.functions.cycles import billed_plan, due_date, due_dates_through
@@ -13,12 +13,14 @@ from submart.functions.money import is_annual, monthly_units, or_zero, price_uni
 from submart.functions.months import first_day, month_number, month_of, whole_months
 from submart.operators.spans import monthly_totals
 from submart.periods import EXTRACT_DAY
-from submart.schemas import FAILED, MONTHLY, SUCCESS
+from submart.schemas import FAILED, MONTHLY, REFUNDED, SUCCESS
 
 # The bands of an ageing report, each with the most days overdue that it holds.
 AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
 OLDEST_BAND = "over 90"
 
+DEFERRAL_MOVEMENTS = ("billed", "recognised", "released_by_refunds")
+
 
 def missed_periods(ledger: Ledger, as_of: date) -> DataFrame:
     """Billing periods are numbered from the start date, so that an attempt finds its own by arithmetic.
@@ -49,22 +51,20 @@ def missed_periods(ledger: Ledger, as_of: date) -> DataFrame:
 
 
 def arrears(ledger: Ledger, as_of: date) -> DataFrame:
-    """A subscription owes the due dates that follow its latest payment within its period."""
-    today, last_paid, days = F.lit(as_of), F.col("last_paid"), F.col("days_overdue")
-    paid_so_far = F.filter(PAID_DAYS, lambda day: day.between(F.col("start_date"), today))
+    """Each payment within the period settles one invoice, the oldest open one. The debt is as old as the next."""
+    today, days = F.lit(as_of), F.col("days_overdue")
     bands = (F.when(days <= most, name) for name, most in AGE_BANDS.items())
     return (
         ledger.histories()
         .where(within_period(today))
-        .withColumn("last_paid", F.array_max(paid_so_far))
-        .withColumn("settled", F.when(last_paid.isNull(), 0).otherwise(due_dates_through(last_paid)))
-        .withColumn("days_overdue", F.datediff(today, due_date(F.col("settled"))))
-        .where(days >= 0)
-        .withColumn("open_invoices", due_dates_through(today) - F.col("settled"))
+        .withColumn("paid", F.filter(PAID_DAYS, lambda day: day.between(F.col("start_date"), today)))
+        .withColumn("open_invoices", due_dates_through(today) - F.size("paid"))
+        .where(F.col("open_invoices") > 0)
+        .withColumn("days_overdue", F.datediff(today, due_date(F.size("paid"))))
         .select(
             "sub_id",
             "customer_id",
-            last_paid,
+            F.array_max("paid").alias("last_paid"),
             days,
             F.coalesce(*bands, F.lit(OLDEST_BAND)).alias("age_band"),
             "open_invoices",
@@ -85,24 +85,42 @@ def coming_invoices(subscriptions: DataFrame, as_of: date, months: int = 12) ->
 
 
 def deferral(ledger: Ledger, as_of: date) -> DataFrame:
-    """An annual payment is earned in twelve equal parts, beginning with the month in which it was made."""
-    payments = (
+    """An annual payment is earned in twelve equal parts, beginning with the month in which it was made.
+
+    A refund belongs to the latest payment on or before its day, and releases the parts from its own month on. Takes a
+    ledger of successes and refunds.
+    """
+    day, month, part, earned = F.col("day"), F.col("month"), F.col("part"), F.col("earned")
+    next_payment = F.array_min(F.filter(PAID_DAYS, lambda paid: paid > day))
+    next_refund = F.array_min(F.filter(REFUND_DAYS, lambda refund: refund >= day))
+    own_refund = F.when(next_payment.isNull() | (next_refund < next_payment), next_refund)
+
+    def span(first: Column, last: Column, **units: Column) -> Column:
+        figures = (units.get(name, F.lit(0)).alias(name) for name in DEFERRAL_MOVEMENTS)
+        return F.struct(first.alias("first_month"), last.alias("last_month"), *figures)
+
+    movements = F.array(
+        span(month, month, billed=part * 12),
+        span(month, month + earned - 1, recognised=part),
+        span(month + earned, month + earned, released_by_refunds=part * (12 - earned)),
+    )
+    spans = (
         ledger.histories()
         .where(is_annual())
-        .select(monthly_units().alias("part"), F.explode(PAID_DAYS).alias("day"))
-        .where(F.col("day") <= as_of)
-        .withColumns({"first_month": month_of("day"), "last_month": month_of("day")})
+        .withColumn("day", F.explode(PAID_DAYS))
+        .where(day <= as_of)
+        .withColumns({"month": month_of(day), "part": monthly_units()})
+        .withColumn("earned", F.least(month_of(own_refund) - month, F.lit(12)))
+        .select(F.inline(movements))
     )
-    in_time, change = Window.orderBy("month"), F.col("billed") - F.col("recognised")
+    change = F.col("billed") - F.col("recognised") - F.col("released_by_refunds")
     return (
-        monthly_totals(payments, [], ["part"], through=month_number(as_of))
-        .withColumns({"billed": F.col("part") * 12, "recognised": F.sum("part").over(in_time.rowsBetween(-11, 0))})
-        .withColumn("closing", F.sum(change).over(in_time))
+        monthly_totals(spans, [], DEFERRAL_MOVEMENTS, through=month_number(as_of))
+        .withColumn("closing", F.sum(change).over(Window.orderBy(month)))
         .select(
-            first_day("month").alias("month_start"),
+            first_day(month).alias("month_start"),
             to_money(F.col("closing") - change).alias("opening_balance"),
-            to_money("billed").alias("billed"),
-            to_money("recognised").alias("recognised"),
+            *(to_money(name).alias(name) for name in DEFERRAL_MOVEMENTS),
             to_money("closing").alias("closing_balance"),
         )
     )
@@ -118,7 +136,7 @@ def missed_billing_months(spark: SparkSession, source: str, as_of: date = EXTRAC
 
 
 def arrears_ageing(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Running subscriptions that have not paid since their last due date: for how long, and how much is owed."""
+    """Running subscriptions with fewer payments than due dates: since when they are behind, and what they owe."""
     return arrears(read_ledger(spark, source), as_of)
 
 
@@ -128,5 +146,5 @@ def billing_schedule(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY
 
 
 def deferred_revenue(spark: SparkSession, source: str, as_of: date = EXTRACT_DAY) -> DataFrame:
-    """Cash from annual plans that is not earned yet, rolled forward from month to month."""
-    return deferral(read_ledger(spark, source), as_of)
+    """Cash from annual plans that is not earned yet, rolled forward from month to month, less what was refunded."""
+    return deferral(read_ledger(spark, source, (SUCCESS, REFUNDED)), as_of)
