@@ -63,11 +63,6 @@ class Ledger:
         """`histories` with the customers' columns. `figures` are worked out first, so the days need not travel."""
         return with_customer(self.histories().withColumns(figures), self.customers, count_in=self.subscriptions)
 
-    def restricted_to(self, rows: DataFrame) -> Self:
-        """Only the subscriptions whose id is among `rows`."""
-        subscriptions = self.subscriptions.join(rows, "sub_id", "left_semi")
-        return type(self)(self.customers, subscriptions, self.attempts.join(rows, "sub_id", "left_semi"))
-
     def materialized(self) -> Self:
         """The same ledger, computed once for several reports."""
         steps = (partial(materialize, frame) for frame in (self.customers, self.subscriptions, self.attempts))

@@ -1,5 +1,5 @@
 """Keeping stored tables current from the change logs and the feed, instead of reloading them.
 
-Each job seeds an empty target from the extract, writes only the rows that the deliveries change, and
-publishes all its tables together. Delivering the same rows again, or late, changes nothing.
+Each job seeds an empty target from the extract, reads only the files that are new to it, writes only the rows that
+these change, and publishes all its tables together. Delivering the same rows again, or late, changes nothing.
 """

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from submart.cleaning.tables import clean_customers, clean_records, clean_subscriptions
 from submart.functions.instants import BEFORE_ALL, utc_day
 from submart.functions.money import is_annual, monthly_units, or_zero, price_units, to_money
+from submart.incremental.arrivals import take_new_deliveries
 from submart.incremental.records import typed_changes
 from submart.operators.as_of import as_of_join
 from submart.operators.compare import differences, side_by_side
@@ -30,7 +31,7 @@ def seed_history(stored: TableSet, records: DataFrame, entity: Entity) -> None:
         never.alias("valid_from"),
         never.alias("valid_to"),
     )
-    stored.write(HISTORY, first_versions, key=[entity.id_column, "version"])
+    stored.write(HISTORY, first_versions, key=[entity.id_column, "version"], by_key=True)
 
 
 def record_changes(stored: TableSet, changes: DataFrame, entity: Entity) -> None:
@@ -41,17 +42,22 @@ def record_changes(stored: TableSet, changes: DataFrame, entity: Entity) -> None
     key, values = entity.id_column, F.struct(*entity.value_columns)
     instant = [key, "changed_at"]
     delivered = typed_changes(changes, entity).select(
-        *instant, "change_id", F.when(~F.col("deleted"), values).alias("state")
+        *instant, "change_id", F.when(~F.col("deleted"), values).alias("state"), F.lit(False).alias("known")
     )
     earlier = [stored.read_matching(EVENTS, delivered, [key])] if EVENTS in stored else []
+    both = stacked([delivered, *earlier]).fillna({"known": True})
     events, before = concurrently(
         stored.spark,
-        lambda: stored.upsert(EVENTS, latest(stacked([delivered, *earlier]), instant, ["change_id"]), instant),
+        lambda: materialize(latest(both, instant, ["change_id", "known"])),
         lambda: materialize(stored.read_matching(HISTORY, delivered, [key])),
     )
     extract = before.where(F.col("valid_from").isNull()).select(key, values.alias("state"))
     after = versions(stacked([events.select(*instant, "state"), extract]), key)
-    stored.apply(HISTORY, differences(before, after, [key, "version"]))
+    concurrently(
+        stored.spark,
+        lambda: stored.upsert(EVENTS, events.where(~F.col("known")).drop("known"), instant, by_key=True),
+        lambda: stored.apply(HISTORY, differences(before, after, [key, "version"])),
+    )
 
 
 def change_digest(history: DataFrame) -> DataFrame:
@@ -62,11 +68,13 @@ def change_digest(history: DataFrame) -> DataFrame:
         return history.dropna(subset=bound).withColumns(terms).select("sub_id", "end_date", *terms)
 
     before, after = F.col("before"), F.col("after")
+    old_end, new_end = before["end_date"], after["end_date"]
     kind = (
         F.when(before.isNull(), "created")
         .when(after.isNull(), "deleted")
-        .when(before["end_date"].isNull() & after["end_date"].isNotNull(), "cancelled")
-        .when(before["end_date"].isNotNull() & after["end_date"].isNull(), "reopened")
+        .when((old_end.isNull() & new_end.isNotNull()) | (new_end < old_end), "cancelled")
+        .when(old_end.isNotNull() & new_end.isNull(), "reopened")
+        .when(new_end > old_end, "extended")
         .when(before["annual"] != after["annual"], "plan_changed")
         .when(before["units"] != after["units"], "repriced")
         .otherwise("corrected")
@@ -108,7 +116,7 @@ def _history(spark: SparkSession, source: str, target: str | None, entity: Entit
     with stored.next_release():
         if HISTORY not in stored:
             seed_history(stored, clean_records(read_extract(spark, source, entity), entity), entity)
-        record_changes(stored, read_deliveries(spark, source, entity), entity)
+        record_changes(stored, take_new_deliveries(stored, source, entity), entity)
     return stored.read(HISTORY)
 
 
@@ -129,7 +137,8 @@ def customer_history(spark: SparkSession, source: str, target: str | None = None
 def subscription_change_digest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Each day's new, cancelled, repriced and otherwise changed subscriptions, without updates that alter nothing.
 
-    It brings the stored history up to date first, and may share its target with `subscription_history`.
+    A subscription is cancelled when it gets an end or its end is brought forward. The stored history is brought up to
+    date first, in a target that may be shared with `subscription_history`.
     """
     return change_digest(subscription_history(spark, source, target))
 

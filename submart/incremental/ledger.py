@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from submart.cleaning.ledger import PAID_DAYS, Ledger, attempt_days, read_ledger
 from submart.cleaning.rows import typed
-from submart.incremental.records import current_records, seed_records
+from submart.incremental.records import current_records, current_records_among, seed_records
 from submart.runtime import concurrently, materialize
 from submart.schemas import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS
 from submart.sinks.tables import TableSet
@@ -21,12 +21,8 @@ def open_ledger(stored: TableSet, source: str) -> Ledger:
             stored.spark,
             lambda: seed_records(stored, extract.customers, CUSTOMERS),
             lambda: seed_records(stored, extract.subscriptions, SUBSCRIPTIONS),
-            lambda: stored.write(PAYMENT_DAYS, extract.attempts.dropna(subset="sub_id"), key=["sub_id"]),
+            lambda: stored.write(PAYMENT_DAYS, extract.attempts.dropna(subset="sub_id"), key=["sub_id"], by_key=True),
         )
-    return stored_ledger(stored)
-
-
-def stored_ledger(stored: TableSet) -> Ledger:
     return Ledger(current_records(stored, CUSTOMERS), current_records(stored, SUBSCRIPTIONS), stored.read(PAYMENT_DAYS))
 
 
@@ -44,7 +40,15 @@ def record_payments(stored: TableSet, feed: DataFrame) -> DataFrame:
 
 def ledger_of_new_payments(stored: TableSet, feed: DataFrame) -> Ledger:
     """Record the feed's payments, and return a ledger of only the new ones, their subscriptions and customers."""
-    ledger, added = stored_ledger(stored), record_payments(stored, feed)
-    subscriptions = materialize(ledger.subscriptions.join(added, "sub_id", "left_semi"))
-    payers = ledger.customers.join(subscriptions.select("customer_id").distinct(), "customer_id", "left_semi")
-    return Ledger(payers, subscriptions, added)
+    added = record_payments(stored, feed)
+    return _ledger_around(stored, added, added)
+
+
+def ledger_of_subscriptions(stored: TableSet, ids: DataFrame) -> Ledger:
+    """The part of the stored ledger that concerns each `sub_id` in `ids`."""
+    return _ledger_around(stored, ids, stored.read_matching(PAYMENT_DAYS, ids, ["sub_id"]))
+
+
+def _ledger_around(stored: TableSet, ids: DataFrame, attempts: DataFrame) -> Ledger:
+    subscriptions = materialize(current_records_among(stored, SUBSCRIPTIONS, ids))
+    return Ledger(current_records_among(stored, CUSTOMERS, subscriptions), subscriptions, attempts)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from submart.cleaning.rows import typed
 from submart.cleaning.tables import clean_records
+from submart.incremental.arrivals import take_new_deliveries
 from submart.operators.dedupe import latest
 from submart.operators.joins import stacked
 from submart.runtime import concurrently
 from submart.schemas import CUSTOMERS, DELETE, SUBSCRIPTIONS, Entity
 from submart.sinks.tables import TableSet
-from submart.sources.raw import read_deliveries, read_extract
+from submart.sources.raw import read_extract
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -50,13 +51,18 @@ def with_changes(records: DataFrame, changes: DataFrame, entity: Entity) -> Data
 
 
 def seed_records(stored: TableSet, records: DataFrame, entity: Entity) -> None:
-    stored.write(entity.name, unchanged(records), key=[entity.id_column])
+    stored.write(entity.name, unchanged(records), key=[entity.id_column], by_key=True)
 
 
 def current_records(stored: TableSet, entity: Entity) -> DataFrame:
     return alive(stored.read(entity.name), entity)
 
 
+def current_records_among(stored: TableSet, entity: Entity, rows: DataFrame) -> DataFrame:
+    """Only those whose id is among `rows`, read from their own partitions."""
+    return alive(stored.read_matching(entity.name, rows, [entity.id_column]), entity)
+
+
 def rejects_of(entity: Entity) -> str:
     return f"{entity.name}_rejected_changes"
 
@@ -84,7 +90,7 @@ def _merged(spark: SparkSession, source: str, target: str | None, entity: Entity
     with stored.next_release():
         if entity.name not in stored:
             seed_records(stored, clean_records(read_extract(spark, source, entity), entity), entity)
-        merge_changes(stored, read_deliveries(spark, source, entity), entity)
+        merge_changes(stored, take_new_deliveries(stored, source, entity), entity)
     remaining = stored.read(entity.name).where(~F.col("deleted"))
     return remaining.select(*entity.columns, F.col("change_id").alias("last_change_id"))
 

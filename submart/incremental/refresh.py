@@ -1,14 +1,16 @@
 """Refreshing the stored mart, lifetime value and issue history after deliveries."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.cleaning.tables import CleanTables, dedupe_transactions, read_clean
 from submart.functions.money import MONEY_TYPE, Basis
-from submart.incremental.ledger import ledger_of_new_payments, open_ledger, record_payments, stored_ledger
-from submart.incremental.records import merge_changes, with_changes
+from submart.incremental.arrivals import take_new_deliveries
+from submart.incremental.ledger import ledger_of_new_payments, ledger_of_subscriptions, open_ledger, record_payments
+from submart.incremental.records import current_records, merge_changes, with_changes
 from submart.incremental.transactions import has_unreadable_date
 from submart.operators.compare import differences, side_by_side
 from submart.operators.joins import salted_join, stacked
@@ -35,14 +37,14 @@ def refresh_mart(
         lambda: merge_changes(stored, subscription_changes, SUBSCRIPTIONS),
         lambda: record_payments(stored, feed),
     )
-    ledger = stored_ledger(stored)
-    of_customers = salted_join(
-        ledger.subscriptions, customers.select("customer_id"), ["customer_id"], ["sub_id"], "left_semi"
-    )
-    reached = stacked([frame.select("sub_id") for frame in (subscriptions, payments, of_customers)])
-    reached = materialize(reached.distinct())
-    before = stored.read(MART).join(reached, "sub_id", "left_semi")
-    return stored.apply(MART, differences(before, sales_mart(ledger.restricted_to(reached), as_of), ["sub_id"]))
+    touched = [subscriptions, payments]
+    # Subscriptions are stored by their own id, so only a changed customer makes it necessary to look through all.
+    if not customers.isEmpty():
+        everyones, changed = current_records(stored, SUBSCRIPTIONS), customers.select("customer_id")
+        touched.append(salted_join(everyones, changed, ["customer_id"], ["sub_id"], "left_semi"))
+    reached = materialize(stacked([frame.select("sub_id") for frame in touched]).distinct())
+    before, after = stored.read_matching(MART, reached, ["sub_id"]), ledger_of_subscriptions(stored, reached)
+    return stored.apply(MART, differences(before, sales_mart(after, as_of), ["sub_id"]))
 
 
 def refresh_lifetime_value(stored: TableSet, feed: DataFrame, as_of: date) -> DataFrame:
@@ -57,7 +59,7 @@ def refresh_lifetime_value(stored: TableSet, feed: DataFrame, as_of: date) -> Da
         .select(*LTV_KEY, F.struct(*figures).alias("added"))
     )
     corrected = (
-        stored.read(LTV)
+        stored.read_matching(LTV, corrections, LTV_KEY)
         .join(corrections, list(LTV_KEY))
         .withColumn("ltv_before", F.col("cumulative_ltv"))
         .withColumns({name: (F.col(name) + F.col("added")[name]).cast(MONEY_TYPE) for name in figures})
@@ -77,6 +79,16 @@ def record_issues(stored: TableSet, tables: CleanTables) -> DataFrame:
     return stored.write(ISSUE_HISTORY, compared.select(*ISSUE_KEY, state.alias("state")))
 
 
+def tables_with_deliveries(spark: SparkSession, source: str) -> CleanTables:
+    """The clean tables after both change logs and the feed, computed in full and without storing anything."""
+    extract, feed = read_clean(spark, source), read_deliveries(spark, source, TRANSACTIONS)
+    return CleanTables(
+        with_changes(extract.customers, read_deliveries(spark, source, CUSTOMERS), CUSTOMERS),
+        with_changes(extract.subscriptions, read_deliveries(spark, source, SUBSCRIPTIONS), SUBSCRIPTIONS),
+        dedupe_transactions(stacked([raw_transactions(spark, source), feed.where(~has_unreadable_date())])),
+    )
+
+
 def mart_incremental_refresh(
     spark: SparkSession, source: str, target: str | None = None, as_of: date = DELIVERY_DAY
 ) -> DataFrame:
@@ -85,8 +97,9 @@ def mart_incremental_refresh(
     with stored.next_release(as_of=as_of.isoformat()):
         # Another day changes the duration of every open subscription.
         if stored.notes.get("as_of") != as_of.isoformat():
-            stored.write(MART, sales_mart(open_ledger(stored, source), as_of), key=["sub_id"])
-        changed = refresh_mart(stored, *(read_deliveries(spark, source, entity) for entity in ENTITIES), as_of)
+            stored.write(MART, sales_mart(open_ledger(stored, source), as_of), key=["sub_id"], by_key=True)
+        arrived = concurrently(spark, *(partial(take_new_deliveries, stored, source, entity) for entity in ENTITIES))
+        changed = refresh_mart(stored, *arrived, as_of)
     return changed.select("sub_id", "action", *MART_COLUMNS[1:])
 
 
@@ -98,8 +111,8 @@ def ltv_late_payment_refresh(
     with stored.next_release(month=f"{as_of:%Y-%m}"):
         # Another month adds a row to every customer.
         if stored.notes.get("month") != f"{as_of:%Y-%m}":
-            stored.write(LTV, lifetime_value(open_ledger(stored, source), Basis.CASH, as_of), key=LTV_KEY)
-        corrected = refresh_lifetime_value(stored, read_deliveries(spark, source, TRANSACTIONS), as_of)
+            stored.write(LTV, lifetime_value(open_ledger(stored, source), Basis.CASH, as_of), key=LTV_KEY, by_key=True)
+        corrected = refresh_lifetime_value(stored, take_new_deliveries(stored, source, TRANSACTIONS), as_of)
     before, after = F.col("ltv_before"), F.col("cumulative_ltv")
     return corrected.where(before != after).select(*LTV_KEY, before, after.alias("ltv_after"))
 
@@ -110,15 +123,9 @@ def dq_issue_changes(spark: SparkSession, source: str, target: str | None = None
     An issue is 'new', still 'open' or 'resolved'. One about a transaction is known by its subscription, day and
     status, so that it stays the same issue when another id is kept.
     """
-    stored, extract = TableSet(spark, target, job="dq_issue_changes"), read_clean(spark, source)
+    stored = TableSet(spark, target, job="dq_issue_changes")
     if ISSUE_HISTORY not in stored:
-        record_issues(stored, extract)
-    feed = read_deliveries(spark, source, TRANSACTIONS).where(~has_unreadable_date())
-    delivered = CleanTables(
-        with_changes(extract.customers, read_deliveries(spark, source, CUSTOMERS), CUSTOMERS),
-        with_changes(extract.subscriptions, read_deliveries(spark, source, SUBSCRIPTIONS), SUBSCRIPTIONS),
-        dedupe_transactions(stacked([raw_transactions(spark, source), feed])),
-    )
-    history = record_issues(stored, delivered)
+        record_issues(stored, read_clean(spark, source))
+    history = record_issues(stored, tables_with_deliveries(spark, source))
     stored.publish()
     return history

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from submart.cleaning.tables import clean_subscriptions
 from submart.functions.money import or_zero, to_money
 from submart.functions.months import first_day, month_number
+from submart.incremental.arrivals import take_new_deliveries
 from submart.incremental.records import alive, current_records, merge_changes, seed_records
 from submart.operators.compare import side_by_side
 from submart.operators.joins import stacked
@@ -16,7 +17,6 @@ from submart.periods import EXTRACT_DAY
 from submart.reports.revenue import SPAN_MEASURES, active_spans
 from submart.schemas import SUBSCRIPTIONS
 from submart.sinks.tables import TableSet
-from submart.sources.raw import read_deliveries
 
 REVENUE = "monthly_revenue"
 
@@ -33,6 +33,8 @@ def open_revenue(stored: TableSet, source: str, as_of: date) -> None:
 def restate(stored: TableSet, changes: DataFrame, as_of: date) -> None:
     """Take back what the replaced subscriptions contributed, and add what their new versions do."""
     applied = merge_changes(stored, changes, SUBSCRIPTIONS)
+    if applied.isEmpty():
+        return
     added = active_spans(alive(applied, SUBSCRIPTIONS), as_of)
     replaced = active_spans(alive(applied.select("previous.*"), SUBSCRIPTIONS), as_of)
     taken_back = replaced.withColumns({name: -F.col(name) for name in SPAN_MEASURES})
@@ -54,7 +56,7 @@ def mrr_restatement(
     open_revenue(stored, source, as_of)
     reported = stored.read(REVENUE)
     with stored.next_release():
-        restate(stored, read_deliveries(spark, source, SUBSCRIPTIONS), as_of)
+        restate(stored, take_new_deliveries(stored, source, SUBSCRIPTIONS), as_of)
     before, after = or_zero("before.units"), or_zero("after.units")
     return side_by_side(reported, stored.read(REVENUE), ["month_start"]).select(
         "month_start",

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from submart.cleaning.rows import is_unreadable
 from submart.cleaning.tables import dedupe_transactions, transactions_clean
 from submart.functions.ids import id_rank
+from submart.incremental.arrivals import take_new_deliveries
 from submart.operators.joins import null_safe_join
 from submart.runtime import concurrently, materialize
 from submart.schemas import PAYMENT_KEY, TRANSACTIONS
 from submart.sinks.tables import TableSet
-from submart.sources.raw import read_deliveries
 
 KEPT, FEED_QUARANTINE = "transactions_clean", "feed_quarantine"
 MONTH = "tx_month"
@@ -71,6 +71,6 @@ def merge_transaction_feed(spark: SparkSession, source: str, target: str | None
     with stored.next_release():
         if KEPT not in stored:
             seed_transactions(stored, transactions_clean(spark, source))
-        merge_feed(stored, read_deliveries(spark, source, TRANSACTIONS))
+        merge_feed(stored, take_new_deliveries(stored, source, TRANSACTIONS))
     action = F.when(F.col("release") == stored.release, F.col("action")).otherwise("kept")
     return stored.read(KEPT).select(*TRANSACTIONS.columns, action.alias("action"))

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,10 @@ REMOVE = "_remove"
 MAX_UPSERTS = 8
 REWRITE_SHARE = 0.25
 
+# The partition column of a table that is stored by a hash of its first key column.
+KEY_PART = "key_part"
+MIN_KEY_PARTS = 8
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -44,6 +48,7 @@ class Stored:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    key_parts: int = 0
 
 
 class TableSet:
@@ -87,21 +92,18 @@ class TableSet:
         return sum(map(self.folder.size, self._tables[name].folders))
 
     def read(self, name: str) -> DataFrame:
-        stored, schema = self._tables[name], self.schema(name)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(name))
-        rows = reader.parquet(*self.locations(name)).select(*schema.names)
-        if not stored.upserts:
-            return rows
-        changes = self._changes(name)
-        untouched = null_safe_join(rows, changes.select(*stored.key), stored.key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(REMOVE)).drop(REMOVE))
+        return self._read(name, F.lit(True))
 
     def read_matching(self, name: str, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of `rows` in the columns `on`.
 
-        If `rows` comes from files and is small, Spark sees that and scans the table without shuffling it.
+        Of a table stored `by_key`, only the partitions of these keys are read, for which `rows` is evaluated at once.
+        If it comes from files and is small, Spark sees that and does not shuffle the table.
         """
-        return null_safe_join(self.read(name), rows.select(*on).distinct(), on, "left_semi")
+        stored, wanted = self._tables[name], F.lit(True)
+        if stored.key_parts and stored.key[0] in on:
+            wanted = F.col(KEY_PART).isin([part for (part,) in rows.select(_key_part(stored)).distinct().collect()])
+        return null_safe_join(self._read(name, wanted), rows.select(*on).distinct(), on, "left_semi")
 
     def write(
         self,
@@ -110,12 +112,16 @@ class TableSet:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        by_key: bool = False,
     ) -> DataFrame:
-        """Replace the table's contents and return them as stored. `key` is needed for upserts."""
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        folder = self._save(name, rows, partition_by, options)
-        self._tables[name] = Stored(rows.schema.jsonValue(), [folder], key, partition_by)
+        """Replace the table's contents and return them as stored. `key` is needed for upserts.
+
+        `by_key` partitions the table by a hash of its first key column, as finely as the session shuffles.
+        """
+        parts = max(MIN_KEY_PARTS, int(self.spark.conf.get("spark.sql.shuffle.partitions"))) if by_key else 0
+        layout = Stored(rows.schema.jsonValue(), [], key, partition_by, key_parts=parts)
+        folder = self._save(name, *_partitioned(rows, layout, partition_by), options)
+        self._tables[name] = replace(layout, folders=[folder])
         return self.read(name)
 
     def reserve(self, name: str, schema: StructType) -> str:
@@ -139,21 +145,24 @@ class TableSet:
         written = self._save(partition, rows.drop(column))
         self._tables[name] = Stored(rows.schema.jsonValue(), sorted([*others, written]))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str] = (), by_key: bool = False) -> DataFrame:
         """Insert, replace or remove one row per key, writing only these rows; return them as stored.
 
-        Columns that the table lacks show only in the returned rows. `key` is needed if it may not exist yet.
+        Columns that the table lacks show only in the returned rows. `key` and `by_key` are for a table that does not
+        exist yet.
         """
         removed = F.col(REMOVE) if REMOVE in rows.columns else F.lit(False)
         rows = rows.withColumn(REMOVE, removed)
         if name not in self:
-            return self.write(name, rows.where(~F.col(REMOVE)).drop(REMOVE), key)
-        folder = self._save(f"{name}.upserts", rows)
+            return self.write(name, rows.where(~F.col(REMOVE)).drop(REMOVE), key, by_key=by_key)
         stored = self._tables[name]
-        self._tables[name] = replace(stored, upserts=[*stored.upserts, folder])
-        if len(stored.upserts) >= MAX_UPSERTS:
-            self._compact(name)
-        return self._saved(folder, rows.schema)
+        folder = self._save(f"{name}.upserts", *_partitioned(rows, stored))
+        written = self._saved(folder, rows.schema).drop(KEY_PART)
+        if not written.isEmpty():
+            self._tables[name] = replace(stored, upserts=[*stored.upserts, folder])
+            if len(stored.upserts) >= MAX_UPSERTS:
+                self._compact(name)
+        return written
 
     def apply(self, name: str, differences: DataFrame) -> DataFrame:
         """Upsert the result of `operators.compare.differences`, and return it as stored."""
@@ -185,6 +194,19 @@ class TableSet:
         present = (self.folder.matching(pattern) for pattern in ("*/run=*", "*/*/run=*", f"{RELEASES}/*"))
         return [self.folder.path(name) for names in present for name in names if name not in used]
 
+    def _read(self, name: str, wanted: Column) -> DataFrame:
+        stored, columns = self._tables[name], self.schema(name).names
+        reader = self.spark.read.schema(self._file_schema(name)).option("basePath", self.folder.path(name))
+        rows = reader.parquet(*self.locations(name)).where(wanted).select(*columns)
+        if not stored.upserts:
+            return rows
+        changes = self._changes(name, wanted)
+        untouched = null_safe_join(rows, changes.select(*stored.key), stored.key, "left_anti")
+        return untouched.unionByName(changes.where(~F.col(REMOVE)).drop(REMOVE))
+
+    def _file_schema(self, name: str) -> StructType:
+        return self.schema(name).add(KEY_PART, "integer") if self._tables[name].key_parts else self.schema(name)
+
     def _save(
         self,
         parent: str,
@@ -192,17 +214,17 @@ class TableSet:
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> str:
-        folder = _new_folder(parent)
+        folder, rows = _new_folder(parent), rows.hint("rebalance", *partition_by) if partition_by else rows
         rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(self.folder.path(folder))
         return folder
 
     def _saved(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.folder.path(folder))
 
-    def _changes(self, name: str) -> DataFrame:
+    def _changes(self, name: str, wanted: Column) -> DataFrame:
         """The last upserted row of each key."""
-        stored, schema = self._tables[name], self.schema(name).add(REMOVE, "boolean")
-        batches = [self._saved(folder, schema) for folder in stored.upserts]
+        stored, schema = self._tables[name], self._file_schema(name).add(REMOVE, "boolean")
+        batches = [self._saved(folder, schema).where(wanted).drop(KEY_PART) for folder in stored.upserts]
         if len(batches) == 1:
             return batches[0]
         numbered = stacked([batch.withColumn("_batch", F.lit(n)) for n, batch in enumerate(batches)])
@@ -212,12 +234,21 @@ class TableSet:
         stored = self._tables[name]
         pending = sum(map(self.folder.size, stored.upserts))
         if pending >= REWRITE_SHARE * self.size(name):
-            self.write(name, self.read(name), stored.key, stored.partition_by)
+            self.write(name, self.read(name), stored.key, stored.partition_by, by_key=stored.key_parts > 0)
         else:
-            folded = self._save(f"{name}.upserts", self._changes(name))
+            folded = self._save(f"{name}.upserts", *_partitioned(self._changes(name, F.lit(True)), stored))
             self._tables[name] = replace(stored, upserts=[folded])
 
 
+def _key_part(stored: Stored) -> Column:
+    return F.pmod(F.xxhash64(stored.key[0]), F.lit(stored.key_parts)).cast("int")
+
+
+def _partitioned(rows: DataFrame, stored: Stored, columns: Sequence[str] = ()) -> tuple[DataFrame, Sequence[str]]:
+    """The rows and the partition columns to write them by."""
+    return (rows.withColumn(KEY_PART, _key_part(stored)), [*columns, KEY_PART]) if stored.key_parts else (rows, columns)
+
+
 def _release_file(number: int) -> str:
     return f"{RELEASES}/{number:012d}.json"
 

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.links import with_subscription
+from submart.cleaning.links import deliveries_with_subscription
 from submart.cleaning.rows import typed
 from submart.cleaning.tables import clean_subscriptions
 from submart.functions.ids import first_id
 from submart.functions.instants import utc_day, utc_hour
 from submart.functions.statuses import outcome_counts
+from submart.incremental.arrivals import take_new_files
 from submart.incremental.transactions import FEED_QUARANTINE, KEPT, has_unreadable_date
-from submart.operators.joins import busy_keys
 from submart.quality.issues import broken, transaction_rules
-from submart.runtime import concurrently, disposable_steps, materialize
-from submart.schemas import PAYMENT_KEY, TRANSACTIONS
-from submart.sources.raw import read_deliveries
+from submart.runtime import materialize
+from submart.schemas import PAYMENT_KEY, SUBSCRIPTIONS, TRANSACTIONS
+from submart.sinks.tables import TableSet
 from submart.streaming.runner import Pace, StreamJob
 
-ALERTS, HOURLY_COUNTS = "dq_alerts", "hourly_counts"
+ALERTS, PERIODS, HOURLY_COUNTS = "dq_alerts", "subscription_periods", "hourly_counts"
+ALERT_KEY = ("delivery_id", "issue_type")
 UNREADABLE_DATE = "unreadable_tx_date"
 LATE_AFTER_DAYS = 7
 
@@ -35,12 +36,18 @@ def kept_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def delivery_alerts(feed: DataFrame, subscriptions: DataFrame, busy: DataFrame) -> DataFrame:
-    """One row per delivery and rule that it breaks. The join is salted for the subscriptions in `busy`."""
+def delivery_alerts(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """One row per delivery and rule that it breaks. The join is salted for whatever is busy among these deliveries."""
     deliveries = typed(feed.withColumn("unreadable", has_unreadable_date()), TRANSACTIONS)
     rules = {UNREADABLE_DATE: F.col("unreadable"), **transaction_rules()}
-    alerts = broken(with_subscription(deliveries, subscriptions, busy), rules)
-    return alerts.select("delivery_id", "issue_type", "received_at", "tx_id", "sub_id")
+    alerts = broken(deliveries_with_subscription(deliveries, subscriptions), rules)
+    return alerts.select(*ALERT_KEY, "received_at", "tx_id", "sub_id")
+
+
+def log_alerts(stored: TableSet, feed: DataFrame) -> None:
+    batch = materialize(feed, stored.spark)
+    periods = stored.read_matching(PERIODS, typed(batch, TRANSACTIONS), ["sub_id"])
+    stored.upsert(ALERTS, delivery_alerts(batch, periods), ALERT_KEY)
 
 
 def hourly_counts(feed: DataFrame) -> DataFrame:
@@ -70,17 +77,18 @@ def stream_transactions_clean(
 
 
 def stream_dq_alerts(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Log each delivery with an unreadable date, an unknown subscription or a date outside its period."""
+    """Log each delivery with an unreadable date, an unknown subscription or a date outside its period.
+
+    The subscriptions' periods are stored, and read anew from the extract at a start that finds new files there.
+    """
     job = StreamJob(spark, "stream_dq_alerts", source, target, pace)
-    periods = clean_subscriptions(spark, source).select("sub_id", "start_date", "end_date")
-    busy_so_far = busy_keys(typed(read_deliveries(spark, source, TRANSACTIONS), TRANSACTIONS), ["sub_id"])
-    with disposable_steps(spark):
-        # Stored first, or every batch would work them out again.
-        fixed = concurrently(spark, lambda: materialize(periods), lambda: materialize(busy_so_far))
-        alerts = delivery_alerts(job.deliveries(TRANSACTIONS), *fixed)
-        job.append_to_log(ALERTS, alerts)
-        job.finish()
-    return job.read_log(ALERTS, alerts.schema)
+    if take_new_files(job.stored, source, SUBSCRIPTIONS.raw_table) or PERIODS not in job.stored:
+        periods = clean_subscriptions(spark, source).select("sub_id", "start_date", "end_date")
+        job.stored.write(PERIODS, periods, key=["sub_id"], by_key=True)
+        job.stored.publish()
+    job.apply_batches(ALERTS, job.deliveries(TRANSACTIONS), log_alerts)
+    job.finish()
+    return job.stored.read(ALERTS)
 
 
 def stream_hourly_payment_counts(

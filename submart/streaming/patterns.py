@@ -20,6 +20,7 @@ from submart.streaming.runner import Pace, StreamJob
 
 BURSTS, OUTCOMES, SUCCESSES = "bursts", "failure_outcomes", "successes"
 BURST_KEY = ("sub_id", "first_received_at")
+OUTCOME_KEY = ("sub_id", "delivery_id")
 BURST_GAP = 30 * MINUTE
 RECOVERY_TIME = 72 * HOUR
 
@@ -68,7 +69,7 @@ def add_to_bursts(stored: TableSet, deliveries: DataFrame) -> None:
     )
     pieces = materialize(pieces, stored.spark)
     if BURSTS not in stored:
-        stored.write(BURSTS, joined_up(pieces), key=BURST_KEY)
+        stored.write(BURSTS, joined_up(pieces), key=BURST_KEY, by_key=True)
         return
     since, until = within_reach(pieces, "first_received_at", "last_received_at", BURST_GAP)
     near = stored.read_matching(BURSTS, pieces, ["sub_id"]).where(
@@ -93,9 +94,9 @@ def add_to_outcomes(stored: TableSet, deliveries: DataFrame) -> None:
     batch = materialize(deliveries, stored.spark)
     successes = batch.where(has_status(SUCCESS)).select("sub_id", "received_at").distinct()
     failures = batch.where(has_status(FAILED)).select("delivery_id", "sub_id", F.col("received_at").alias("failed_at"))
-    stored.upsert(SUCCESSES, successes, key=successes.columns)
+    stored.upsert(SUCCESSES, successes, key=successes.columns, by_key=True)
     if OUTCOMES not in stored:
-        stored.write(OUTCOMES, with_recovery(failures, stored.read(SUCCESSES)), key=["delivery_id"])
+        stored.write(OUTCOMES, with_recovery(failures, stored.read(SUCCESSES)), key=OUTCOME_KEY, by_key=True)
         return
     since, until = within_reach(batch, "received_at", "received_at", RECOVERY_TIME)
     near_successes = stored.read_matching(SUCCESSES, batch, ["sub_id"]).where(

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from submart.runtime import changed_settings, literal_rows
 from submart.schemas import Entity
@@ -20,6 +20,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A fixed day, or a clock such as `date.today` for a stream that keeps running.
+ReportingDay = date | Callable[[], date]
+
 _starting = Lock()
 
 
@@ -36,8 +39,21 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, name: str, source: str, target: str | None, pace: Pace):
         self.stored, self.source, self.pace = TableSet(spark, target, job=name), source, pace
+        self.as_of: date | None = None
         self._queries: list[StreamingQuery] = []
         self._if_idle: list[Callable[[], None]] = []
+        self._catch_up: Callable[[], None] = lambda: None
+        self._writing = Lock()
+
+    def follow_calendar(self, as_of: ReportingDay, advance: Callable[[date], None]) -> None:
+        """Have `advance` bring the tables to the day `as_of`: now, before each batch, and while no batch comes."""
+
+        def catch_up() -> None:
+            self.as_of = as_of() if callable(as_of) else as_of
+            advance(self.as_of)
+
+        self._catch_up = catch_up
+        catch_up()
 
     def deliveries(self, entity: Entity) -> DataFrame:
         return stream_deliveries(self.stored.spark, self.source, entity, self.pace.files_per_batch)
@@ -46,9 +62,6 @@ class StreamJob:
         """Append the stream to a Parquet folder, whose own commit log hides unfinished batches."""
         self._start(name, rows.writeStream.format("parquet").option("path", self.stored.folder.path(name)))
 
-    def read_log(self, name: str, schema: StructType) -> DataFrame:
-        return self.stored.spark.read.schema(schema).parquet(self.stored.folder.path(name))
-
     def apply_batches(self, name: str, rows: DataFrame, apply: Callable[[TableSet, DataFrame], object]) -> None:
         """Let `apply` write each batch of new or updated rows to the stored tables, then publish them.
 
@@ -57,8 +70,15 @@ class StreamJob:
         stored, progress = self.stored, f"{name}_batch"
 
         def store(batch: DataFrame, number: int) -> None:
-            with stored.next_release(**{progress: number}):
-                apply(stored, batch)
+            with self._writing:
+                self._catch_up()
+                try:
+                    with stored.next_release(**{progress: number}):
+                        apply(stored, batch)
+                except BaseException:
+                    # What a failed batch has written must not be published with the next month.
+                    self._catch_up = lambda: None
+                    raise
 
         def on_batch(batch: DataFrame, number: int) -> None:
             if number > stored.notes.get(progress, -1):
@@ -79,6 +99,8 @@ class StreamJob:
         try:
             while self._queries:
                 self._queries = [query for query in self._queries if not query.awaitTermination(1)]
+                with self._writing:
+                    self._catch_up()
         finally:
             for query in self._queries:
                 query.stop()

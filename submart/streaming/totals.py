@@ -12,24 +12,39 @@ from submart.incremental.ledger import ledger_of_new_payments, open_ledger
 from submart.incremental.restatement import REVENUE, open_revenue, restate
 from submart.periods import DELIVERY_DAY
 from submart.reports.lifetime_value import customer_values
-from submart.runtime import materialize
+from submart.runtime import concurrently, materialize
 from submart.schemas import SUBSCRIPTIONS, TRANSACTIONS
 from submart.sinks.tables import TableSet
-from submart.streaming.runner import Pace, StreamJob
+from submart.streaming.runner import Pace, ReportingDay, StreamJob
 
 TOTALS = "customer_totals"
+# The days on which only the feed has a payment, per subscription and release that added them.
+FEED_DAYS = "feed_payment_days"
 
 
-def seed_totals(stored: TableSet, ledger: Ledger, as_of: date) -> None:
-    nothing = F.lit(0).cast("bigint")
-    totals = customer_values(ledger, as_of).select("customer_id", "value")
-    stored.write(TOTALS, totals.withColumns({"new_payments": nothing, "new_value": nothing}), key=["customer_id"])
+def open_totals(stored: TableSet, source: str, as_of: date) -> None:
+    """Seed an empty target from the extract. Another month lets other payments count, so it recounts."""
+    if stored.notes.get("month") == f"{as_of:%Y-%m}":
+        return
+    ledger = open_ledger(stored, source)
+    feed_days = stored.read(FEED_DAYS).drop("release") if FEED_DAYS in stored else ledger.attempts.limit(0)
+    fed = Ledger(ledger.customers, ledger.subscriptions.join(feed_days, "sub_id", "left_semi"), feed_days)
+    new = customer_values(fed, as_of).toDF("customer_id", "new_payments", "new_value")
+    totals = customer_values(ledger, as_of).drop("payments").join(new, "customer_id", "left").fillna(0)
+    stored.write(TOTALS, totals, key=["customer_id"], by_key=True)
+    stored.publish(month=f"{as_of:%Y-%m}")
 
 
 def add_payments(stored: TableSet, feed: DataFrame, as_of: date) -> None:
     """Add to the customers' totals the payments that neither the extract nor an earlier batch had."""
-    added = materialize(customer_values(ledger_of_new_payments(stored, feed), as_of))
-    totals = stored.read(TOTALS).join(added.where("payments > 0").withColumnRenamed("value", "spend"), "customer_id")
+    new = ledger_of_new_payments(stored, feed)
+    feed_days = new.attempts.withColumn("release", F.lit(stored.release + 1))
+    added, _ = concurrently(
+        stored.spark,
+        lambda: materialize(customer_values(new, as_of).where("payments > 0").withColumnRenamed("value", "spend")),
+        lambda: stored.upsert(FEED_DAYS, feed_days, key=["sub_id", "release"]),
+    )
+    totals = stored.read_matching(TOTALS, added, ["customer_id"]).join(added, "customer_id")
     stored.upsert(
         TOTALS,
         totals.select(
@@ -42,29 +57,31 @@ def add_payments(stored: TableSet, feed: DataFrame, as_of: date) -> None:
 
 
 def stream_mrr(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DELIVERY_DAY, pace: Pace = Pace()
+    spark: SparkSession, source: str, target: str | None = None, as_of: ReportingDay = DELIVERY_DAY, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep monthly recurring revenue current as subscription changes arrive."""
+    """Keep monthly recurring revenue current as subscription changes arrive.
+
+    Given a clock as `as_of`, it adds each new month as that begins, whether or not a change has arrived.
+    """
     job = StreamJob(spark, "stream_mrr", source, target, pace)
-    open_revenue(job.stored, source, as_of)
+    job.follow_calendar(as_of, partial(open_revenue, job.stored, source))
     changes = job.deliveries(SUBSCRIPTIONS)
-    job.apply_batches(REVENUE, changes, lambda stored, batch: restate(stored, materialize(batch, spark), as_of))
+    job.apply_batches(REVENUE, changes, lambda stored, batch: restate(stored, materialize(batch, spark), job.as_of))
     job.finish()
     return job.stored.read(REVENUE).select("month_start", "subscriptions", "mrr")
 
 
 def stream_customer_spend(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = DELIVERY_DAY, pace: Pace = Pace()
+    spark: SparkSession, source: str, target: str | None = None, as_of: ReportingDay = DELIVERY_DAY, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep lifetime value current as payments arrive; list the customers to whom the feed added some.
 
-    When `as_of` moves to another month, the totals are counted again and what is new starts from nothing.
+    When `as_of`, which may be a clock, moves to another month, the totals are counted again from all stored payments.
     """
     job = StreamJob(spark, "stream_customer_spend", source, target, pace)
-    if job.stored.notes.get("month") != f"{as_of:%Y-%m}":
-        seed_totals(job.stored, open_ledger(job.stored, source), as_of)
-        job.stored.publish(month=f"{as_of:%Y-%m}")
-    job.apply_batches(TOTALS, job.deliveries(TRANSACTIONS), partial(add_payments, as_of=as_of))
+    job.follow_calendar(as_of, partial(open_totals, job.stored, source))
+    feed = job.deliveries(TRANSACTIONS)
+    job.apply_batches(TOTALS, feed, lambda stored, batch: add_payments(stored, batch, job.as_of))
     job.finish()
     return (
         job.stored.read(TOTALS)

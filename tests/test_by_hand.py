@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from submart.cleaning.tables import clean_customers, transactions_clean, transactions_clean_lexical
+from submart.incremental.history import subscription_change_digest
 from submart.plans.checks import qa_report
 from submart.plans.loads import dm_sales_performance
 from submart.quality.audits import ltv_spend_reconciliation, qa_mrr_contribution
@@ -15,7 +16,7 @@ from submart.reports.lifetime_value import ltv_cash, ltv_equivalent
 from submart.reports.revenue import mrr_monthly
 from tests.comparing import assert_rows, rows_of
 from tests.small_business import AS_OF
-from tests.sources import write_source
+from tests.sources import instant, write_source
 
 
 def month(text: str) -> date:
@@ -125,7 +126,7 @@ def test_a_year_from_mid_month_is_recognised_thirteen_times(spark, small_source)
     )
 
 
-def test_arrears_begin_at_the_due_date_after_the_last_payment(spark, small_source):
+def test_arrears_begin_at_the_first_due_date_without_a_payment(spark, small_source):
     assert_rows(
         arrears_ageing(spark, small_source, AS_OF), [("B", "K2", date(2025, 3, 6), 7, "0-30", 1, Decimal("45.51"))]
     )
@@ -140,10 +141,51 @@ def test_annual_payments_are_earned_by_twelfths(spark, small_source):
         "2025-03": ("1666.6667", "0", "183.3333", "1483.3333"),
         "2025-04": ("1483.3333", "0", "183.3333", "1300"),
     }
-    rows = [(month(m), *map(Decimal, figures)) for m, figures in expected.items()]
+    rows = [(month(m), *map(Decimal, moves), 0, Decimal(closing)) for m, (*moves, closing) in expected.items()]
     assert_rows(deferred_revenue(spark, small_source, AS_OF), rows)
 
 
+def test_one_payment_after_skipped_months_settles_only_the_oldest_invoice(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        raw_subscriptions=[("M", "K1", "Monthly", "2025-01-01", None, "100")],
+        raw_transactions=[("t1", "M", "2025-05-02", "Success")],
+    )
+    owing = ("M", "K1", date(2025, 5, 2), 134, "over 90", 5, 500)
+    assert_rows(arrears_ageing(spark, source, date(2025, 6, 15)), [owing])
+
+
+def test_a_refund_releases_what_its_payment_has_not_earned_yet(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        raw_subscriptions=[("X", "K1", "Annual", None, None, "1200"), ("Y", "K1", "Annual", None, None, "120")],
+        raw_transactions=[
+            ("t1", "X", "2025-01-01", "Success"),
+            ("t2", "X", "2025-01-20", "Refunded"),
+            ("t3", "Y", "2025-01-02", "Refunded"),  # before any payment
+            ("t4", "Y", "2025-01-05", "Success"),
+            ("t5", "Y", "2025-03-01", "Refunded"),
+            ("t6", "Y", "2025-04-01", "Refunded"),  # given twice
+        ],
+    )
+    expected = [(0, 1320, 10, 1200, 110), (110, 0, 10, 0, 100), (100, 0, 0, 100, 0), (0, 0, 0, 0, 0)]
+    assert_rows(deferred_revenue(spark, source, AS_OF), [(date(2025, n, 1), *row) for n, row in enumerate(expected, 1)])
+
+
+def test_a_fixed_term_that_is_ended_early_is_cancelled(spark, tmp_path):
+    terms = ("F", "K1", "Annual", "2026-01-01")
+    source = write_source(
+        tmp_path,
+        raw_subscriptions=[(*terms, "2026-12-31", "1200")],
+        raw_subscription_changes=[
+            (1, instant("2026-07-01"), "update", *terms, "2026-07-02", "1200"),
+            (2, instant("2026-07-02"), "update", *terms, "2026-10-31", "1200"),
+        ],
+    )
+    digest = [(date(2026, 7, 1), "cancelled", 1, 0), (date(2026, 7, 2), "extended", 1, 0)]
+    assert_rows(subscription_change_digest(spark, source), digest)
+
+
 def test_acceptance_report(spark, small_source):
     issue_types = (
         "subscription_end_before_start,subscription_missing_customer,"

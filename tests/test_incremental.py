@@ -1,13 +1,16 @@
 """However the deliveries are split, ordered or repeated, the stored tables end as a full recomputation would."""
 
 from collections.abc import Callable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from submart.cleaning.ledger import Ledger
 from submart.cleaning.tables import CleanTables
 from submart.functions.money import Basis
+from submart.incremental.arrivals import take_new_deliveries
 from submart.incremental.history import customer_history, subscription_history
 from submart.incremental.records import merge_customer_changes, merge_subscription_changes, rejects_of
 from submart.incremental.refresh import LTV, MART, dq_issue_changes, ltv_late_payment_refresh, mart_incremental_refresh
@@ -25,12 +28,16 @@ from tests.sources import deliver, instant, write_source
 
 @pytest.fixture
 def run_piecemeal(spark, instalments, target) -> Callable:
-    """Run a job on a third of the deliveries, on all of them, and once more; return the last result."""
+    """Run a job on a third of the deliveries, on all of them, and once more, which must write no row."""
+
+    def rows_written() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in Path(target).rglob("*.parquet"))
 
     def run(job: Callable) -> DataFrame:
         for arriving in (1, 2, 0):
             instalments.deliver(arriving)
-            result = job(spark, instalments.source, target)
+            before, result = rows_written(), job(spark, instalments.source, target)
+        assert rows_written() == before
         return result
 
     return run
@@ -47,6 +54,22 @@ def test_records_and_their_histories(run_piecemeal, instalments, job):
     assert_same(run_piecemeal(job), stated(job.__name__, instalments.source))
 
 
+def test_only_new_and_replaced_files_are_read(spark, tmp_path, target):
+    def taken() -> list[int]:
+        stored = TableSet(spark, target)
+        with stored.next_release():
+            return sorted(row.change_id for row in take_new_deliveries(stored, source, CUSTOMERS).collect())
+
+    changes = [(n, instant("2026-07-01"), "delete", "K1", None, None, None) for n in range(3)]
+    source = write_source(tmp_path / "a source", raw_customer_changes=changes[:1])
+    assert taken() == [0]
+    deliver(source, "raw_customer_changes", changes[1:])
+    assert (taken(), taken()) == ([1, 2], [])
+    folder = Path(source) / "raw_customer_changes.parquet"
+    pq.write_table(pq.read_table(folder), folder / "part-000.parquet")
+    assert (taken(), taken()) == ([0, 1, 2], [])
+
+
 def test_transactions(spark, run_piecemeal, instalments, target):
     repeated = run_piecemeal(merge_transaction_feed)
     assert_same(repeated.drop("action"), stated("merged_transactions", instalments.source))

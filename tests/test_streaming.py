@@ -1,5 +1,9 @@
 """Streams end with the same result however their input is batched, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,12 +12,14 @@ from submart.queries import QUERIES
 from submart.sinks.tables import TableSet
 from submart.streaming.feed import stream_dq_alerts, stream_transactions_clean
 from submart.streaming.runner import STATE_ON_DISK, Pace
-from tests.comparing import assert_same, stated
+from submart.streaming.totals import stream_customer_spend, stream_mrr
+from tests.comparing import assert_rows, assert_same, stated
 from tests.crashes import crashing
-from tests.sources import local_path
+from tests.sources import instant, local_path, write_source
 
 FILE_BY_FILE = Pace(files_per_batch=1)
-KEEPING_TABLES = [name for name in QUERIES if name.startswith("stream_") and name != "stream_dq_alerts"]
+LAST_OF_SEPTEMBER, FIRST_OF_OCTOBER = date(2026, 9, 30), date(2026, 10, 1)
+KEEPING_TABLES = [name for name in QUERIES if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", KEEPING_TABLES)
@@ -58,3 +64,49 @@ def test_a_stream_without_any_file_yet_has_empty_tables(spark, tmp_path, query):
     for table in ("raw_transaction_feed", "raw_subscriptions"):
         (tmp_path / f"{table}.parquet").mkdir()
     assert query(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture
+def across_a_month_end(tmp_path) -> str:
+    """A subscription that pays in August, which the extract has, and through the feed in September and October."""
+    payments = [(f"t{month}", "A", f"2026-{month:02d}-01", "Success") for month in (8, 9, 10)]
+    return write_source(
+        tmp_path / "source",
+        raw_customers=[("K1", None, None, "2026-08-01")],
+        raw_subscriptions=[("A", "K1", "Monthly", "2026-08-01", None, "10")],
+        raw_transactions=payments[:1],
+        raw_transaction_feed=[(n, instant("2026-09-30"), *row) for n, row in enumerate(payments)],
+    )
+
+
+IN_OCTOBER = {
+    stream_customer_spend: [("K1", 2, 20, 30)],
+    stream_mrr: [(date(2026, month, 1), 1, 10) for month in (8, 9, 10)],
+}
+
+
+@pytest.mark.parametrize("query", IN_OCTOBER)
+def test_a_restart_in_the_next_month_loses_nothing(spark, across_a_month_end, target, query):
+    query(spark, across_a_month_end, target, LAST_OF_SEPTEMBER)
+    assert_rows(query(spark, across_a_month_end, target, FIRST_OF_OCTOBER), IN_OCTOBER[query])
+
+
+@pytest.mark.parametrize("query", IN_OCTOBER)
+def test_a_running_stream_follows_the_clock_without_new_input(spark, across_a_month_end, target, query):
+    def await_release(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while TableSet(spark, target).release < number and not running.done():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    today = LAST_OF_SEPTEMBER
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(query, spark, across_a_month_end, target, lambda: today, Pace(every="1 second"))
+        try:
+            await_release(2)
+            today = FIRST_OF_OCTOBER
+            await_release(3)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert_rows(running.result(), IN_OCTOBER[query])

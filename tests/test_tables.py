@@ -3,13 +3,14 @@
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from submart.sinks.errors import WrongTarget
 from submart.sinks.tables import MAX_UPSERTS, REMOVE, TableSet
 from tests.comparing import assert_rows
 from tests.crashes import Crash
-from tests.sources import frame
+from tests.sources import frame, local_path
 
 COLUMNS = "key string, value int"
 
@@ -60,10 +61,11 @@ def test_a_claimed_target_is_refused_to_other_jobs(spark, target):
 
 
 @pytest.mark.parametrize("table_rows", [3, 40_000], ids=["folded into the table", "folded into one upsert"])
-def test_upserts_behave_like_a_dictionary_through_compaction(spark, target, table_rows):
+@pytest.mark.parametrize("by_key", [False, True])
+def test_upserts_behave_like_a_dictionary_through_compaction(spark, target, table_rows, by_key):
     draw, stored = random.Random(3), TableSet(spark, target)
     expected = {str(n): n for n in range(table_rows)}
-    stored.write("prices", frame(spark, expected.items(), COLUMNS), key=["key"])
+    stored.write("prices", frame(spark, expected.items(), COLUMNS), key=["key"], by_key=by_key)
     first_folders = stored.locations("prices")
     for number in range(MAX_UPSERTS + 2):
         changes = [(key, number, draw.random() < 0.3) for key in draw.sample([None, "", "0", "1", "2", "new"], 3)]
@@ -77,6 +79,20 @@ def test_upserts_behave_like_a_dictionary_through_compaction(spark, target, tabl
     assert (stored.locations("prices") == first_folders) == (table_rows > 3)
 
 
+def test_looking_up_one_key_reads_only_its_partition(spark, target):
+    stored, wanted = TableSet(spark, target), frame(spark, [("7", 0)], COLUMNS)
+    stored.write("prices", frame(spark, [(str(n), n) for n in range(200)], COLUMNS), key=["key"], by_key=True)
+    stored.upsert("prices", frame(spark, [(str(n), -n) for n in range(100)], COLUMNS))
+    files = list(local_path(target).rglob("*.parquet"))
+    (own,) = {file.parent.name for file in files if "7" in pq.ParquetFile(file).read()["key"].to_pylist()}
+    others = [file for file in files if file.parent.name != own]
+    for file in others:
+        # Corrupted on purpose, so that reading it would fail.
+        file.write_bytes(b"unreadable")
+    assert len(others) > 0.8 * len(files)
+    assert_rows(stored.read_matching("prices", wanted, ["key"]), [("7", -7)])
+
+
 def test_writing_a_partition_leaves_the_others(spark, target):
     stored, first, second = TableSet(spark, target), date(2026, 1, 31), date(2026, 2, 28)
     for day, value in ((first, 1), (second, 2), (first, 3)):
