@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from submart.functions.statuses import is_free_text
 from submart.operators.joins import busy_keys, salted_join
+from submart.schemas import PAYMENT_KEY
 
 
 def with_customer(subscriptions: DataFrame, customers: DataFrame, count_in: DataFrame | None = None) -> DataFrame:
@@ -18,17 +20,26 @@ def with_customer(subscriptions: DataFrame, customers: DataFrame, count_in: Data
     return joined.withColumn("has_customer", F.col("has_customer").isNotNull())
 
 
-def with_subscription(transactions: DataFrame, subscriptions: DataFrame, busy: DataFrame | None = None) -> DataFrame:
-    """Each transaction with its subscription's columns, and `has_subscription`.
+def with_subscription(transactions: DataFrame, subscriptions: DataFrame, salted: bool = True) -> DataFrame:
+    """Each deduplicated transaction with its subscription's columns, and `has_subscription`.
 
-    Deduplicated transactions need no salt, as a subscription is left with one per calendar day and status.
-    For raw deliveries, pass their `busy_keys`.
+    The join is salted for null ids and for subscriptions with many rows of free-text status. Rows that are known
+    to be spread evenly need no salt, and without it keep their partitioning.
     """
     known = subscriptions.withColumn("has_subscription", F.lit(True))
-    if busy is None:
-        joined = transactions.join(known, "sub_id", "left")
-    else:
-        joined = salted_join(transactions, known, ["sub_id"], spread_by=transactions.columns, busy=busy)
+    if not salted:
+        return _marked(transactions.join(known, "sub_id", "left"))
+    busy = busy_keys(transactions.where(is_free_text(F.col("status"))), ["sub_id"])
+    return _marked(salted_join(transactions, known, ["sub_id"], spread_by=PAYMENT_KEY, busy=busy))
+
+
+def deliveries_with_subscription(deliveries: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The same for typed rows with all their repeats, among which any subscription may be busy."""
+    known = subscriptions.withColumn("has_subscription", F.lit(True))
+    return _marked(salted_join(deliveries, known, ["sub_id"], spread_by=deliveries.columns))
+
+
+def _marked(joined: DataFrame) -> DataFrame:
     return joined.withColumn("has_subscription", F.col("has_subscription").isNotNull())
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from submart.schemas import FAILED, REFUNDED, SUCCESS
+from submart.schemas import FAILED, REFUNDED, STATUSES, SUCCESS
 
 COUNT_NAMES = {SUCCESS: "successes", FAILED: "failures", REFUNDED: "refunds"}
 
@@ -12,6 +12,11 @@ def has_status(*statuses: str) -> Column:
     return F.col("status").isin(*statuses)
 
 
+def is_free_text(status: Column) -> Column:
+    """Deduplication leaves a subscription a few rows a day with the documented statuses, but any number with others."""
+    return ~status.isin(*STATUSES)
+
+
 def outcome_counts() -> list[Column]:
     """Aggregates that count successes, failures and refunds."""
     return [F.count_if(has_status(status)).alias(name) for status, name in COUNT_NAMES.items()]

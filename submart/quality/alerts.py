@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.cleaning.ledger import PAID_DAYS, Ledger, count_days, read_ledger
-from submart.cleaning.links import ends_before_start, outside_period
+from submart.cleaning.links import deliveries_with_subscription, ends_before_start, outside_period
+from submart.cleaning.rows import typed
 from submart.cleaning.tables import clean_subscriptions, transactions_clean
+from submart.functions.ids import first_id
 from submart.functions.money import or_zero, price_units, to_money
 from submart.functions.months import month_of
 from submart.functions.parsing import folded
 from submart.quality.issues import END_BEFORE_START, details
-from submart.schemas import SUCCESS, TRANSACTIONS
+from submart.schemas import PAYMENT_KEY, SUCCESS, TRANSACTIONS
+from submart.sources.raw import raw_transactions
 
 
 def reversed_periods(subscriptions: DataFrame) -> DataFrame:
@@ -60,16 +63,15 @@ def unattributed_subscriptions(ledger: Ledger) -> DataFrame:
 
 
 def transactions_outside_period(transactions: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Takes typed transactions with or without their repeats. Only those outside are deduplicated."""
     early = F.col("tx_date") < F.col("start_date")
     distance = F.when(early, F.datediff("start_date", "tx_date")).otherwise(F.datediff("tx_date", "end_date"))
     return (
-        transactions.join(subscriptions, "sub_id")
+        deliveries_with_subscription(transactions, subscriptions)
         .where(outside_period())
-        .select(
-            *TRANSACTIONS.columns,
-            F.when(early, "before").otherwise("after").alias("side"),
-            distance.alias("days_outside"),
-        )
+        .groupBy(*PAYMENT_KEY, F.when(early, "before").otherwise("after").alias("side"), distance.alias("days_outside"))
+        .agg(first_id().alias("tx_id"))
+        .select(*TRANSACTIONS.columns, "side", "days_outside")
     )
 
 
@@ -93,4 +95,5 @@ def dq_subscription_missing_customer(spark: SparkSession, source: str) -> DataFr
 
 def dq_tx_outside_period(spark: SparkSession, source: str) -> DataFrame:
     """Transactions dated outside their subscription's period: on which side, and by how many days."""
-    return transactions_outside_period(transactions_clean(spark, source), clean_subscriptions(spark, source))
+    transactions = typed(raw_transactions(spark, source), TRANSACTIONS)
+    return transactions_outside_period(transactions, clean_subscriptions(spark, source))

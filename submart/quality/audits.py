@@ -75,7 +75,7 @@ def spend_reconciliation(ledger: Ledger, as_of: date) -> DataFrame:
         .when(month > month_number(as_of), "after_as_of")
         .otherwise("in_ltv")
     )
-    paid = with_subscription(ledger.attempts, ledger.subscriptions)
+    paid = with_subscription(ledger.attempts, ledger.subscriptions, salted=False)
     return (
         with_customer(paid, ledger.customers, count_in=ledger.subscriptions)
         .withColumns({"units": or_zero(price_units()), "signup_month": month_of("signup_date")})

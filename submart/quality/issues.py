@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.links import ends_before_start, outside_period, with_customer, with_subscription
-from submart.cleaning.tables import CleanTables, read_clean
+from submart.cleaning.links import (
+    deliveries_with_subscription,
+    ends_before_start,
+    outside_period,
+    with_customer,
+    with_subscription,
+)
+from submart.cleaning.rows import typed
+from submart.cleaning.tables import CleanTables, clean_records, read_clean
+from submart.functions.ids import first_id
 from submart.functions.months import first_day, month_of
 from submart.operators.joins import stacked
+from submart.schemas import CUSTOMERS, PAYMENT_KEY, SUBSCRIPTIONS, TRANSACTIONS
 from submart.sinks.tables import TableSet
+from submart.sources.raw import RawTables, read_raw
 
 ISSUE_LOG = "dq_issues"
 LOG_COLUMNS = ("issue_type", "sub_id", "customer_id", "tx_id", "details")
@@ -48,32 +58,41 @@ def broken(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return rows.where(any_broken).withColumn("issue_type", F.explode(names)).dropna(subset="issue_type")
 
 
-def findings(tables: CleanTables) -> DataFrame:
+def findings(tables: CleanTables, salted: bool = True) -> DataFrame:
     """The log's columns, plus the `tx_date` and `status` that identify a flagged transaction.
 
-    One join per table serves both of its rules.
+    One join per table serves both of its rules. `salted` is that of `with_subscription`.
     """
+    flagged = broken(with_subscription(tables.transactions, tables.subscriptions, salted), transaction_rules())
+    return _findings(tables.customers, tables.subscriptions, flagged)
 
-    def described(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
-        wordings = (F.when(F.col("issue_type") == name, details(name)) for name in rules)
-        return broken(rows, rules).withColumn("details", F.coalesce(*wordings))
 
-    unknown_customer = F.when(F.col("issue_type") == MISSING_CUSTOMER, F.col("customer_id"))
-    subscriptions = described(with_customer(tables.subscriptions, tables.customers), subscription_rules())
-    transactions = described(
-        with_subscription(tables.transactions, tables.subscriptions), transaction_rules()
-    )
+def raw_findings(raw: RawTables) -> DataFrame:
+    """The same from the raw tables. No rule depends on the id, so only flagged transactions are deduplicated."""
+    customers, subscriptions = (clean_records(raw[entity], entity) for entity in (CUSTOMERS, SUBSCRIPTIONS))
+    linked = deliveries_with_subscription(typed(raw.transactions, TRANSACTIONS), subscriptions)
+    flagged = broken(linked, transaction_rules()).groupBy("issue_type", *PAYMENT_KEY).agg(first_id().alias("tx_id"))
+    return _findings(customers, subscriptions, flagged)
+
+
+def _findings(customers: DataFrame, subscriptions: DataFrame, flagged_transactions: DataFrame) -> DataFrame:
+    def described(*issue_types: str) -> Column:
+        wordings = (F.when(F.col("issue_type") == name, details(name)) for name in issue_types)
+        return F.coalesce(*wordings).alias("details")
+
+    flagged = broken(with_customer(subscriptions, customers), subscription_rules())
+    unknown_customer = F.when(F.col("issue_type") == MISSING_CUSTOMER, F.col("customer_id")).alias("customer_id")
     return stacked(
         [
-            subscriptions.select("issue_type", "sub_id", unknown_customer.alias("customer_id"), "details"),
-            transactions.select("issue_type", "sub_id", "tx_id", "tx_date", "status", "details"),
+            flagged.select("issue_type", "sub_id", unknown_customer, described(*subscription_rules())),
+            flagged_transactions.select("issue_type", *TRANSACTIONS.columns, described(*transaction_rules())),
         ]
     )
 
 
-def issue_log(tables: CleanTables) -> DataFrame:
-    """The log as it is stored, stamped with the time of the load."""
-    return findings(tables).select(*LOG_COLUMNS, F.current_timestamp().alias("created_at"))
+def issue_log(found: DataFrame) -> DataFrame:
+    """Findings as the log stores them, stamped with the time of the load."""
+    return found.select(*LOG_COLUMNS, F.current_timestamp().alias("created_at"))
 
 
 def monthly_scorecard(tables: CleanTables) -> DataFrame:
@@ -103,7 +122,7 @@ def monthly_scorecard(tables: CleanTables) -> DataFrame:
 def dq_issues(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the stored quality log and return its findings, one per row, without the load time."""
     stored = TableSet(spark, target)
-    log = stored.write(ISSUE_LOG, issue_log(read_clean(spark, source)))
+    log = stored.write(ISSUE_LOG, issue_log(raw_findings(read_raw(spark, source))))
     stored.publish()
     return log.select(*LOG_COLUMNS)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from submart.cleaning.ledger import FAILED_DAYS, PAID_DAYS, attempt_days
+from submart.cleaning.links import with_subscription
 from submart.cleaning.rows import typed
 from submart.cleaning.tables import clean_subscriptions, transactions_clean
 from submart.functions.instants import utc_day
@@ -28,8 +29,8 @@ def outcomes_by_month(transactions: DataFrame, subscriptions: DataFrame) -> Data
 
     successes, failures = F.col("successes"), F.col("failures")
     return (
-        transactions.dropna(subset="tx_date")
-        .join(subscriptions, "sub_id")
+        with_subscription(transactions.dropna(subset=["sub_id", "tx_date"]), subscriptions)
+        .where("has_subscription")
         .groupBy(month_of("tx_date").alias("month"), "plan_type")
         .agg(
             *outcome_counts(),

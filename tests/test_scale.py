@@ -1,8 +1,12 @@
 """What has to hold on large tables: balanced shuffles when one key has a third of the rows, and few of them."""
 
+import json
 import random
+from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -23,6 +27,10 @@ BRINGING_A_KEY_TOGETHER = [
     "subscription_overlaps", "renewal_outcomes", "renewal_chains", "customer_active_spells",
     "duplicate_customer_clusters", "spend_by_country_at_payment", "dm_sales_performance",
 ]
+JOINING_TRANSACTIONS = [
+    "dq_issues", "dq_monthly_scorecard", "dq_tx_outside_period", "dq_issue_changes", "payment_outcomes_monthly",
+    "stream_dq_alerts", "warehouse_reload",
+]
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +64,23 @@ def skewed_source(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def declines_source(tmp_path_factory) -> str:
+    """Made-up declines, each with its own message: a third for one subscription, and a third without any."""
+    draw, count = random.Random(6), 20_000
+    ids = [sub_id for n in range(count) for sub_id in ("SB-0", None, f"SB-{n}")]
+    declines = [
+        (draw.randbytes(8).hex(), sub_id, f"2025-01-{draw.randint(10, 30)}", f"Declined {draw.randbytes(8).hex()}")
+        for sub_id in ids
+    ]
+    return write_source(
+        tmp_path_factory.mktemp("declines"),
+        raw_subscriptions=[(f"SB-{n}", f"CU-{n}", "Monthly", "2025-01-20", None, "1") for n in range(count)],
+        raw_transactions=declines,
+        raw_transaction_feed=[(n, instant("2026-07-01"), *row) for n, row in enumerate(declines)],
+    )
+
+
 def shuffles(node) -> Iterator[list[int]]:
     """The bytes per partition of every shuffle in an executed plan."""
     if node.nodeName() == "AdaptiveSparkPlan":
@@ -75,6 +100,34 @@ def worst_imbalance(result: DataFrame) -> float:
     return max(max(partitions) * PARTITIONS / sum(partitions) for partitions in sizes if sum(partitions) > 200_000)
 
 
+@contextmanager
+def event_log(spark, folder: Path) -> Iterator[None]:
+    """Have Spark write its event log to `folder` for the length of the block."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+
+
+def worst_stage(folder: Path) -> float:
+    """The same by rows, over all stages in an event log: those that write or serve a stream too."""
+    stages = defaultdict(list)
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if "Task Metrics" in event:
+            stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+    return max(max(rows) * min(len(rows), PARTITIONS) / sum(rows) for rows in stages.values() if sum(rows) > 10_000)
+
+
 @pytest.fixture
 def many_partitions(settings, large_table_plans):
     settings({"spark.sql.shuffle.partitions": str(PARTITIONS)})
@@ -95,6 +148,14 @@ def test_salt_changes_no_result(spark, skewed_source, large_table_plans, name):
     assert_same(QUERIES[name](spark, skewed_source), stated(name, skewed_source))
 
 
+@pytest.mark.parametrize("name", JOINING_TRANSACTIONS)
+def test_declines_unbalance_no_stage(spark, declines_source, many_partitions, monkeypatch, tmp_path, name):
+    monkeypatch.setattr("submart.plans.loads.ROWS_PER_BUCKET", 2000)
+    with event_log(spark, tmp_path):
+        assert_same(QUERIES[name](spark, declines_source), stated(name, declines_source))
+    assert worst_stage(tmp_path) < 3
+
+
 def test_the_as_of_join_splits_a_storm_of_one_key_at_one_instant(spark, many_partitions):
     storm = F.col("id") % 3 == 0
     rows = spark.range(90_000).withColumns({name: F.when(storm, 0).otherwise(F.col("id")) for name in ("key", "at")})
