@@ -5,19 +5,24 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from submart.plans.audit import audit_reports
 from submart.plans.checks import rebuild_with_checks, run_checks
-from submart.plans.layout import LAYOUTS, arrange, look_up
+from submart.plans.layout import arrange, look_up
 from submart.plans.listings import LISTING_ORDER, in_listing_order
 from submart.plans.loads import REBUILD, RELOAD, try_load
+from submart.plans.sorted_copies import LAYOUTS
 from submart.plans.warehouse import Warehouse
 from submart.queries import QUERIES
 from submart.runtime import build_session, disposable_steps
+from submart.sinks.catalog import CATALOG_SETTING
 from submart.sinks.errors import WrongTarget
 from submart.sinks.tables import TableSet
+from submart.sources.catalog_tables import read_catalog_tables
 from submart.sources.csv_folders import read_csv_folders
 from submart.sources.export_lines import read_ingested
 from submart.sources.raw import RawTables, read_raw
@@ -26,7 +31,13 @@ from submart.streaming.runner import Pace
 log = logging.getLogger(__name__)
 
 OK, STOPPED = 0, 1
-READERS = {"parquet": read_raw, "csv": read_csv_folders, "ingested": read_ingested}
+READERS = {
+    "parquet": read_raw,
+    "csv": read_csv_folders,
+    "csv-lines": partial(read_csv_folders, splittable=True),
+    "catalog": read_catalog_tables,
+    "ingested": read_ingested,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -60,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--target", required=True, help="folder of the warehouse")
     warehouse.add_argument("--schema", default="dwh", help="catalog schema for its tables (default: dwh)")
     load = argparse.ArgumentParser(add_help=False)
-    load.add_argument("--source", required=True, help="folder of the raw tables")
+    load.add_argument("--source", required=True, help="folder of the raw tables, or their catalog schema")
     load.add_argument("--format", choices=READERS, default="parquet")
     load.add_argument("--as-of", type=date.fromisoformat, help="reporting day (default: today)")
     checks = argparse.ArgumentParser(add_help=False)
@@ -73,7 +84,11 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _load, "drop and recreate the warehouse", warehouse, load).set_defaults(plan=REBUILD)
     command("check", _check, "print the acceptance report", warehouse, checks)
     command("rebuild-and-check", _rebuild_and_check, "rebuild, then check", warehouse, load, checks)
-    command("arrange", _arrange, "sort the warehouse's files for look-ups", warehouse)
+    command("audit", _audit, "compare the stored reports with what the tables give", warehouse, output)
+    opening = command("open", _open, "show a loaded warehouse in this session's catalog", warehouse, output)
+    opening.add_argument("--today", type=date.fromisoformat, help="end of open subscriptions (default: day of reading)")
+    opening.add_argument("--sql", help="a query to run on it")
+    command("arrange", _arrange, "sort the warehouse's files for look-ups, now and in every load", warehouse)
     lookup = command("look-up", _look_up, "find rows in the files sorted for the purpose", warehouse, output)
     lookup.add_argument("by", choices=LAYOUTS)
     lookup.add_argument("condition", help="in SQL, such as \"customer_id = 'CU-7'\"")
@@ -112,9 +127,29 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if not try_load(warehouse, _raw(spark, arguments), arguments.plan, arguments.as_of):
         return STOPPED
     warehouse.summary().show(truncate=False)
+    _warn_if_forgotten(warehouse)
     return OK
 
 
+def _open(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, arguments)
+    warehouse.open(arguments.today)
+    if arguments.sql:
+        return _deliver(spark.sql(arguments.sql), arguments)
+    _warn_if_forgotten(warehouse)
+    return OK
+
+
+def _warn_if_forgotten(warehouse: Warehouse) -> None:
+    if not warehouse.schema.outlives_session():
+        message = "The schema %s ends with this command; its files stay. Set %s=hive to keep it, or use `open` later."
+        log.warning(message, warehouse.schema.name, CATALOG_SETTING)
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    return _deliver(audit_reports(_warehouse(spark, arguments)).orderBy("status", "report", "month_start"), arguments)
+
+
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> int:
     _print_report(run_checks(_warehouse(spark, arguments), arguments.probe))
     return OK
@@ -124,6 +159,8 @@ def _rebuild_and_check(spark: SparkSession, arguments: argparse.Namespace) -> in
     warehouse = _warehouse(spark, arguments)
     run = rebuild_with_checks(warehouse, _raw(spark, arguments), arguments.as_of, arguments.probe)
     _print_report(run.report)
+    if run.report:
+        _warn_if_forgotten(warehouse)
     return run.exit_status
 
 
@@ -170,7 +207,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     if unknown:
         arguments.refuse(f"{arguments.query} takes no {' and no '.join(unknown)}")
     if "as_of" in accepted:
-        options.setdefault("as_of", date.today())
+        # A stream may outlast the day, so it gets the clock.
+        options.setdefault("as_of", date.today if "pace" in accepted else date.today())
+    if "today" in accepted:
+        options["today"] = None
     return _deliver(query(spark, arguments.source, **options), arguments)
 
 

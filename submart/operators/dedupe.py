@@ -31,6 +31,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     )
 
 
+def may_violate_key(rows: DataFrame, key: str) -> bool:
+    """False if `key` is surely a primary key. Only hashes are shuffled, however long the values are."""
+    hashes = rows.select(F.when(F.col(key).isNotNull(), F.xxhash64(key)).alias(key))
+    return key_violations(hashes, key).count() > 0
+
+
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The values that keep `key` from being a primary key (null, or repeated), with their row_count."""
     return (

@@ -10,13 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from submart.runtime import freeze_partitions, materialize
+from submart.runtime import materialize
 
 RANGE = "_range"
 
-# monotonically_increasing_id keeps the row's number within its partition in the low 33 bits.
-ROW_NUMBER_MASK = 2**33 - 1
-
 
 def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add `RANGE`, which rises with `order`. Rows that tie in it share a range."""
@@ -58,12 +55,10 @@ def with_best_before(
 def with_position(rows: DataFrame, order: Sequence[Column], running: str | None = None) -> DataFrame:
     """Add `position` (from 1) in `order`, which must leave no ties, and the table's `row_total`.
 
-    If `running` names a column, also add its `running_total` and `grand_total`; otherwise the result
-    is still sorted, partition by partition.
+    If `running` names a column, also add its `running_total` and `grand_total`. The result is sorted, partition by
+    partition.
     """
-    ranges = freeze_partitions(rows.orderBy(*order)).withColumns(
-        {RANGE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    )
+    ranges = in_ranges(rows, order)
     sizes = ranges.groupBy(RANGE).agg(F.count("*").alias("_rows"), F.sum(running or F.lit(0)).alias("_amount"))
     earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -74,11 +69,9 @@ def with_position(rows: DataFrame, order: Sequence[Column], running: str | None
         F.sum("_rows").over(whole).alias("row_total"),
         F.sum("_amount").over(whole).alias("grand_total"),
     )
-    position = F.col("_rows_before") + F.col("_place").bitwiseAND(ROW_NUMBER_MASK) + 1
-    added = [position.alias("position"), "row_total"]
+    so_far = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    added = [(F.col("_rows_before") + F.row_number().over(so_far)).alias("position"), "row_total"]
     if running:
-        ranges = task_per_range(ranges)
-        so_far = Window.partitionBy(RANGE).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
         running_total = F.col("_amount_before") + F.sum(running).over(so_far)
         added += [running_total.alias("running_total"), "grand_total"]
-    return ranges.join(F.broadcast(offsets), RANGE).select(*rows.columns, *added)
+    return task_per_range(ranges).join(F.broadcast(offsets), RANGE).select(*rows.columns, *added)

@@ -1,22 +1,34 @@
-"""Drills to run before a release, on a spare target: switching loads, a crash, and a bad delivery."""
+"""Drills to run before a release, on a spare target: switching loads, a crash, a bad delivery, a new session."""
 
 import contextlib
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.operators.joins import null_safe_join
-from submart.periods import EXTRACT_DAY
+from submart.operators.joins import null_safe_join, stacked
+from submart.periods import DELIVERY_DAY, EXTRACT_DAY
 from submart.plans.checks import run_checks
+from submart.plans.layout import arrange, look_up
 from submart.plans.loads import REBUILD, RELOAD, load, load_summary, try_load
-from submart.plans.warehouse import CLEAN_TABLES, KEPT_TRANSACTIONS, Warehouse
+from submart.plans.warehouse import CLEAN_TABLES, KEPT_TRANSACTIONS, MART, Warehouse
 from submart.quality.blockers import LoadStopped
 from submart.quality.issues import ISSUE_LOG
+from submart.reports.mart import DURATION, PAYMENTS
 from submart.runtime import literal_rows
 from submart.schemas import PAYMENT_KEY
 from submart.sources.raw import RawTables, read_raw, read_raw_with_deliveries
 
+# A typical look-up of each kind, with the layout that serves it.
+TRIAL_LOOK_UPS = {
+    "customer": ("customer", "customer_id = 'CU-1000000'"),
+    "period": ("period", "start_date BETWEEN '2026-01-01' AND '2026-01-31' AND end_date <= '2026-06-30'"),
+    "subscription_status": ("subscription_status", "sub_id = 'SB-10000000' AND status = 'Success'"),
+    "date": ("payment_date", "tx_date BETWEEN '2026-06-01' AND '2026-06-30'"),
+    "issue_type": ("issue_type", "issue_type = 'tx_missing_subscription'"),
+}
+
 
 class Interrupted(Exception):
     """The failure that a drill injects into a load."""
@@ -86,3 +98,50 @@ def reload_stops_on_bad_delivery(
         attempts.append((attempt, "loaded" if loaded else "stopped", *counts))
     counted = "customers bigint, subscriptions bigint, transactions bigint, issues bigint"
     return literal_rows(spark, attempts, f"attempt int, outcome string, {counted}")
+
+
+def lookups_after_reload(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = EXTRACT_DAY,
+    look_ups: Mapping[str, tuple[str, str]] = TRIAL_LOOK_UPS,
+) -> DataFrame:
+    """Rebuild, arrange and reload; list what five look-ups then find in the sorted files that the reload kept current.
+
+    There are no rows if either load refuses the input.
+    """
+    warehouse, raw = Warehouse(spark, target), read_raw(spark, source)
+    found = [literal_rows(spark, [], "lookup string, sub_id string, tx_id string")]
+    if try_load(warehouse, raw, REBUILD, as_of):
+        arrange(warehouse)
+        if try_load(warehouse, raw, RELOAD, as_of):
+            found += [look_up(warehouse, *asked).withColumn("lookup", F.lit(name)) for name, asked in look_ups.items()]
+    return stacked(found).select(*found[0].columns)
+
+
+def warehouse_reopen(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    as_of: date = EXTRACT_DAY,
+    today: date | None = DELIVERY_DAY,
+    schema: str = "dwh",
+) -> DataFrame:
+    """Reload, forget the catalog, and query the mart by name as a later session would that knows only the target.
+
+    Open subscriptions last until `today`, the day of reading. There are no rows if the load refuses the input. The
+    drill gives the schema back afterwards, so that it can be run on another target.
+    """
+    loader = Warehouse(spark, target)
+    if not try_load(loader, read_raw(spark, source), RELOAD, as_of):
+        columns = f"sub_id string, company_name string, country string, {DURATION} int, {PAYMENTS} bigint"
+        return literal_rows(spark, [], columns)
+    loader.close()
+    reader = Warehouse(spark, loader.target, schema)
+    was_shown = bool(reader.schema.describe(MART))
+    reader.open(today)
+    mart = spark.table(f"{schema}.{MART}")
+    if not was_shown:
+        reader.close()
+    return mart

@@ -99,7 +99,7 @@ def mart_month_end_backfill(
     A snapshot has the subscriptions that had started by its day, and counts neither time nor payments after it.
     Days that are stored already are skipped, unless `redo` is set.
     """
-    stored = TableSet(spark, target, job="mart_month_end_backfill")
+    stored, days = TableSet(spark, target, job="mart_month_end_backfill"), month_ends(as_of, months)
     with disposable_steps(spark):
-        backfill_snapshots(stored, read_ledger(spark, source), month_ends(as_of, months), redo)
-    return stored.read(SNAPSHOTS)
+        backfill_snapshots(stored, read_ledger(spark, source), days, redo)
+    return stored.read(SNAPSHOTS).where(F.col(SNAPSHOT_DATE).isin(days))

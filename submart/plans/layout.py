@@ -1,14 +1,6 @@
-"""Arranging the warehouse's files so that common look-ups read little of them.
+"""Arranging the warehouse's files so that common look-ups read little of them, and looking rows up."""
 
-Files have no indexes, but Parquet records the range of each column in each row group, and Spark skips the groups
-that a filter excludes. So each look-up gets the rows sorted by its columns. Transactions are already bucketed and
-sorted for a look-up by subscription; the other orders are copies, so that the joins keep their buckets.
-"""
-
-import math
-from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,48 +8,19 @@ from pyspark.sql import functions as F
 from submart.functions.money import or_zero
 from submart.operators.joins import stacked
 from submart.periods import EXTRACT_DAY
-from submart.plans.loads import LoadPlan, load_if_missing
-from submart.plans.warehouse import BUCKET_ORDER, KEPT_TRANSACTIONS, Warehouse, bucketed
-from submart.quality.issues import ISSUE_LOG
-from submart.runtime import concurrently
-from submart.schemas import SUBSCRIPTIONS
+from submart.plans.loads import LoadPlan, load_if_empty
+from submart.plans.sorted_copies import LAYOUTS, Layout, write_sorted_copies
+from submart.plans.warehouse import BUCKET_ORDER, Warehouse, entry_of
+from submart.quality.issues import ISSUE_LOG, findings, issue_log
 from submart.sinks.tables import TableSet
 
-FILE_BYTES = 128 * 2**20
-ROW_GROUP_BYTES = 16 * 2**20
-MIN_FILES = 8
-
-
-@dataclass(frozen=True)
-class Layout:
-    """`table` holds the rows of `source` in `order`. Its last columns cut up a very common first one."""
-
-    source: str
-    table: str
-    order: tuple[str, ...]
-
-
-LAYOUTS = {
-    "customer": Layout(SUBSCRIPTIONS.name, "subscriptions_by_customer", ("customer_id", "sub_id")),
-    "period": Layout(SUBSCRIPTIONS.name, "subscriptions_by_period", ("start_date", "end_date", "sub_id")),
-    "subscription_status": Layout(KEPT_TRANSACTIONS, KEPT_TRANSACTIONS, BUCKET_ORDER[KEPT_TRANSACTIONS]),
-    "payment_date": Layout(KEPT_TRANSACTIONS, "transactions_by_date", ("tx_date", "sub_id", "status")),
-    "issue_type": Layout(ISSUE_LOG, ISSUE_LOG, ("issue_type", "sub_id", "tx_id", "details")),
-}
-
 
 def arrange(warehouse: Warehouse) -> None:
-    """Publish the sorted log and the copies. The next load replaces them, so this runs after each."""
+    """Publish the sorted log and the copies. From then on, every load keeps them current."""
     stored = warehouse.published()
-
-    def write(layout: Layout) -> None:
-        files = max(MIN_FILES, math.ceil(stored.size(layout.source) / FILE_BYTES))
-        ranges = stored.read(layout.source).repartitionByRange(files, *layout.order)
-        options = {"parquet.block.size": str(ROW_GROUP_BYTES)}
-        stored.write(layout.table, ranges.sortWithinPartitions(*layout.order), options=options)
-
-    unsorted = (layout for layout in LAYOUTS.values() if layout.table not in BUCKET_ORDER)
-    concurrently(warehouse.spark, *(partial(write, layout) for layout in unsorted))
+    if ISSUE_LOG not in stored:
+        stored.write(ISSUE_LOG, issue_log(findings(warehouse.tables())))
+    write_sorted_copies(stored)
     stored.publish()
     warehouse.register()
 
@@ -65,8 +28,10 @@ def arrange(warehouse: Warehouse) -> None:
 def look_up(warehouse: Warehouse, by: str, condition: Column | str) -> DataFrame:
     """The rows that meet `condition`, from the copy for the look-up `by` if there is one, else from its source."""
     stored, layout = warehouse.published(), LAYOUTS[by]
-    has_copy = layout.table != layout.source and layout.table in stored
-    return (stored.read(layout.table) if has_copy else warehouse.read(bucketed(layout.source))).where(condition)
+    if layout.table != layout.source and layout.table in stored:
+        return stored.read(layout.table).where(condition)
+    name = entry_of(layout.source, stored.release) if layout.source in BUCKET_ORDER else layout.source
+    return warehouse.read(name).where(condition)
 
 
 def layout_report(stored: TableSet) -> DataFrame:
@@ -98,6 +63,6 @@ def warehouse_lookup_layout(
 ) -> DataFrame:
     """Sort the warehouse's files for its five look-ups and describe them. An empty target is filled first."""
     warehouse = Warehouse(spark, target)
-    load_if_missing(warehouse, source, LoadPlan(strict=False, derived=(ISSUE_LOG,)), as_of)
+    load_if_empty(warehouse, source, LoadPlan(strict=False, derived=(ISSUE_LOG,)), as_of)
     arrange(warehouse)
     return layout_report(warehouse.published())

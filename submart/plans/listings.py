@@ -42,6 +42,5 @@ def _order(name: str) -> list[Column]:
 def transactions_ordered_listing(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """All kept transactions, numbered in listing order and written as files that read in that order."""
     stored = TableSet(spark, target)
-    listing = stored.write(NUMBERED_LISTING, numbered_listing(transactions_clean(spark, source)))
-    stored.publish()
-    return listing
+    with stored.next_release():
+        return stored.write(NUMBERED_LISTING, numbered_listing(transactions_clean(spark, source)))

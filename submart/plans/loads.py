@@ -17,23 +17,24 @@ from submart.cleaning.ledger import Ledger
 from submart.cleaning.rows import typed
 from submart.cleaning.tables import CleanTables, clean_records, dedupe_transactions
 from submart.functions.ids import IdOrder
-from submart.functions.money import MONEY_TYPE, Basis
+from submart.functions.money import Basis
 from submart.operators.joins import busy_keys
 from submart.periods import EXTRACT_DAY
 from submart.plans.listings import in_listing_order, listing_of
+from submart.plans.sorted_copies import ARRANGED, write_sorted_copies
 from submart.plans.warehouse import (
     BUSY_CUSTOMERS,
-    CLEAN_TABLES,
     DERIVED_TABLES,
     KEPT_TRANSACTIONS,
     LTV,
     MART,
     MRR,
+    SUMMARY_COLUMNS,
     Draft,
     Warehouse,
 )
-from submart.quality.blockers import LoadStopped, input_blockers, key_blockers, stop_on
-from submart.quality.issues import ISSUE_LOG, issue_log
+from submart.quality.blockers import LoadStopped, inspect_input, stop_on_clashing_ids
+from submart.quality.issues import ISSUE_LOG, findings, issue_log
 from submart.reports.lifetime_value import lifetime_value
 from submart.reports.mart import sales_mart
 from submart.reports.revenue import recurring_revenue
@@ -47,6 +48,9 @@ log = logging.getLogger(__name__)
 ROWS_PER_BUCKET = 10_000_000
 MAX_BUCKETS = 2**16
 
+# Tables by name. Each plan is built in the thread that writes it, so that none waits for the others.
+Frames = dict[str, Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class LoadPlan:
@@ -77,62 +81,64 @@ def load(
 ) -> None:
     """Refill the warehouse, or raise `LoadStopped`. Without `as_of` it reports as of today.
 
-    `on_written` is told the name of each table as soon as its files are complete.
+    A warehouse that has been arranged for look-ups stays so. `on_written` is told the name of each table as soon as
+    its files are complete.
     """
     spark, day = warehouse.spark, as_of or date.today()
-    if plan.strict:
-        stop_on(input_blockers(raw, plan.id_order))
-    draft = Draft(warehouse, _bucket_count(raw.transactions))
+    volume = inspect_input(raw, plan.id_order, plan.strict)
+    draft = Draft(warehouse, bucket_count(spark, volume.transactions), volume.busy, plan.from_scratch)
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        written = draft.write(name, rows)
+    def write(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        written = draft.write(name, rows())
         log.info("Wrote %s", name)
         if on_written:
             on_written(name)
         return written
 
-    def write_all(frames: dict[str, DataFrame], *checks: Callable[[], None]) -> dict[str, DataFrame]:
+    def write_all(frames: Frames, *checks: Callable[[], None]) -> dict[str, DataFrame]:
         writes = (partial(write, name, rows) for name, rows in frames.items())
         return dict(zip(frames, concurrently(spark, *writes, *checks)))
 
     tables = CleanTables(*write_all(_clean_rows(raw, plan)).values())
     # Which transaction ids are kept, and so whether they clash, shows only now.
-    checks = [partial(stop_on, key_blockers(tables.transactions, TRANSACTIONS))] if plan.strict else []
-    derived = write_all(_derived_rows(tables, plan, day), *checks)
+    checks = [partial(stop_on_clashing_ids, tables.transactions, TRANSACTIONS)] if plan.strict else []
+    derived = write_all(_derived_rows(tables, plan, day, uneven=bool(volume.busy)), *checks)
     if plan.from_scratch:
         write_all(_listings(tables, derived[ISSUE_LOG], day))
-    draft.publish(as_of, recreate=plan.from_scratch)
+    if draft.stored.notes.get(ARRANGED):
+        write_sorted_copies(draft.stored)
+    draft.publish(as_of, day, plan.basis)
 
 
-def _bucket_count(transactions: DataFrame) -> int:
+def bucket_count(spark: SparkSession, transactions: int) -> int:
     """Enough for the data and for the cluster. A power of two, so that it seldom changes between loads."""
-    needed = max(transactions.count() / ROWS_PER_BUCKET, transactions.sparkSession.sparkContext.defaultParallelism)
+    needed = max(transactions / ROWS_PER_BUCKET, spark.sparkContext.defaultParallelism)
     return min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS)
 
 
-def _clean_rows(raw: RawTables, plan: LoadPlan) -> dict[str, DataFrame]:
+def _clean_rows(raw: RawTables, plan: LoadPlan) -> Frames:
     # A strict load has found the ids to be unique, so its customers and subscriptions need typing only.
     records = typed if plan.strict else clean_records
     return {
-        CUSTOMERS.name: records(raw.customers, CUSTOMERS),
-        SUBSCRIPTIONS.name: records(raw.subscriptions, SUBSCRIPTIONS),
-        KEPT_TRANSACTIONS: dedupe_transactions(raw.transactions, plan.id_order),
+        CUSTOMERS.name: lambda: records(raw.customers, CUSTOMERS),
+        SUBSCRIPTIONS.name: lambda: records(raw.subscriptions, SUBSCRIPTIONS),
+        KEPT_TRANSACTIONS: lambda: dedupe_transactions(raw.transactions, plan.id_order),
     }
 
 
-def _derived_rows(tables: CleanTables, plan: LoadPlan, as_of: date) -> dict[str, DataFrame]:
+def _derived_rows(tables: CleanTables, plan: LoadPlan, as_of: date, uneven: bool) -> Frames:
     reports = {
         BUSY_CUSTOMERS: lambda: busy_keys(tables.subscriptions, ["customer_id"]),
-        ISSUE_LOG: lambda: issue_log(tables),
+        ISSUE_LOG: lambda: issue_log(findings(tables, salted=uneven)),
         MRR: lambda: in_listing_order(MRR, recurring_revenue(tables.subscriptions, as_of)),
         LTV: lambda: lifetime_value(Ledger.of(tables), plan.basis, as_of, ordered=True),
     }
-    return {name: reports[name]() for name in (BUSY_CUSTOMERS, *plan.derived)}
+    return {name: reports[name] for name in (BUSY_CUSTOMERS, *plan.derived)}
 
 
-def _listings(tables: CleanTables, issues: DataFrame, as_of: date) -> dict[str, DataFrame]:
+def _listings(tables: CleanTables, issues: DataFrame, as_of: date) -> Frames:
     listed = {KEPT_TRANSACTIONS: tables.transactions, ISSUE_LOG: issues, MART: sales_mart(Ledger.of(tables), as_of)}
-    return {listing_of(name): in_listing_order(name, rows) for name, rows in listed.items()}
+    return {listing_of(name): partial(in_listing_order, name, rows) for name, rows in listed.items()}
 
 
 def try_load(warehouse: Warehouse, raw: RawTables, plan: LoadPlan, as_of: date | None) -> bool:
@@ -145,19 +151,17 @@ def try_load(warehouse: Warehouse, raw: RawTables, plan: LoadPlan, as_of: date |
     return True
 
 
-def load_if_missing(warehouse: Warehouse, source: str, plan: LoadPlan, as_of: date) -> None:
-    """Load only if the warehouse lacks one of the plan's tables, so that one in service stays as it is."""
-    stored = warehouse.published()
-    if not all(name in stored for name in (*CLEAN_TABLES, *plan.derived)):
-        load(warehouse, read_raw(warehouse.spark, source), plan, as_of)
+def load_if_empty(warehouse: Warehouse, source: str, plan: LoadPlan, as_of: date | None) -> None:
+    """Fill a target that holds no warehouse yet, by default as of the extract. One in service stays as it is."""
+    if not warehouse.is_loaded():
+        load(warehouse, read_raw(warehouse.spark, source), plan, as_of or EXTRACT_DAY)
 
 
 def load_summary(warehouse: Warehouse, raw: RawTables, plan: LoadPlan, as_of: date | None) -> DataFrame:
     """Load, and describe the published objects; after a stop there is only the row 'stopped'."""
     if try_load(warehouse, raw, plan, as_of):
         return warehouse.summary()
-    columns = f"object string, row_count bigint, total {MONEY_TYPE}"
-    return literal_rows(warehouse.spark, [("stopped", 0, 0)], columns)
+    return literal_rows(warehouse.spark, [("stopped", 0, 0)], SUMMARY_COLUMNS)
 
 
 def warehouse_reload(
@@ -166,7 +170,8 @@ def warehouse_reload(
     """The production load: refill the warehouse, keeping transactions by number and valuing them in full.
 
     The result has a row count and a control total for each published object, for reconciling with the source. If a
-    value cannot be typed or an id is null or repeated, nothing is replaced and the only row is 'stopped'.
+    column is missing, a value cannot be typed or an id is null or repeated, nothing is replaced and the only row is
+    'stopped'.
     """
     return load_summary(Warehouse(spark, target), read_raw(spark, source), RELOAD, as_of)
 
@@ -183,13 +188,13 @@ def warehouse_rebuild(
 
 
 def dm_sales_performance(
-    spark: SparkSession, source: str, target: str | None = None, as_of: date = EXTRACT_DAY
+    spark: SparkSession, source: str, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """The sales mart, one row per subscription, read through its view. An empty target is filled first.
 
     A row has the customer's name and country, the duration in days, and the number of successful payments from the
-    first day through the last. Refunds are not subtracted.
+    first day through the last. Refunds are not subtracted. Without `as_of`, durations are the view's own.
     """
     warehouse = Warehouse(spark, target)
-    load_if_missing(warehouse, source, LoadPlan(strict=False, derived=()), as_of)
-    return warehouse.read(MART)
+    load_if_empty(warehouse, source, LoadPlan(strict=False, derived=()), as_of)
+    return warehouse.mart(as_of) if as_of else warehouse.read(MART)

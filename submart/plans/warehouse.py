@@ -3,22 +3,26 @@
 Its files lie in one target folder, and a catalog schema shows the newest release of them. Subscriptions and
 transactions are bucketed alike by subscription, so the view and every report join them without a shuffle.
 
-Only a second catalog entry of each, `<table>_bucketed`, declares the buckets. The tables that people query thus
-outlive a change in their number, and are safe from a fault of Spark 4.1: it groups the union of two bucketed
-tables wrongly, unless `spark.sql.unionOutputPartitioning` is off.
+The view does not read the tables that people query, but entries `<table>_release_<n>` that belong to one release.
+Replacing the view therefore switches all its sources at once. Only those entries declare the buckets. The tables thus
+outlive a change in their number, and are safe from a fault of Spark 4.1: it groups the union of two bucketed tables
+wrongly, unless `spark.sql.unionOutputPartitioning` is off.
 """
 
 import hashlib
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.cleaning.tables import CleanTables
-from submart.functions.money import MONEY_TYPE, or_zero
+from submart.functions.money import MONEY_TYPE, Basis, or_zero
 from submart.operators.joins import stacked
 from submart.quality.issues import ISSUE_LOG
 from submart.reports.mart import MART_VIEW, PAYMENTS
+from submart.runtime import literal_rows
 from submart.schemas import CUSTOMERS, SUBSCRIPTIONS
 from submart.sinks.catalog import Buckets, Schema
 from submart.sinks.errors import WrongTarget
@@ -27,17 +31,20 @@ from submart.sinks.tables import TableSet
 KEPT_TRANSACTIONS, MART, MRR, LTV = "transactions_clean", "dm_sales_performance", "mrr", "ltv"
 CLEAN_TABLES = (CUSTOMERS.name, SUBSCRIPTIONS.name, KEPT_TRANSACTIONS)
 DERIVED_TABLES = (ISSUE_LOG, MRR, LTV)
+PUBLIC_NAMES = (*CLEAN_TABLES, *DERIVED_TABLES, MART)
 
 # The few customers with very many subscriptions, whose rows the view spreads over several tasks.
 BUSY_CUSTOMERS = "busy_customers"
 VIEW_SOURCES = (*CLEAN_TABLES, BUSY_CUSTOMERS)
+RELEASE_ENTRY = re.compile(rf"(?:{'|'.join(VIEW_SOURCES)})_release_(\d+)")
 
+SUMMARY_COLUMNS = f"object string, row_count bigint, total {MONEY_TYPE}"
 BUCKET_ORDER = {SUBSCRIPTIONS.name: ("sub_id",), KEPT_TRANSACTIONS: ("sub_id", "status", "tx_date")}
 
 
-def bucketed(name: str) -> str:
-    """The catalog entry that declares the table's buckets, if it has any."""
-    return f"{name}_bucketed" if name in BUCKET_ORDER else name
+def entry_of(name: str, release: int) -> str:
+    """The catalog entry through which the view of that release reads a table."""
+    return f"{name}_release_{release}"
 
 
 class Warehouse:
@@ -50,6 +57,7 @@ class Warehouse:
         self.spark = spark
         self.target = TableSet(spark, target).target
         self.schema = Schema(spark, schema or f"dwh_{hashlib.sha256(self.target.encode()).hexdigest()[:12]}")
+        self._day_of_reading: str | None = None
         shown = self.schema.properties(MART).get("target", self.target)
         if shown != self.target:
             raise WrongTarget(f"The schema {self.schema.name} shows the warehouse in {shown}. Name another schema.")
@@ -57,44 +65,72 @@ class Warehouse:
     def published(self) -> TableSet:
         return TableSet(self.spark, self.target, job="warehouse")
 
+    def is_loaded(self) -> bool:
+        return KEPT_TRANSACTIONS in self.published()
+
+    def reporting_terms(self) -> tuple[date, Basis]:
+        """The day and the basis for which the last load worked out recurring revenue and lifetime value."""
+        notes = self._loaded().notes
+        day = notes.get("reported_on") or notes["as_of"]
+        return date.fromisoformat(day) if day else date.today(), Basis(notes.get("basis", Basis.CASH))
+
     def read(self, name: str) -> DataFrame:
         """A table or the mart, as SQL users see it."""
         return self.read_all(name)[0]
 
     def read_all(self, *names: str) -> list[DataFrame]:
         """Several of them. A catalog that does not show the newest release yet is brought up to it."""
-        stored = self.published()
-        if KEPT_TRANSACTIONS not in stored:
-            raise WrongTarget(f"No warehouse has been loaded into {self.target}")
-        if self.schema.properties(MART).get("release") != str(stored.release):
-            self.register()
+        self._shown()
         return [self.spark.table(self.schema.qualified(name)) for name in names]
 
     def tables(self) -> CleanTables:
-        """The published tables in the form that the reports take."""
-        return CleanTables(*self.read_all(*map(bucketed, CLEAN_TABLES)))
+        """The published tables in the form that the reports take: by their buckets, unless those are uneven."""
+        stored = self._shown()
+        names = (name if stored.notes.get("uneven") else entry_of(name, stored.release) for name in CLEAN_TABLES)
+        return CleanTables(*(self.spark.table(self.schema.qualified(name)) for name in names))
+
+    def mart(self, as_of: date) -> DataFrame:
+        """What the view would show on another day. The view itself stays as it is."""
+        return self.spark.sql(self._mart_query(self._shown(), _day(as_of)))
+
+    def open(self, today: date | None = None) -> None:
+        """Show the warehouse in the catalog. Open subscriptions last until `today`, or else the day of reading."""
+        self._day_of_reading = _day(today)
+        self.register()
+
+    def close(self) -> None:
+        """Take the warehouse out of the catalog. Its files stay."""
+        for name in self.schema.names():
+            if name in PUBLIC_NAMES or RELEASE_ENTRY.fullmatch(name):
+                self.schema.drop(name)
 
     def register(self, recreate: bool = False) -> None:
-        """Point the catalog at the published tables and define the view; with `recreate`, drop them first."""
-        stored = self.published()
-        names = [name for name in (*VIEW_SOURCES, *DERIVED_TABLES) if name in stored]
+        """Point the catalog at the published tables and define the view; with `recreate`, make the tables anew.
+
+        After a failure at any step the view shows one release wholly, and running this again completes the rest.
+        """
+        stored = self._loaded()
         self.schema.create(self.target)
-        if recreate:
-            for name in (MART, *names, *map(bucketed, BUCKET_ORDER)):
+        present = self.schema.names()
+        for name in VIEW_SOURCES:
+            buckets = Buckets(stored.notes["buckets"], BUCKET_ORDER[name]) if name in BUCKET_ORDER else None
+            entry = entry_of(name, stored.release)
+            self.schema.point_table(entry, stored.schema(name), *stored.locations(name), buckets)
+        for name in filter(stored.__contains__, PUBLIC_NAMES):
+            if recreate and name in present:
                 self.schema.drop(name)
-        for name in names:
             self.schema.point_table(name, stored.schema(name), *stored.locations(name))
-        for name, order in BUCKET_ORDER.items():
-            buckets = Buckets(stored.notes["buckets"], order)
-            self.schema.point_table(bucketed(name), stored.schema(name), *stored.locations(name), buckets)
-        today = f"DATE '{stored.notes['as_of']}'" if stored.notes["as_of"] else "current_date()"
-        sources = {name: self.schema.qualified(bucketed(name)) for name in VIEW_SOURCES}
-        query = MART_VIEW.format(today=today, **sources)
+        query = self._mart_query(stored, self._day_of_reading or _day(stored.notes["as_of"]))
         # The view comes last, so the release that it names is the one that the whole schema shows.
         self.schema.define_view(MART, query, target=self.target, release=str(stored.release))
+        for entry in filter(None, map(RELEASE_ENTRY.fullmatch, present)):
+            if int(entry[1]) < stored.release:
+                self.schema.drop(entry[0])
 
     def summary(self) -> DataFrame:
-        """The row count and a control total of every published object."""
+        """The row count and a control total of every published object; both are 0 while nothing has been loaded."""
+        if not self.is_loaded():
+            return literal_rows(self.spark, [(name, 0, 0) for name in PUBLIC_NAMES], SUMMARY_COLUMNS)
         controls = {
             CUSTOMERS.name: F.length("company_name"),
             SUBSCRIPTIONS.name: F.col("amount"),
@@ -115,24 +151,70 @@ class Warehouse:
             ]
         )
 
+    def _loaded(self) -> TableSet:
+        stored = self.published()
+        if KEPT_TRANSACTIONS not in stored:
+            raise WrongTarget(f"No warehouse has been loaded into {self.target}")
+        return stored
+
+    def _shown(self) -> TableSet:
+        stored = self._loaded()
+        if self.schema.properties(MART).get("release") != str(stored.release):
+            self.register()
+        return stored
+
+    def _mart_query(self, stored: TableSet, today: str) -> str:
+        sources = {name: self.schema.qualified(entry_of(name, stored.release)) for name in VIEW_SOURCES}
+        return MART_VIEW.format(today=today, **sources)
+
 
 class Draft:
-    """A warehouse's next release. It starts empty, and no reader sees any of it before `publish`."""
+    """A warehouse's next release. It starts empty, and no reader sees any of it before `publish`.
 
-    def __init__(self, warehouse: Warehouse, buckets: int):
-        self._warehouse, self._buckets = warehouse, buckets
-        self._stored = warehouse.published()
-        self._stored.start_afresh()
-        warehouse.schema.create(warehouse.target)
+    A managed table under one of the warehouse's names refuses the draft, or with `recreate` is renamed out of its way.
+    The transactions of the subscription ids `busy` are written by many tasks.
+    """
+
+    def __init__(self, warehouse: Warehouse, buckets: int, busy: Sequence[str | None] = (), recreate: bool = False):
+        self._warehouse, self._buckets, self._busy, self._recreate = warehouse, buckets, busy, recreate
+        self.stored = warehouse.published()
+        self.stored.start_afresh()
+        schema = warehouse.schema
+        schema.create(warehouse.target)
+        self._taken_names = [name for name in schema.names() if name in PUBLIC_NAMES]
+        for name in self._taken_names:
+            (schema.set_aside_if_managed if recreate else schema.refuse_if_managed)(name)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Add a table, and return it as stored."""
         if name not in BUCKET_ORDER:
-            return self._stored.write(name, rows)
-        location = self._stored.reserve(name, rows.schema)
-        return self._warehouse.schema.write_bucketed(rows, location, Buckets(self._buckets, BUCKET_ORDER[name]))
-
-    def publish(self, as_of: date | None, recreate: bool = False) -> None:
-        """Without `as_of`, the mart measures open subscriptions up to the day on which it is read."""
-        self._stored.publish(as_of=as_of and as_of.isoformat(), buckets=self._buckets)
-        self._warehouse.register(recreate)
+            return self.stored.write(name, rows)
+        location, buckets = self.stored.reserve(name, rows.schema), Buckets(self._buckets, BUCKET_ORDER[name])
+        busy = self._busy if name == KEPT_TRANSACTIONS else ()
+        return self._warehouse.schema.write_bucketed(rows, location, buckets, busy)
+
+    def publish(self, as_of: date | None, reported_on: date, basis: Basis) -> None:
+        """Without `as_of`, the mart measures open subscriptions up to the day on which it is read.
+
+        Whatever the catalog could object to is settled first, so a refused draft is not published.
+        """
+        schema = self._warehouse.schema
+        for name in self._taken_names:
+            if name == MART and schema.describe(MART).get("type") == "EXTERNAL":
+                if not self._recreate:
+                    raise WrongTarget(f"{schema.qualified(MART)} is a table. Rebuild to replace it by the view.")
+                schema.drop(MART)
+            elif name in self.stored and not self._recreate:
+                schema.refuse_other_columns(name, self.stored.schema(name))
+        self.stored.publish(
+            as_of=as_of and as_of.isoformat(),
+            reported_on=reported_on.isoformat(),
+            basis=basis.value,
+            buckets=self._buckets,
+            uneven=bool(self._busy),
+        )
+        self._warehouse.register(self._recreate)
+
+
+def _day(day: date | str | None) -> str:
+    return f"DATE '{day}'" if day else "current_date()"

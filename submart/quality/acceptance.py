@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from submart.functions.money import is_annual
@@ -57,11 +57,10 @@ def probe_payments(
     return _verdict(probed, PROBE_PAYMENTS, payments == expected, payments)
 
 
-def value_never_falls(ltv: DataFrame) -> DataFrame:
-    before = F.lag("cumulative_ltv").over(Window.partitionBy("customer_id").orderBy("month_start"))
-    steady = F.count_if("falls") == 0
-    compared = ltv.select((F.col("cumulative_ltv") < before).alias("falls"))
-    return _verdict(compared, VALUE_NEVER_FALLS, steady, F.when(steady, "OK").otherwise("decrease found"))
+def value_never_falls(steps: DataFrame) -> DataFrame:
+    """Takes months with their `cumulative_ltv` and `previous_ltv`. Those without a payment need not be among them."""
+    steady = F.count_if(F.col("cumulative_ltv") < F.col("previous_ltv")) == 0
+    return _verdict(steps, VALUE_NEVER_FALLS, steady, F.when(steady, "OK").otherwise("decrease found"))
 
 
 def report(checks: Sequence[DataFrame]) -> DataFrame:

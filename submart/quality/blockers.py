@@ -1,20 +1,28 @@
-"""What stops a strict load: values that cannot be typed, and ids that cannot be primary keys."""
+"""What stops a strict load: missing columns, values that cannot be typed, and ids that cannot be primary keys."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.rows import is_unreadable, typed
+from submart.cleaning.rows import is_unreadable, typed_value
 from submart.cleaning.tables import dedupe_transactions
 from submart.functions.ids import IdOrder, number_too_large
-from submart.operators.dedupe import key_violations
-from submart.operators.joins import stacked
+from submart.functions.statuses import is_free_text
+from submart.operators.dedupe import key_violations, may_violate_key
+from submart.operators.joins import BUSY_KEYS, stacked
 from submart.schemas import CUSTOMERS, ENTITIES, SUBSCRIPTIONS, TRANSACTIONS, Entity
-from submart.sources.raw import RawTables, read_raw_with_deliveries
+from submart.sources.raw import NO_SUCH_COLUMN, RawTables, read_raw_with_deliveries
 
 BLOCKER_COLUMNS = ("entity", "column_name", "rule", "value", "row_count")
 BLOCKERS_SHOWN = 5
+MISSING_COLUMN = "missing_column"
+
+# Two tallies of the transactions that ride along with the search for blockers.
+ALL_ROWS, FREE_TEXT_ROWS = TALLIES = ("all_rows", "free_text_rows")
+# A subscription with fewer rows of free-text status than this cannot unbalance its bucket.
+BUSY_FROM_ROWS = 5_000
 
 
 class LoadStopped(Exception):
@@ -22,39 +30,87 @@ class LoadStopped(Exception):
 
     def __init__(self, blockers: Sequence[Row]):
         self.blockers = blockers
-        named = (f"{b.rule} in {b.entity}.{b.column_name}: {b.value!r} (rows: {b.row_count})" for b in blockers)
-        super().__init__("Load stopped, nothing was replaced. " + "; ".join(named))
+        super().__init__("Load stopped, nothing was replaced. " + "; ".join(map(self._describe, blockers)))
+
+    @staticmethod
+    def _describe(blocker: Row) -> str:
+        place = f"{blocker.rule} in {blocker.entity}.{blocker.column_name}"
+        return place if blocker.rule == MISSING_COLUMN else f"{place}: {blocker.value!r} (rows: {blocker.row_count})"
+
+
+@dataclass(frozen=True)
+class Volume:
+    """How many raw transactions there are, and the subscription ids that deduplication may leave with very many."""
 
+    transactions: int
+    busy: tuple[str | None, ...]
 
-def stop_on(blockers: DataFrame) -> None:
-    found = blockers.orderBy(*BLOCKER_COLUMNS).take(BLOCKERS_SHOWN)
-    if found:
-        raise LoadStopped(found)
 
+def inspect_input(raw: RawTables, order: IdOrder, strict: bool) -> Volume:
+    """Measure the transactions and, if `strict`, raise `LoadStopped` on what shows without deduplicating them.
 
-def value_blockers(raw: DataFrame, entity: Entity, order: IdOrder) -> DataFrame:
-    """One scan, and a shuffle of the offending values alone. Ordering by text needs no id numbers."""
+    Both take one pass over the transactions.
+    """
+    if raw.absent:
+        raise LoadStopped([Row(*BLOCKER_COLUMNS)(*column, MISSING_COLUMN, None, None) for column in raw.absent])
+    if strict:
+        read = raw.marking_gaps or raw.__getitem__
+        offences = {entity: [*_gaps(entity), *_bad_values(entity, order)] for entity in ENTITIES}
+        offences[TRANSACTIONS] += _tallies()
+        counts = [_counted(read(entity), entity, offences[entity]) for entity in ENTITIES] + _record_key_blockers(raw)
+    else:
+        counts = [_counted(raw.transactions, TRANSACTIONS, _tallies())]
+    rule, rows = F.col("rule"), F.col("row_count")
+    telling = stacked(counts).where((rule != FREE_TEXT_ROWS) | (rows >= BUSY_FROM_ROWS))
+    blockers_first = (rule != MISSING_COLUMN, F.when(rule.isin(*TALLIES), -rows), *BLOCKER_COLUMNS)
+    found = telling.orderBy(*blockers_first).take(1 + BUSY_KEYS)
+    gaps = [row for row in found if row.rule == MISSING_COLUMN]
+    if blockers := gaps or [row for row in found if row.rule not in TALLIES]:
+        raise LoadStopped(blockers[:BLOCKERS_SHOWN])
+    transactions = sum(row.row_count for row in found if row.rule == ALL_ROWS)
+    return Volume(transactions, tuple(row.value for row in found if row.rule == FREE_TEXT_ROWS))
+
+
+def stop_on_clashing_ids(rows: DataFrame, entity: Entity) -> None:
+    if may_violate_key(rows, entity.id_column):
+        if found := key_blockers(rows, entity).orderBy(*BLOCKER_COLUMNS).take(BLOCKERS_SHOWN):
+            raise LoadStopped(found)
+
+
+def _bad_values(entity: Entity, order: IdOrder) -> list[Column]:
+    """Ordering by text needs no id numbers."""
     rules: list[tuple[str, str, Column]] = [
         *((name, "bad_date", is_unreadable(entity, name)) for name in entity.date_columns),
         *((name, "bad_amount", is_unreadable(entity, name)) for name in entity.amount_columns),
     ]
     if entity is TRANSACTIONS and order is IdOrder.NUMBER:
         rules.append(("tx_id", "number_too_large", number_too_large(F.col("tx_id"))))
-    offences = (F.when(fails, _offence(name, rule)) for name, rule, fails in rules)
+    return [F.when(fails, _offence(name, rule, F.col(name))) for name, rule, fails in rules]
+
+
+def _gaps(entity: Entity) -> list[Column]:
+    return [F.when(F.col(name) == NO_SUCH_COLUMN, _offence(name, MISSING_COLUMN)) for name in entity.columns]
+
+
+def _tallies() -> list[Column]:
+    free_text = _offence("sub_id", FREE_TEXT_ROWS, F.trim("sub_id"))
+    return [_offence("tx_id", ALL_ROWS), F.when(is_free_text(F.trim("status")), free_text)]
+
+
+def _offence(name: str, rule: str, value: Column | None = None) -> Column:
+    return F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), F.lit(value).alias("value"))
+
+
+def _counted(raw: DataFrame, entity: Entity, offences: Sequence[Column]) -> DataFrame:
+    """One scan, and a shuffle of the offending values alone."""
     return (
         raw.select(F.inline(F.array(*offences)))
         .dropna(subset="rule")
-        .groupBy("column_name", "rule", "value")
+        .groupBy(F.lit(entity.name).alias("entity"), "column_name", "rule", "value")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("entity", F.lit(entity.name))
-        .select(*BLOCKER_COLUMNS)
     )
 
 
-def _offence(name: str, rule: str) -> Column:
-    return F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), F.col(name).alias("value"))
-
-
 def key_blockers(rows: DataFrame, entity: Entity) -> DataFrame:
     """The null and repeated ids among the typed rows that would be loaded."""
     key = F.col(entity.id_column)
@@ -67,16 +123,17 @@ def key_blockers(rows: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def input_blockers(raw: RawTables, order: IdOrder) -> DataFrame:
-    """The blockers that show without deduplicating the transactions, so cheaply enough to go first."""
-    values = [value_blockers(raw[entity], entity, order) for entity in ENTITIES]
-    keys = [key_blockers(typed(raw[entity], entity), entity) for entity in (CUSTOMERS, SUBSCRIPTIONS)]
-    return stacked(values + keys)
+def _record_key_blockers(raw: RawTables) -> list[DataFrame]:
+    def ids(entity: Entity) -> DataFrame:
+        return raw[entity].select(typed_value(entity, entity.id_column).alias(entity.id_column))
+
+    return [key_blockers(ids(entity), entity) for entity in (CUSTOMERS, SUBSCRIPTIONS)]
 
 
 def all_blockers(raw: RawTables, order: IdOrder = IdOrder.NUMBER) -> DataFrame:
+    values = [_counted(raw[entity], entity, _bad_values(entity, order)) for entity in ENTITIES]
     kept = dedupe_transactions(raw.transactions, order)
-    return input_blockers(raw, order).unionByName(key_blockers(kept, TRANSACTIONS))
+    return stacked([*values, *_record_key_blockers(raw), key_blockers(kept, TRANSACTIONS)])
 
 
 def load_blockers(spark: SparkSession, source: str) -> DataFrame:

@@ -32,6 +32,8 @@ _FUNCTIONS = (
     drills.reload_over_rebuild,
     drills.reload_restart_after_stop,
     drills.reload_stops_on_bad_delivery,
+    drills.lookups_after_reload,
+    drills.warehouse_reopen,
     extracts.bi_extract_publish,
     extracts.mart_month_end_backfill,
     # Data quality

@@ -108,15 +108,6 @@ def disposable_steps(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(token)
 
 
-def freeze_partitions(frame: DataFrame) -> DataFrame:
-    """Like `materialize`, but every row stays in its partition and in its place there."""
-    spark = frame.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
-
-
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a DataFrame. Unlike `createDataFrame`, this starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

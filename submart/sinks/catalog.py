@@ -1,16 +1,23 @@
 """Showing published tables to SQL users. The tables are external: dropping one removes no file."""
 
 import json
+import logging
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from submart.sinks.errors import WrongTarget
 
+log = logging.getLogger(__name__)
+
+CATALOG_SETTING = "spark.sql.catalogImplementation"
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -42,6 +49,13 @@ class Schema:
     def create(self, location: str) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(location)}")
 
+    def outlives_session(self) -> bool:
+        return self.spark.conf.get(CATALOG_SETTING) != "in-memory"
+
+    def names(self) -> list[str]:
+        """Its tables and views."""
+        return [row.tableName for row in self.spark.sql(f"SHOW TABLES IN {self.name}").collect() if not row.isTemporary]
+
     def describe(self, table: str) -> dict[str, Any]:
         """What the catalog knows about a table or view; nothing if there is none."""
         if not self.spark.catalog.tableExists(self.qualified(table)):
@@ -52,21 +66,41 @@ class Schema:
     def properties(self, table: str) -> dict[str, str]:
         return self.describe(table).get("table_properties", {})
 
+    def refuse_if_managed(self, table: str) -> None:
+        if self.describe(table).get("type") == "MANAGED":
+            raise WrongTarget(f"{self.qualified(table)} is a managed table. Rebuild, or use another schema.")
+
+    def refuse_other_columns(self, table: str, columns: StructType) -> None:
+        name = self.qualified(table)
+        described = [(row.col_name, row.data_type) for row in self.spark.sql(f"DESCRIBE {name}").collect()]
+        if described != [(field.name, field.dataType.simpleString()) for field in columns]:
+            raise WrongTarget(f"{name} exists with other columns. Rebuild to replace it, or use another schema.")
+
+    def set_aside_if_managed(self, table: str) -> None:
+        """Free the name of a managed table without dropping it."""
+        if self.describe(table).get("type") == "MANAGED":
+            name, aside = self.qualified(table), self.qualified(f"{table}_set_aside_{uuid.uuid4().hex[:8]}")
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+            log.warning("The managed table %s was in the way, and is now %s.", name, aside)
+
     def drop(self, table: str) -> None:
         """Drop the view or external table of that name, if there is one. A managed table would lose its files."""
         kind = self.describe(table).get("type")
-        if kind == "MANAGED":
-            raise WrongTarget(f"{self.qualified(table)} is a managed table. Drop it by hand, or use another schema.")
-        if kind:
+        if kind in ("VIEW", "EXTERNAL"):
             self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.qualified(table)}")
+        elif kind:
+            self.refuse_if_managed(table)
 
-    def write_bucketed(self, rows: DataFrame, location: str, buckets: Buckets) -> DataFrame:
+    def write_bucketed(self, rows: DataFrame, location: str, buckets: Buckets, busy: Sequence = ()) -> DataFrame:
         """Write one file per bucket, and return the stored rows in a form that joins without a shuffle.
 
+        The rows of the keys `busy` are dealt to all tasks, each of which adds a file to their bucket.
         Spark buckets only what it saves as a table, so one is made for the moment. Its files stay.
         """
-        name = self.qualified(f"staged_{uuid.uuid4().hex}")
-        writer = rows.repartition(buckets.count, buckets.column).write.format("parquet").option("path", location)
+        name, key = self.qualified(f"staged_{uuid.uuid4().hex}"), F.col(buckets.column)
+        is_busy = F.when(key.isNull(), None in busy).otherwise(key.isin(*busy))
+        task = F.pmod(F.when(is_busy, F.hash(*buckets.order)).otherwise(F.hash(key)), F.lit(buckets.count))
+        writer = rows.repartitionById(buckets.count, task).write.format("parquet").option("path", location)
         try:
             writer.bucketBy(buckets.count, buckets.column).sortBy(*buckets.order).saveAsTable(name)
             return self.spark.table(name)
@@ -79,12 +113,12 @@ class Schema:
         An entry that declares other buckets than the files have would join wrongly, so that one is replaced.
         """
         name, place, existing = self.qualified(table), _literal(location), self.describe(table)
-        if existing and [column["name"] for column in existing["columns"]] != columns.names:
-            raise WrongTarget(f"{name} exists with other columns. Rebuild to replace it, or use another schema.")
-        if existing.get("type") == "EXTERNAL" and existing.get("num_buckets") == (buckets and buckets.count):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
-            return
-        self.drop(table)
+        if existing:
+            self.refuse_other_columns(table, columns)
+            if existing["type"] == "EXTERNAL" and existing.get("num_buckets") == (buckets and buckets.count):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {place}")
+                return
+            self.drop(table)
         declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in columns)
         layout = buckets.clause if buckets else ""
         self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {layout} LOCATION {place}")

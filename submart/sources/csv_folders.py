@@ -1,6 +1,7 @@
 """The raw layer as CSV: one folder `<table>` per raw table, in a dialect that loses no value.
 
-Null is an empty field, empty text is "", quotes are doubled, and a quoted field may span lines.
+Null is an empty field, empty text is "", quotes are doubled, and a quoted field may span lines. A file's
+lines may end in LF or in CRLF; its own line ending is read as LF within quotes too.
 """
 
 import uuid
@@ -15,7 +16,6 @@ from submart.sources.raw import RawTables
 DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -28,20 +28,23 @@ def write_csv_folders(raw: RawTables, folder: str) -> None:
     """Write the three tables into new folders under `folder`."""
 
     def write(entity: Entity) -> None:
-        writer = raw[entity].write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+        writer = raw[entity].write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
         writer.csv(f"{folder}/{entity.raw_table}")
 
     concurrently(raw.customers.sparkSession, *(partial(write, entity) for entity in ENTITIES))
 
 
-def read_csv_table(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    """A missing folder fails at once; a wrong header or a broken record fails when its file is read."""
+def read_csv_table(spark: SparkSession, folder: str, entity: Entity, splittable: bool = False) -> DataFrame:
+    """A missing folder fails at once; a wrong header or a broken record fails when its file is read.
+
+    If no field spans lines, `splittable` lets many tasks share a large file.
+    """
     checks = {"enforceSchema": False, "columnPruning": False, "mode": "FAILFAST"}
     reader = spark.read.schema(entity.raw_schema).options(**DIALECT, **checks)
     # Spark takes every value that equals its null marker for null, quoted or not. With a marker that no
     # file can know, only an empty field is null, and "" stays empty text.
-    return reader.csv(f"{folder}/{entity.raw_table}", multiLine=True, nullValue=uuid.uuid4().hex)
+    return reader.csv(f"{folder}/{entity.raw_table}", multiLine=not splittable, nullValue=uuid.uuid4().hex)
 
 
-def read_csv_folders(spark: SparkSession, folder: str) -> RawTables:
-    return RawTables(*(read_csv_table(spark, folder, entity) for entity in ENTITIES))
+def read_csv_folders(spark: SparkSession, folder: str, splittable: bool = False) -> RawTables:
+    return RawTables(*(read_csv_table(spark, folder, entity, splittable) for entity in ENTITIES))

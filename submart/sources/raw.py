@@ -1,9 +1,12 @@
 """The raw layer as Parquet: a source folder with one file or folder `<table>.parquet` per table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from submart.schemas import (
     CUSTOMERS,
@@ -18,14 +21,23 @@ from submart.schemas import (
 # Spark's default is to skip files that are a week older than the newest one; no delivery is too late.
 ANY_FILE_AGE = "36500d"
 
+# Spark reads a column that a file lacks as nulls. A load's validation has it read as this text instead.
+NO_SUCH_COLUMN = "<no such column in this file>"
+
 
 @dataclass(frozen=True)
 class RawTables:
-    """The three all-text tables that a load starts from."""
+    """The three all-text tables that a load starts from.
+
+    `absent` lists each (entity, column) that the source is known to lack. Where single files may lack one,
+    `marking_gaps` reads an entity's table with `NO_SUCH_COLUMN` in its place.
+    """
 
     customers: DataFrame
     subscriptions: DataFrame
     transactions: DataFrame
+    absent: tuple[tuple[str, str], ...] = ()
+    marking_gaps: Callable[[Entity], DataFrame] | None = None
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         return getattr(self, entity.name)
@@ -35,6 +47,13 @@ def read_extract(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
     return spark.read.schema(entity.raw_schema).parquet(f"{source}/{entity.raw_table}.parquet")
 
 
+def _read_marking_gaps(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
+    """Uses the default that Spark gives a column added to a table in the files from before."""
+    default = {"EXISTS_DEFAULT": f"'{NO_SUCH_COLUMN}'"}
+    schema = StructType([StructField(field.name, field.dataType, metadata=default) for field in entity.raw_schema])
+    return spark.read.schema(schema).parquet(f"{source}/{entity.raw_table}.parquet")
+
+
 def read_deliveries(spark: SparkSession, source: str, entity: Entity) -> DataFrame:
     """The entity's change log, or for transactions the feed."""
     return spark.read.schema(entity.delivery_schema).parquet(f"{source}/{entity.delivery_table}.parquet")
@@ -56,7 +75,8 @@ def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, source: str) -> RawTables:
-    return RawTables(*(read_extract(spark, source, entity) for entity in ENTITIES))
+    tables = (read_extract(spark, source, entity) for entity in ENTITIES)
+    return RawTables(*tables, marking_gaps=partial(_read_marking_gaps, spark, source))
 
 
 def read_raw_with_deliveries(spark: SparkSession, source: str) -> RawTables:

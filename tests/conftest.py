@@ -40,9 +40,19 @@ def large_table_plans(settings):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_source(data_dir) -> str:
+    """A sample with nulls, repeated rows and repeated keys."""
+    if not (data_dir / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder odd.")
+    return str(data_dir / "odd")
+
+
 @pytest.fixture(scope="session")
 def sample_source(data_dir) -> str:
     return str(data_dir / "sf0.001")

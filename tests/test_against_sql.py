@@ -34,9 +34,8 @@ def source(request, spark) -> Iterator[str]:
 @pytest.fixture(scope="module")
 def results(request, spark, source) -> Iterator[dict[str, Future]]:
     """The selected queries' rows. Several run at a time, since one alone leaves the cores idle on small tables."""
-    selected = dict.fromkeys(
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
-    )
+    items = (item for item in request.session.items if item.module is request.module and "results" in item.fixturenames)
+    selected = dict.fromkeys(item.callspec.params["name"] for item in items)
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(lambda query: query(spark, source).toArrow(), QUERIES[name]) for name in selected}
     pool.shutdown(cancel_futures=True)
@@ -45,3 +44,10 @@ def results(request, spark, source) -> Iterator[dict[str, Future]]:
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(source, results, name):
     assert_same(results[name].result(), stated(name, source))
+
+
+@pytest.mark.parametrize(
+    "core", ["transactions_clean", "dq_issues", "dm_sales_performance", "mrr_monthly", "ltv_cash", "warehouse_reload"]
+)
+def test_the_core_queries_on_the_odd_sample(spark, odd_source, core):
+    assert_same(QUERIES[core](spark, odd_source), stated(core, odd_source))

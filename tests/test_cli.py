@@ -57,9 +57,15 @@ def test_a_stopped_load_ends_the_process_with_an_error(faulty_source, target):
     assert not Path(target).exists()
 
 
-def test_load_from_csv_then_list_and_look_up(spark, small_source, tmp_path, warehouse, capsys):
+def test_load_from_csv_then_list_and_look_up(spark, small_source, tmp_path, warehouse, capsys, caplog):
     write_csv_folders(read_raw(spark, small_source), str(tmp_path / "csv"))
     assert main(["reload", "--source", str(tmp_path / "csv"), "--format", "csv", *warehouse]) == 0
+    assert "spark.sql.catalogImplementation=hive" in caplog.text
+    query = f"SELECT max(subscription_duration_days) FROM {warehouse[-1]}.dm_sales_performance"
+    assert main(["open", *warehouse, "--today", "2035-02-03", "--sql", query]) == 0
+    assert "|3652 " in capsys.readouterr().out
+    assert main(["audit", *warehouse]) == 0
+    assert "FAIL" not in capsys.readouterr().out
     assert main(["list", "dm_sales_performance", *warehouse, "--output", str(tmp_path / "mart")]) == 0
     assert pq.read_table(tmp_path / "mart")["sub_id"].to_pylist() == list("ABCDEF")
     assert main(["look-up", "payment_date", "tx_date = '2025-02-03'", *warehouse]) == 0

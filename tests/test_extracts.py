@@ -47,7 +47,8 @@ def test_a_backfill_resumes_and_redoes_single_days(spark, small_source, target):
 
     redone = mart_month_end_backfill(spark, small_source, target, date(2025, 2, 28), months=1, redo=True)
     assert [folder in folders for folder in TableSet(spark, target).locations(SNAPSHOTS)] == [True, False, True]
-    assert_same(redone, snapshots)
+    assert_same(redone, snapshots.where("snapshot_date = '2025-02-28'"))
+    assert_same(TableSet(spark, target).read(SNAPSHOTS), snapshots)
 
 
 def test_the_quarantine_holds_rows_as_delivered_and_is_replaced_by_a_rerun(spark, tmp_path, small_source, target):

@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from submart.plans.layout import LAYOUTS, layout_report, look_up, warehouse_lookup_layout
+from submart.plans.loads import LoadPlan, load
 from submart.plans.warehouse import KEPT_TRANSACTIONS, Warehouse
 from submart.quality.issues import ISSUE_LOG
+from submart.sources.raw import read_raw
 from tests.comparing import assert_same, plan_of, stated
 
 CONDITIONS = {
@@ -19,10 +21,14 @@ CONDITIONS = {
 STATEMENTS = {"subscriptions": "clean_subscriptions", KEPT_TRANSACTIONS: "transactions_clean", ISSUE_LOG: "dq_issues"}
 
 
-@pytest.fixture(scope="module")
-def arranged(spark, awkward_source) -> Warehouse:
+@pytest.fixture(scope="module", params=["arranged last", "reloaded since"])
+def arranged(request, spark, awkward_source, small_source) -> Warehouse:
     warehouse = Warehouse(spark)
-    warehouse_lookup_layout(spark, awkward_source, warehouse.target)
+    if request.param == "arranged last":
+        warehouse_lookup_layout(spark, awkward_source, warehouse.target)
+    else:
+        warehouse_lookup_layout(spark, small_source, warehouse.target)
+        load(warehouse, read_raw(spark, awkward_source), LoadPlan(strict=False))
     return warehouse
 
 

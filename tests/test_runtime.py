@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from submart.plans.listings import transactions_ordered_listing
 from submart.runtime import SHARED_FOLDER_SETTING, concurrently, disposable_steps, materialize, shared_folder
 from tests.sources import local_path
 
@@ -31,6 +32,13 @@ def test_disposable_steps_remove_their_own_files_and_no_others(spark):
     assert earlier.count() == later.count() == 3
 
 
+def test_a_numbered_listing_leaves_no_copy_behind(spark, small_source, target):
+    shared = local_path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = {*shared.glob("*"), *shared.glob("*/rdd-*")}
+    transactions_ordered_listing(spark, small_source, target)
+    assert {*shared.glob("*"), *shared.glob("*/rdd-*")} == before
+
+
 def test_all_concurrent_steps_finish_before_an_error_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -28,6 +28,16 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path):
         assert_same(read_back[entity], raw[entity])
 
 
+@pytest.mark.parametrize(("splittable", "name"), [(False, "Ash,\nElm"), (True, "Ash, Elm")])
+def test_files_may_end_their_lines_in_either_way(spark, tmp_path, splittable, name):
+    (tmp_path / CUSTOMERS.raw_table).mkdir()
+    lines = [",".join(CUSTOMERS.columns), f'K1,"{name}",,2025-01-01', 'K2,Oak,"",', ""]
+    for file, ending in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        (tmp_path / CUSTOMERS.raw_table / file).write_bytes(ending.join(lines).encode())
+    rows = read_csv_table(spark, str(tmp_path), CUSTOMERS, splittable)
+    assert_rows(rows, [("K1", name, None, "2025-01-01"), ("K2", "Oak", "", None)] * 2)
+
+
 def test_a_missing_csv_folder_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_csv_folders(spark, str(tmp_path))

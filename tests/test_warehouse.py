@@ -9,7 +9,7 @@ from submart.plans.checks import run_checks
 from submart.plans.drills import interrupt_load, reload_stops_on_bad_delivery
 from submart.plans.listings import LISTING_ORDER, listing_of, transactions_ordered_listing
 from submart.plans.loads import REBUILD, RELOAD, dm_sales_performance, load
-from submart.plans.warehouse import DERIVED_TABLES, KEPT_TRANSACTIONS, LTV, MART, MRR, VIEW_SOURCES, Warehouse, bucketed
+from submart.plans.warehouse import KEPT_TRANSACTIONS, LTV, MART, MRR, PUBLIC_NAMES, VIEW_SOURCES, Warehouse, entry_of
 from submart.quality import acceptance
 from submart.quality.blockers import LoadStopped
 from submart.quality.issues import ISSUE_LOG
@@ -54,7 +54,7 @@ def payments_of(warehouse: Warehouse, sub_id: str) -> int:
 
 def assert_untouched(warehouse: Warehouse) -> None:
     shown = {table.name for table in warehouse.spark.catalog.listTables(warehouse.schema.name)}
-    assert shown == {*VIEW_SOURCES, *map(bucketed, VIEW_SOURCES), *DERIVED_TABLES, MART}
+    assert shown == {*PUBLIC_NAMES, *(entry_of(name, 1) for name in VIEW_SOURCES)}
     assert warehouse.published().release == 1
     assert payments_of(warehouse, "F") == 1
 
@@ -117,7 +117,7 @@ def test_a_reload_keeps_the_tables_even_with_more_buckets_and_the_view_follows(s
 
     monkeypatch.setattr("submart.plans.loads.ROWS_PER_BUCKET", 2)
     load(warehouse, raw_with(raw_transactions=[ANOTHER_PAYMENT]), RELOAD)
-    assert warehouse.schema.describe(bucketed(KEPT_TRANSACTIONS))["num_buckets"] == 8
+    assert warehouse.schema.describe(entry_of(KEPT_TRANSACTIONS, 2))["num_buckets"] == 8
     assert warehouse.schema.properties(KEPT_TRANSACTIONS) == {"steward": "finance"}
     assert payments_of(warehouse, "F") == 2
     ((stamp, issues),) = rows_of(elsewhere.read(ISSUE_LOG).groupBy("created_at").count())
@@ -134,6 +134,7 @@ def test_only_a_rebuild_replaces_what_the_schema_held_and_it_removes_no_files(sp
     spark.sql(f"CREATE VIEW {warehouse.schema.qualified(MART)} AS SELECT 1 AS one")
     with pytest.raises(WrongTarget, match="exists with other columns"):
         load(warehouse, raw_with(), RELOAD, AS_OF)
+    assert warehouse.published().release == 0
 
     load(warehouse, raw_with(raw_transactions=[("9" * 30, *ANOTHER_PAYMENT[1:])]), REBUILD, AS_OF)
     assert warehouse.read("customers").columns == ["customer_id", "company_name", "country", "signup_date"]
@@ -175,14 +176,13 @@ def test_each_acceptance_check_can_fail(spark, in_service):
     subscriptions, transactions, issues, mart, mrr = in_service.read_all(
         "subscriptions", KEPT_TRANSACTIONS, ISSUE_LOG, MART, MRR
     )
-    falling = [("K1", date(2025, 1, 1), 5), ("K1", date(2025, 2, 1), 4)]
     checks = [
         acceptance.no_duplicates(transactions.union(transactions)),
         acceptance.all_issue_types(issues.limit(0)),
         acceptance.one_row_per_subscription(mart.union(mart)),
         acceptance.some_month_at(mrr, 7),
         acceptance.probe_payments(mart, subscriptions.limit(0)),
-        acceptance.value_never_falls(frame(spark, falling, "customer_id string, month_start date, cumulative_ltv int")),
+        acceptance.value_never_falls(frame(spark, [(0, 5), (5, 4)], "previous_ltv int, cumulative_ltv int")),
     ]
     details = ["10 duplicate (sub_id,tx_date,status) groups", "none", "rows=12 distinct_sub_id=6"]
     details += ["months with mrr=7: 0", None, "decrease found", "0 of 6 checks passed"]
