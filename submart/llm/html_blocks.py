@@ -15,6 +15,9 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that divide a page into areas, and how many of those around a block are remembered.
+AREA_TAGS = frozenset("body div section td".split())
+AREA_DEPTH = 6
 # Besides a paragraph, these elements end where the next of their kind begins.
 ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th tr", "th": "td th tr", "tr": "tr"}
 
@@ -49,15 +52,19 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
+    """`path` is a hash of the elements that lead to the block. `areas` has those of its areas, the innermost first."""
+
     text: str
     path: int
     zone: int
+    areas: tuple[int, ...]
 
 
 class _Element(NamedTuple):
     tag: str
     path: int
     zone: Zone
+    areas: tuple[int, ...]
     block_depth: int
 
 
@@ -86,7 +93,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, Zone.UNMARKED, 0)]
+        self._open = [_Element("", 0, Zone.UNMARKED, (0,), 0)]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
         self._linked = 0
@@ -114,7 +121,9 @@ class _Page:
         parent, depth = self._open[-1], len(self._open)
         block_depth = depth if tag in BLOCK_TAGS else parent.block_depth
         name, zone = _describe(tag, attributes, parent.zone)
-        self._open.append(_Element(tag, crc32(name, parent.path), zone, block_depth))
+        path = crc32(name, parent.path)
+        areas = (path, *parent.areas[: AREA_DEPTH - 1]) if tag in AREA_TAGS else parent.areas
+        self._open.append(_Element(tag, path, zone, areas, block_depth))
         self._depths[tag].append(depth)
 
     def close(self, tag: str) -> None:
@@ -125,11 +134,13 @@ class _Page:
             self._close_from(depths[-1])
 
     def end_block(self) -> None:
-        """Outside an article, a block that is mostly links is a menu."""
+        """Outside an article, a block that is mostly links is a menu. Only unmarked text below the title needs areas."""
         if text := " ".join("".join(self._texts).split()):
             block = self._block
             is_menu = block.zone < Zone.ARTICLE and 3 * self._linked > 2 * len(text)
-            self.blocks.append(Block(text, block.path, Zone.FURNITURE if is_menu else block.zone))
+            zone = Zone.FURNITURE if is_menu else block.zone
+            areas = block.areas if zone == Zone.UNMARKED and block.tag != "h1" else ()
+            self.blocks.append(Block(text, block.path, zone, areas))
         self._texts, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:

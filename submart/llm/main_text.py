@@ -5,9 +5,11 @@ streams are concatenated and their suffixes sorted, which brings every long subs
 occurrences. Blocks covered by substrings that many distinct pages share are boilerplate, and the unique runs stay.
 
 Repetition cannot expose a changing advert, a reader's comment or anything on a host's only page. Among the unique
-runs, those are told from the article by their markup.
+runs, those are told from the article by their markup or, failing that, by lying outside the area in which the host
+puts its longest texts.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -37,7 +39,8 @@ from submart.llm.suffixes import sort_suffixes
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 _WORD_BYTES = ~byte_set(ASCII_SPACE)
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "path": pa.int64(), "zone": pa.int8()}))
+_BLOCK = pa.struct({"text": pa.string(), "path": pa.int64(), "zone": pa.int8(), "areas": pa.list_(pa.int64())})
+_BLOCKS = "array<struct<text:string,path:long,zone:byte,areas:array<long>>>"
 
 
 @dataclass(frozen=True)
@@ -81,10 +84,10 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
     large_hosts = stored(hosted.groupBy("host").agg(F.ceil(needed).alias("parts")).where(F.col("parts") > 1))
 
     def blocks_of(htmls: pa.Array) -> pa.Array:
-        return pa.array([text_blocks(html) for html in htmls.to_pylist()], _BLOCKS)
+        return pa.array([text_blocks(html) for html in htmls.to_pylist()], pa.list_(_BLOCK))
 
     drawn = hosted.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    parsed = with_computed(drawn, "blocks", "array<struct<text:string,path:long,zone:byte>>", blocks_of, "html")
+    parsed = with_computed(drawn, "blocks", _BLOCKS, blocks_of, "html")
     part = F.xxhash64("host", F.pmod("lot", F.coalesce("parts", F.lit(1)))).alias("part")
     parts = (
         lookup_join(parsed.drop("html"), large_hosts, "host", ["lot"])
@@ -110,6 +113,8 @@ def _extract_part(settings: Extraction, pages: pa.RecordBatch) -> pa.RecordBatch
     best_zones = np.full(len(pages), Zone.UNMARKED)
     np.maximum.at(best_zones, page_of[~repeated], zones[~repeated])
     kept = ~repeated & (zones == best_zones[page_of])
+    if settings.use_markup:
+        kept[_beside_the_article(blocks, page_of, np.flatnonzero(kept & (zones == Zone.UNMARKED)))] = False
     offsets = np.searchsorted(page_of[kept], np.arange(len(pages) + 1)).astype(np.int32)
     return record_batch(
         page_id=pages["page_id"],
@@ -119,6 +124,25 @@ def _extract_part(settings: Extraction, pages: pa.RecordBatch) -> pa.RecordBatch
     )
 
 
+def _beside_the_article(blocks: pa.Array, page_of: np.ndarray, unmarked: np.ndarray) -> list[int]:
+    """Those of the unique, unmarked blocks that lie neither in their page's main area nor directly around it.
+
+    An area weighs as much as its longest block, summed over the host's pages. A page's heaviest is its main one.
+    """
+    pages, weights = defaultdict(list), Counter()
+    lengths, all_areas = pc.utf8_length(blocks.field("text")).to_numpy(), blocks.field("areas").take(unmarked)
+    for block, areas in zip(unmarked, all_areas.to_pylist()):
+        if areas:
+            pages[page_of[block]].append((lengths[block], block, areas))
+    for page in pages.values():
+        weights.update({areas[0]: int(length) for length, _, areas in sorted(page)})
+    beside = []
+    for page in pages.values():
+        main = max((areas for *_, areas in page), key=lambda areas: weights[areas[0]])
+        beside += [block for _, block, areas in page if main[0] not in areas and areas[:1] != main[1:2]]
+    return beside
+
+
 def _repeated_blocks(settings: Extraction, blocks: pa.Array, page_of: np.ndarray, zones: np.ndarray) -> np.ndarray:
     words, word_offsets = word_hashes(blocks.field("text"), _WORD_BYTES)
     counts, paths = np.diff(word_offsets), blocks.field("path").to_numpy()

@@ -50,6 +50,20 @@ def test_repeats_alone_find_the_articles_of_a_host_that_is_split_into_parts(spar
     assert_rows(result, [(n, article) for n, (_, article) in enumerate(site)])
 
 
+def test_unique_adverts_and_comments_go_although_no_name_betrays_them(spark):
+    rows, expected = [], []
+    for n in range(20):
+        title, lead, first, item = (prose(4 * n + part, words) for part, words in enumerate((5, 15, 9 + 4 * n, 4)))
+        comments = "".join(f"<div class=e><p>{prose(500 + 9 * n + reader, 20)}</p></div>" for reader in range(9))
+        page = (
+            f"<div class=a>{prose(900 + n, 12)}</div><div class=b><div class=t><h1>{title}</h1></div><p>{lead}</p>"
+            f"<div class=c><p>{first}</p><div><ul><li>{item}</ul></div></div><div class=d>{comments}</div></div>"
+        )
+        rows.append((n, f"http://plain.test/{n}", page))
+        expected.append((n, "\n\n".join([title, lead, first, item])))
+    assert_rows(extracted(spark, rows), expected)
+
+
 def test_copies_quotations_and_other_hosts_erase_nothing(spark):
     shared, own = prose(1, 30), [prose(10 + n, 30) for n in range(4)]
     rows = [(n, f"http://{host}.test/{n}", f"<p>{shared}</p>") for n, host in enumerate("aabc")]
