@@ -26,6 +26,12 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes no maps, so those count by their text."""
+    values = ((F.struct("*")[name], kind) for name, kind in rows.dtypes)
+    return F.xxhash64(*(value.cast("string") if "map<" in kind else value for value, kind in values))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from submart.llm.arrays import binary_array, offsets_of, positions_in
-from submart.llm.frames import map_partitions, record_batch, stored, text_or_empty, unpacked, with_number_in_class
+from submart.llm.frames import (
+    map_partitions,
+    record_batch,
+    row_hash,
+    stored,
+    text_or_empty,
+    unpacked,
+    with_number_in_class,
+)
 from submart.llm.tokenization import ID_TYPE
 from submart.llm.vocabulary import Vocabulary
 
@@ -67,7 +75,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Each `length` must lie between 1 and `capacity`. Every row is placed, repeated ones too, and keeps its other
     columns. Among pieces of one length a hash of the row decides, so the result does not depend on partitioning.
     """
-    rows = stored(pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(F.struct("*")).alias("row_hash")))
+    rows = stored(pieces.select(F.struct("*").alias("row"), "length", row_hash(pieces).alias("row_hash")))
     counts = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     if not counts.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")

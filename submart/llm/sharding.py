@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from submart.llm.frames import map_partitions, record_batch, stored, text_or_empty, unpacked, with_number_in_class
+from submart.llm.frames import (
+    map_partitions,
+    record_batch,
+    row_hash,
+    stored,
+    text_or_empty,
+    unpacked,
+    with_number_in_class,
+)
 from submart.operators.joins import busy_keys, salted_join
 from submart.operators.ordering import RANGE, in_ranges
 
@@ -42,7 +50,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column | None = None, siz
             F.struct("*").alias("row"),
             F.struct((text_group() if group is None else group).alias("value")).alias("group"),
             F.greatest((text_size() if size is None else size).cast("long"), F.lit(0)).alias("size"),
-            F.xxhash64(F.struct("*").cast("string")).alias("row_hash"),
+            row_hash(rows).alias("row_hash"),
         )
     )
     totals = members.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("members"))

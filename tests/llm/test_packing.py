@@ -61,9 +61,9 @@ def test_the_plan_equals_placing_piece_by_piece():
         capacity = draw.choice([1, 2, 3, 10, 30, 64])
         lengths = draw.choices([draw.randint(1, capacity) for _ in range(9)] + [1], k=draw.randrange(120))
         placed = [
-            (one.first_sequence + n // one.per_sequence, one.first_offset + n % one.per_sequence * one.length, one.length)
-            for one in plan_placements(Counter(lengths), capacity)
-            for n in range(one.pieces)
+            (sequence + n // each, offset + n % each * length, length)
+            for length, _, pieces, each, sequence, offset in plan_placements(Counter(lengths), capacity)
+            for n in range(pieces)
         ]
         assert Counter(length for *_, length in placed) == Counter(lengths)
         assert fills_of(placed) == piece_by_piece(lengths, capacity)
@@ -76,7 +76,8 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 def test_one_length_with_a_third_of_the_pieces(spark, large_table_plans):
     lengths = [7 if n % 3 == 0 else 1 + n * n % 50 for n in range(1500)]
-    packed = pack(with_clashing_columns(frame(spark, enumerate(lengths), "doc_id long, length long")), 50)
+    pieces = frame(spark, enumerate(lengths), "doc_id long, length long").selectExpr("*", "map(1, 2) AS `a.map`")
+    packed = pack(with_clashing_columns(pieces), 50)
     assert fills_of(rows_of(packed.select("sequence_id", "offset", "length"))) == piece_by_piece(lengths, 50)
     assert_rows(packed.select("doc_id", "length", "number"), [(*row, "other") for row in enumerate(lengths)])
 
