@@ -65,6 +65,17 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str, spread_by: Sequenc
     return salted_join(facts, lookup, [on], spread_by, how)
 
 
+def own_block(blocks: Column | str, *key: str) -> Column:
+    """The one of so many blocks that a row falls into."""
+    return F.pmod(F.xxhash64(*key), blocks)
+
+
+def each_block(blocks: Column | str) -> Column:
+    """A generator of all their numbers, for the rows that every block has to meet."""
+    last = (F.col(blocks) if isinstance(blocks, str) else blocks).cast("long") - 1
+    return F.explode(F.sequence(F.lit(0), last))
+
+
 def with_number_in_class(rows: DataFrame, by: str, order: Column) -> DataFrame:
     """Add `number`, gapless from 0 within each value of `by`, of which there must be boundedly many.
 

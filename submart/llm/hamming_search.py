@@ -1,11 +1,11 @@
 """Exact nearest neighbours of binary codes by multi-index hashing (Norouzi, Punjani and Fleet, 2014).
 
 A code is cut into m segments of 16 bits, each with its own table. Two codes less than m * (r + 1) bits apart differ by
-at most r bits in some segment. Round r probes the buckets exactly r bits from each segment of the query and verifies
+at most r bits in some segment. Pass r probes the buckets exactly r bits from each segment of the query and verifies
 what they hold. A query is finished once its k-th distance is below that bound, for nothing unseen can then be as near.
 
 The rows are indexed in blocks, and every block is probed by every block of unfinished queries. The best so far are
-merged over all blocks after each round, so a radius only grows as far as the whole table requires.
+merged over all blocks after each pass, so a radius only grows as far as the whole table requires.
 """
 
 from functools import partial
@@ -14,11 +14,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from submart.llm.arrays import binary_array, flat_bytes, offsets_of, opens_run, place_in_run, positions_in
-from submart.llm.frames import stored, with_computed
+from submart.llm.frames import each_block, own_block, stored, with_computed
 from submart.operators.joins import stacked
 
 SEGMENT_BITS = 16
@@ -59,18 +59,17 @@ def nearest_codes(
     count, longest = indexed.agg(F.count("*"), F.max(F.length("code"))).first()
     unfinished, longest_query = searches.agg(F.count("*"), F.max(F.length("code"))).first()
     segments = ceil(max(longest or 0, longest_query or 0) / SEGMENT_BYTES)
-    blocks = max(ceil(count / block_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = F.lit(max(ceil(count / block_rows), rows.sparkSession.sparkContext.defaultParallelism))
     kth_distance = F.get("best", min(k, count) - 1)["distance"]
 
     finished, radius = [searches.limit(0)], 0
     while count and unfinished:
-        query_blocks = ceil(unfinished * min(k, count) / block_rows)
-        cells = _in_cells(indexed, _one_of(blocks), _each_of(query_blocks))
+        query_blocks = F.lit(ceil(unfinished * min(k, count) / block_rows))
+        cells = _in_cells(indexed, own_block(blocks, *QUERY), each_block(query_blocks))
         asking = searches.select(*QUERY, F.coalesce(kth_distance, F.lit(segments * SEGMENT_BITS)).alias("bound"))
+        grid = cells.cogroup(_in_cells(asking, each_block(blocks), own_block(query_blocks, *QUERY)))
         probe = partial(_probe, segments, radius, k)
-        found = cells.cogroup(_in_cells(asking, _each_of(blocks), _one_of(query_blocks))).applyInArrow(
-            lambda block, asked: probe(block, asked), f"id long, code binary, best {_HITS}"
-        )
+        found = grid.applyInArrow(lambda block, asked: probe(block, asked), f"id long, code binary, best {_HITS}")
         searches = stored(_merge_best(searches.unionByName(found), k))
         covered = F.coalesce(kth_distance < segments * (radius + 1), F.lit(False))
         finished.append(searches.where(covered))
@@ -87,15 +86,7 @@ def _usable(rows: DataFrame, key: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & (F.length("code") > 0)).distinct()
 
 
-def _one_of(blocks: int) -> Column:
-    return F.pmod(F.hash(*QUERY), F.lit(blocks))
-
-
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _in_cells(rows: DataFrame, block: Column, query_block: Column):
+def _in_cells(rows: DataFrame, block: Column, query_block: Column) -> GroupedData:
     return rows.withColumn("block", block).withColumn("query_block", query_block).groupBy("block", "query_block")
 
 

@@ -9,9 +9,11 @@ A region starts at the root depth and deepens, label by label, until it is no la
   variants of one text, that is the closest to the original, and so the likeliest partner of an outlying variant.
 
 An entry therefore has a bounded number of candidates of its own, and a crowd is spread over ranges like any other rows.
+What these candidates leave open within a crowd is settled exactly by `crowds`.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,15 @@ def root_depth(threshold: float) -> int:
     return max(depths, default=1)
 
 
-def candidate_pairs(nodes: DataFrame, threshold: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """From each `node` and its `signature`, the distinct pairs (low, high) and whether one is the other's `hub`."""
+class Forest(NamedTuple):
+    """The distinct pairs (low, high) and whether one is the other's `hub`; each `node` with its crowded `root`s."""
+
+    candidates: DataFrame
+    crowds: DataFrame
+
+
+def grow_forest(nodes: DataFrame, threshold: float, leaf_size: int = LEAF_SIZE) -> Forest:
+    """Takes each `node` with its `signature`."""
     depth, tree = root_depth(threshold), F.col("tree")
     ring, root_bytes = F.concat("signature", "signature"), depth * LABEL.itemsize
     entries = nodes.select("node", ring.alias("ring"), F.explode(F.lit(list(range(HASHES // depth)))).alias("tree"))
@@ -49,20 +58,22 @@ def candidate_pairs(nodes: DataFrame, threshold: float, leaf_size: int = LEAF_SI
     schema = "node long, partner long, root long, depth long"
     found = stored(map_partitions(in_order, lambda batches: _walk(batches, leaf_size), schema))
 
+    crowds = found.where(F.col("partner").isNull()).drop("partner")
     pairs = found.where(F.col("partner").isNotNull()).select("node", "partner", F.lit(False).alias("hub"))
-    return (
-        pairs.unionByName(_with_hubs(found.where(F.col("partner").isNull())).withColumn("hub", F.lit(True)))
+    candidates = (
+        pairs.unionByName(_with_hubs(crowds).withColumn("hub", F.lit(True)))
         .where(F.col("node") != F.col("partner"))
         .groupBy(F.least("node", "partner").alias("low"), F.greatest("node", "partner").alias("high"))
         .agg(F.max("hub").alias("hub"))
     )
+    return Forest(stored(candidates), crowds.select("node", "root"))
 
 
 def _with_hubs(crowds: DataFrame) -> DataFrame:
     centrality = crowds.groupBy("node").agg(F.sum("depth").alias("centrality"))
     hub = F.max(F.struct("centrality", "node"))["node"].alias("partner")
     hubs = stored(crowds.join(centrality, "node").groupBy("root").agg(hub))
-    return lookup_join(crowds.drop("partner"), hubs, "root", ["node"], "inner").select("node", "partner")
+    return lookup_join(crowds, hubs, "root", ["node"], "inner").select("node", "partner")
 
 
 def _walk(batches: Iterator[pa.RecordBatch], leaf_size: int) -> Iterator[pa.RecordBatch]:

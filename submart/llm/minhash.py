@@ -4,6 +4,7 @@ Words are what ASCII white space separates, with A-Z lower-cased. A text's set h
 words; a shorter text is one shingle, and a text without words has none.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -23,8 +24,7 @@ _MULTIPLIERS = scrambled(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.ui
 _SHINGLES_AT_ONCE = 1024
 
 
-def sketches(words: int, texts: pa.Array) -> pa.Array:
-    """For each text the size of its set, a 128-bit digest of the set, and its signature."""
+def _hashed_sets(words: int, texts: pa.Array) -> Iterator[np.ndarray]:
     hashes, offsets = word_hashes(pc.ascii_lower(texts), _WORD_BYTES)
     # Zeros after each text complete the one shingle of a short text.
     padded = np.insert(hashes, np.repeat(offsets[1:], words - 1), 0)
@@ -32,12 +32,20 @@ def sketches(words: int, texts: pa.Array) -> pa.Array:
     for word in range(words):
         shingles = scrambled(shingles ^ padded[word : word + len(shingles)])
     starts, word_counts = offsets[:-1] + np.arange(len(texts)) * (words - 1), np.diff(offsets)
-    counts = np.maximum(word_counts - words + 1, word_counts > 0)
+    for start, count in zip(starts, np.maximum(word_counts - words + 1, word_counts > 0)):
+        in_order = np.sort(shingles[start : start + count])
+        yield in_order[opens_run(in_order)]
+
+
+def shingle_sets(words: int, texts: pa.Array) -> pa.Array:
+    """Each text's full set, as 64-bit hashes."""
+    return pa.array([distinct.view(np.int64) for distinct in _hashed_sets(words, texts)], pa.list_(pa.int64()))
 
+
+def sketches(words: int, texts: pa.Array) -> pa.Array:
+    """For each text the size of its set, a 128-bit digest of the set, and its signature."""
     sizes, digests, minima = [], [], np.full((len(texts), HASHES), 2**32 - 1, np.uint32)
-    for lowest, start, count in zip(minima, starts, counts):
-        distinct = np.sort(shingles[start : start + count])
-        distinct = distinct[opens_run(distinct)]
+    for lowest, distinct in zip(minima, _hashed_sets(words, texts)):
         sizes.append(len(distinct))
         digests.append(xxh3_128_digest(distinct))
         for first in range(0, len(distinct), _SHINGLES_AT_ONCE):

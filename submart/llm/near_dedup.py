@@ -1,52 +1,42 @@
 """Near-duplicate detection: an LSH forest proposes pairs, full shingle sets confirm them, and links form components.
 
-Documents with the same set are one node, so copies are never expanded into pairs. Pairs are confirmed in two rounds.
-The first takes a few per node, which already connects most groups. The second takes every remaining pair that would
-still join two components.
+Documents with the same set are one node, so copies are never expanded into pairs. Pairs are confirmed in two passes.
+The first takes a few per node, which already connects most groups. The second takes every remaining candidate that
+would still join two components, and searches the crowded regions for what the candidates left out.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from math import ceil, sqrt
+from math import sqrt
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from submart.llm.frames import (
-    kept_documents,
-    lookup_join,
-    map_partitions,
-    record_batch,
-    row_key,
-    stored,
-    text_or_empty,
-    with_computed,
-)
-from submart.llm.lsh_forest import LEAF_SIZE, candidate_pairs
+from submart.llm.crowds import links_among, unsettled_members
+from submart.llm.frames import kept_documents, lookup_join, row_key, stored, text_or_empty, with_computed
+from submart.llm.link_graph import ENDS, components_of
+from submart.llm.lsh_forest import Forest, grow_forest
 from submart.llm.minhash import HASHES, SKETCH, agreements, are_similar, sketches
-from submart.operators.components import connected_components
 from submart.operators.joins import busy_keys, salted_join
 
-ENDS = ("low", "high")
 # A pair is not read if its signatures agree this many standard deviations less than those at the threshold do.
 DEVIATIONS = 5
-LINKS_PER_TASK = 500_000
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5, search_crowds: bool = True) -> DataFrame:
     """Link the documents whose sets of word shingles have a Jaccard similarity of `threshold` or more.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest id reachable through links), kept
-    (for that document) and row_key. Every link is confirmed on whole texts; a true link can be missed, with the small
-    probability of any LSH. A null text, or one without words, is linked with nothing. Rows under one id are judged by
-    their own texts, and rows with the same id and text get the same result. A null id leads a component only if it
-    has no other. Other columns are ignored.
+    (for that document) and row_key. Every link is confirmed on full sets, and a true one is missed with a probability
+    of about 1e-5 at the threshold and far less above it. Without `search_crowds` the time is linear however large a
+    crowd of variants is, but a few of its borderline members may stay unlinked.
+
+    A null text, or one without words, is linked with nothing. Rows under one id are judged by their own texts, and
+    rows with the same id and text get the same result. A null id leads a component only if that has no other. Other
+    columns are ignored.
     """
-    if not 0 < threshold <= 1 or words < 1 or leaf_size < 2:
-        raise ValueError("The threshold must lie in (0, 1], a shingle must have a word and a leaf room for two.")
+    if not 0 < threshold <= 1 or words < 1:
+        raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word.")
     texts = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
     sketched = with_computed(texts, "sketch", SKETCH, partial(sketches, words), "text")
     rows = stored(sketched.select("row_key", "sketch.*"))
@@ -57,7 +47,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int = 5, le
         .agg(F.min(precedence).alias("first"), F.count("*").alias("members"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _link(texts, nodes, stored(candidate_pairs(nodes, threshold, leaf_size)), threshold, words)
+    forest = grow_forest(nodes, threshold)
+    if not search_crowds:
+        forest = Forest(forest.candidates, forest.crowds.limit(0))
+    components = _link(texts, nodes, forest, Fraction(threshold).limit_denominator(), words)
 
     placed = nodes.drop("signature").join(components, "node", "left")
     grouped = stored(
@@ -82,28 +75,31 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int =
     return kept_documents(docs, near_duplicates(docs, threshold, words))
 
 
-def _link(texts: DataFrame, nodes: DataFrame, candidates: DataFrame, threshold: float, words: int) -> DataFrame:
+def _link(texts: DataFrame, nodes: DataFrame, forest: Forest, threshold: Fraction, words: int) -> DataFrame:
     """The `component` of each `node` that has a confirmed link."""
-    busy = stored(busy_keys(_nodes_of(candidates), ["node"]))
-    signed = _at_both_ends(candidates, nodes.select("node", "n_shingles", "signature"), busy)
-    pairs = stored(_plausible(signed, threshold))
-    involved = stored(nodes.join(_nodes_of(pairs).distinct(), "node").select("node", "first.row_key"))
+    busy = stored(busy_keys(_nodes_of(forest.candidates), ["node"]))
+    signed = _at_both_ends(forest.candidates, nodes.select("node", "n_shingles", "signature"), busy)
+    pairs = stored(_plausible(signed, float(threshold)))
+    to_read = _nodes_of(pairs).union(forest.crowds.select("node")).distinct()
+    involved = stored(nodes.join(to_read, "node").select("node", "first.row_key"))
     node_texts = stored(
         lookup_join(texts, involved, "row_key", ["row_key"], "inner").select("node", "text").dropDuplicates(["node"])
     )
 
     def confirmed(chosen: DataFrame) -> DataFrame:
-        check = partial(are_similar, words, Fraction(str(threshold)))
-        read = _at_both_ends(chosen, node_texts, busy)
+        read, check = _at_both_ends(chosen, node_texts, busy), partial(are_similar, words, threshold)
         return with_computed(read, "similar", "boolean", check, "low_text", "high_text").where("similar")
 
-    lowest_partner = F.col("low") == F.min("low").over(Window.partitionBy("high"))
-    stars = pairs.where(~F.col("hub")).withColumn("lowest", lowest_partner).where("lowest")
-    first = _components(confirmed(pairs.where("hub").select(*ENDS).union(stars.select(*ENDS))).select(*ENDS))
+    lowest_partners = pairs.where(~F.col("hub")).groupBy("high").agg(F.min("low").alias("low"))
+    likeliest = pairs.where("hub").select(*ENDS).unionByName(lowest_partners)
+    first = components_of(confirmed(likeliest).select(*ENDS))
 
     labels = {f"{end}_component": F.coalesce(f"{end}_component", end) for end in ENDS}
-    apart = _at_both_ends(pairs, first, busy, "left").withColumns(labels).where("low_component != high_component")
-    second = _components(confirmed(apart).select(*labels).toDF(*ENDS))
+    apart = _at_both_ends(pairs.where(~F.col("hub")), first, busy, "left").withColumns(labels)
+    further = confirmed(apart.where("low_component != high_component")).select(*labels)
+    if not (unsettled := unsettled_members(forest.crowds, first)).isEmpty():
+        further = further.union(links_among(unsettled.join(node_texts, "node"), threshold, words))
+    second = components_of(further)
 
     renamed = second.select(F.col("node").alias("component"), F.col("component").alias("joined"))
     moved = lookup_join(first, renamed, "component", ["node"]).select("node", F.coalesce("joined", "component"))
@@ -129,24 +125,3 @@ def _plausible(pairs: DataFrame, threshold: float) -> DataFrame:
     fewest = HASHES * threshold - DEVIATIONS * sqrt(HASHES * threshold * (1 - threshold))
     counted = with_computed(alike, "agreement", "long", agreements, "low_signature", "high_signature")
     return counted.where(F.col("agreement") >= fewest).select(*ENDS, "hub")
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """Each linked `node` with the lowest of its `component`. Tasks first reduce their share of the links to stars."""
-    links = stored(links)
-    shares = links.repartitionByRange(max(1, ceil(links.count() / LINKS_PER_TASK)), *ENDS)
-    others = connected_components(map_partitions(shares, _stars, "a long, b long"))
-    return others.union(others.select("component", "component").distinct())
-
-
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.stack([batch[end].to_numpy() for end in ENDS]) for batch in batches]
-    if not links:
-        return
-    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    yield record_batch(a=nodes, b=nodes[roots])

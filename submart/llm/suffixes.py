@@ -10,7 +10,7 @@ def sort_suffixes(grams: np.ndarray, gram_length: int, depth: int) -> tuple[np.n
 
     `grams` holds the first `gram_length` symbols of each suffix as one number, which gives the initial buckets. A
     bucket is refined by sorting its suffixes on the pointers of the suffixes that start where the sorted part ends.
-    Each round reuses the pointers that the last one updated, and so doubles the depth. A bucket of one is finished.
+    Each pass reuses the pointers that the last one updated, and so doubles the depth. A bucket of one is finished.
     """
     count, sorted_to = len(grams), gram_length
     suffixes, unfinished = np.argsort(grams), np.arange(count)

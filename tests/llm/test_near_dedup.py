@@ -1,5 +1,6 @@
 """Near-duplicate components against comparing every pair of documents."""
 
+import random
 import re
 from itertools import combinations
 
@@ -44,7 +45,7 @@ def test_thresholds_chains_and_short_texts(spark):
 
 def test_crowds_over_many_ranges_and_without_broadcasts(spark, large_table_plans, monkeypatch):
     monkeypatch.setattr("submart.llm.frames.BROADCAST_ROWS", 0)
-    monkeypatch.setattr("submart.llm.near_dedup.LINKS_PER_TASK", 200)
+    monkeypatch.setattr("submart.llm.link_graph.LINKS_PER_TASK", 200)
     original, passage = prose(1, 200), prose(2, 150)
     only_like_the_original = [edited(original, seed, 5) for seed in range(400)]
     sharing_a_passage = [f"{passage} {prose(1000 + seed, 50)}" for seed in range(400)]
@@ -52,6 +53,16 @@ def test_crowds_over_many_ranges_and_without_broadcasts(spark, large_table_plans
     assert_exact(spark, [*only_like_the_original, original, *sharing_a_passage, *hidden_among_those])
 
 
+def test_borderline_links_within_a_crowd_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr("submart.llm.crowds.BLOCK_SHINGLES", 40_000)
+    draw, words = random.Random(3), prose(3, 120).split(" ")
+    gaps = (set(draw.sample(range(3, 120, 3), 6)) for _ in range(500))
+    texts = [" ".join(word for place, word in enumerate(words) if place not in gone) for gone in gaps]
+    expected = by_brute_force(texts)
+    assert 20 < sum(kept for *_, kept in expected) < 480
+    assert_rows(near_duplicates(documents(spark, enumerate(texts))).drop("row_key"), expected)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (7, edited(LONG_TEXT, 1, 100)), (8, prose(8, 60).upper().replace("É", "é").replace("Ü", "ü"))]
     leaders = {2**62: 7, None: 8}
