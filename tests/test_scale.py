@@ -67,7 +67,7 @@ def skewed_source(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def declines_source(tmp_path_factory) -> str:
     """Made-up declines, each with its own message: a third for one subscription, and a third without any."""
-    draw, count = random.Random(6), 20_000
+    draw, count = random.Random(6), 40_000
     ids = [sub_id for n in range(count) for sub_id in ("SB-0", None, f"SB-{n}")]
     declines = [
         (draw.randbytes(8).hex(), sub_id, f"2025-01-{draw.randint(10, 30)}", f"Declined {draw.randbytes(8).hex()}")
