@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from submart.plans.audit import audit_reports
+from submart.plans.catch_up import catch_up
 from submart.plans.checks import rebuild_with_checks, run_checks
 from submart.plans.layout import arrange, look_up
 from submart.plans.listings import LISTING_ORDER, in_listing_order
@@ -82,6 +83,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("reload", _load, "refill the warehouse", warehouse, load).set_defaults(plan=RELOAD)
     command("rebuild", _load, "drop and recreate the warehouse", warehouse, load).set_defaults(plan=REBUILD)
+    forward = command("catch-up", _catch_up, "apply new changes and deliveries to the warehouse", warehouse)
+    forward.add_argument("--source", required=True, help="folder of the change logs and the feed")
+    forward.add_argument("--as-of", type=date.fromisoformat, help="last day to apply (default: today)")
     command("check", _check, "print the acceptance report", warehouse, checks)
     command("rebuild-and-check", _rebuild_and_check, "rebuild, then check", warehouse, load, checks)
     command("audit", _audit, "compare the stored reports with what the tables give", warehouse, output)
@@ -131,6 +135,13 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return OK
 
 
+def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, arguments)
+    catch_up(warehouse, arguments.source, arguments.as_of)
+    warehouse.summary().show(truncate=False)
+    return OK
+
+
 def _open(spark: SparkSession, arguments: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, arguments)
     warehouse.open(arguments.today)

@@ -33,13 +33,14 @@ from submart.plans.warehouse import (
     Draft,
     Warehouse,
 )
-from submart.quality.blockers import LoadStopped, inspect_input, stop_on_clashing_ids
+from submart.quality.blockers import LoadStopped, Volume, inspect_input, stop_on_clashing_ids
 from submart.quality.issues import ISSUE_LOG, findings, issue_log
 from submart.reports.lifetime_value import lifetime_value
 from submart.reports.mart import sales_mart
 from submart.reports.revenue import recurring_revenue
 from submart.runtime import concurrently, literal_rows
 from submart.schemas import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS
+from submart.sinks.tables import TableSet
 from submart.sources.raw import RawTables, read_raw
 
 log = logging.getLogger(__name__)
@@ -84,9 +85,21 @@ def load(
     A warehouse that has been arranged for look-ups stays so. `on_written` is told the name of each table as soon as
     its files are complete.
     """
-    spark, day = warehouse.spark, as_of or date.today()
-    volume = inspect_input(raw, plan.id_order, plan.strict)
-    draft = Draft(warehouse, bucket_count(spark, volume.transactions), volume.busy, plan.from_scratch)
+    draft = start_draft(warehouse, inspect_input(raw, plan.id_order, plan.strict), plan.from_scratch)
+    complete_draft(draft, _clean_rows(raw, plan), plan, as_of, on_written)
+
+
+def start_draft(warehouse: Warehouse, volume: Volume, recreate: bool = False, stored: TableSet | None = None) -> Draft:
+    """With enough buckets for the data and for the cluster: a power of two, so that it seldom changes between loads."""
+    needed = max(volume.transactions / ROWS_PER_BUCKET, warehouse.spark.sparkContext.defaultParallelism)
+    return Draft(warehouse, min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS), volume.busy, recreate, stored)
+
+
+def complete_draft(
+    draft: Draft, clean: Frames, plan: LoadPlan, as_of: date | None, on_written: Callable[[str], None] | None = None
+) -> None:
+    """Write the three `clean` tables and what the plan derives from them, and publish all together."""
+    spark, day = draft.stored.spark, as_of or date.today()
 
     def write(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
         written = draft.write(name, rows())
@@ -99,10 +112,10 @@ def load(
         writes = (partial(write, name, rows) for name, rows in frames.items())
         return dict(zip(frames, concurrently(spark, *writes, *checks)))
 
-    tables = CleanTables(*write_all(_clean_rows(raw, plan)).values())
+    tables = CleanTables(*write_all(clean).values())
     # Which transaction ids are kept, and so whether they clash, shows only now.
     checks = [partial(stop_on_clashing_ids, tables.transactions, TRANSACTIONS)] if plan.strict else []
-    derived = write_all(_derived_rows(tables, plan, day, uneven=bool(volume.busy)), *checks)
+    derived = write_all(_derived_rows(tables, plan, day, uneven=bool(draft.busy)), *checks)
     if plan.from_scratch:
         write_all(_listings(tables, derived[ISSUE_LOG], day))
     if draft.stored.notes.get(ARRANGED):
@@ -110,12 +123,6 @@ def load(
     draft.publish(as_of, day, plan.basis)
 
 
-def bucket_count(spark: SparkSession, transactions: int) -> int:
-    """Enough for the data and for the cluster. A power of two, so that it seldom changes between loads."""
-    needed = max(transactions / ROWS_PER_BUCKET, spark.sparkContext.defaultParallelism)
-    return min(2 ** math.ceil(math.log2(needed)), MAX_BUCKETS)
-
-
 def _clean_rows(raw: RawTables, plan: LoadPlan) -> Frames:
     # A strict load has found the ids to be unique, so its customers and subscriptions need typing only.
     records = typed if plan.strict else clean_records

@@ -169,16 +169,24 @@ class Warehouse:
 
 
 class Draft:
-    """A warehouse's next release. It starts empty, and no reader sees any of it before `publish`.
+    """A warehouse's next release, of which no reader sees anything before `publish`. It starts empty, or as `stored`.
 
     A managed table under one of the warehouse's names refuses the draft, or with `recreate` is renamed out of its way.
     The transactions of the subscription ids `busy` are written by many tasks.
     """
 
-    def __init__(self, warehouse: Warehouse, buckets: int, busy: Sequence[str | None] = (), recreate: bool = False):
-        self._warehouse, self._buckets, self._busy, self._recreate = warehouse, buckets, busy, recreate
-        self.stored = warehouse.published()
-        self.stored.start_afresh()
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        buckets: int,
+        busy: Sequence[str | None] = (),
+        recreate: bool = False,
+        stored: TableSet | None = None,
+    ):
+        self._warehouse, self._buckets, self.busy, self._recreate = warehouse, buckets, busy, recreate
+        self.stored = stored or warehouse.published()
+        if stored is None:
+            self.stored.forget(*self.stored)
         schema = warehouse.schema
         schema.create(warehouse.target)
         self._taken_names = [name for name in schema.names() if name in PUBLIC_NAMES]
@@ -190,7 +198,7 @@ class Draft:
         if name not in BUCKET_ORDER:
             return self.stored.write(name, rows)
         location, buckets = self.stored.reserve(name, rows.schema), Buckets(self._buckets, BUCKET_ORDER[name])
-        busy = self._busy if name == KEPT_TRANSACTIONS else ()
+        busy = self.busy if name == KEPT_TRANSACTIONS else ()
         return self._warehouse.schema.write_bucketed(rows, location, buckets, busy)
 
     def publish(self, as_of: date | None, reported_on: date, basis: Basis) -> None:
@@ -211,7 +219,7 @@ class Draft:
             reported_on=reported_on.isoformat(),
             basis=basis.value,
             buckets=self._buckets,
-            uneven=bool(self._busy),
+            uneven=bool(self.busy),
         )
         self._warehouse.register(self._recreate)
 

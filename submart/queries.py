@@ -3,7 +3,7 @@
 from submart.cleaning import date_repair, tables
 from submart.incremental import history, records, refresh, restatement, transactions
 from submart.models import churn, forecast, segments, spend
-from submart.plans import checks, drills, extracts, layout, listings, loads, quarantine
+from submart.plans import catch_up, checks, drills, extracts, layout, listings, loads, quarantine
 from submart.quality import alerts, audits, blockers, issues, profiling
 from submart.reports import accounts, billing, estimates, lifetime_value, mart, payments, retention, revenue, tenure
 from submart.sources import export_lines, raw
@@ -23,6 +23,7 @@ _FUNCTIONS = (
     # Warehouse
     loads.warehouse_reload,
     loads.warehouse_rebuild,
+    catch_up.warehouse_catch_up,
     loads.dm_sales_performance,
     checks.qa_report,
     checks.rebuild_and_check,

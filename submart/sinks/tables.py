@@ -168,9 +168,9 @@ class TableSet:
         """Upsert the result of `operators.compare.differences`, and return it as stored."""
         return self.upsert(name, differences.withColumn(REMOVE, F.col("action") == DELETED)).drop(REMOVE)
 
-    def start_afresh(self) -> None:
-        """Leave all present tables out of the next release."""
-        self._tables = {}
+    def forget(self, *names: str) -> None:
+        """Leave these tables out of the next release."""
+        self._tables = {name: stored for name, stored in self._tables.items() if name not in names}
 
     def publish(self, **notes: Any) -> None:
         """Make everything written so far visible at once, together with `notes`."""
