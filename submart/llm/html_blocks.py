@@ -22,7 +22,7 @@ AREA_DEPTH = 6
 ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th tr", "th": "td th tr", "tr": "tr"}
 
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav object select svg".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer menu nav object select svg".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
@@ -45,19 +45,24 @@ class Zone(IntEnum):
     """What the markup says of a text, from the least to the most likely to be the article."""
 
     FURNITURE = 0
-    ARTICLE_HEADER = 1
-    UNMARKED = 2
-    MAIN = 3
-    ARTICLE = 4
+    FORM = 1
+    ARTICLE_HEADER = 2
+    UNMARKED = 3
+    MAIN = 4
+    ARTICLE = 5
 
 
 class Block(NamedTuple):
-    """`path` is a hash of the elements that lead to the block. `areas` has those of its areas, the innermost first."""
+    """`path` is a hash of the elements that lead to the block. `areas` has those of its areas, the innermost first.
+
+    `area_chars` counts the text that lies directly in that one, up to and including this block.
+    """
 
     text: str
     path: int
     zone: int
     areas: tuple[int, ...]
+    area_chars: int
 
 
 class _Element(NamedTuple):
@@ -65,6 +70,7 @@ class _Element(NamedTuple):
     path: int
     zone: Zone
     areas: tuple[int, ...]
+    area_depth: int
     block_depth: int
 
 
@@ -93,7 +99,8 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", 0, Zone.UNMARKED, (0,), 0)]
+        self._open = [_Element("", 0, Zone.UNMARKED, (0,), 0, 0)]
+        self._area_chars = {0: 0}
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._texts: list[str] = []
         self._linked = 0
@@ -122,8 +129,10 @@ class _Page:
         block_depth = depth if tag in BLOCK_TAGS else parent.block_depth
         name, zone = _describe(tag, attributes, parent.zone)
         path = crc32(name, parent.path)
-        areas = (path, *parent.areas[: AREA_DEPTH - 1]) if tag in AREA_TAGS else parent.areas
-        self._open.append(_Element(tag, path, zone, areas, block_depth))
+        areas, area_depth = parent.areas, parent.area_depth
+        if tag in AREA_TAGS:
+            areas, area_depth, self._area_chars[depth] = (path, *areas[: AREA_DEPTH - 1]), depth, 0
+        self._open.append(_Element(tag, path, zone, areas, area_depth, block_depth))
         self._depths[tag].append(depth)
 
     def close(self, tag: str) -> None:
@@ -134,13 +143,14 @@ class _Page:
             self._close_from(depths[-1])
 
     def end_block(self) -> None:
-        """Outside an article, a block that is mostly links is a menu. Only unmarked text below the title needs areas."""
+        """Outside an article, a block that is mostly links is a menu. Only unmarked running text needs its areas."""
         if text := " ".join("".join(self._texts).split()):
             block = self._block
             is_menu = block.zone < Zone.ARTICLE and 3 * self._linked > 2 * len(text)
             zone = Zone.FURNITURE if is_menu else block.zone
             areas = block.areas if zone == Zone.UNMARKED and block.tag != "h1" else ()
-            self.blocks.append(Block(text, block.path, zone, areas))
+            self._area_chars[block.area_depth] += len(text) if areas else 0
+            self.blocks.append(Block(text, block.path, zone, areas, self._area_chars[block.area_depth]))
         self._texts, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:
@@ -158,7 +168,7 @@ def _describe(tag: str, attributes: str, outer: Zone) -> tuple[bytes, Zone]:
 
 
 def _zone(tag: str, attributes: dict[str, str], words: list[str], outer: Zone) -> Zone:
-    """Of an article's own header, only the headings belong to the article."""
+    """Of an article's own header, only the headings belong to the article. A form may wrap a whole article."""
     if tag in ("html", "body"):
         return outer
     if tag == "main" or attributes.get("role") == "main":
@@ -166,6 +176,8 @@ def _zone(tag: str, attributes: dict[str, str], words: list[str], outer: Zone) -
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     if outer == Zone.FURNITURE or is_hidden or tag in FURNITURE_TAGS or FURNITURE_WORDS.intersection(words):
         return Zone.FURNITURE
+    if tag == "form":
+        return Zone.FORM
     if tag in HEADING_TAGS:
         return Zone.ARTICLE if outer == Zone.ARTICLE_HEADER else outer
     if tag == "header" or "header" in words:

@@ -33,14 +33,14 @@ from submart.llm.arrays import (
     word_hashes,
 )
 from submart.llm.frames import lookup_join, map_partitions, record_batch, stored, text_or_empty, with_computed
-from submart.llm.html_blocks import Zone, text_blocks
+from submart.llm.html_blocks import Block, Zone, text_blocks
 from submart.llm.suffixes import sort_suffixes
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 _WORD_BYTES = ~byte_set(ASCII_SPACE)
-_BLOCK = pa.struct({"text": pa.string(), "path": pa.int64(), "zone": pa.int8(), "areas": pa.list_(pa.int64())})
-_BLOCKS = "array<struct<text:string,path:long,zone:byte,areas:array<long>>>"
+_BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.int8(), pa.list_(pa.int64()), pa.int64()]))
+_BLOCKS = "array<struct<text:string,path:long,zone:byte,areas:array<long>,area_chars:long>>"
 
 
 @dataclass(frozen=True)
@@ -127,10 +127,11 @@ def _extract_part(settings: Extraction, pages: pa.RecordBatch) -> pa.RecordBatch
 def _beside_the_article(blocks: pa.Array, page_of: np.ndarray, unmarked: np.ndarray) -> list[int]:
     """Those of the unique, unmarked blocks that lie neither in their page's main area nor directly around it.
 
-    An area weighs as much as its longest block, summed over the host's pages. A page's heaviest is its main one.
+    An area weighs as much as its fullest instance on each of the host's pages: many comments are many instances, but
+    an article's paragraphs share one. A page's heaviest area is its main one.
     """
     pages, weights = defaultdict(list), Counter()
-    lengths, all_areas = pc.utf8_length(blocks.field("text")).to_numpy(), blocks.field("areas").take(unmarked)
+    lengths, all_areas = blocks.field("area_chars").to_numpy(), blocks.field("areas").take(unmarked)
     for block, areas in zip(unmarked, all_areas.to_pylist()):
         if areas:
             pages[page_of[block]].append((lengths[block], block, areas))

@@ -64,6 +64,14 @@ def test_unique_adverts_and_comments_go_although_no_name_betrays_them(spark):
     assert_rows(extracted(spark, rows), expected)
 
 
+def test_neither_a_long_comment_nor_a_form_around_the_page_displaces_the_article(spark):
+    paragraphs = [prose(n, 20) for n in range(4)]
+    article, comment = "<p>" + "<p>".join(paragraphs), f"<div class=b><p>{prose(9, 50)}</div>"
+    pages = [f"<div class=a>{article}</div>{comment}", f"<form>Search<article>{article}</article></form>"]
+    result = extracted(spark, [(n, f"//site{n}.test", page) for n, page in enumerate(pages)])
+    assert_rows(result, [(n, "\n\n".join(paragraphs)) for n in range(2)])
+
+
 def test_copies_quotations_and_other_hosts_erase_nothing(spark):
     shared, own = prose(1, 30), [prose(10 + n, 30) for n in range(4)]
     rows = [(n, f"http://{host}.test/{n}", f"<p>{shared}</p>") for n, host in enumerate("aabc")]
