@@ -13,7 +13,9 @@ judged AS (
            strlen(string) = 200 AND row_number() OVER (PARTITION BY string ORDER BY doc_id, place) > 1 AS repeated
     FROM strings
 ),
-covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING) AS removed FROM judged),
+covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 99 PRECEDING) AS removed FROM judged
+),
 edges AS (
     SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered
 )

@@ -39,7 +39,8 @@ def by_plain_patterns(text: str) -> list[tuple[str, int, int]]:
 
 
 def test_the_patterns_agree_with_plain_regular_expressions(scanner):
-    parts = ["token", "API_Key", "ſecret", "passwd", "=", " : ", '"', "AKIA", "ABCDEF", "0123abcd" * 2, "é𝒜", " ", "x"]
+    parts = ["token", "API_Key", "ſecret", "passwd", "=", " : ", '"', " ", "x", "é𝒜"]
+    parts += ["AKIA", "ABCDEF", "0123abcd" * 2]
     draw = random.Random(1)
     for _ in range(5000):
         text = "".join(draw.choices(parts, k=10))

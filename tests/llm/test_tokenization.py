@@ -22,8 +22,8 @@ from tests.sources import frame
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 HARD_PARTS = [
-    "a", "Z", "the", "ing", "é", "É", "é", "ß", "İ", "ΑΣ", "Да", "漢", "😀", "×", "²", "1", "23", "'", "'s", "'ll",
-    " ", "  ", "\n", "\r\n", "\t", " ", " ", "　", "\x1c", "\x85", "\x00", "!", "...", "_", "|", "<|",
+    "a", "Z", "the", "ing", "é", "É", "e\u0301", "ß", "İ", "ΑΣ", "Да", "漢", "😀", "×", "²", "1", "23", "'", "'s", "'ll",
+    " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2028", "\u3000", "\x1c", "\x85", "\x00", "!", "...", "_", "|", "<|",
     "<|endoftext|>", "<|startoftext|>", "x" * 95, "ab" * 70,
 ]
 
