@@ -11,25 +11,30 @@ from submart.llm.frames import map_partitions, record_batch, stored
 from submart.operators.components import connected_components
 
 ENDS = ("low", "high")
-LINKS_PER_TASK = 500_000
+LINKS_AT_ONCE = 500_000
 
 
 def components_of(links: DataFrame) -> DataFrame:
-    """Each linked `node` with the lowest of its `component`. Tasks first reduce their share of the links to stars."""
+    """Each linked `node` with the lowest of its `component`.
+
+    The links are first reduced to stars where they lie, without a shuffle and a bounded number at a time.
+    """
     links = stored(links.toDF(*ENDS))
-    shares = links.repartitionByRange(max(1, ceil(links.count() / LINKS_PER_TASK)), *ENDS)
+    shares = links.coalesce(max(1, ceil(links.count() / LINKS_AT_ONCE)))
     others = connected_components(map_partitions(shares, _stars, "a long, b long"))
-    return others.union(others.select("component", "component").distinct())
+    return stored(others.union(others.select("component", "component").distinct()))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    links = [np.stack([batch[end].to_numpy() for end in ENDS]) for batch in batches]
-    if not links:
-        return
-    nodes, ends = np.unique(np.hstack(links), return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (roots[ends[0]] != roots[ends[1]]).any():
-        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    yield record_batch(a=nodes, b=nodes[roots])
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < LINKS_AT_ONCE and (further := next(batches, None)):
+            held.append(further)
+        links = pa.concat_batches(held)
+        nodes, ends = np.unique([links[end].to_numpy() for end in ENDS], return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield record_batch(a=nodes, b=nodes[roots])

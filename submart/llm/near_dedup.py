@@ -77,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, words: int =
 
 def _link(texts: DataFrame, nodes: DataFrame, forest: Forest, threshold: Fraction, words: int) -> DataFrame:
     """The `component` of each `node` that has a confirmed link."""
-    busy = stored(busy_keys(_nodes_of(forest.candidates), ["node"]))
+    busy = stored(busy_keys(_nodes_of(forest.candidates.where("hub")), ["node"]))
     signed = _at_both_ends(forest.candidates, nodes.select("node", "n_shingles", "signature"), busy)
     pairs = stored(_plausible(signed, float(threshold)))
     to_read = _nodes_of(pairs).union(forest.crowds.select("node")).distinct()
@@ -107,7 +107,7 @@ def _link(texts: DataFrame, nodes: DataFrame, forest: Forest, threshold: Fractio
 
 
 def _nodes_of(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array(*ENDS)).alias("node"))
+    return pairs.select("low").union(pairs.select("high")).toDF("node")
 
 
 def _at_both_ends(pairs: DataFrame, of_node: DataFrame, busy: DataFrame, how: str = "inner") -> DataFrame:

@@ -45,7 +45,7 @@ def test_thresholds_chains_and_short_texts(spark):
 
 def test_crowds_over_many_ranges_and_without_broadcasts(spark, large_table_plans, monkeypatch):
     monkeypatch.setattr("submart.llm.frames.BROADCAST_ROWS", 0)
-    monkeypatch.setattr("submart.llm.link_graph.LINKS_PER_TASK", 200)
+    monkeypatch.setattr("submart.llm.link_graph.LINKS_AT_ONCE", 200)
     original, passage = prose(1, 200), prose(2, 150)
     only_like_the_original = [edited(original, seed, 5) for seed in range(400)]
     sharing_a_passage = [f"{passage} {prose(1000 + seed, 50)}" for seed in range(400)]
@@ -64,7 +64,7 @@ def test_borderline_links_within_a_crowd_are_all_found(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    rows = [*ODD_ROWS, (7, edited(LONG_TEXT, 1, 100)), (8, prose(8, 60).upper().replace("É", "é").replace("Ü", "ü"))]
+    rows = [*ODD_ROWS, (7, edited(LONG_TEXT, 1, 100)), (8, prose(8, 60).encode().upper().decode())]
     leaders = {2**62: 7, None: 8}
     expected = [(n, len(shingles(text)), leaders.get(n, n) if text else n) for n, text in rows]
     result = near_duplicates(documents(spark, rows)).drop("row_key")
