@@ -39,6 +39,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# No character has a number of eight digits, and Python refuses to read one of thousands.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Zone(IntEnum):
@@ -112,7 +114,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         """Furniture within a line, such as a button, is left out of its block."""
         if self._open[-1].zone >= self._block.zone:
-            self._texts.append(unescape(text))
+            self._texts.append(unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)))
             if self._depths["a"]:
                 self._linked += len(self._texts[-1].strip())
 

@@ -58,7 +58,7 @@ class Extraction:
 
     min_tokens: int = 8
     min_pages: int = 2
-    min_share: float = 0.3
+    min_share: float = 0.5
     article_pages: int = 10
     article_share: float = 0.9
     covered_share: float = 0.7

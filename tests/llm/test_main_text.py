@@ -50,6 +50,12 @@ def test_repeats_alone_find_the_articles_of_a_host_that_is_split_into_parts(spar
     assert_rows(result, [(n, article) for n, (_, article) in enumerate(site)])
 
 
+def test_an_article_that_a_third_of_the_pages_carry_is_not_boilerplate(spark):
+    site = [unmarked_page(number if number % 3 else 0) for number in range(60)]
+    rows = [(n, f"//news.test/{n}", page.replace("day 0", f"day {n}")) for n, (page, _) in enumerate(site)]
+    assert_rows(extracted(spark, rows), [(n, article) for n, (_, article) in enumerate(site)])
+
+
 def test_unique_adverts_and_comments_go_although_no_name_betrays_them(spark):
     rows, expected = [], []
     for n in range(20):
@@ -105,8 +111,9 @@ def test_markup_settles_a_hosts_only_page(spark):
         ("<head><meta charset=x><p>unclosed<script>var a", ["unclosed"]),
         ("<table><tr><td class=ad>a<td>b<tr><td>c</table><p>d<a href='", ["b", "c", "d"]),
         ("<p><a href=a>Only</a> | <a href=b>links</a><p>Text with <a href=c>one</a>", ["Text with one"]),
+        (f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
     ],
-    ids=["deep", "misnested", "cut off", "implied ends", "links"],
+    ids=["deep", "misnested", "cut off", "implied ends", "links", "endless numbers"],
 )
 def test_broken_markup(page, texts):
     assert [block.text for block in text_blocks(page) if block.zone != Zone.FURNITURE] == texts
