@@ -1,5 +1,7 @@
 """The Spark session, the cluster's shared scratch folder and concurrent job submission."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -69,14 +71,16 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
+    """The folder that all executors can reach. A local session without one gets its own, until Python ends."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="submart-"))
+    made_here = tempfile.mkdtemp(prefix="submart-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    context.setCheckpointDir(made_here)
     return context.getCheckpointDir()
 
 
