@@ -41,11 +41,11 @@ def fit_network(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray |
     `emphasis` is the standard deviation that each feature is scaled to, and so how readily the network relies on it.
     The temperature is fitted to the logits that the rows get from networks which were trained without them.
     """
-    features = features.astype(np.float64)
     folds, unseen = np.arange(len(labels)) % CALIBRATION_FOLDS, np.zeros(len(labels))
     for fold in np.unique(folds):
         others = folds != fold
-        unseen[~others] = _train(features[others], labels[others], emphasis).logits(features[~others])
+        network = _train(features[others], labels[others], emphasis)
+        unseen[~others] = np.concatenate([network.logits(some) for some in np.array_split(features[~others], 16)])
     return replace(_train(features, labels, emphasis), temperature=fit_temperature(unseen, labels))
 
 
@@ -73,11 +73,11 @@ def _train(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | floa
     if not count:
         return Network(np.zeros(width), np.ones(width), weights)
     centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3) / emphasis
-    standard, decay = (features - centre) / scale, PRIOR_STRENGTH / count
+    decay = PRIOR_STRENGTH / count
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
     for step in range(1, STEPS + 1):
         rows = random.integers(count, size=min(count, BATCH_ROWS))
-        inputs = standard[rows]
+        inputs = (features[rows] - centre) / scale
         hidden = np.maximum(inputs @ first + first_bias, 0)
         errors = (_sigmoid(hidden @ second + second_bias) - labels[rows]) / len(rows)
         blame = np.outer(errors, second) * (hidden > 0)

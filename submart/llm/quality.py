@@ -52,7 +52,11 @@ class QualityClassifier:
         described = stored(with_computed(labelled, "features", "binary", features_of, "text").drop("text"))
         examples = described.distinct().orderBy(lot, "doc_id", "features").limit(max_examples).toArrow()
         features = flat_bytes(examples["features"].combine_chunks())[0].view(np.float32).reshape(-1, FEATURES)
-        return cls(vectors, fit_network(features, examples["label"].to_numpy(), EMPHASIS))
+        network = fit_network(features, examples["label"].to_numpy(), EMPHASIS)
+        # Arrow would otherwise keep the examples' memory for as long as the job runs.
+        del examples, features
+        pa.default_memory_pool().release_unused()
+        return cls(vectors, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`, the probability that a document is good, which depends on its whole `text` alone.

@@ -24,6 +24,7 @@ _SPACE = byte_set(ASCII_SPACE)
 # The first bytes of U+00C0 to U+07FF, among which there is no white space.
 _TWO_BYTE_LEAD = byte_set(bytes(range(0xC3, 0xE0)))
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+_NO_TOKENS = {"vocab": {}, "merges": []}
 _PROBE = "It's  Été, O'Neil's x2\t= 1234.5!\n\n Да? no-one\r\n(a_b) "
 
 
@@ -47,8 +48,7 @@ class Vocabulary:
     """
 
     def __init__(self, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        settings, library = json.loads(definition), Tokenizer.from_str(definition)
+        settings = json.loads(Path(path).read_bytes())
         model, added = settings["model"], settings["added_tokens"]
         decoder = (settings["decoder"] or {}).get("type")
         unusual = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
@@ -68,7 +68,8 @@ class Vocabulary:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         within_special = byte_set("".join(token[1:] for token in self._special_ids).encode())
         self._may_open_chunk = (_SPACE | _GRAPHIC) & ~_LETTER & ~within_special
-        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        splitting = Tokenizer.from_str(json.dumps(settings | {"added_tokens": [], "model": model | _NO_TOKENS}))
+        self._normalizer, self._pre_tokenizer = splitting.normalizer, splitting.pre_tokenizer
         (sample,) = self._split(" A")
         self._keeps_space, self._keeps_case = sample.startswith(b" "), sample.endswith(b"A")
         chunks, _ = self._chunks(pa.array([_PROBE]))
