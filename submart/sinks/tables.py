@@ -214,7 +214,7 @@ class TableSet:
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ) -> str:
-        folder, rows = _new_folder(parent), rows.hint("rebalance", *partition_by) if partition_by else rows
+        folder = _new_folder(parent)
         rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(self.folder.path(folder))
         return folder
 
@@ -245,8 +245,11 @@ def _key_part(stored: Stored) -> Column:
 
 
 def _partitioned(rows: DataFrame, stored: Stored, columns: Sequence[str] = ()) -> tuple[DataFrame, Sequence[str]]:
-    """The rows and the partition columns to write them by."""
-    return (rows.withColumn(KEY_PART, _key_part(stored)), [*columns, KEY_PART]) if stored.key_parts else (rows, columns)
+    """The rows as tasks should write them, and their partition columns. Ranges share out a busy key's part too."""
+    if not stored.key_parts:
+        return (rows.hint("rebalance", *columns) if columns else rows), columns
+    columns = [*columns, KEY_PART]
+    return rows.withColumn(KEY_PART, _key_part(stored)).repartitionByRange(*columns, *stored.key), columns
 
 
 def _release_file(number: int) -> str:
