@@ -50,7 +50,9 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_rows: int = 8192)
         F.xxhash64(text_or_empty()).alias("tie"),
         text_or_empty().cast("binary").alias("bytes"),
     )
-    shared = stored(_shared_stretches(map_partitions(texts, partial(summarize, window), SUMMARIES)))
+    # Summaries depend on which texts share a block, and a lost task has to send the same ones when it is run again.
+    summaries = map_partitions(texts.sortWithinPartitions(*DOCUMENT), partial(summarize, window), SUMMARIES)
+    shared = stored(_shared_stretches(summaries))
     wanted = F.collect_set(F.struct("start", "length", "lead")).alias("wanted")
     requests = texts.join(shared.where(~F.col("copy")).groupBy(*DOCUMENT).agg(wanted), DOCUMENT)
     stretches = stored(map_partitions(requests, partial(fetch, window), STRETCHES))

@@ -6,10 +6,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from submart.llm import substring_dedup as operator
 from submart.llm.queries import substring_dedup
 from submart.llm.substring_dedup import remove_repeats
 from tests.comparing import assert_rows, assert_same
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, prose, stated_on_corpus
+from tests.sources import frame
 
 
 def by_brute_force(rows, window: int) -> list[tuple]:
@@ -53,6 +55,22 @@ def test_odd_rows_and_a_repeat_far_into_a_long_text(spark):
     assert_exact(spark, [])
 
 
+def test_a_lost_task_may_meet_its_rows_in_another_order(spark, settings, monkeypatch):
+    """Half of the buckets have read the first attempt's summaries, and the others get those of the second."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    rows = [(n, prose(n // 2, 60)) for n in range(40)]
+    attempts, judge = [], operator._shared_stretches
+
+    def from_both_attempts(summaries):
+        attempts.append(summaries)
+        return judge(attempts[0].where("route < 0").union(attempts[-1].where("route >= 0")))
+
+    monkeypatch.setattr(operator, "_shared_stretches", from_both_attempts)
+    for order in (rows, rows[::2] + rows[1::2]):
+        result = remove_repeats(frame(spark, order, "doc_id long, text string").coalesce(1))
+    assert_rows(result.select("doc_id", "kept"), [(n, kept) for n, *_, kept in by_brute_force(rows, 100)])
+
+
 def test_a_character_that_is_cut_apart_is_marked_in_the_text(spark):
     docs = documents(spark, [(1, "0123456789é"), (2, "ab0123456789è")])
     assert_rows(remove_repeats(docs, 8).select("doc_id", "text"), [(1, "0123456789é"), (2, "ab�")])
