@@ -60,7 +60,8 @@ def summarize(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
     Each block settles what it can by itself. A stretch that it has seen earlier is a `copy`, and adjacent copies are
     merged. A bucket with different stretches is `mixed`; only one of them takes the bucket's `route` to say so, and the
-    others are routed by their fingerprint. A block thus sends at most one row to any bucket, however common.
+    others are routed by bucket and fingerprint together. A block thus sends at most one row to any bucket, however
+    common, and two stretches pass for equal only if both hashes agree.
     """
     for batch in batches:
         (data, offsets), places = flat_bytes(batch["bytes"]), Places(batch)
@@ -75,7 +76,7 @@ def summarize(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             new = order[is_new]
             speaks = opens_run(buckets[new])
             yield record_batch(
-                route=np.where(speaks, buckets[new], prints[new]).view(np.int64),
+                route=np.where(speaks, buckets[new], buckets[new] ^ prints[new]).view(np.int64),
                 print=prints[new].view(np.int64),
                 **places.columns(at[new]),
                 length=lengths[new].astype(np.int32),
