@@ -89,14 +89,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate result. Within `disposable_steps`, it lasts until that block ends."""
+    disposable = _step_folder.get()
+    return f"{disposable}/{uuid.uuid4().hex}" if disposable else scratch_folder(spark, "step")
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into the shared folder and read it back, in `spark` if that is given.
 
     Unlike a cache, the copy survives lost executors, cuts the lineage and tells the planner its size.
     """
     spark = spark or frame.sparkSession
-    disposable = _step_folder.get()
-    folder = f"{disposable}/{uuid.uuid4().hex}" if disposable else scratch_folder(spark, "step")
+    folder = step_folder(spark)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -21,6 +21,9 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def exists(self) -> bool:
+        return self._files.exists(self._new_path(self.location))
+
     def matching(self, pattern: str) -> list[str]:
         """The names, relative to this folder, that match a glob, in sorted order."""
         return [self._name_of(entry) for entry in self._glob(pattern)]
