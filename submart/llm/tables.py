@@ -1,7 +1,9 @@
 """The tables of a corpus: one Parquet file or folder `<table>.parquet` each, within a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from submart.incremental.arrivals import FILE_IDENTITY
 from submart.sinks.files import Folder
 
 # A file up to this size is often one row group, which a single task would have to work through.
@@ -10,8 +12,19 @@ ROW_GROUP_BYTES = 128 * 2**20
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The whole table. One that is a single small file is dealt out to all cores by its first column."""
-    folder, entry = Folder(spark, source), f"{name}.parquet"
-    table = spark.read.parquet(f"{source.rstrip('/')}/{entry}")
-    if len(table.inputFiles()) == 1 and folder.size(entry) <= ROW_GROUP_BYTES:
+    table = spark.read.parquet(_path(source, name))
+    if Folder(spark, source).size(f"{name}.parquet") <= ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
         return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
     return table
+
+
+def version_of(spark: SparkSession, source: str, *names: str) -> str:
+    """A hash of the paths, sizes and times of the tables' files, none of which is opened for it."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = listing.load([_path(source, name) for name in names])
+    (combined,) = files.agg(F.bit_xor(F.xxhash64(*FILE_IDENTITY))).first()
+    return f"{(combined or 0) % 2**64:016x}"
+
+
+def _path(source: str, name: str) -> str:
+    return f"{source.rstrip('/')}/{name}.parquet"
