@@ -2,18 +2,26 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder. All but the last
 return the columns that they were given. An empty table gives an empty result at every stage.
+
+As a command: `spark-submit corpus_pipeline.py --source <corpus> --output <new folder> [--work <folder>]`.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from submart.llm.exact_dedup import drop_exact_duplicates
-from submart.llm.frames import stored
 from submart.llm.near_dedup import drop_near_duplicates
-from submart.llm.packing import pack
+from submart.llm.packing import pack, sequences
 from submart.llm.queries import ACCEPTED_SCORE, SEQUENCE_TOKENS, quality_classifier, training_pieces
 from submart.llm.secret_scan import redact_secrets
-from submart.llm.tables import read_table
+from submart.llm.stages import run_stages
+from submart.llm.tables import read_table, version_of
+from submart.runtime import build_session, disposable_steps, step_folder
+from submart.sinks.files import Folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +68,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the source's documents through all stages, each written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Take the source's documents through all stages, each written as Parquet and read again.
+
+    The results go to the shared folder, or else to `work`. A later run with the same `work` skips the stages that are
+    finished, unless a file of the documents or the labels has changed.
+    """
+    docs, version = read_table(spark, sf_dir, "documents"), version_of(spark, sf_dir, "documents", "labels")
+    return run_stages(STAGES, docs, sf_dir, version, work or step_folder(spark))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write one row per training sequence, and log how many rows each stage hands on."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the training sequences")
+    parser.add_argument("--work", help="folder that keeps each stage's result, so that a stopped run can go on")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not name one")
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("submart.llm").setLevel(logging.INFO)
+    spark = build_session(arguments.master)
+    if Folder(spark, arguments.output).exists():
+        parser.error(f"{arguments.output} exists already")
+    with disposable_steps(spark):
+        sequences(run(spark, arguments.source, arguments.work)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
