@@ -41,6 +41,27 @@ def test_the_sequences_hold_the_clean_documents_once_and_no_secret(spark, tmp_pa
     assert {doc_id: library.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == clean
 
 
+def test_the_command_writes_sequences_reuses_finished_stages_and_overwrites_nothing(spark, tmp_path, caplog):
+    texts = [prose(n, 300) for n in range(8)]
+    options = ["--source", write_corpus(tmp_path, enumerate(texts), []), "--work", str(tmp_path / "work")]
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    for output in (first, second):
+        corpus_pipeline.main([*options, "--output", output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([*options, "--output", first])
+    assert sum("from an earlier run" in message for message in caplog.messages) == len(corpus_pipeline.STAGES)
+
+    written, again = (pq.read_table(output).sort_by("sequence_id").to_pylist() for output in (first, second))
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    decoded = {
+        doc_id: library.decode(ids[:-1].tolist())
+        for row in written
+        for doc_id, ids in zip(row["doc_ids"], np.split(np.frombuffer(row["ids"], ID_TYPE), row["offsets"][1:]))
+    }
+    assert decoded == dict(enumerate(texts))
+    assert again == written
+
+
 @pytest.mark.parametrize(("rows", "kept"), [(ODD_ROWS, [12, 9, 9, 9]), ([], [0] * 4)], ids=["odd rows", "no rows"])
 def test_every_stage_hands_on_its_columns(spark, tmp_path, rows, kept):
     source = write_corpus(tmp_path, rows, [])
