@@ -1,59 +1,71 @@
-"""The main text of web pages: what is left once a suffix array has shown what each host repeats.
+"""The main text of web pages: what is left once sorted suffixes have shown what each host repeats.
 
-The pages of a host become token streams, in which a block is its place in the markup followed by its words. The
-streams are concatenated and their suffixes sorted, which brings every long substring together with its other
-occurrences. Blocks covered by substrings that many distinct pages share are boilerplate, and the unique runs stay.
+The pages become token streams, in which a block is its place in the markup followed by its words. Their suffixes are
+dealt into buckets by their host and first tokens and sorted there, which brings every long substring together with all
+its other occurrences on the host. Blocks covered by substrings that many distinct pages share are boilerplate, and the
+unique runs stay.
 
 Repetition cannot expose a changing advert, a reader's comment or anything on a host's only page. Among the unique
 runs, those are told from the article by their markup or, failing that, by lying outside the area in which the host
 puts its longest texts.
 """
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from submart.llm.arrays import (
     ASCII_SPACE,
+    binary_array,
     byte_set,
+    flat_bytes,
     offsets_of,
     opens_run,
     positions_in,
     run_lengths,
+    scrambled,
     sliding,
-    whole_runs,
     word_hashes,
 )
-from submart.llm.frames import lookup_join, map_partitions, record_batch, stored, text_or_empty, with_computed
+from submart.llm.frames import lookup_join, map_partitions, record_batch, stored, text_or_empty
 from submart.llm.html_blocks import Block, Zone, text_blocks
 from submart.llm.suffixes import sort_suffixes
+from submart.operators.joins import stacked
+from submart.runtime import changed_settings
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 _WORD_BYTES = ~byte_set(ASCII_SPACE)
 _BLOCK = pa.struct(zip(Block._fields, [pa.string(), pa.int64(), pa.int8(), pa.list_(pa.int64()), pa.int64()]))
-_BLOCKS = "array<struct<text:string,path:long,zone:byte,areas:array<long>,area_chars:long>>"
+# The arrays have one entry per block. `start` and `first_word` are places in the token stream of the page's part.
+_PARSED = (
+    "page_id long, url string, host long, variant long, part long, start long, tokens long, text array<string>, "
+    "path array<long>, zone array<byte>, areas array<array<long>>, area_chars array<long>, words array<long>, "
+    "first_word array<long>"
+)
+_SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
 class Extraction:
-    """When a block is boilerplate, and how a large host is divided.
+    """When a block is boilerplate, and how the work is divided.
 
     A repeat has `min_tokens` tokens or is a whole block, and is on `min_pages` distinct pages. A block is covered if
     repeats hold `covered_share` of its words. It goes if most of the host's text at that place in the markup is
     covered too, as with rotating adverts, or if the repeats are on `min_share` of the pages. Articles quote each other,
     so within a marked one it takes `article_pages` and `article_share`. With `use_markup` off, repeats alone decide.
 
-    A host is dealt at random into parts of about `part_pages` pages and `part_bytes` bytes, each with its own suffix
-    array. Every page is in one of them, and a template has the same share of a part as of the host.
+    All of these count over the whole host, and the other settings change no result. Pages are handled in parts of at
+    most `part_pages` pages and about `part_bytes` bytes, and suffixes in buckets of about `bucket_suffixes`. The
+    buckets are filled in `sweeps` turns: more of them take less disk at a time, and read the text more often.
     """
 
     min_tokens: int = 8
@@ -65,6 +77,8 @@ class Extraction:
     use_markup: bool = True
     part_pages: int = 256
     part_bytes: int = 8 * 2**20
+    bucket_suffixes: int = 2**19
+    sweeps: int = 6
 
 
 def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) -> DataFrame:
@@ -80,106 +94,192 @@ def extract_main_text(pages: DataFrame, settings: Extraction = Extraction()) ->
         text_or_empty("html").alias("html"),
         F.xxhash64(F.lower(F.regexp_extract(text_or_empty("url"), HOST, 1))).alias("host"),
     )
-    needed = F.greatest(F.count("*") / settings.part_pages, F.sum(F.octet_length("html")) / settings.part_bytes)
-    large_hosts = stored(hosted.groupBy("host").agg(F.ceil(needed).alias("parts")).where(F.col("parts") > 1))
-
-    def blocks_of(htmls: pa.Array) -> pa.Array:
-        return pa.array([text_blocks(html) for html in htmls.to_pylist()], pa.list_(_BLOCK))
-
-    drawn = hosted.withColumn("lot", F.xxhash64("page_id", "url", "html"))
-    parsed = with_computed(drawn, "blocks", _BLOCKS, blocks_of, "html")
-    part = F.xxhash64("host", F.pmod("lot", F.coalesce("parts", F.lit(1)))).alias("part")
-    parts = (
-        lookup_join(parsed.drop("html"), large_hosts, "host", ["lot"])
-        .select(part, "page_id", "url", "blocks")
-        .repartition("part")
-        .sortWithinPartitions("part")
+    with changed_settings(pages.sparkSession, _SMALL_FILES):
+        parsed = map_partitions(hosted, partial(_parse, settings), _PARSED)
+        # The numbers of pages and parts depend on the order of reading, so they are used only as stored.
+        parsed = stored(parsed.withColumn("page", F.monotonically_increasing_id()))
+        blocks = _judged(settings, stored(_counted_blocks(settings, parsed)), parsed)
+        if settings.use_markup:
+            blocks = _within_the_article(stored(blocks))
+        decisions = stored(
+            blocks.groupBy("page").agg(
+                F.sort_array(F.collect_list(F.when(F.col("kept"), F.col("block")))).alias("kept"),
+                F.count_if("repeated").alias("repeated"),
+            )
+        )
+    text = F.array_join(F.transform("kept", lambda block: F.col("text")[block]), "\n\n")
+    return lookup_join(parsed, decisions, "page", ["page"]).select(
+        "page_id",
+        "url",
+        F.coalesce(text, F.lit("")).alias("text"),
+        F.coalesce("repeated", F.lit(0)).alias("n_repeated_blocks"),
     )
-    schema = "page_id long, url string, text string, n_repeated_blocks long"
-    return map_partitions(parts, partial(_extract, settings), schema)
-
-
-def _extract(settings: Extraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only a row that is repeated very often can make a part so long that it has to be taken in pieces."""
-    for batch in whole_runs(batches, "part", longest=4 * settings.part_pages):
-        for start, end in pairwise(offsets_of(run_lengths(opens_run(batch["part"].to_numpy())))):
-            yield _extract_part(settings, batch[start:end])
-
-
-def _extract_part(settings: Extraction, pages: pa.RecordBatch) -> pa.RecordBatch:
-    blocks, page_of = pages["blocks"].flatten(), pc.list_parent_indices(pages["blocks"]).to_numpy()
-    zones = blocks.field("zone").to_numpy() if settings.use_markup else np.full(len(blocks), Zone.UNMARKED)
-    repeated = _repeated_blocks(settings, blocks, page_of, zones) if len(blocks) else np.zeros(0, bool)
-    best_zones = np.full(len(pages), Zone.UNMARKED)
-    np.maximum.at(best_zones, page_of[~repeated], zones[~repeated])
-    kept = ~repeated & (zones == best_zones[page_of])
-    if settings.use_markup:
-        kept[_beside_the_article(blocks, page_of, np.flatnonzero(kept & (zones == Zone.UNMARKED)))] = False
-    offsets = np.searchsorted(page_of[kept], np.arange(len(pages) + 1)).astype(np.int32)
-    return record_batch(
-        page_id=pages["page_id"],
-        url=pages["url"],
-        text=pc.binary_join(pa.ListArray.from_arrays(offsets, blocks.field("text").filter(kept)), "\n\n"),
-        n_repeated_blocks=np.bincount(page_of[repeated], minlength=len(pages)),
+
+
+def _counted_blocks(settings: Extraction, parsed: DataFrame) -> DataFrame:
+    """One row per block, without its text. Substrings that are on `shared_by` distinct pages or more cover it."""
+    (tokens,) = parsed.agg(F.sum("tokens")).first()
+    needed = ceil((tokens or 0) / settings.bucket_suffixes / settings.sweeps)
+    buckets = settings.sweeps * max(needed, parsed.sparkSession.sparkContext.defaultParallelism)
+    streams = parsed.select("host", "variant", "part", "start", "tokens", "text", "path")
+
+    def repeats_in(sweep: int) -> DataFrame:
+        schema = "bucket long, part long, starts binary, prefixes binary, variants binary"
+        suffixes = map_partitions(streams, partial(_suffixes, settings, buckets, sweep), schema).groupBy("bucket")
+        schema = "part long, starts binary, pages binary"
+        return stored(suffixes.applyInArrow(lambda bucket: _repeats(settings, bucket), schema))
+
+    repeats = stacked([repeats_in(sweep) for sweep in range(settings.sweeps)])
+    fields = F.arrays_zip("path", "zone", "areas", "area_chars", "words", "first_word")
+    blocks = parsed.select("host", "part", "page", F.posexplode(fields).alias("block", "fields"))
+    blocks = blocks.select("host", "part", "page", "block", "fields.*")
+    schema = blocks.drop("part", "first_word").withColumn("shared_by", F.col("words")).schema.toNullable()
+    by_part = blocks.groupBy("part").cogroup(repeats.groupBy("part"))
+    return by_part.applyInArrow(lambda own, found: _with_shared_by(settings, own, found), schema)
+
+
+def _judged(settings: Extraction, blocks: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Whether each block is `repeated`, and whether it is `kept` as a unique one in the best zone of its page."""
+    zone, words, shared_by, pages = map(F.col, ("zone", "words", "shared_by", "pages"))
+    at_all, place = shared_by >= settings.min_pages, F.xxhash64("host", "path").alias("place")
+    hosts = stored(parsed.where(F.col("tokens") > 0).groupBy("host").agg(F.count_distinct("variant").alias("pages")))
+    mostly_covered = 2 * F.sum(words * at_all.cast("int")) > F.sum(words)
+    places = blocks.groupBy("host", place).agg(mostly_covered.alias("place_is_covered"))
+    places = stored(lookup_join(places, hosts, "host", ["place"]).drop("host"))
+
+    page = Window.partitionBy("page")
+    in_articles = (shared_by >= settings.article_pages) & (shared_by >= settings.article_share * pages)
+    elsewhere = at_all & (F.col("place_is_covered") | (shared_by >= settings.min_share * pages))
+    best_zone = F.greatest(F.max(F.when(~F.col("repeated"), zone)).over(page), F.lit(Zone.UNMARKED.value))
+    return (
+        lookup_join(blocks.select("*", place), places, "place", ["page"])
+        .withColumn("repeated", F.when(zone >= Zone.MAIN.value, in_articles).otherwise(elsewhere))
+        .withColumn("kept", ~F.col("repeated") & (zone == best_zone))
+        .select("host", "page", "block", "areas", "area_chars", "repeated", "kept")
     )
 
 
-def _beside_the_article(blocks: pa.Array, page_of: np.ndarray, unmarked: np.ndarray) -> list[int]:
-    """Those of the unique, unmarked blocks that lie neither in their page's main area nor directly around it.
+def _within_the_article(blocks: DataFrame) -> DataFrame:
+    """Unique, unmarked blocks stay `kept` only if they lie in their page's main area or directly around it.
 
     An area weighs as much as its fullest instance on each of the host's pages: many comments are many instances, but
     an article's paragraphs share one. A page's heaviest area is its main one.
     """
-    pages, weights = defaultdict(list), Counter()
-    lengths, all_areas = blocks.field("area_chars").to_numpy(), blocks.field("areas").take(unmarked)
-    for block, areas in zip(unmarked, all_areas.to_pylist()):
-        if areas:
-            pages[page_of[block]].append((lengths[block], block, areas))
-    for page in pages.values():
-        weights.update({areas[0]: int(length) for length, _, areas in sorted(page)})
-    beside = []
-    for page in pages.values():
-        main = max((areas for *_, areas in page), key=lambda areas: weights[areas[0]])
-        beside += [block for _, block, areas in page if main[0] not in areas and areas[:1] != main[1:2]]
-    return beside
-
-
-def _repeated_blocks(settings: Extraction, blocks: pa.Array, page_of: np.ndarray, zones: np.ndarray) -> np.ndarray:
-    words, word_offsets = word_hashes(blocks.field("text"), _WORD_BYTES)
-    counts, paths = np.diff(word_offsets), blocks.field("path").to_numpy()
-    # A short block's place is written several times, so that the whole block is long enough to be a repeat.
-    lengths = np.maximum(counts + 1, settings.min_tokens)
-    word_places = positions_in(np.cumsum(lengths) - counts, counts)
-    tokens = np.repeat(paths.view(np.uint64), lengths)
-    tokens[word_places] = words
-
-    # Pages that differ only in their furniture are one page.
-    contents = np.zeros(page_of[-1] + 1, np.uint64)
-    np.add.at(contents, page_of, np.add.reduceat(words, word_offsets[:-1]) * (zones >= Zone.UNMARKED))
-    distinct, variants = np.unique(contents[page_of], return_inverse=True)
-
-    sharing = _pages_sharing(tokens, np.repeat(page_of, lengths), np.repeat(variants, lengths), settings.min_tokens)
-    needed = np.where(
-        zones >= Zone.MAIN,
-        max(settings.article_pages, settings.article_share * len(distinct)),
-        max(settings.min_pages, settings.min_share * len(distinct)),
+    innermost, main = F.get("areas", 0), F.col("main")
+    is_unmarked = F.col("kept") & innermost.isNotNull()
+    blocks = blocks.withColumn("area", F.xxhash64("host", innermost))
+    fullest = blocks.where(is_unmarked).groupBy("area", "page").agg(F.max("area_chars").alias("chars"))
+    weights = stored(fullest.groupBy("area").agg(F.sum("chars").alias("weight")))
+    heaviest = F.max_by("areas", F.when(is_unmarked, F.struct("weight", -F.col("block"))))
+    is_near = F.array_contains("areas", F.get(main, 0)) | innermost.eqNullSafe(F.get(main, 1))
+    return (
+        lookup_join(blocks, weights, "area", ["page"])
+        .withColumn("main", heaviest.over(Window.partitionBy("page")))
+        .withColumn("kept", F.when(is_unmarked, is_near).otherwise(F.col("kept")))
     )
 
-    def covered(pages: np.ndarray | int) -> np.ndarray:
-        shared_words = np.add.reduceat(sharing[word_places] >= pages, word_offsets[:-1], dtype=np.int64)
-        return shared_words >= settings.covered_share * counts
 
-    at_all, (_, place) = covered(settings.min_pages), np.unique(paths, return_inverse=True)
-    place_is_covered = 2 * np.bincount(place, counts * at_all) > np.bincount(place, counts)
-    return covered(np.repeat(needed, counts)) | (at_all & place_is_covered[place] & (zones < Zone.MAIN))
+def _parse(settings: Extraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, pages in enumerate(_parts(settings, batches), TaskContext.get().partitionId() << 32):
+        lists = pa.array([text_blocks(html) for html in pages["html"].to_pylist()], pa.list_(_BLOCK))
+        blocks, page_of = dict(zip(Block._fields, lists.flatten().flatten())), pc.list_parent_indices(lists).to_numpy()
+        if not settings.use_markup:
+            blocks["zone"] = pa.array(np.full(len(page_of), Zone.UNMARKED, np.int8))
+        words, counts, offsets = _words(settings, blocks["text"])
+        blocks |= {"words": counts, "first_word": offsets[1:] - counts}
+        starts = offsets[lists.offsets.to_numpy()]
+
+        # Pages that differ only in their furniture are one page.
+        variants, is_content = np.zeros(len(pages), np.uint64), blocks["zone"].to_numpy() >= Zone.UNMARKED
+        np.add.at(variants, np.repeat(page_of, counts), words * np.repeat(is_content, counts))
+        yield record_batch(
+            **{name: pages[name] for name in ("page_id", "url", "host")},
+            variant=variants.view(np.int64),
+            part=np.full(len(pages), part),
+            start=starts[:-1],
+            tokens=np.diff(starts),
+            **{name: pa.ListArray.from_arrays(lists.offsets, values) for name, values in blocks.items()},
+        )
+
+
+def _parts(settings: Extraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        start, offsets = 0, flat_bytes(batch["html"])[1]
+        while start < len(batch):
+            end = min(start + settings.part_pages, np.searchsorted(offsets, offsets[start] + settings.part_bytes))
+            yield batch[start:end]
+            start = end
+
+
+def _words(settings: Extraction, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words, how many each block has, and the offsets of the blocks in the token stream."""
+    words, word_offsets = word_hashes(texts, _WORD_BYTES)
+    counts = np.diff(word_offsets)
+    # A short block's place is written several times, so that the whole block is long enough to be a repeat.
+    return words, counts, offsets_of(np.maximum(counts + 1, settings.min_tokens))
+
 
+def _suffixes(
+    settings: Extraction, buckets: int, sweep: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The suffixes of this sweep's buckets, in one row per bucket and part.
 
-def _pages_sharing(tokens: np.ndarray, pages: np.ndarray, variants: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most distinct pages that hold any one substring of `length` tokens around it."""
-    _, pointers = sort_suffixes(tokens, 1, length)
-    starts = np.flatnonzero(pages[: len(pages) - length + 1] == pages[length - 1 :])
-    occurrences = np.sort(pointers[starts] << 24 | variants[starts])
-    pages_per_substring = np.bincount(occurrences[opens_run(occurrences)] >> 24, minlength=len(tokens))
-    sharing = np.zeros(len(tokens) + length - 1, np.int32)
-    sharing[starts + length - 1] = pages_per_substring[pointers[starts]]
-    return sliding(np.maximum, sharing, length)
+    Two hashes stand for a suffix's host and first `min_tokens` tokens: one chooses the bucket, and one is its prefix.
+    """
+    length = settings.min_tokens
+    for pages in batches:
+        words, counts, offsets = _words(settings, pages["text"].flatten())
+        tokens = np.repeat(pages["path"].flatten().to_numpy().view(np.uint64), np.diff(offsets))
+        tokens[positions_in(offsets[1:] - counts, counts)] = words
+        lengths, hosts = pages["tokens"].to_numpy(), pages["host"].to_numpy().view(np.uint64)
+        page_offsets, page_of = offsets_of(lengths), np.repeat(np.arange(len(pages)), lengths)
+
+        sums = np.append(np.uint64(0), np.cumsum(tokens + hosts[page_of]))
+        lots = (scrambled(sums[length:] - sums[:-length]) % np.uint64(buckets)).view(np.int64)
+        starts = np.flatnonzero(lots // (buckets // settings.sweeps) == sweep)
+        starts = starts[page_of[starts] == page_of[starts + length - 1]]
+        starts = starts[np.argsort(lots[starts], kind="stable")]
+        page, bucket = page_of[starts], lots[starts]
+        prefixes, part = hosts[page], pages["part"].to_numpy()[page]
+        for step in range(length):
+            prefixes = scrambled(prefixes ^ tokens[starts + step])
+        opens = opens_run(bucket, part)
+        rows, shifts = offsets_of(run_lengths(opens)), pages["start"].to_numpy() - page_offsets[:-1]
+        yield record_batch(
+            bucket=bucket[opens],
+            part=part[opens],
+            starts=binary_array((starts + shifts[page]).astype(np.uint32), rows),
+            prefixes=binary_array(prefixes, rows),
+            variants=binary_array(pages["variant"].to_numpy()[page], rows),
+        )
+
+
+def _repeats(settings: Extraction, bucket: pa.Table) -> pa.Table:
+    """For each part, where this bucket's repeated substrings start, and how many distinct pages hold each."""
+    prefixes, variants = _values(bucket["prefixes"], np.uint64), _values(bucket["variants"], np.uint64)
+    _, pointers = sort_suffixes(prefixes, settings.min_tokens, settings.min_tokens)
+    recurring = np.flatnonzero(np.bincount(pointers)[pointers] > 1)
+    occurrences = np.sort(pointers[recurring] << 32 | np.unique(variants[recurring], return_inverse=True)[1])
+    pages = np.bincount(occurrences[opens_run(occurrences)] >> 32, minlength=len(pointers))[pointers]
+    shared = pages > 1
+    part = np.repeat(bucket["part"].to_numpy(), pc.binary_length(bucket["prefixes"]).to_numpy() // 8)[shared]
+    opens = opens_run(part)
+    starts, rows = _values(bucket["starts"], np.uint32)[shared], offsets_of(run_lengths(opens))
+    columns = part[opens], binary_array(starts, rows), binary_array(pages[shared].astype(np.uint32), rows)
+    return pa.table(list(columns), ["part", "starts", "pages"])
+
+
+def _with_shared_by(settings: Extraction, blocks: pa.Table, repeats: pa.Table) -> pa.Table:
+    """A word is shared by the most distinct pages that hold any one substring around it, and at least by its own."""
+    length, counts, first_words = settings.min_tokens, blocks["words"].to_numpy(), blocks["first_word"].to_numpy()
+    sharing = np.ones((first_words + counts).max() + length - 1, np.int64)
+    sharing[length - 1 :][_values(repeats["starts"], np.uint32)] = _values(repeats["pages"], np.uint32)
+    of_words = sliding(np.maximum, sharing, length)[positions_in(first_words, counts)]
+    rising = np.sort(np.repeat(np.arange(len(counts)), counts) << 32 | of_words) & 2**32 - 1
+    covering = np.ceil(settings.covered_share * counts).astype(np.int64).clip(1, counts)
+    shared_by = pa.array(rising[np.cumsum(counts) - covering])
+    return blocks.drop_columns(["part", "first_word"]).append_column("shared_by", shared_by)
+
+
+def _values(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), kind)

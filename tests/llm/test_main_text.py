@@ -50,6 +50,23 @@ def test_repeats_alone_find_the_articles_of_a_host_that_is_split_into_parts(spar
     assert_rows(result, [(n, article) for n, (_, article) in enumerate(site)])
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [Extraction(), Extraction(part_pages=4, sweeps=1), Extraction(part_bytes=2000, bucket_suffixes=100, sweeps=2)],
+    ids=["large parts", "few pages", "few bytes"],
+)
+def test_the_division_of_a_host_changes_no_text(spark, settings):
+    rows, expected = [], []
+    for n in range(120):
+        article, rare_advert = prose(n, 40), prose(1000 + n // 2, 12)
+        rows.append((n, "//rotating.test", f"<p class=a>{article}<p class=b>{rare_advert}"))
+        # On a third of the pages the comment is the longer text, so only the whole host shows the main area.
+        comment = prose(2000 + n, 10 if n % 3 else 80)
+        rows.append((200 + n, "//areas.test", f"<div class=a>{article}</div><div class=b>{comment}</div>"))
+        expected += [(n, article), (200 + n, article)]
+    assert_rows(extracted(spark, rows, settings), expected)
+
+
 def test_an_article_that_a_third_of_the_pages_carry_is_not_boilerplate(spark):
     site = [unmarked_page(number if number % 3 else 0) for number in range(60)]
     rows = [(n, f"//news.test/{n}", page.replace("day 0", f"day {n}")) for n, (page, _) in enumerate(site)]
