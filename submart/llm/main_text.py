@@ -61,7 +61,9 @@ class Extraction:
     A repeat has `min_tokens` tokens or is a whole block, and is on `min_pages` distinct pages. A block is covered if
     repeats hold `covered_share` of its words. It goes if most of the host's text at that place in the markup is
     covered too, as with rotating adverts, or if the repeats are on `min_share` of the pages. Articles quote each other,
-    so within a marked one it takes `article_pages` and `article_share`. With `use_markup` off, repeats alone decide.
+    so within a marked one it takes `article_pages` and `article_share`. On a host with fewer pages, what is on all of
+    them goes, unless it recurs within its article, as a refrain does, or is half of it or more, as in versions of one
+    text. With `use_markup` off, repeats alone decide.
 
     All of these count over the whole host, and the other settings change no result. Pages are handled in parts of at
     most `part_pages` pages and about `part_bytes` bytes, and suffixes in buckets of about `bucket_suffixes`. The
@@ -130,7 +132,8 @@ def _counted_blocks(settings: Extraction, parsed: DataFrame) -> DataFrame:
         return stored(suffixes.applyInArrow(lambda bucket: _repeats(settings, bucket), schema))
 
     repeats = stacked([repeats_in(sweep) for sweep in range(settings.sweeps)])
-    fields = F.arrays_zip("path", "zone", "areas", "area_chars", "words", "first_word")
+    parsed = parsed.withColumn("text_hash", F.transform("text", lambda text: F.xxhash64(text)))
+    fields = F.arrays_zip("text_hash", "path", "zone", "areas", "area_chars", "words", "first_word")
     blocks = parsed.select("host", "part", "page", F.posexplode(fields).alias("block", "fields"))
     blocks = blocks.select("host", "part", "page", "block", "fields.*")
     schema = blocks.drop("part", "first_word").withColumn("shared_by", F.col("words")).schema.toNullable()
@@ -147,13 +150,17 @@ def _judged(settings: Extraction, blocks: DataFrame, parsed: DataFrame) -> DataF
     places = blocks.groupBy("host", place).agg(mostly_covered.alias("place_is_covered"))
     places = stored(lookup_join(places, hosts, "host", ["place"]).drop("host"))
 
-    page = Window.partitionBy("page")
-    in_articles = (shared_by >= settings.article_pages) & (shared_by >= settings.article_share * pages)
+    page, is_article, on_all = Window.partitionBy("page"), zone == Zone.ARTICLE.value, at_all & (shared_by == pages)
+    article_words = F.when(is_article, words)
+    is_lesser_part = 2 * F.sum(article_words * on_all.cast("int")).over(page) < F.sum(article_words).over(page)
+    on_most = (shared_by >= settings.article_pages) & (shared_by >= settings.article_share * pages)
+    is_refrain = F.count_if(is_article).over(Window.partitionBy("page", "text_hash")) > 1
+    in_articles = on_most | (on_all & is_lesser_part & ~is_refrain)
     elsewhere = at_all & (F.col("place_is_covered") | (shared_by >= settings.min_share * pages))
     best_zone = F.greatest(F.max(F.when(~F.col("repeated"), zone)).over(page), F.lit(Zone.UNMARKED.value))
     return (
         lookup_join(blocks.select("*", place), places, "place", ["page"])
-        .withColumn("repeated", F.when(zone >= Zone.MAIN.value, in_articles).otherwise(elsewhere))
+        .withColumn("repeated", F.when(is_article, in_articles).otherwise(elsewhere))
         .withColumn("kept", ~F.col("repeated") & (zone == best_zone))
         .select("host", "page", "block", "areas", "area_chars", "repeated", "kept")
     )

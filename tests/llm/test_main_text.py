@@ -108,6 +108,18 @@ def test_a_line_within_every_article_of_a_host_goes(spark):
     assert_rows(extracted(spark, rows), [(n, prose(n, 30)) for n in range(12)])
 
 
+def test_a_small_host_loses_its_notices_and_adverts_but_not_the_versions_of_an_article(spark):
+    pages = [("notice", f"<article><p>{prose(n, 30)}<p>Like this story?</article>", prose(n, 30)) for n in range(3)]
+    for n in range(6):
+        pages.append(("adverts", f"<main><p>{prose(n, 30)}<p class=x>{prose(50 + n // 2, 12)}</main>", prose(n, 30)))
+    for n in range(2):
+        pages.append(("versions", f"<article><p>{prose(0, 30)}<p>Take {n}</article>", f"{prose(0, 30)}\n\nTake {n}"))
+        verses = [prose(20 + n, 30), "Sing it again", prose(30 + n, 30), "Sing it again"]
+        pages.append(("refrain", "<article><p>" + "<p>".join(verses), "\n\n".join(verses)))
+    result = extracted(spark, [(n, f"//{host}.test", page) for n, (host, page, _) in enumerate(pages)])
+    assert_rows(result, [(n, text) for n, (*_, text) in enumerate(pages)])
+
+
 def test_markup_settles_a_hosts_only_page(spark):
     page = """<!DOCTYPE html><HTML><head><title>Title</title><style>p{}</style><script>a="</p><p>";</script></head>
     <body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/?a>b">Menu</a></nav>
