@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from submart.llm.arrays import binary_array, flat_bytes
 from submart.llm.frames import stored, text_or_empty, with_computed
 from submart.llm.network import Network, fit_network
-from submart.llm.word_vectors import EMPHASIS, FEATURES, learn_word_vectors, pooled
+from submart.llm.word_vectors import EMPHASIS, FEATURES, WordVectors, learn_word_vectors, pooled
 
 MAX_EXAMPLES = 50_000
 FOLDS = 5
@@ -23,18 +24,22 @@ def is_held_out() -> Column:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    word_vectors: np.ndarray
+    word_vectors: Broadcast[WordVectors]
     network: Network
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> "QualityClassifier":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, slots: int | None = None
+    ) -> "QualityClassifier":
         """Learn word vectors from all `docs`, and the network from those with a `quality` of 0 or 1 in `labels`.
 
         `max_examples` bounds the labelled documents, chosen by a hash of their id, whose features are collected for
         training. Labels without an id or a value are ignored, and several for one id are averaged. Repeated documents
         are one example. Without any example every score is a half.
+
+        Every worker holds the word vectors. Each word has its own, unless `slots` says how many they are to share.
         """
-        vectors = learn_word_vectors(docs)
+        vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, slots))
         lot = F.xxhash64("doc_id")
         chosen = (
             labels.where(F.col("quality").isin(0, 1))
@@ -46,7 +51,7 @@ class QualityClassifier:
         )
 
         def features_of(texts: pa.Array) -> pa.Array:
-            return binary_array(pooled(vectors, texts).ravel(), np.arange(len(texts) + 1) * FEATURES)
+            return binary_array(pooled(vectors.value, texts).ravel(), np.arange(len(texts) + 1) * FEATURES)
 
         labelled = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
         described = stored(with_computed(labelled, "features", "binary", features_of, "text").drop("text"))
@@ -66,6 +71,6 @@ class QualityClassifier:
         vectors, network = self.word_vectors, self.network
 
         def scores(texts: pa.Array) -> pa.Array:
-            return pa.array(network.probabilities(pooled(vectors, texts)))
+            return pa.array(network.probabilities(pooled(vectors.value, texts)))
 
         return with_computed(docs, "score", "double", scores, text_or_empty())

@@ -1,22 +1,23 @@
 """Word vectors by random indexing (Kanerva, Kristoferson and Holst, 2000), and their pooling per document.
 
 A word's hash gives it a sparse index vector: +1 in one place and -1 in another, in different places as a left and as a
-right neighbour. A word's vector is the sum of its neighbours' index vectors over the whole corpus. Words share a fixed
-number of slots by their hash, so the model has the same size for any corpus and knows no unknown words.
+right neighbour. A word's vector is the sum of its neighbours' index vectors over the whole corpus. Each word has a slot
+of its own, named by its 64-bit hash, so the model grows with the vocabulary: by 40 bytes a word.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from submart.llm.arrays import ASCII_SPACE, byte_set, opens_run, run_lengths, word_hashes
-from submart.llm.frames import map_partitions, record_batch, text_or_empty
+from submart.llm.arrays import ASCII_SPACE, binary_array, byte_set, offsets_of, opens_run, run_lengths, word_hashes
+from submart.llm.frames import map_partitions, record_batch, stored, text_or_empty
 
-SLOTS = 2**15
 DIMENSIONS = 32
 FEATURES = 2 * DIMENSIONS + 4
 # A pooled vector weighs as much as one count does. Otherwise its many dimensions would drown the counts.
@@ -24,37 +25,66 @@ EMPHASIS = np.repeat([DIMENSIONS**-0.5, 1], [2 * DIMENSIONS, 4])
 
 # Case is kept and a run of punctuation is a word of its own, since both say much about quality.
 _BYTE_KINDS = np.select([byte_set(ASCII_SPACE), byte_set(string.punctuation.encode())], [0, 2], 1).astype(np.uint8)
-_SUMS = [f"d{dimension}" for dimension in range(DIMENSIONS)]
+# A task sends its sums on once it holds so many slots, or has read so many words that 32 bits might not hold a sum.
+_HELD_SLOTS, _HELD_WORDS = 2**18, 2**28
+# The sums are added up side by side in ranges of slots, which are named by so many leading bits.
+_RANGE_BITS = 8
 
+Sums = tuple[np.ndarray, np.ndarray]
 
-def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """One vector per slot, of length 1 or else 0, from every whole `text`. Each task sends one set of sums."""
-    schema = ", ".join(f"{name} long" for name in ["slot", *_SUMS])
-    partial_sums = map_partitions(docs.select(text_or_empty().alias("text")), _sum_contexts, schema)
-    sums = partial_sums.groupBy("slot").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow()
-    vectors = np.zeros((SLOTS, DIMENSIONS))
-    vectors[sums["slot"].to_numpy()] = np.column_stack([sums[name].to_numpy() for name in _SUMS])
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
 
+@dataclass(frozen=True)
+class WordVectors:
+    """The sorted `keys` of the slots in use, and their `sums`, scaled down where one would not fit a byte."""
 
-def pooled(vectors: np.ndarray, texts: pa.Array) -> np.ndarray:
+    keys: np.ndarray
+    sums: np.ndarray
+    slots: int | None
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The vectors of these words: of length 1, or 0 for a word that was never seen beside another."""
+        if not len(self.keys):
+            return np.zeros((len(hashes), DIMENSIONS))
+        keys = _keys(hashes, self.slots)
+        rows = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        sums = self.sums[rows].astype(np.float64)
+        lengths = np.sqrt(np.einsum("ij,ij->i", sums, sums))
+        return sums * ((self.keys[rows] == keys) / np.maximum(lengths, 1))[:, None]
+
+
+def learn_word_vectors(docs: DataFrame, slots: int | None = None) -> WordVectors:
+    """A vector for each word of every whole `text`. To bound the model's size, words can share so many `slots`."""
+    if slots is not None and slots < 1:
+        raise ValueError(f"slots must be at least 1, not {slots}")
+    schema, texts = "range long, size long, keys binary, sums binary", docs.select(text_or_empty().alias("text"))
+    partial_sums = map_partitions(texts, partial(_sum_contexts, slots), schema)
+    ranges = stored(partial_sums.groupBy("range").applyInArrow(_sum_range, schema))
+    sizes = dict(sorted(ranges.select("range", "size").collect()))
+    starts, count = dict(zip(sizes, offsets_of(list(sizes.values())))), sum(sizes.values())
+    keys, sums = np.empty(count, np.uint64), np.empty((count, DIMENSIONS), np.int8)
+    for row in ranges.toLocalIterator():
+        own = slice(starts[row.range], starts[row.range] + row.size)
+        keys[own], sums[own] = _unpacked(row.keys, row.sums, np.int8)
+    return WordVectors(keys, sums, slots)
+
+
+def pooled(vectors: WordVectors, texts: pa.Array) -> np.ndarray:
     """`FEATURES` numbers per text, all zero if it has no words.
 
     They are the mean and the spread of its words' vectors, and what pooling loses: how many words there are, how many
     different ones, how often the commonest occurs and how often a word follows itself.
     """
     hashes, offsets = word_hashes(texts, _BYTE_KINDS)
-    all_slots = _bits(hashes, 0, SLOTS).astype(np.int32)
     features = np.zeros((len(texts), FEATURES), np.float32)
     for row in np.flatnonzero(np.diff(offsets)):
-        slots = all_slots[offsets[row] : offsets[row + 1]]
-        in_order = np.sort(slots)
+        words = hashes[offsets[row] : offsets[row + 1]]
+        in_order = np.sort(words)
         opens = opens_run(in_order)
-        used, shares = vectors[in_order[opens]].astype(np.float64), run_lengths(opens) / len(slots)
+        used, shares = vectors.of(in_order[opens]), run_lengths(opens) / len(words)
         mean = shares @ used
         spread = np.sqrt(shares @ (used - mean) ** 2)
-        stutter = np.count_nonzero(slots[1:] == slots[:-1]) / len(slots)
-        counts = np.log1p(len(slots)), np.log1p(len(used)) / np.log1p(len(slots)), shares.max(), stutter
+        stutter = np.count_nonzero(words[1:] == words[:-1]) / len(words)
+        counts = np.log1p(len(words)), np.log1p(len(used)) / np.log1p(len(words)), shares.max(), stutter
         features[row] = np.concatenate([mean, spread, counts])
     return features
 
@@ -63,18 +93,62 @@ def _bits(hashes: np.ndarray, shift: int, values: int) -> np.ndarray:
     return hashes.view(np.int64) >> shift & values - 1
 
 
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros(SLOTS * DIMENSIONS, np.int64)
+def _keys(hashes: np.ndarray, slots: int | None) -> np.ndarray:
+    """The slot of each word, as a number that is spread over all 64 bits."""
+    return hashes if slots is None else hashes % np.uint64(slots) * np.uint64((2**64 - 1) // slots)
+
+
+def _sum_contexts(slots: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, words_read = [], 0
     for batch in batches:
         hashes, offsets = word_hashes(batch["text"], _BYTE_KINDS)
-        has_left = np.ones(len(hashes) + 1, bool)
-        has_left[offsets] = False
-        followers = np.flatnonzero(has_left)
-        left, right = hashes[followers - 1], hashes[followers]
-        for words, neighbours, shift in ((left, right, 16), (right, left, 32)):
-            cells = _bits(words, 0, SLOTS) * DIMENSIONS
-            np.add.at(sums, cells + _bits(neighbours, shift, DIMENSIONS), 1)
-            np.subtract.at(sums, cells + _bits(neighbours, shift + 8, DIMENSIONS), 1)
-    sums = sums.reshape(SLOTS, DIMENSIONS)
-    used = np.flatnonzero(sums.any(axis=1))
-    yield record_batch(slot=used, **dict(zip(_SUMS, sums[used].T.copy())))
+        held, words_read = [_added([*held, _context_sums(hashes, offsets, slots)])], words_read + len(hashes)
+        if len(held[0][0]) >= _HELD_SLOTS or words_read >= _HELD_WORDS:
+            yield from _by_range(*held.pop())
+            words_read = 0
+    if held:
+        yield from _by_range(*held.pop())
+
+
+def _context_sums(hashes: np.ndarray, offsets: np.ndarray, slots: int | None) -> Sums:
+    keys, rows = np.unique(_keys(hashes, slots), return_inverse=True)
+    sums = np.zeros(len(keys) * DIMENSIONS, np.int32)
+    has_left = np.ones(len(hashes) + 1, bool)
+    has_left[offsets] = False
+    followers = np.flatnonzero(has_left)
+    for words, others, shift in ((followers - 1, followers, 16), (followers, followers - 1, 32)):
+        cells, neighbours = rows[words] * DIMENSIONS, hashes[others]
+        np.add.at(sums, cells + _bits(neighbours, shift, DIMENSIONS), np.int32(1))
+        np.subtract.at(sums, cells + _bits(neighbours, shift + 8, DIMENSIONS), np.int32(1))
+    return keys, sums.reshape(-1, DIMENSIONS)
+
+
+def _added(parts: Sequence[Sums], kind: type = np.int32) -> Sums:
+    keys = np.sort(np.concatenate([own for own, _ in parts]))
+    keys = keys[opens_run(keys)]
+    total = np.zeros((len(keys), DIMENSIONS), kind)
+    for own, sums in parts:
+        total[np.searchsorted(keys, own)] += sums
+    return keys, total
+
+
+def _by_range(keys: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    ranges = (keys >> np.uint64(64 - _RANGE_BITS)).view(np.int64)
+    for start, end in pairwise(offsets_of(run_lengths(opens_run(ranges)))):
+        offsets = np.array([0, end - start])
+        yield record_batch(
+            range=ranges[start : start + 1],
+            size=offsets[1:],
+            keys=binary_array(keys[start:end], offsets),
+            sums=binary_array(sums[start:end].ravel(), offsets * DIMENSIONS),
+        )
+
+
+def _unpacked(keys: bytes, sums: bytes, kind: type) -> Sums:
+    return np.frombuffer(keys, np.uint64), np.frombuffer(sums, kind).reshape(-1, DIMENSIONS)
+
+
+def _sum_range(parts: pa.Table) -> pa.Table:
+    keys, sums = _added([_unpacked(part["keys"], part["sums"], np.int32) for part in parts.to_pylist()], np.int64)
+    scale = 127 / np.maximum(np.abs(sums).max(axis=1, keepdims=True), 127)
+    return pa.Table.from_batches(list(_by_range(keys, np.rint(sums * scale).astype(np.int8))))

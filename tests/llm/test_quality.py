@@ -42,6 +42,18 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert abs(cat @ sing) < 0.7
 
 
+def test_the_words_of_a_large_vocabulary_keep_their_own_vectors_and_counts(spark):
+    many, rare = " ".join(f"w{n}" for n in range(300_000)), [f"rare{n}" for n in range(50)]
+    docs = documents(spark, enumerate([many, *(f"the {word} sleeps" for word in rare), *["the cat sleeps"] * 300]))
+    own, shared = learn_word_vectors(docs), learn_word_vectors(docs, slots=100)
+    unknown, cat, *others = pooled(own, pa.array(["unknown", "cat", *rare]))[:, :DIMENSIONS]
+    assert np.array(others) @ cat == pytest.approx(1)
+    assert not unknown.any()
+    assert (len(own.keys), len(shared.keys)) == (300_053, 100)
+    for vectors in (own, shared):
+        assert pooled(vectors, pa.array([many]))[0, -3:] == pytest.approx([1, 1 / 300_000, 0])
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(1).normal(size=(3000, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)
