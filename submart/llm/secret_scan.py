@@ -1,7 +1,7 @@
 """Finding credentials in text: three fixed patterns, and a token-efficiency test for those that follow none.
 
 A vocabulary spells language with several characters per token, but random strings with little more than one. Long
-strings that it spells that badly are reported, unless they have the shape of a digest or an identifier.
+strings that it spells that badly are reported, unless they have the shape of a digest or are made of words.
 """
 
 import base64
@@ -36,9 +36,14 @@ KNOWN_SHAPES = {
     "UUID": r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     "ULID": r"[0-7][0-9A-HJKMNP-TV-Z]{25}",
     "number or instant": r"[0-9TZ+_-]+",
+}
+
+# Identifiers and paths, which are public only if their letters spell words. One or two letters tell nothing.
+WORD_SHAPES = {
     "words, in snake or kebab case": r"(([A-Z]?[a-z]++|[A-Z]++)?[0-9]*+([+_-]|$))*+",
     "words in camel case": r"[a-z]*+([A-Z]{1,5}+[a-z]{2,}+[0-9]{0,4}+)++[A-Z]{0,5}",
 }
+_LETTER_RUN = re.compile(r"[A-Za-z][a-z]{2,}|[A-Z]{3,}(?![a-z])")
 
 # How the rank files split text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +67,7 @@ class SecretScanner:
         self._patterns = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in PATTERNS.items()}
         self._candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}")
         self._known = re.compile("|".join(KNOWN_SHAPES.values()))
+        self._word_shaped = re.compile("|".join(WORD_SHAPES.values()))
         self._anything = "|".join([*(pattern for pattern, _ in PATTERNS.values()), self._candidate.pattern])
 
     def scan(self, texts: pa.Array) -> pa.Array:
@@ -104,12 +110,21 @@ class SecretScanner:
         return sorted(spans, key=lambda span: span[1])
 
     def _is_random(self, candidate: str) -> bool:
-        if self._known.fullmatch(candidate) or all(map(self._known.fullmatch, candidate.rstrip("=").split("/"))):
+        if self._known.fullmatch(candidate):
             return False
+        unknown = [piece for piece in candidate.rstrip("=").split("/") if not self._known.fullmatch(piece)]
+        if all(map(self._word_shaped.fullmatch, unknown)):
+            # The vocabulary knows few words in capitals.
+            runs = [run.lower() for piece in unknown for run in _LETTER_RUN.findall(piece)]
+            if not runs or not self._tokenize_badly(runs):
+                return False
+        return self._tokenize_badly([candidate])
+
+    def _tokenize_badly(self, strings: list[str]) -> bool:
         # Merging takes quadratic time within a word, so a very long string is counted part by part.
-        parts = (candidate[start : start + 1024] for start in range(0, len(candidate), 1024))
+        parts = (string[start : start + 1024] for string in strings for start in range(0, len(string), 1024))
         tokens = sum(len(self._encoding.encode_ordinary(part)) for part in parts)
-        return len(candidate) <= self._max_chars_per_token * tokens
+        return sum(map(len, strings)) <= self._max_chars_per_token * tokens
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:

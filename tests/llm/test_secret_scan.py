@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 import uuid
 
 import pyarrow as pa
@@ -53,6 +54,15 @@ def test_random_strings_are_exposed_without_any_pattern(scanner):
     assert sum(found(scanner, f"é {key} end") == [("random", 2, 2 + len(key))] for key in keys) >= 490
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase], ids=["lower", "upper"])
+@pytest.mark.parametrize("ending", ["", "7"])
+def test_random_keys_in_one_case_are_exposed(scanner, letters, ending):
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(letters, k=32)) + ending for _ in range(500)]
+    assert sum(found(scanner, f"é {key} end") == [("random", 2, 2 + len(key))] for key in keys) >= 475
+    assert scanner.redact(pa.array(keys)).to_pylist().count("[REDACTED]") >= 475
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
@@ -64,6 +74,8 @@ def test_random_strings_are_exposed_without_any_pattern(scanner):
         "usr/lib/x86_64-linux-gnu/libssl3",
         "2026-01-05T101500Z_20260105",
         "Donaudampfschifffahrtsgesellschaft",
+        "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT",
+        "aws-sdk-cpp-s3-crt-v2",
         "-" * 200_000,
     ],
     ids=lambda text: text[:20],
