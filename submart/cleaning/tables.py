@@ -4,6 +4,7 @@ Cleaning here is lenient: an unreadable value becomes null, and a record whose i
 is left out. On input that the strict load accepts, neither happens.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from submart.cleaning.rows import typed
 from submart.functions.ids import IdOrder, first_id
 from submart.operators.dedupe import unambiguous
-from submart.schemas import CUSTOMERS, PAYMENT_KEY, SUBSCRIPTIONS, TRANSACTIONS, Entity
+from submart.schemas import CUSTOMERS, PAYMENT_ORDER, SUBSCRIPTIONS, TRANSACTIONS, Entity
 from submart.sources.raw import RawTables, read_extract, read_raw
 
 
@@ -35,7 +36,12 @@ def dedupe_transactions(raw: DataFrame, order: IdOrder = IdOrder.NUMBER) -> Data
     The key holds the day, so even the busiest subscription is spread out and keeps only a few rows
     per calendar day. A report that does not use `tx_id` pays for a plain distinct and nothing more.
     """
-    kept = typed(raw, TRANSACTIONS).groupBy(*PAYMENT_KEY).agg(first_id(order).alias("tx_id"))
+    return first_transactions(typed(raw, TRANSACTIONS), order)
+
+
+def first_transactions(rows: DataFrame, order: IdOrder = IdOrder.NUMBER, within: Sequence[str] = ()) -> DataFrame:
+    """The same for typed rows. If columns `within`, equal among duplicates, partition them, they are not shuffled."""
+    kept = rows.groupBy(*PAYMENT_ORDER, *within).agg(first_id(order).alias("tx_id"))
     return kept.select(*TRANSACTIONS.columns)
 
 

@@ -4,6 +4,7 @@ Dividing each annual price by twelve first would make twelve months of 100 add u
 Units are bigints, which hold every total that fits the reported type.
 """
 
+from decimal import Decimal
 from enum import Enum
 
 from pyspark.sql import Column
@@ -49,6 +50,12 @@ def to_money(units: Column | str, divisor: Column | None = None) -> Column:
     return (units.cast("decimal(19,0)") / per_whole.cast("decimal(9,0)")).cast(MONEY_TYPE)
 
 
+def bigint_to_money(units: Column) -> Column:
+    """`to_money` without its costly division of decimals. A unit is 25/3 of the last place, so no half arises."""
+    places = F.call_function("div", units * 25 + F.when(units < 0, -1).otherwise(1), F.lit(3))
+    return (places.cast("decimal(18,0)") * F.lit(Decimal("0.0001"))).cast(MONEY_TYPE)
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -55,10 +55,17 @@ def salted_join(
     return sliced.drop("slices").join(copied.drop("slices"), [*on, "_slice"], how).drop("_slice")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """`left.join(right, on, how)`, except that null keys equal each other."""
+def null_safe_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str, plain: Sequence[str] = ()
+) -> DataFrame:
+    """`left.join(right, on, how)`, except that null keys equal each other.
+
+    In the keys `plain`, null matches nothing as usual. Only by such a key can Spark use the buckets of a table.
+    """
     twins = {key: f"_right_{key}" for key in on}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    same = [
+        F.col(key) == F.col(twin) if key in plain else F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()
+    ]
     joined = left.join(right.withColumnsRenamed(twins), same, how)
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})

@@ -15,8 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from submart.cleaning.tables import dedupe_transactions
-from submart.functions.ids import first_id
+from submart.cleaning.tables import dedupe_transactions, first_transactions
+from submart.functions.ids import id_rank
 from submart.functions.instants import utc_day
 from submart.incremental.arrivals import take_new_deliveries
 from submart.incremental.records import CHANGE_ORDER, alive, rejects_of, typed_changes
@@ -27,10 +27,11 @@ from submart.periods import DELIVERY_DAY
 from submart.plans.extracts import month_ends
 from submart.plans.listings import LISTING_ORDER, listing_of
 from submart.plans.loads import LoadPlan, complete_draft, load_if_empty, start_draft
-from submart.plans.warehouse import KEPT_TRANSACTIONS, Warehouse
+from submart.plans.warehouse import KEPT_TRANSACTIONS, Draft, Warehouse
 from submart.quality.blockers import inspect_input
-from submart.runtime import concurrently, disposable_steps, materialize
+from submart.runtime import concurrently
 from submart.schemas import CUSTOMERS, ENTITIES, PAYMENT_KEY, SUBSCRIPTIONS, TRANSACTIONS, Entity
+from submart.sinks.catalog import TASK
 from submart.sinks.tables import TableSet
 from submart.sources.raw import RawTables
 
@@ -54,13 +55,13 @@ def catch_up(warehouse: Warehouse, source: str, as_of: date | None = None, every
     both = stacked([rows.select("sub_id", "status") for rows in (tables.transactions, feed)])
     volume = inspect_input(RawTables(customers, subscriptions, both), LENIENT.id_order, strict=False)
     stored.forget(*map(listing_of, LISTING_ORDER))
+    draft = start_draft(warehouse, volume, stored=stored)
     merged = {
         CUSTOMERS.name: partial(_merged_records, stored, tables.customers, customers, CUSTOMERS),
         SUBSCRIPTIONS.name: partial(_merged_records, stored, tables.subscriptions, subscriptions, SUBSCRIPTIONS),
-        KEPT_TRANSACTIONS: partial(_merged_transactions, stored, tables.transactions, feed),
+        KEPT_TRANSACTIONS: partial(_merged_transactions, draft, tables.transactions, feed),
     }
-    with disposable_steps(spark):
-        complete_draft(start_draft(warehouse, volume, stored=stored), merged, replace(LENIENT, basis=basis), as_of)
+    complete_draft(draft, merged, replace(LENIENT, basis=basis), as_of)
 
 
 def _take_due(stored: TableSet, source: str, entity: Entity, day: date) -> DataFrame:
@@ -80,11 +81,26 @@ def _merged_records(stored: TableSet, records: DataFrame, changes: DataFrame, en
     return records.join(deciding, key, "left_anti").unionByName(alive(deciding, entity))
 
 
-def _merged_transactions(stored: TableSet, kept: DataFrame, feed: DataFrame) -> DataFrame:
-    stored.upsert(FEED_QUARANTINE, feed.where(has_unreadable_date()), key=["delivery_id"])
-    delivered = materialize(dedupe_transactions(feed.where(~has_unreadable_date())))
-    rivals, untouched = (null_safe_join(kept, delivered, PAYMENT_KEY, how) for how in ("left_semi", "left_anti"))
-    return untouched.unionByName(rivals.unionByName(delivered).groupBy(*PAYMENT_KEY).agg(first_id().alias("tx_id")))
+def _merged_transactions(draft: Draft, kept: DataFrame, feed: DataFrame) -> DataFrame:
+    """The deliveries go to the stored rows, which are shuffled only if their buckets change or are uneven."""
+    draft.stored.upsert(FEED_QUARANTINE, feed.where(has_unreadable_date()), key=["delivery_id"])
+    delivered = dedupe_transactions(feed.where(~has_unreadable_date()))
+    if not draft.keeps_buckets():
+        return first_transactions(draft.deal(KEPT_TRANSACTIONS, kept.unionByName(delivered)), within=[TASK])
+
+    # A join by bucket matches no null id, so such stored rows compete among the deliveries.
+    unlinked, tx_id, old, new = F.col("sub_id").isNull(), F.col("tx_id"), F.col("old"), F.col("new")
+    rivals = first_transactions(delivered.unionByName(kept.where(unlinked)).repartition(draft.buckets, "sub_id"))
+    both = null_safe_join(
+        kept.where(~unlinked).select(*PAYMENT_KEY, F.struct(tx_id).alias("old")),
+        rivals.select(*PAYMENT_KEY, id_rank(tx_id).alias("new")).hint("shuffle_hash"),
+        PAYMENT_KEY,
+        "full",
+        plain=["sub_id"],
+    )
+    winner = F.least(new, F.when(old.isNotNull(), id_rank(old["tx_id"])))
+    first = F.when(new.isNull(), old["tx_id"]).otherwise(winner["tx_id"])
+    return both.withColumn("tx_id", first).select(*TRANSACTIONS.columns)
 
 
 def _if_stored(stored: TableSet, name: str) -> list[DataFrame]:

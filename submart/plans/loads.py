@@ -40,6 +40,7 @@ from submart.reports.mart import sales_mart
 from submart.reports.revenue import recurring_revenue
 from submart.runtime import concurrently, literal_rows
 from submart.schemas import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS
+from submart.sinks.catalog import TASK, within_buckets
 from submart.sinks.tables import TableSet
 from submart.sources.raw import RawTables, read_raw
 
@@ -86,7 +87,7 @@ def load(
     its files are complete.
     """
     draft = start_draft(warehouse, inspect_input(raw, plan.id_order, plan.strict), plan.from_scratch)
-    complete_draft(draft, _clean_rows(raw, plan), plan, as_of, on_written)
+    complete_draft(draft, _clean_rows(draft, raw, plan), plan, as_of, on_written)
 
 
 def start_draft(warehouse: Warehouse, volume: Volume, recreate: bool = False, stored: TableSet | None = None) -> Draft:
@@ -98,11 +99,14 @@ def start_draft(warehouse: Warehouse, volume: Volume, recreate: bool = False, st
 def complete_draft(
     draft: Draft, clean: Frames, plan: LoadPlan, as_of: date | None, on_written: Callable[[str], None] | None = None
 ) -> None:
-    """Write the three `clean` tables and what the plan derives from them, and publish all together."""
+    """Write the three `clean` tables and what the plan derives from them, and publish all together.
+
+    The transactions come in the tasks that `Draft.deal` gives them.
+    """
     spark, day = draft.stored.spark, as_of or date.today()
 
     def write(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        written = draft.write(name, rows())
+        written = draft.write(name, rows(), dealt=name == KEPT_TRANSACTIONS)
         log.info("Wrote %s", name)
         if on_written:
             on_written(name)
@@ -112,27 +116,32 @@ def complete_draft(
         writes = (partial(write, name, rows) for name, rows in frames.items())
         return dict(zip(frames, concurrently(spark, *writes, *checks)))
 
-    tables = CleanTables(*write_all(clean).values())
-    # Which transaction ids are kept, and so whether they clash, shows only now.
-    checks = [partial(stop_on_clashing_ids, tables.transactions, TRANSACTIONS)] if plan.strict else []
-    derived = write_all(_derived_rows(tables, plan, day, uneven=bool(draft.busy)), *checks)
-    if plan.from_scratch:
-        write_all(_listings(tables, derived[ISSUE_LOG], day))
+    with within_buckets(spark, even=not draft.busy):
+        tables = CleanTables(*write_all(clean).values())
+        # Which transaction ids are kept, and so whether they clash, shows only now.
+        checks = [partial(stop_on_clashing_ids, tables.transactions, TRANSACTIONS)] if plan.strict else []
+        derived = write_all(_derived_rows(tables, plan, day, uneven=bool(draft.busy)), *checks)
+        if plan.from_scratch:
+            write_all(_listings(tables, derived[ISSUE_LOG], day))
     if draft.stored.notes.get(ARRANGED):
         write_sorted_copies(draft.stored)
     draft.publish(as_of, day, plan.basis)
 
 
-def _clean_rows(raw: RawTables, plan: LoadPlan) -> Frames:
+def _clean_rows(draft: Draft, raw: RawTables, plan: LoadPlan) -> Frames:
     # A strict load has found the ids to be unique, so its customers and subscriptions need typing only.
     records = typed if plan.strict else clean_records
     return {
         CUSTOMERS.name: lambda: records(raw.customers, CUSTOMERS),
         SUBSCRIPTIONS.name: lambda: records(raw.subscriptions, SUBSCRIPTIONS),
-        KEPT_TRANSACTIONS: lambda: dedupe_transactions(raw.transactions, plan.id_order),
+        KEPT_TRANSACTIONS: lambda: _kept_transactions(draft, raw.transactions, plan.id_order),
     }
 
 
+def _kept_transactions(draft: Draft, raw: DataFrame, order: IdOrder) -> DataFrame:
+    return draft.deal(KEPT_TRANSACTIONS, dedupe_transactions(raw, order)).drop(TASK)
+
+
 def _derived_rows(tables: CleanTables, plan: LoadPlan, as_of: date, uneven: bool) -> Frames:
     reports = {
         BUSY_CUSTOMERS: lambda: busy_keys(tables.subscriptions, ["customer_id"]),

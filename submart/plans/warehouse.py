@@ -12,6 +12,7 @@ wrongly, unless `spark.sql.unionOutputPartitioning` is off.
 import hashlib
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ from submart.operators.joins import stacked
 from submart.quality.issues import ISSUE_LOG
 from submart.reports.mart import MART_VIEW, PAYMENTS
 from submart.runtime import literal_rows
-from submart.schemas import CUSTOMERS, SUBSCRIPTIONS
-from submart.sinks.catalog import Buckets, Schema
+from submart.schemas import CUSTOMERS, PAYMENT_ORDER, SUBSCRIPTIONS
+from submart.sinks.catalog import Buckets, Schema, within_buckets
 from submart.sinks.errors import WrongTarget
 from submart.sinks.tables import TableSet
 
@@ -39,7 +40,7 @@ VIEW_SOURCES = (*CLEAN_TABLES, BUSY_CUSTOMERS)
 RELEASE_ENTRY = re.compile(rf"(?:{'|'.join(VIEW_SOURCES)})_release_(\d+)")
 
 SUMMARY_COLUMNS = f"object string, row_count bigint, total {MONEY_TYPE}"
-BUCKET_ORDER = {SUBSCRIPTIONS.name: ("sub_id",), KEPT_TRANSACTIONS: ("sub_id", "status", "tx_date")}
+BUCKET_ORDER = {SUBSCRIPTIONS.name: ("sub_id",), KEPT_TRANSACTIONS: PAYMENT_ORDER}
 
 
 def entry_of(name: str, release: int) -> str:
@@ -89,6 +90,10 @@ class Warehouse:
         names = (name if stored.notes.get("uneven") else entry_of(name, stored.release) for name in CLEAN_TABLES)
         return CleanTables(*(self.spark.table(self.schema.qualified(name)) for name in names))
 
+    def within_buckets(self) -> AbstractContextManager[None]:
+        """A block whose queries make use of the order in which the published tables are stored."""
+        return within_buckets(self.spark, even=not self.published().notes.get("uneven"))
+
     def mart(self, as_of: date) -> DataFrame:
         """What the view would show on another day. The view itself stays as it is."""
         return self.spark.sql(self._mart_query(self._shown(), _day(as_of)))
@@ -140,7 +145,7 @@ class Warehouse:
             MRR: F.col("mrr"),
             LTV: F.col("monthly_spend"),
         }
-        return stacked(
+        figures = stacked(
             [
                 rows.agg(
                     F.lit(name).alias("object"),
@@ -150,6 +155,8 @@ class Warehouse:
                 for name, rows in zip(controls, self.read_all(*controls))
             ]
         )
+        with self.within_buckets():
+            return literal_rows(self.spark, figures.collect(), SUMMARY_COLUMNS)
 
     def _loaded(self) -> TableSet:
         stored = self.published()
@@ -183,7 +190,7 @@ class Draft:
         recreate: bool = False,
         stored: TableSet | None = None,
     ):
-        self._warehouse, self._buckets, self.busy, self._recreate = warehouse, buckets, busy, recreate
+        self._warehouse, self.buckets, self.busy, self._recreate = warehouse, buckets, busy, recreate
         self.stored = stored or warehouse.published()
         if stored is None:
             self.stored.forget(*self.stored)
@@ -193,13 +200,21 @@ class Draft:
         for name in self._taken_names:
             (schema.set_aside_if_managed if recreate else schema.refuse_if_managed)(name)
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add a table, and return it as stored."""
+    def keeps_buckets(self) -> bool:
+        """Whether the published transactions already lie as this draft writes them, a bucket to a task."""
+        notes = self.stored.notes
+        return not self.busy and not notes.get("uneven") and notes.get("buckets") == self.buckets
+
+    def deal(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows of a bucketed table, in the tasks that write them."""
+        return Buckets(self.buckets, BUCKET_ORDER[name]).deal(rows, self.busy if name == KEPT_TRANSACTIONS else ())
+
+    def write(self, name: str, rows: DataFrame, dealt: bool = False) -> DataFrame:
+        """Add a table, and return it as stored. Rows that are `dealt` already stay in their tasks."""
         if name not in BUCKET_ORDER:
             return self.stored.write(name, rows)
-        location, buckets = self.stored.reserve(name, rows.schema), Buckets(self._buckets, BUCKET_ORDER[name])
-        busy = self.busy if name == KEPT_TRANSACTIONS else ()
-        return self._warehouse.schema.write_bucketed(rows, location, buckets, busy)
+        location, buckets = self.stored.reserve(name, rows.schema), Buckets(self.buckets, BUCKET_ORDER[name])
+        return self._warehouse.schema.write_bucketed(rows if dealt else self.deal(name, rows), location, buckets)
 
     def publish(self, as_of: date | None, reported_on: date, basis: Basis) -> None:
         """Without `as_of`, the mart measures open subscriptions up to the day on which it is read.
@@ -218,7 +233,7 @@ class Draft:
             as_of=as_of and as_of.isoformat(),
             reported_on=reported_on.isoformat(),
             basis=basis.value,
-            buckets=self._buckets,
+            buckets=self.buckets,
             uneven=bool(self.busy),
         )
         self._warehouse.register(self._recreate)

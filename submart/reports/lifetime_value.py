@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from submart.cleaning.ledger import PAID_DAYS, Ledger, count_days, read_ledger
 from submart.cleaning.tables import clean_customers
-from submart.functions.money import MONEY_TYPE, Basis, or_zero, payment_units, price_units, to_money
+from submart.functions.money import MONEY_TYPE, Basis, bigint_to_money, or_zero, payment_units, price_units, to_money
 from submart.functions.months import each_month, first_day, month_end, month_number, month_of
-from submart.operators.joins import null_safe_join
+from submart.operators.joins import null_safe_join, stacked
 from submart.operators.ordering import with_position
 from submart.periods import EXTRACT_DAY
 from submart.reports.retention import cohort_labels, cohort_months
@@ -46,26 +46,31 @@ def spend_by_month(histories: DataFrame) -> DataFrame:
 def running_value(ledger: Ledger, basis: Basis, as_of: date, ordered: bool = False) -> DataFrame:
     """Each `month` in which a customer paid, with its `spend` and the `value` reached.
 
-    A row speaks for the months from `first_month` through `last_month`, which together cover the time since
-    signup. A customer who never paid has one row, in its signup month.
+    Before these, every customer has a row without spend in its signup month. A row speaks for the months from its own
+    through `last_month`, if there are any; together they cover the time since signup. That first row also hands the
+    customer's columns on to the others, which spares the payments the shuffle and the sort of a join.
     """
-    horizon = month_number(as_of)
-    customers = ledger.customers.where(signed_up(as_of)).withColumn("signup_month", month_of("signup_date"))
-    spend = spend_by_month(ledger.histories()).withColumnRenamed("customer_id", "payer")
-    counts = (F.col("payer") == F.col("customer_id")) & F.col("month").between(F.col("signup_month"), horizon)
-    months = customers.join(spend, counts, "left").select(
-        *customers.columns, F.coalesce("month", "signup_month").alias("month"), or_zero(basis.value).alias("spend")
+    horizon, month = month_number(as_of), F.col("month")
+    customers = ledger.customers.where(signed_up(as_of)).select(
+        "customer_id", "company_name", month_of("signup_date").alias("signup_month")
     )
+    spend = spend_by_month(ledger.histories()).where(month <= horizon).select("customer_id", "month", basis.value)
+    months = stacked([customers, spend])
     if ordered:
         months = months.repartitionByRange("customer_id")
-    in_time = Window.partitionBy("customer_id").orderBy("month")
-    is_first = F.row_number().over(in_time) == 1
-    return months.withColumns(
-        {
-            "value": F.sum("spend").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "first_month": F.when(is_first, F.col("signup_month")).otherwise(F.col("month")),
-            "last_month": F.lead("month", default=horizon + 1).over(in_time) - 1,
-        }
+    in_time = Window.partitionBy("customer_id").orderBy(month.asc_nulls_first())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        months.withColumns({name: F.first(name).over(so_far) for name in ("company_name", "signup_month")})
+        .where(month.isNull() | (month >= F.col("signup_month")))
+        .select(
+            *customers.columns,
+            month,
+            or_zero(basis.value).alias("spend"),
+            or_zero(F.sum(basis.value).over(so_far)).alias("value"),
+            (F.lead(month, default=horizon + 1).over(in_time) - 1).alias("last_month"),
+        )
+        .withColumn("month", F.coalesce(month, "signup_month"))
     )
 
 
@@ -74,17 +79,17 @@ def lifetime_value(ledger: Ledger, basis: Basis, as_of: date, ordered: bool = Fa
 
     Months without a payment are filled in last, so the full calendar is neither shuffled nor sorted.
     """
-    shown, paid, zero = F.col("shown"), F.col("month"), F.lit(0).cast(MONEY_TYPE)
+    shown, zero = F.col("shown"), F.lit(0).cast(MONEY_TYPE)
     return (
         running_value(ledger, basis, as_of, ordered)
-        .withColumns({"spend": to_money("spend"), "value": to_money("value")})
-        .withColumn("shown", each_month("first_month", "last_month"))
+        .withColumns({name: bigint_to_money(F.col(name)) for name in ("spend", "value")})
+        .withColumn("shown", each_month("month", "last_month"))
         .select(
             "customer_id",
             "company_name",
             first_day(shown).alias("month_start"),
-            F.when(shown == paid, F.col("spend")).otherwise(zero).alias("monthly_spend"),
-            F.when(shown >= paid, F.col("value")).otherwise(zero).alias("cumulative_ltv"),
+            F.when(shown == F.col("month"), F.col("spend")).otherwise(zero).alias("monthly_spend"),
+            F.col("value").alias("cumulative_ltv"),
         )
     )
 

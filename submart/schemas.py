@@ -14,6 +14,8 @@ INSERT, DELETE = "insert", "delete"
 
 # Raw transactions that agree in these columns are one payment attempt, delivered several times.
 PAYMENT_KEY = ("sub_id", "tx_date", "status")
+# The same columns, in the order by which the warehouse sorts its transactions.
+PAYMENT_ORDER = ("sub_id", "status", "tx_date")
 
 CHANGE_ENVELOPE = (
     StructField("change_id", LongType()),

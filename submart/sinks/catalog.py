@@ -5,6 +5,7 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from submart.runtime import changed_settings
 from submart.sinks.errors import WrongTarget
 
 log = logging.getLogger(__name__)
 
 CATALOG_SETTING = "spark.sql.catalogImplementation"
 
+# The column in which `Buckets.deal` names each row's task. A grouping that includes it needs no further shuffle.
+TASK = "_task"
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -34,6 +39,26 @@ class Buckets:
     def clause(self) -> str:
         return f"CLUSTERED BY ({self.column}) SORTED BY ({', '.join(self.order)}) INTO {self.count} BUCKETS"
 
+    def deal(self, rows: DataFrame, busy: Sequence = ()) -> DataFrame:
+        """Bring each bucket's rows into one task. Those of the keys `busy` are dealt to all tasks."""
+        key = F.col(self.column)
+        is_busy = F.when(key.isNull(), None in busy).otherwise(key.isin(*busy))
+        task = F.pmod(F.when(is_busy, F.hash(*self.order)).otherwise(F.hash(key)), F.lit(self.count))
+        return rows.withColumn(TASK, task).repartitionById(self.count, F.col(TASK))
+
+
+def within_buckets(spark: SparkSession, even: bool) -> AbstractContextManager[None]:
+    """Let what runs in the block join and group bucketed tables as their files lie, without sorting them again.
+
+    If the buckets are `even`, a join on further columns stays within them too. Otherwise that would undo a salt.
+    """
+    settings = {
+        "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+        "spark.sql.execution.replaceHashWithSortAgg": "true",
+        "spark.sql.requireAllClusterKeysForCoPartition": str(not even).lower(),
+    }
+    return changed_settings(spark, settings)
+
 
 class Schema:
     """One schema (database) of the session's catalog."""
@@ -91,16 +116,14 @@ class Schema:
         elif kind:
             self.refuse_if_managed(table)
 
-    def write_bucketed(self, rows: DataFrame, location: str, buckets: Buckets, busy: Sequence = ()) -> DataFrame:
-        """Write one file per bucket, and return the stored rows in a form that joins without a shuffle.
+    def write_bucketed(self, rows: DataFrame, location: str, buckets: Buckets) -> DataFrame:
+        """Write rows that lie as `Buckets.deal` leaves them, and return them in a form that joins without a shuffle.
 
-        The rows of the keys `busy` are dealt to all tasks, each of which adds a file to their bucket.
+        Each task adds one file to every bucket of which it has rows.
         Spark buckets only what it saves as a table, so one is made for the moment. Its files stay.
         """
-        name, key = self.qualified(f"staged_{uuid.uuid4().hex}"), F.col(buckets.column)
-        is_busy = F.when(key.isNull(), None in busy).otherwise(key.isin(*busy))
-        task = F.pmod(F.when(is_busy, F.hash(*buckets.order)).otherwise(F.hash(key)), F.lit(buckets.count))
-        writer = rows.repartitionById(buckets.count, task).write.format("parquet").option("path", location)
+        name = self.qualified(f"staged_{uuid.uuid4().hex}")
+        writer = rows.drop(TASK).write.format("parquet").option("path", location)
         try:
             writer.bucketBy(buckets.count, buckets.column).sortBy(*buckets.order).saveAsTable(name)
             return self.spark.table(name)
