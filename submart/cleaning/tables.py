@@ -4,7 +4,7 @@ Cleaning here is lenient: an unreadable value becomes null, and a record whose i
 is left out. On input that the strict load accepts, neither happens.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +30,20 @@ def clean_records(raw: DataFrame, entity: Entity) -> DataFrame:
     return unambiguous(typed(raw.select(*entity.columns), entity), entity.id_column)
 
 
-def dedupe_transactions(raw: DataFrame, order: IdOrder = IdOrder.NUMBER) -> DataFrame:
+def dedupe_transactions(
+    raw: DataFrame, order: IdOrder = IdOrder.NUMBER, deal: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """One typed transaction per subscription, day and status: the one whose id comes first.
 
     The key holds the day, so even the busiest subscription is spread out and keeps only a few rows
     per calendar day. A report that does not use `tx_id` pays for a plain distinct and nothing more.
+
+    A caller that needs the result in certain tasks passes `deal`, which partitions the typed rows by a column that it
+    adds. That is then their only shuffle.
     """
-    return first_transactions(typed(raw, TRANSACTIONS), order)
+    rows = typed(raw, TRANSACTIONS)
+    dealt = deal(rows) if deal else rows
+    return first_transactions(dealt, order, within=[name for name in dealt.columns if name not in rows.columns])
 
 
 def first_transactions(rows: DataFrame, order: IdOrder = IdOrder.NUMBER, within: Sequence[str] = ()) -> DataFrame:

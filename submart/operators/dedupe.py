@@ -1,10 +1,16 @@
-"""Choosing one row per key. Each operator is one aggregation, so copies collapse before the shuffle."""
+"""Choosing one row per key. Copies collapse before a shuffle would bring very many of them together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from submart.operators.joins import BUSY_KEYS
+
+# A key with this many rows is crowded. To tell, one row in so many is counted.
+CROWDED_FROM_ROWS = 20_000
+COUNT_ONE_IN = 1000
+
 
 def unambiguous(rows: DataFrame, key: str) -> DataFrame:
     """One row for each non-null key whose rows all agree. Keys with conflicting rows are left out."""
@@ -31,6 +37,30 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     )
 
 
+def thin_crowds(
+    rows: DataFrame,
+    key: Column,
+    collapse: Callable[[DataFrame], DataFrame],
+    tasks: int,
+    count_in: DataFrame | None = None,
+) -> DataFrame:
+    """`rows`, fit to be shuffled by `key` and collapsed there: those of crowded keys are collapsed beforehand.
+
+    This is for aggregates of text, which Spark works out by sorting. Run straight on a scan, they sort every input
+    split whole, to little effect where most rows are unique. Which keys are taken for crowded changes no result;
+    they are looked for in `count_in`, if that is cheaper to evaluate.
+    """
+    hashed, count = F.xxhash64(key), F.col("count")
+    counts = (rows if count_in is None else count_in).sample(1 / COUNT_ONE_IN, seed=0).groupBy(hashed).count()
+    crowded = counts.where(count * COUNT_ONE_IN >= CROWDED_FROM_ROWS).orderBy(count.desc()).take(BUSY_KEYS)
+    if not crowded:
+        return rows
+    is_crowded = hashed.isin([value for value, _ in crowded])
+    task = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(tasks))
+    spread = rows.where(is_crowded).withColumn("_task", task).repartitionById(tasks, F.col("_task")).drop("_task")
+    return rows.where(~is_crowded).unionByName(collapse(spread))
+
+
 def may_violate_key(rows: DataFrame, key: str) -> bool:
     """False if `key` is surely a primary key. Only hashes are shuffled, however long the values are."""
     hashes = rows.select(F.when(F.col(key).isNotNull(), F.xxhash64(key)).alias(key))

@@ -12,12 +12,14 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from submart.cleaning.ledger import Ledger
 from submart.cleaning.rows import typed
-from submart.cleaning.tables import CleanTables, clean_records, dedupe_transactions
+from submart.cleaning.tables import CleanTables, clean_records, dedupe_transactions, first_transactions
 from submart.functions.ids import IdOrder
 from submart.functions.money import Basis
+from submart.operators.dedupe import thin_crowds
 from submart.operators.joins import busy_keys
 from submart.periods import EXTRACT_DAY
 from submart.plans.listings import in_listing_order, listing_of
@@ -40,14 +42,14 @@ from submart.reports.mart import sales_mart
 from submart.reports.revenue import recurring_revenue
 from submart.runtime import concurrently, literal_rows
 from submart.schemas import CUSTOMERS, SUBSCRIPTIONS, TRANSACTIONS
-from submart.sinks.catalog import TASK, within_buckets
+from submart.sinks.catalog import within_buckets
 from submart.sinks.tables import TableSet
 from submart.sources.raw import RawTables, read_raw
 
 log = logging.getLogger(__name__)
 
-# About 128 MB of transactions, and the highest power of two that Spark allows by default.
-ROWS_PER_BUCKET = 10_000_000
+# As many transactions as one task sorts in memory, and the highest power of two that Spark allows by default.
+ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 2**16
 
 # Tables by name. Each plan is built in the thread that writes it, so that none waits for the others.
@@ -139,7 +141,13 @@ def _clean_rows(draft: Draft, raw: RawTables, plan: LoadPlan) -> Frames:
 
 
 def _kept_transactions(draft: Draft, raw: DataFrame, order: IdOrder) -> DataFrame:
-    return draft.deal(KEPT_TRANSACTIONS, dedupe_transactions(raw, order)).drop(TASK)
+    """Duplicates meet in the task that writes their bucket, so one shuffle serves both ends."""
+
+    def deal(rows: DataFrame) -> DataFrame:
+        thinned = thin_crowds(rows, F.col("sub_id"), partial(first_transactions, order=order), draft.buckets)
+        return draft.deal(KEPT_TRANSACTIONS, thinned)
+
+    return dedupe_transactions(raw.select(*TRANSACTIONS.columns), order, deal)
 
 
 def _derived_rows(tables: CleanTables, plan: LoadPlan, as_of: date, uneven: bool) -> Frames:

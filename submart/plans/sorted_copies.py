@@ -15,7 +15,8 @@ from submart.runtime import concurrently
 from submart.schemas import SUBSCRIPTIONS
 from submart.sinks.tables import TableSet
 
-FILE_BYTES = 128 * 2**20
+# One task sorts each file, and its rows take about ten times their stored size in memory.
+FILE_BYTES = 16 * 2**20
 ROW_GROUP_BYTES = 16 * 2**20
 MIN_FILES = 8
 
@@ -43,9 +44,10 @@ LAYOUTS = {
 
 def write_sorted_copies(stored: TableSet) -> None:
     """Add the copies, and the log in its order, to the next release."""
+    cores = stored.spark.sparkContext.defaultParallelism
 
     def write(layout: Layout) -> None:
-        files = max(MIN_FILES, math.ceil(stored.size(layout.source) / FILE_BYTES))
+        files = max(MIN_FILES, cores, math.ceil(stored.size(layout.source) / FILE_BYTES))
         ranges = stored.read(layout.source).repartitionByRange(files, *layout.order)
         options = {"parquet.block.size": str(ROW_GROUP_BYTES)}
         stored.write(layout.table, ranges.sortWithinPartitions(*layout.order), options=options)

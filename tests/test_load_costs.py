@@ -75,3 +75,25 @@ def test_catching_up_moves_stored_transactions_only_into_new_buckets(
 def test_money_from_integers_is_that_from_decimals(spark, around):
     units = spark.range(around - 1300, around + 1300)
     assert_same(*(units.select("id", money(F.col("id")).alias("money")) for money in (bigint_to_money, to_money)))
+
+
+def test_a_load_shuffles_the_transactions_once(spark, payments_source, events_of):
+    warehouse, raw = Warehouse(spark), read_raw(spark, payments_source)
+    assert len(whole_shuffles(events_of(lambda: load(warehouse, raw, TABLES_ONLY, AS_OF)))) == 1
+    assert_same(warehouse.read(KEPT_TRANSACTIONS), stated("transactions_clean", payments_source))
+
+
+@pytest.fixture(scope="module")
+def retries_source(tmp_path_factory) -> str:
+    """A made-up storm of retries for one payment, and another without a subscription."""
+    retries = [(f"t{n}", sub_id, "2025-01-10", "Failed") for n, sub_id in enumerate(["S0", None] * 2 * PAYMENTS, 9)]
+    others = [(f"u{n}", f"S{n}", "2025-01-10", "Success") for n in range(PAYMENTS)]
+    return write_source(tmp_path_factory.mktemp("retries"), raw_transactions=retries + others)
+
+
+def test_a_load_spreads_a_storm_of_retries(spark, retries_source, events_of, monkeypatch):
+    monkeypatch.setattr("submart.plans.loads.ROWS_PER_BUCKET", PAYMENTS // 2)
+    warehouse, raw = Warehouse(spark), read_raw(spark, retries_source)
+    shuffles = whole_shuffles(events_of(lambda: load(warehouse, raw, TABLES_ONLY, AS_OF)))
+    assert max(map(max, shuffles)) <= PAYMENTS // 2
+    assert_same(warehouse.read(KEPT_TRANSACTIONS), stated("transactions_clean", retries_source))
