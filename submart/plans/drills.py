@@ -16,8 +16,8 @@ from submart.plans.warehouse import CLEAN_TABLES, KEPT_TRANSACTIONS, MART, Wareh
 from submart.quality.blockers import LoadStopped
 from submart.quality.issues import ISSUE_LOG
 from submart.reports.mart import DURATION, PAYMENTS
-from submart.runtime import literal_rows
-from submart.schemas import PAYMENT_KEY
+from submart.runtime import literal_rows, materialize
+from submart.schemas import PAYMENT_KEY, PAYMENT_ORDER
 from submart.sources.raw import RawTables, read_raw, read_raw_with_deliveries
 
 # A typical look-up of each kind, with the layout that serves it.
@@ -46,12 +46,13 @@ def interrupt_load(warehouse: Warehouse, raw: RawTables, as_of: date, after: str
 
 
 def changed_ids(rebuilt: DataFrame, reloaded: DataFrame) -> DataFrame:
-    both = null_safe_join(
-        rebuilt.withColumnRenamed("tx_id", "rebuild_tx_id"),
-        reloaded.withColumnRenamed("tx_id", "reload_tx_id"),
-        PAYMENT_KEY,
-        "inner",
+    """Rows without a subscription are matched apart, so that all others can meet in their buckets."""
+    sides = rebuilt.withColumnRenamed("tx_id", "rebuild_tx_id"), reloaded.withColumnRenamed("tx_id", "reload_tx_id")
+    linked = null_safe_join(*sides, PAYMENT_ORDER, "inner", plain=["sub_id"])
+    unlinked = null_safe_join(
+        *(rows.where(F.col("sub_id").isNull()).drop("sub_id") for rows in sides), PAYMENT_ORDER[1:], "inner"
     )
+    both = stacked([linked, unlinked])
     differing = both.where(~F.col("rebuild_tx_id").eqNullSafe(F.col("reload_tx_id")))
     return differing.select(*PAYMENT_KEY, "rebuild_tx_id", "reload_tx_id")
 
@@ -65,10 +66,11 @@ def reload_over_rebuild(
     """
     warehouse, raw = Warehouse(spark, target), read_raw(spark, source)
     if try_load(warehouse, raw, REBUILD, as_of):
-        rebuilt = warehouse.read(KEPT_TRANSACTIONS)
+        rebuilt = warehouse.tables().transactions
         if try_load(warehouse, raw, RELOAD, as_of):
             run_checks(warehouse)
-            return changed_ids(rebuilt, warehouse.read(KEPT_TRANSACTIONS))
+            with warehouse.within_buckets():
+                return materialize(changed_ids(rebuilt, warehouse.tables().transactions))
     columns = "sub_id string, tx_date date, status string, rebuild_tx_id string, reload_tx_id string"
     return literal_rows(spark, [], columns)
 

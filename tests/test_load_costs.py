@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from submart.functions.money import bigint_to_money, to_money
 from submart.plans.catch_up import catch_up
-from submart.plans.loads import LoadPlan, load
+from submart.plans.drills import reload_over_rebuild
+from submart.plans.loads import REBUILD, RELOAD, LoadPlan, load
 from submart.plans.warehouse import KEPT_TRANSACTIONS, Warehouse
 from submart.schemas import TRANSACTIONS
 from submart.sources.raw import read_raw
@@ -97,3 +98,12 @@ def test_a_load_spreads_a_storm_of_retries(spark, retries_source, events_of, mon
     shuffles = whole_shuffles(events_of(lambda: load(warehouse, raw, TABLES_ONLY, AS_OF)))
     assert max(map(max, shuffles)) <= PAYMENTS // 2
     assert_same(warehouse.read(KEPT_TRANSACTIONS), stated("transactions_clean", retries_source))
+
+
+def test_comparing_two_loads_adds_no_shuffle_of_the_transactions(spark, payments_source, events_of):
+    warehouse, raw = Warehouse(spark), read_raw(spark, payments_source)
+    expected = stated("reload_over_rebuild", payments_source)
+    assert expected.num_rows == 4
+    loads = events_of(lambda: [load(warehouse, raw, plan, AS_OF) for plan in (REBUILD, RELOAD)])
+    drill = events_of(lambda: assert_same(reload_over_rebuild(spark, payments_source), expected))
+    assert len(whole_shuffles(drill)) == len(whole_shuffles(loads))
