@@ -41,7 +41,9 @@ def acceptance_report(warehouse: Warehouse, probe: str | None = None, as_of: dat
         lambda: acceptance.probe_payments(mart, tables.subscriptions, probe),
         lambda: acceptance.value_never_falls(value_decreases(Ledger.of(tables), as_of)),
     )
-    return acceptance.report(checks)
+    report = acceptance.report(checks)
+    with warehouse.within_buckets():
+        return literal_rows(warehouse.spark, report.collect(), report.schema)
 
 
 def run_checks(warehouse: Warehouse, probe: str | None = None) -> list[Row]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from submart.functions.money import is_annual
 from submart.operators.joins import stacked
 from submart.quality.issues import ISSUE_TYPES
-from submart.schemas import PAYMENT_KEY
+from submart.schemas import PAYMENT_ORDER
 
 PASS, FAIL, OVERALL = "PASS", "FAIL", "OVERALL"
 
@@ -22,7 +22,7 @@ VALUE_NEVER_FALLS = ("cumulative_ltv_non_decreasing", "%s")
 
 
 def no_duplicates(transactions: DataFrame) -> DataFrame:
-    repeated = transactions.groupBy(*PAYMENT_KEY).count().where(F.col("count") > 1)
+    repeated = transactions.groupBy(*PAYMENT_ORDER).count().where(F.col("count") > 1)
     return _verdict(repeated, NO_DUPLICATES, F.count("*") == 0, F.count("*"))
 
 

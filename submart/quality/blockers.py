@@ -49,7 +49,7 @@ class Volume:
 def inspect_input(raw: RawTables, order: IdOrder, strict: bool) -> Volume:
     """Measure the transactions and, if `strict`, raise `LoadStopped` on what shows without deduplicating them.
 
-    Both take one pass over the transactions.
+    Both take one pass over the transactions' values, beside a count of the rows.
     """
     if raw.absent:
         raise LoadStopped([Row(*BLOCKER_COLUMNS)(*column, MISSING_COLUMN, None, None) for column in raw.absent])
@@ -60,6 +60,7 @@ def inspect_input(raw: RawTables, order: IdOrder, strict: bool) -> Volume:
         counts = [_counted(read(entity), entity, offences[entity]) for entity in ENTITIES] + _record_key_blockers(raw)
     else:
         counts = [_counted(raw.transactions, TRANSACTIONS, _tallies())]
+    counts.append(raw.transactions.agg(F.lit(ALL_ROWS).alias("rule"), F.count("*").alias("row_count")))
     rule, rows = F.col("rule"), F.col("row_count")
     telling = stacked(counts).where((rule != FREE_TEXT_ROWS) | (rows >= BUSY_FROM_ROWS))
     blockers_first = (rule != MISSING_COLUMN, F.when(rule.isin(*TALLIES), -rows), *BLOCKER_COLUMNS)
@@ -94,7 +95,7 @@ def _gaps(entity: Entity) -> list[Column]:
 
 def _tallies() -> list[Column]:
     free_text = _offence("sub_id", FREE_TEXT_ROWS, F.trim("sub_id"))
-    return [_offence("tx_id", ALL_ROWS), F.when(is_free_text(F.trim("status")), free_text)]
+    return [F.when(is_free_text(F.trim("status")), free_text)]
 
 
 def _offence(name: str, rule: str, value: Column | None = None) -> Column:
@@ -102,9 +103,10 @@ def _offence(name: str, rule: str, value: Column | None = None) -> Column:
 
 
 def _counted(raw: DataFrame, entity: Entity, offences: Sequence[Column]) -> DataFrame:
-    """One scan, and a shuffle of the offending values alone."""
+    """One scan, and a shuffle of the offending values alone. Only offending rows are expanded rule by rule."""
     return (
-        raw.select(F.inline(F.array(*offences)))
+        raw.where(F.coalesce(*offences).isNotNull())
+        .select(F.inline(F.array(*offences)))
         .dropna(subset="rule")
         .groupBy(F.lit(entity.name).alias("entity"), "column_name", "rule", "value")
         .agg(F.count("*").alias("row_count"))

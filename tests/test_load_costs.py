@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import pytest
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from submart.functions.money import bigint_to_money, to_money
 from submart.plans.catch_up import catch_up
+from submart.plans.checks import run_checks
 from submart.plans.drills import reload_over_rebuild
 from submart.plans.loads import REBUILD, RELOAD, LoadPlan, load
 from submart.plans.warehouse import KEPT_TRANSACTIONS, Warehouse
@@ -107,3 +108,22 @@ def test_comparing_two_loads_adds_no_shuffle_of_the_transactions(spark, payments
     loads = events_of(lambda: [load(warehouse, raw, plan, AS_OF) for plan in (REBUILD, RELOAD)])
     drill = events_of(lambda: assert_same(reload_over_rebuild(spark, payments_source), expected))
     assert len(whole_shuffles(drill)) == len(whole_shuffles(loads))
+
+
+def steps_of(plan: dict) -> Iterator[str]:
+    yield plan["simpleString"]
+    for child in plan["children"]:
+        yield from steps_of(child)
+
+
+def test_the_checks_group_the_transactions_in_their_stored_order(spark, payments_source, events_of):
+    warehouse = Warehouse(spark)
+    usual = spark.conf.getAll
+    load(warehouse, read_raw(spark, payments_source), RELOAD, AS_OF)
+    events = events_of(lambda: run_checks(warehouse))
+    plans = {event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event}
+    steps = [step for plan in plans.values() for step in steps_of(plan)]
+    groupings = {step.partition("(")[0] for step in steps if "Aggregate(" in step and "tx_date" in step}
+    assert groupings == {"SortAggregate"}
+    assert not [step for step in steps if step.startswith("Sort [sub_id")]
+    assert spark.conf.getAll == usual
