@@ -1,5 +1,6 @@
 """The load that never stops: it sets aside what the strict load would refuse, and counts every row."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from submart.cleaning.rows import first_unreadable, typed, typed_value
 from submart.functions.ids import id_rank
-from submart.operators.dedupe import key_violations
+from submart.operators.dedupe import key_violations, thin_crowds
 from submart.operators.joins import busy_keys, salted_join, stacked
 from submart.runtime import concurrently, literal_rows, materialize
 from submart.schemas import ENTITIES, PAYMENT_KEY, TRANSACTIONS, Entity
@@ -17,30 +18,44 @@ from submart.sources.raw import RawTables, read_raw_with_deliveries
 BAD_VALUE, DUPLICATE, BAD_KEY, LOADED = OUTCOMES = ("bad_value", "duplicate", "bad_key", "loaded")
 ACCOUNT = "load_account"
 
+# With its typed values and its rank, a row takes some 300 bytes while it is sorted.
+ROWS_PER_TASK = 500_000
+
 
 def quarantine_of(entity: Entity) -> str:
     return f"{entity.name}_quarantine"
 
 
-def representatives(readable: DataFrame, entity: Entity) -> DataFrame:
-    """One raw row, unchanged, for each group of duplicates, with the size of the group as `copies`."""
+def representatives(raw: DataFrame, entity: Entity) -> DataFrame:
+    """One raw row, unchanged, for each group of readable duplicates, with the size of the group as `copies`.
+
+    The rows are shared out among tasks of a bounded size first, and only there widened by their typed values and sorted.
+    """
     same = PAYMENT_KEY if entity is TRANSACTIONS else entity.columns
     rank = [id_rank(F.col("tx_id"))] if entity is TRANSACTIONS else []
-    return (
-        readable.select(
-            *(typed_value(entity, name).alias(name) for name in same),
-            F.struct(*rank, *entity.columns).alias("row"),
+
+    def collapse(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select(
+                *(typed_value(entity, name).alias(name) for name in same),
+                F.struct(*rank, *entity.columns).alias("row"),
+                "copies",
+            )
+            .groupBy(*same)
+            .agg(F.min("row").alias("row"), F.sum("copies").alias("copies"))
+            .select(*(F.col("row")[name].alias(name) for name in entity.columns), "copies")
         )
-        .groupBy(*same)
-        .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
-        .select(*(F.col("row")[name].alias(name) for name in entity.columns), "copies")
-    )
+
+    tasks = max(math.ceil(raw.count() / ROWS_PER_TASK), raw.sparkSession.sparkContext.defaultParallelism)
+    readable = raw.where(first_unreadable(entity).isNull()).select(*entity.columns, F.lit(1).alias("copies"))
+    key = typed_value(entity, same[0])
+    return collapse(thin_crowds(readable, key, collapse, tasks, count_in=raw).repartition(tasks, key))
 
 
 def load_entity(stored: TableSet, raw: DataFrame, entity: Entity) -> DataFrame:
     """Replace the entity's table and quarantine, and return row counts by outcome."""
     unreadable = first_unreadable(entity)
-    kept = materialize(representatives(raw.where(unreadable.isNull()), entity))
+    kept = materialize(representatives(raw, entity))
     kept = kept.withColumn("key", typed_value(entity, entity.id_column))
     keyed, keyless = kept.where(F.col("key").isNotNull()), kept.where(F.col("key").isNull())
     clashing = materialize(key_violations(keyed, "key"))

@@ -13,6 +13,7 @@ from submart.plans.catch_up import catch_up
 from submart.plans.checks import run_checks
 from submart.plans.drills import reload_over_rebuild
 from submart.plans.loads import REBUILD, RELOAD, LoadPlan, load
+from submart.plans.quarantine import reload_with_quarantine
 from submart.plans.warehouse import KEPT_TRANSACTIONS, Warehouse
 from submart.schemas import TRANSACTIONS
 from submart.sources.raw import read_raw
@@ -127,3 +128,20 @@ def test_the_checks_group_the_transactions_in_their_stored_order(spark, payments
     assert groupings == {"SortAggregate"}
     assert not [step for step in steps if step.startswith("Sort [sub_id")]
     assert spark.conf.getAll == usual
+
+
+def rows_per_sorting_task(events: list[dict]) -> list[int]:
+    stages = (event["Stage Info"] for event in events if "Stage Info" in event)
+    sorting = {stage["Stage ID"] for stage in stages if "SortAggregate" in str(stage["RDD Info"])}
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event and event["Stage ID"] in sorting)
+    return [t["Input Metrics"]["Records Read"] + t["Shuffle Read Metrics"]["Total Records Read"] for t in tasks]
+
+
+def test_the_quarantine_sorts_no_input_file_in_one_task(spark, payments_source, events_of, monkeypatch):
+    monkeypatch.setattr("submart.plans.quarantine.ROWS_PER_TASK", PAYMENTS // 10)
+    events = events_of(lambda: reload_with_quarantine(spark, payments_source))
+    assert max(rows_per_sorting_task(events)) < PAYMENTS // 5
+
+
+def test_the_quarantine_counts_every_retry_of_a_storm(spark, retries_source, large_table_plans):
+    assert_same(reload_with_quarantine(spark, retries_source), stated("reload_with_quarantine", retries_source))
