@@ -3,9 +3,10 @@
 import json
 import logging
 import re
+import threading
 import uuid
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,10 +20,14 @@ from submart.sinks.errors import WrongTarget
 log = logging.getLogger(__name__)
 
 CATALOG_SETTING = "spark.sql.catalogImplementation"
+ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
 # The column in which `Buckets.deal` names each row's task. A grouping that includes it needs no further shuffle.
 TASK = "_task"
 
+_blocks: dict[SparkSession, tuple[ExitStack, list[bool]]] = {}
+_blocks_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -47,17 +52,32 @@ class Buckets:
         return rows.withColumn(TASK, task).repartitionById(self.count, F.col(TASK))
 
 
-def within_buckets(spark: SparkSession, even: bool) -> AbstractContextManager[None]:
+@contextmanager
+def within_buckets(spark: SparkSession, even: bool) -> Iterator[None]:
     """Let what runs in the block join and group bucketed tables as their files lie, without sorting them again.
 
     If the buckets are `even`, a join on further columns stays within them too. Otherwise that would undo a salt.
+    Blocks in several threads may overlap; the last to end gives the session its own settings back.
     """
     settings = {
         "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
         "spark.sql.execution.replaceHashWithSortAgg": "true",
-        "spark.sql.requireAllClusterKeysForCoPartition": str(not even).lower(),
+        ALL_KEYS_SETTING: "true",
     }
-    return changed_settings(spark, settings)
+    with _blocks_lock:
+        restore, evens = _blocks.setdefault(spark, (ExitStack(), []))
+        if not evens:
+            restore.enter_context(changed_settings(spark, settings))
+        spark.conf.set(ALL_KEYS_SETTING, not (even and all(evens)))
+        evens.append(even)
+    try:
+        yield
+    finally:
+        with _blocks_lock:
+            evens.remove(even)
+            if not evens:
+                del _blocks[spark]
+                restore.close()
 
 
 class Schema:

@@ -16,6 +16,7 @@ from submart.plans.loads import REBUILD, RELOAD, LoadPlan, load
 from submart.plans.quarantine import reload_with_quarantine
 from submart.plans.warehouse import KEPT_TRANSACTIONS, Warehouse
 from submart.schemas import TRANSACTIONS
+from submart.sinks.catalog import within_buckets
 from submart.sources.raw import read_raw
 from tests.comparing import assert_same, stated
 from tests.sources import instant, write_source
@@ -145,3 +146,12 @@ def test_the_quarantine_sorts_no_input_file_in_one_task(spark, payments_source,
 
 def test_the_quarantine_counts_every_retry_of_a_storm(spark, retries_source, large_table_plans):
     assert_same(reload_with_quarantine(spark, retries_source), stated("reload_with_quarantine", retries_source))
+
+
+def test_overlapping_loads_give_the_session_its_settings_back(spark):
+    usual, blocks = spark.conf.getAll, [within_buckets(spark, even=True) for _ in range(2)]
+    for block in blocks:
+        block.__enter__()
+    for block in blocks:
+        block.__exit__(None, None, None)
+    assert spark.conf.getAll == usual
